@@ -1,0 +1,95 @@
+"""Tables that gain a column when their input gains a field."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tapeline.catalog import Columns, TableSpec
+from tapeline.functions.json_values import with_parsed_json
+from tapeline.operators.envelopes import created_rows, message_text
+from tapeline.operators.payloads import TICKER_BODY_FIELDS, TICKER_FEED, loaded_rows, parse_responses
+from tapeline.sinks.parquet import AppendTable
+from tapeline.workspace import Folder, cached
+
+# The map in which a row carries the fields that have no column.
+OTHER_FIELDS = "other_fields"
+
+# Field names that any SQL database accepts as a column name.
+_COLUMN_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,62}\z"
+
+
+def _fields_outside(fields: Column, known: Iterable[str]) -> Column:
+    return F.map_filter(fields, lambda name, _: ~name.isin(*known)).alias(OTHER_FIELDS)
+
+
+def tickers_with_other_fields(responses: DataFrame) -> DataFrame:
+    """The loaded ticker rows with their ``response_id`` and the body's unknown fields."""
+    parsed = parse_responses(responses.withColumn("_text", F.col("body")), TICKER_FEED)
+    rows = loaded_rows(parsed, TICKER_FEED, keep=["_text", "response_id"])
+    return with_parsed_json(rows, "_all", F.col("_text"), "map<string, string>").select(
+        *rows.columns[1:], _fields_outside(F.col("_all"), TICKER_BODY_FIELDS)
+    )
+
+
+def creates_with_other_fields(messages: DataFrame, table: TableSpec) -> DataFrame:
+    """The created rows with their position and the fields that the table's schema does not know."""
+    rows = created_rows(messages, table, keep=["value", "msg_partition", "msg_offset"])
+    return with_parsed_json(rows, "_all", message_text(), "struct<after map<string, string>>").select(
+        *rows.columns[1:], _fields_outside(F.col("_all.after"), table.row)
+    )
+
+
+class WideningTable(AppendTable):
+    """An append table that turns the ``other_fields`` of new rows into columns. Older rows read null there.
+
+    New columns are text, so a field that later changes its type breaks nothing. A field stays in
+    the map if its name is unfit for a column or taken, or if the table has ``max_columns`` already.
+    """
+
+    def __init__(self, folder: Folder, columns: Columns, max_columns: int = 256):
+        written = {}
+        if folder.names("batch="):
+            files = folder.spark.read.parquet(folder.path, mergeSchema=True, recursiveFileLookup=True)
+            written = dict(files.dtypes)
+        self.fixed = columns | {OTHER_FIELDS: "map<string, string>"}
+        self._max_columns = max_columns
+        super().__init__(folder, self.fixed | written)
+
+    @property
+    def added(self) -> list[str]:
+        return [name for name in self.columns if name not in self.fixed]
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
+        with cached(rows):
+            self.columns = self.columns | dict.fromkeys(self._new_fields(rows), "string")
+            fields = F.col(OTHER_FIELDS)
+            widened = rows.withColumns({name: fields[name] for name in self.added})
+            return super().append(widened.withColumn(OTHER_FIELDS, _fields_outside(fields, self.added)), batch)
+
+    def column_usage(self) -> DataFrame:
+        """One row per column: its type, whether it was ``added``, and how many of the table's rows fill it."""
+        usage = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                F.lit(name not in self.fixed).alias("added"),
+                F.count(name).alias("filled_rows"),
+            )
+            for name, kind in self.columns.items()
+            if name != OTHER_FIELDS
+        ]
+        counts = self.read().agg(F.array(*usage).alias("usage"), F.count("*").alias("total_rows"))
+        return counts.select(F.inline("usage"), "total_rows")
+
+    def _new_fields(self, rows: DataFrame) -> list[str]:
+        """The fields to add, the most frequent first. Of names that differ only in case, one is taken."""
+        name = F.col("name")
+        candidates = (
+            rows.select(F.explode(F.map_keys(OTHER_FIELDS)).alias("name"))
+            .where(name.rlike(_COLUMN_NAME) & ~F.lower(name).isin("batch", *map(str.lower, self.columns)))
+            .groupBy(F.lower(name))
+            .agg(F.max(name).alias("name"), F.count("*").alias("rows"))
+            .orderBy(F.desc("rows"), "name")
+        )
+        return [field.name for field in candidates.take(max(self._max_columns - len(self.columns), 0))]

@@ -1,0 +1,66 @@
+"""Restart drills: a stream is stopped halfway through real input and must end as if it had not been."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapeline.batch.loads import REJECT_COLUMNS
+from tapeline.catalog import POSITION_COLUMNS, TABLES
+from tapeline.functions.epochs import to_micros
+from tapeline.operators.joins import union_all
+from tapeline.operators.payloads import FEEDS
+from tapeline.sinks.parquet import AppendTable
+from tapeline.sources.archive import read_messages, read_responses
+from tapeline.streaming.ingest import append_creates_once
+from tapeline.streaming.landing import LEDGER_COLUMNS, load_responses_once
+from tapeline.streaming.runner import Streams
+from tapeline.workspace import Folder, output_folder
+
+
+def _run_with_stop(rows: DataFrame, arrived: str, out: Folder, start: Callable[[Streams, DataFrame], None]) -> None:
+    """Stream the earlier half of ``rows`` and stop. Land the rest, restart, and restart once more with nothing new."""
+    landing = AppendTable(out / "landing", dict(rows.dtypes))
+    arrival = to_micros(F.col(arrived))
+    halfway = F.lit(rows.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0])
+
+    def run() -> None:
+        with Streams(out) as streams:
+            start(streams, landing.read_stream())
+
+    for landed in (arrival <= halfway, arrival > halfway):
+        landing.append(rows.where(landed))
+        run()
+    run()
+
+
+def load_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load responses as they land, across a restart, and return the ledger of the rows that each one gave."""
+    out = output_folder(spark, out_dir)
+    sinks = {feed: AppendTable(out / feed.name, feed.columns | {"response_id": "bigint"}) for feed in FEEDS}
+    rejects = {feed: AppendTable(out / "rejects" / feed.name, REJECT_COLUMNS) for feed in FEEDS}
+    ledger = AppendTable(out / "ledger", LEDGER_COLUMNS)
+    _run_with_stop(
+        read_responses(spark, data_dir),
+        "captured_at",
+        out,
+        lambda streams, landed: load_responses_once(streams, landed, sinks, rejects, ledger),
+    )
+    return ledger.read()
+
+
+def stream_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the five topics across a restart, and list the creates in their tables: each position once."""
+    out = output_folder(spark, out_dir)
+    sinks = {table: AppendTable(out / table.name, POSITION_COLUMNS | table.stored) for table in TABLES}
+    _run_with_stop(
+        read_messages(spark, data_dir, *TABLES),
+        "msg_time",
+        out,
+        lambda streams, landed: append_creates_once(streams, landed, sinks),
+    )
+    written = [
+        sink.read().select(F.lit(table.name).alias("table_name"), *POSITION_COLUMNS, "id", "symbol", "ts_ms")
+        for table, sink in sinks.items()
+    ]
+    return union_all(written)

@@ -1,0 +1,48 @@
+"""Reading only the part of a large table that a small batch can touch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tapeline.functions.numbers import floor_div
+from tapeline.operators.sequences import SERIAL_BLOCK
+from tapeline.sinks.parquet import AppendTable
+
+MAX_RANGES = 128
+_WIDENING = 256
+_LARGEST = 2**63 - 1
+
+
+def covering_ranges(batch: DataFrame, column: str, width: int) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that hold every value of an integer ``column``.
+
+    Values are grouped in blocks of ``width``, widened until the ranges are few enough. Unlike one
+    range from least to greatest, these stay narrow when a batch has a few very late rows.
+    """
+    while True:
+        blocks = batch.where(F.col(column).isNotNull()).groupBy(floor_div(F.col(column), width))
+        found = blocks.agg(F.min(column).alias("low"), F.max(column).alias("high")).take(MAX_RANGES + 1)
+        if len(found) <= MAX_RANGES:
+            return sorted((block.low, block.high) for block in found)
+        width = min(width * _WIDENING, _LARGEST)
+
+
+def near(batch: DataFrame, column: str, width: int, before: int = 0, after: int = 0) -> Column:
+    """A filter that passes every value from ``before`` below to ``after`` above one of the batch's, and few others.
+
+    Parquet checks it against its statistics and skips the row groups that cannot match.
+    """
+    tests = [
+        f"`{column}` >= {max(low - before, -_LARGEST - 1)}L AND `{column}` <= {min(high + after, _LARGEST)}L"
+        for low, high in covering_ranges(batch, column, width)
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def not_yet_in(table: AppendTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys the table lacks. The last key is a serial number, by which files are skipped."""
+    if not table.folder.exists():
+        return rows
+    known = table.read().where(near(rows, keys[-1], SERIAL_BLOCK)).select(*keys)
+    return rows.join(known, list(keys), "left_anti")
