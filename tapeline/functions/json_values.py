@@ -17,14 +17,16 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, schema: str) -> D
     after it, which has to be found in its place. It also skips over syntax errors as it does over
     wrong types, so the few texts that it marks as flawed get a second, strict reading.
     """
-    boxed = F.concat(F.lit('{"box":['), text, F.lit(",null]}"))
-    parsed = F.from_json(boxed, f"box array<{schema}>, flawed string", _OPTIONS)
-    box, flawed = F.col(f"{name}.box"), F.col(f"{name}.flawed")
-    complete = (F.size(box) == 2) & F.get(box, 1).cast("string").isNull()
-    well_formed = flawed.isNull() | F.try_parse_json(flawed).isNotNull()
+
+    def unboxed(parsed: Column) -> Column:
+        box, flawed = parsed["box"], parsed["flawed"]
+        complete = (F.size(box) == 2) & F.get(box, 1).cast("string").isNull()
+        return F.when(complete & (flawed.isNull() | F.try_parse_json(flawed).isNotNull()), F.get(box, 0))
+
+    boxed = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"box":['), text, F.lit(",null]}")))
+    parsed = F.array(F.from_json(boxed, f"box array<{schema}>, flawed string", _OPTIONS))
     # The one-element explode keeps the optimizer from copying the parse into every later expression.
-    once = rows.select("*", F.explode(F.array(F.when(F.is_valid_utf8(text), parsed))).alias(name))
-    return once.withColumn(name, F.when(complete & well_formed, F.get(box, 0)))
+    return rows.select("*", F.explode(F.transform(parsed, unboxed)).alias(name))
 
 
 def json_type(variant: Column) -> Column:

@@ -23,8 +23,9 @@ def positive_or_null(value: Column) -> Column:
 
 def number_from_text(text: Column) -> Column:
     """The finite number that ``text`` spells, or null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(number) < math.inf), number)
+    number = F.regexp_extract(text, _PLAIN_NUMBER, 0).try_cast("double")
+    # A condition on the number would compute it a second time, so overflows are removed from an array.
+    return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)
 
 
 def plain_decimal(number: Column) -> Column:

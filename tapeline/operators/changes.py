@@ -12,6 +12,7 @@ from tapeline.operators.envelopes import (
     ID_ONLY,
     OPS,
     SNAPSHOT_READ,
+    SOURCE,
     UPDATE,
     after_image,
     parse_envelopes,
@@ -35,9 +36,9 @@ def _order_block() -> Column:
     return F.coalesce(floor_div(F.col("ts_ms"), _BLOCK_MS), untimed)
 
 
-def parse_changes(messages: DataFrame, row: Columns = ID_ONLY) -> DataFrame:
+def parse_changes(messages: DataFrame, after: Columns = ID_ONLY, **objects: Columns) -> DataFrame:
     """The parsed envelopes that have a known op and name a row by an integer, which is added as ``id``."""
-    envelopes = parse_envelopes(messages, row).withColumn("id", row_id())
+    envelopes = parse_envelopes(messages, before=ID_ONLY, after=after, **objects).withColumn("id", row_id())
     return envelopes.where(F.col("op").isin(*OPS) & F.col("id").isNotNull())
 
 
@@ -82,7 +83,7 @@ def normalize_log(messages: DataFrame) -> DataFrame:
     """One row per position that holds a change, with the row and the source metadata as JSON text."""
     deleted = F.col("op") == DELETE
     distinct = messages.select("table_name", "msg_partition", "msg_offset", "value").distinct()
-    return with_raw_fields(parse_changes(distinct), "before", "after", "source").select(
+    return with_raw_fields(parse_changes(distinct, source=SOURCE), "before", "after", "source").select(
         "table_name",
         "msg_partition",
         "msg_offset",
@@ -100,7 +101,7 @@ def normalize_log(messages: DataFrame) -> DataFrame:
 def transactions(messages: DataFrame) -> DataFrame:
     """One row per source transaction: its changes by op, the tables and rows touched, and its place in the log."""
     changes = first_deliveries(
-        parse_changes(messages).where(F.col("source.txId").isNotNull()),
+        parse_changes(messages, source=SOURCE).where(F.col("source.txId").isNotNull()),
         "table_name",
         "id",
         "op",
@@ -146,7 +147,7 @@ def version_history(changes: DataFrame) -> DataFrame:
 def column_diffs(messages: DataFrame, fields: list[str]) -> DataFrame:
     """One row for each of the numeric ``fields`` that an update changed, with its old and new value."""
     row = ID_ONLY | dict.fromkeys(fields, "double")
-    updates = parse_envelopes(messages, row, row).where(
+    updates = parse_envelopes(messages, before=row, after=row).where(
         (F.col("op") == UPDATE) & F.col("before").isNotNull() & F.col("after.id").isNotNull()
     )
     pairs = [

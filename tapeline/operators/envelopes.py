@@ -19,7 +19,7 @@ OPS = (CREATE, SNAPSHOT_READ, UPDATE, DELETE)
 ID_ONLY: Columns = {"id": "bigint"}
 
 # What an envelope says about its origin: commit time, transaction and log position.
-_SOURCE: Columns = {"ts_ms": "bigint", "txId": "bigint", "lsn": "bigint"}
+SOURCE: Columns = {"ts_ms": "bigint", "txId": "bigint", "lsn": "bigint"}
 
 
 def message_text() -> Column:
@@ -32,24 +32,15 @@ def with_table_name(messages: DataFrame, tables: Sequence[TableSpec] = TABLES) -
     return messages.withColumn("table_name", names[F.col("topic")])
 
 
-def parse_envelopes(
-    messages: DataFrame, after: Columns = ID_ONLY, before: Columns = ID_ONLY, unwrap: bool = False
-) -> DataFrame:
-    """Add the fields of each message's envelope, reading the two row images by the given columns.
+def parse_envelopes(messages: DataFrame, unwrap: bool = False, **objects: Columns) -> DataFrame:
+    """Add the fields of each message's envelope, each null where it is missing or of the wrong type.
 
-    The new columns are ``before``, ``after``, ``source``, ``op``, ``ts_ms`` and ``transaction``,
-    each null where it is missing or of the wrong type; ``is_object``, false if the value is not one
-    complete JSON object; and ``wrapped``, true if the envelope lies inside a schema-and-payload
-    wrapper. The fields of a wrapped envelope are read only with ``unwrap``.
+    These are ``op``, ``ts_ms`` and those of the objects ``before``, ``after``, ``source`` and
+    ``transaction`` that are named, with the columns to read from each; the parser skips the rest.
+    ``is_object`` is false if the value is not one complete JSON object. ``wrapped`` is true if the
+    envelope lies inside a schema-and-payload wrapper, which is opened only with ``unwrap``.
     """
-    envelope: Columns = {
-        "before": struct_of(before),
-        "after": struct_of(after),
-        "source": struct_of(_SOURCE),
-        "op": "string",
-        "ts_ms": "bigint",
-        "transaction": struct_of({}),
-    }
+    envelope: Columns = {"op": "string", "ts_ms": "bigint"} | {name: struct_of(row) for name, row in objects.items()}
     schema = struct_of(envelope | {"payload": struct_of(envelope if unwrap else {})})
     outer, payload = F.col("_json"), F.col("_json.payload")
     wrapped = outer["op"].isNull() & payload.isNotNull()
@@ -102,9 +93,8 @@ def created_rows(
     store records them. With ``raw_metadata`` they hold the whole objects as JSON text.
     """
     metadata = ("source", "transaction")
-    creates = parse_envelopes(messages, table.row, unwrap=unwrap).where(
-        F.col("op").isin(*ops) & F.col("after").isNotNull()
-    )
+    envelopes = parse_envelopes(messages, unwrap, after=table.row, source={}, transaction={})
+    creates = envelopes.where(F.col("op").isin(*ops) & F.col("after").isNotNull())
     if raw_metadata:
         creates = with_raw_fields(creates, *metadata)
     else:

@@ -10,7 +10,7 @@ from tapeline.functions.epochs import MILLISECOND, hour_start, to_micros
 from tapeline.functions.json_values import json_type, with_parsed_json
 from tapeline.functions.numbers import floor_div
 from tapeline.operators.changes import parse_changes
-from tapeline.operators.envelopes import DELETE, OPS, message_text, parse_envelopes, row_id
+from tapeline.operators.envelopes import DELETE, ID_ONLY, OPS, SOURCE, message_text, parse_envelopes, row_id
 from tapeline.operators.quantiles import estimate_percentiles
 
 POSITION = ("topic", "msg_partition", "msg_offset")
@@ -56,7 +56,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         .when(row.isNull(), "no_row")
         .when(row_id().isNull(), "no_key")
     )
-    envelopes = parse_envelopes(messages.where(F.col("value").isNotNull()))
+    envelopes = parse_envelopes(messages.where(F.col("value").isNotNull()), before=ID_ONLY, after=ID_ONLY)
     return envelopes.select(*messages.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
@@ -105,7 +105,7 @@ def hourly_lag(messages: DataFrame) -> DataFrame:
     """Percentiles of the milliseconds from source commit to arrival, per topic and hour of arrival."""
     lag = F.try_subtract(floor_div(to_micros(F.col("msg_time")), MILLISECOND), F.col("source.ts_ms"))
     lags = (
-        parse_envelopes(messages)
+        parse_envelopes(messages, source=SOURCE)
         .where(F.col("source.ts_ms").isNotNull())
         .select(*POSITION, hour_start(F.col("msg_time")).alias("hour_start"), lag.alias("lag"))
         .distinct()
