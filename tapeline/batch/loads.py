@@ -1,35 +1,39 @@
 """Loading landed API responses into typed tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.catalog import RESPONSE_COLUMNS, Columns
-from tapeline.operators.payloads import Feed, answered, loaded_rows, parse_responses
+from tapeline.operators.payloads import Feed, answered, asked_of, faulty, loaded_rows, parse_responses
+from tapeline.parallel import Outcome, for_each_table
 from tapeline.sinks.connector import Table
 from tapeline.workspace import cached
 
-# A response that could not be loaded in full, with its raw body.
-REJECT_COLUMNS: Columns = RESPONSE_COLUMNS | {"reason": "string", "bad_entries": "bigint", "good_entries": "bigint"}
-
 LOAD_COUNTS = ("responses", "failed", "empty_responses", "rows_loaded")
 
 
-def load_feed(responses: DataFrame, feed: Feed, sink: Table, rejects: Table, batch: str | None = None) -> dict[str, int]:
-    """Append the usable entries of the feed's responses to ``sink``, and the faulty responses to ``rejects``.
+def load_responses(responses: DataFrame, sinks: Mapping[Feed, Table], rejects: Table) -> list[Outcome]:
+    """Append the usable entries of each feed to its sink, and the faulty responses to ``rejects``.
 
-    ``responses`` holds each response once, and each body is parsed once. The rows carry their
-    ``response_id`` for a sink that has such a column. Returns the ``LOAD_COUNTS``.
+    A response that landed twice is loaded once, and all feeds share one scan. Returns every table's
+    ``LOAD_COUNTS``; one whose write fails also has an error, and does not stop the others.
     """
-    with cached(parse_responses(responses, feed)) as parsed:
-        sink.append(loaded_rows(parsed, feed, keep=["response_id"]), batch)
-        rejects.append(parsed.where(F.col("reason").isNotNull()), batch)
-        counts = parsed.agg(
-            F.count("*"),
-            F.count_if(~answered()),
-            F.count_if(answered() & (F.col("good_entries") == 0)),
-            F.zeroifnull(F.sum("good_entries")),
+    with cached(parse_responses(asked_of(responses, *sinks).distinct(), *sinks)) as parsed:
+        endpoints = parsed.groupBy("endpoint").agg(
+            F.struct(
+                F.count("*").alias("responses"),
+                F.count_if(~answered()).alias("failed"),
+                F.count_if(answered() & (F.col("good_entries") == 0)).alias("empty_responses"),
+            )
+        )
+        counts = {endpoint: figures.asDict() for endpoint, figures in endpoints.collect()}
+        rejects.append(faulty(parsed))
+        outcomes = for_each_table(
+            parsed.sparkSession, lambda feed: {"rows_loaded": sinks[feed].append(loaded_rows(parsed, feed))}, sinks
         )
-        return dict(zip(LOAD_COUNTS, counts.first(), strict=True))
+    nothing = dict.fromkeys(LOAD_COUNTS, 0)
+    return [nothing | counts.get(feed.endpoint, {}) | outcome for feed, outcome in zip(sinks, outcomes, strict=True)]
 
 
 def with_serial_ids(rows: DataFrame, unique: list[str], after: int, lanes: int = 1 << 16) -> DataFrame:

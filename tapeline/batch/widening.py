@@ -5,39 +5,38 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.catalog import Columns, TableSpec
-from tapeline.functions.json_values import with_parsed_json
+from tapeline.catalog import POSITION_COLUMNS, Columns, TableSpec
 from tapeline.operators.envelopes import created_rows, message_text
-from tapeline.operators.payloads import TICKER_BODY_FIELDS, TICKER_FEED, loaded_rows, parse_responses
+from tapeline.operators.payloads import TICKER_BODY_FIELDS, TICKER_FEED, asked_of, loaded_rows, parse_responses
 from tapeline.sinks.parquet import AppendTable
 from tapeline.workspace import Folder, cached
 
-# The map in which a row carries the fields that have no column.
+# The map in which a stored row carries the fields that have no column.
 OTHER_FIELDS = "other_fields"
 
+_FIELDS = "map<string, string>"
+
 # Field names that any SQL database accepts as a column name.
 _COLUMN_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,62}\z"
 
 
 def _fields_outside(fields: Column, known: Iterable[str]) -> Column:
-    return F.map_filter(fields, lambda name, _: ~name.isin(*known)).alias(OTHER_FIELDS)
+    """The other entries of a map, as an array of pairs, which unlike a map can be compared."""
+    return F.map_entries(F.map_filter(fields, lambda name, _: ~name.isin(*known))).alias(OTHER_FIELDS)
 
 
 def tickers_with_other_fields(responses: DataFrame) -> DataFrame:
     """The loaded ticker rows with their ``response_id`` and the body's unknown fields."""
-    parsed = parse_responses(responses.withColumn("_text", F.col("body")), TICKER_FEED)
+    parsed = parse_responses(asked_of(responses, TICKER_FEED).withColumn("_text", F.col("body")), TICKER_FEED)
     rows = loaded_rows(parsed, TICKER_FEED, keep=["_text", "response_id"])
-    return with_parsed_json(rows, "_all", F.col("_text"), "map<string, string>").select(
-        *rows.columns[1:], _fields_outside(F.col("_all"), TICKER_BODY_FIELDS)
-    )
+    return rows.select(*rows.columns[1:], _fields_outside(F.from_json("_text", _FIELDS), TICKER_BODY_FIELDS))
 
 
 def creates_with_other_fields(messages: DataFrame, table: TableSpec) -> DataFrame:
     """The created rows with their position and the fields that the table's schema does not know."""
-    rows = created_rows(messages, table, keep=["value", "msg_partition", "msg_offset"])
-    return with_parsed_json(rows, "_all", message_text(), "struct<after map<string, string>>").select(
-        *rows.columns[1:], _fields_outside(F.col("_all.after"), table.row)
-    )
+    rows = created_rows(messages, table, keep=["value", *POSITION_COLUMNS])
+    fields = F.from_json(message_text(), f"after {_FIELDS}")["after"]
+    return rows.select(*rows.columns[1:], _fields_outside(fields, table.row))
 
 
 class WideningTable(AppendTable):
@@ -52,7 +51,7 @@ class WideningTable(AppendTable):
         if folder.names("batch="):
             files = folder.spark.read.parquet(folder.path, mergeSchema=True, recursiveFileLookup=True)
             written = dict(files.dtypes)
-        self.fixed = columns | {OTHER_FIELDS: "map<string, string>"}
+        self.fixed = columns | {OTHER_FIELDS: _FIELDS}
         self._max_columns = max_columns
         super().__init__(folder, self.fixed | written)
 
@@ -64,8 +63,13 @@ class WideningTable(AppendTable):
         with cached(rows):
             self.columns = self.columns | dict.fromkeys(self._new_fields(rows), "string")
             fields = F.col(OTHER_FIELDS)
-            widened = rows.withColumns({name: fields[name] for name in self.added})
-            return super().append(widened.withColumn(OTHER_FIELDS, _fields_outside(fields, self.added)), batch)
+            # JSON lets a name occur twice, which a map does not. The first one counts.
+            firsts = F.filter(fields, lambda field, place: F.array_position(fields["key"], field["key"]) == place + 1)
+            widened = rows.withColumn(OTHER_FIELDS, F.map_from_entries(firsts)).withColumns(
+                {name: fields[name] for name in self.added}
+                | {OTHER_FIELDS: F.map_filter(fields, lambda name, _: ~name.isin(*self.added))}
+            )
+            return super().append(widened, batch)
 
     def column_usage(self) -> DataFrame:
         """One row per column: its type, whether it was ``added``, and how many of the table's rows fill it."""
@@ -86,7 +90,7 @@ class WideningTable(AppendTable):
         """The fields to add, the most frequent first. Of names that differ only in case, one is taken."""
         name = F.col("name")
         candidates = (
-            rows.select(F.explode(F.map_keys(OTHER_FIELDS)).alias("name"))
+            rows.select(F.explode(f"{OTHER_FIELDS}.key").alias("name"))
             .where(name.rlike(_COLUMN_NAME) & ~F.lower(name).isin("batch", *map(str.lower, self.columns)))
             .groupBy(F.lower(name))
             .agg(F.max(name).alias("name"), F.count("*").alias("rows"))

@@ -1,17 +1,28 @@
 """Strict JSON parsing on top of Spark's lenient parser."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.numbers import number_from_text
-
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add column ``name``: ``text`` read as ``schema``, or null unless it is one complete JSON value.
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. The one-element explode keeps the optimizer from copying it into later filters."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
-    A field of the wrong type becomes null and leaves its neighbours intact.
+
+def parsed_json(text: Column, schema: str) -> Column:
+    """``text`` read as ``schema``, or null unless it is one complete JSON value in valid UTF-8.
+
+    A field of the wrong type becomes null and leaves its neighbours intact. An array is null as a
+    whole if one of its elements has the wrong shape; ``salvaged_elements`` reads the others.
 
     ``from_json`` alone ignores whatever follows the first value, so the text is parsed with a null
     after it, which has to be found in its place. It also skips over syntax errors as it does over
@@ -20,25 +31,29 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, schema: str) -> D
 
     def unboxed(parsed: Column) -> Column:
         box, flawed = parsed["box"], parsed["flawed"]
-        complete = (F.size(box) == 2) & F.get(box, 1).cast("string").isNull()
+        complete = (F.size(box) == 2) & F.get(box, 1).isNull()
         return F.when(complete & (flawed.isNull() | F.try_parse_json(flawed).isNotNull()), F.get(box, 0))
 
-    boxed = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"box":['), text, F.lit(",null]}")))
-    parsed = F.array(F.from_json(boxed, f"box array<{schema}>, flawed string", _OPTIONS))
-    # The one-element explode keeps the optimizer from copying the parse into every later expression.
-    return rows.select("*", F.explode(F.transform(parsed, unboxed)).alias(name))
+    boxed = F.try_validate_utf8(F.concat(F.lit('{"box":['), text, F.lit(",null]}")))
+    return once(F.from_json(boxed, f"box array<{schema}>, flawed string", _OPTIONS), unboxed)
 
 
-def json_type(variant: Column) -> Column:
-    """The bare type name of a variant: VOID, BOOLEAN, BIGINT, DECIMAL, DOUBLE, STRING, ARRAY or OBJECT."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(variant), "<", 1), "(", 1)
+def salvaged_elements(text: Column, element: str, field: str | None = None) -> Column:
+    """The JSON array in ``text``, or in its ``field``, with null for each element of the wrong shape.
+
+    Every element is parsed on its own, which is slow. Use it where ``parsed_json`` has failed.
+    """
+    # Elements are first read as text, where a string that holds JSON would pass for an array or object.
+    text = F.regexp_replace(text, r'"(?=\s*[\[{])', '"?')
+    texts = parsed_json(text, f"struct<{field} array<string>>")[field] if field else parsed_json(text, "array<string>")
+    return F.transform(texts, lambda item: F.from_json(item, element))
 
 
-def json_integer(variant: Column) -> Column:
-    """A JSON integer as bigint. Quoted and fractional numbers give null."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("bigint"))
+def mark_quoted(text: Column) -> Column:
+    """JSON text in which every string begins with a space, so that "7" and 7 differ when read as text."""
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def json_number(variant: Column) -> Column:
-    """A finite number, given as JSON number or as numeric text."""
-    return number_from_text(variant.try_cast("string"))
+def unquoted_integer(value: Column) -> Column:
+    """The integer in a value from ``mark_quoted`` text. Quoted and fractional numbers give null."""
+    return F.when(~value.startswith(" "), value.try_cast("bigint"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tapeline.catalog import TableSpec
 from tapeline.functions.epochs import HALF_HOUR, from_micros, period_start
 from tapeline.functions.numbers import positive_or_null
-from tapeline.operators.candles import SERIES_BLOCK
 from tapeline.operators.joins import as_of_join, join_summary
 from tapeline.operators.quality import EARLIEST_MICROS, stored_number
 
@@ -39,12 +38,11 @@ def against_candles(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     shrink with the square root of the candle's age, as a random walk spreads.
     """
     market = F.upper(F.trim("symbol")).alias("market")
-    slotted = ticks.select("*", market, period_start(F.col("time"), HALF_HOUR).alias("open_time"))
-    ranges = candles.select(market, "open_time", "high_price", "low_price")
+    ranges = candles.select(market, F.col("open_time").alias("time"), "high_price", "low_price")
     price, low, high = F.ln(positive_or_null(F.col("price"))), F.ln("candle.low_price"), F.ln("candle.high_price")
-    spread = F.sqrt(1 + F.try_subtract("open_time", "candle.open_time") / HALF_HOUR)
+    spread = F.sqrt(1 + F.try_subtract(period_start(F.col("time"), HALF_HOUR), "candle.time") / HALF_HOUR)
     distance = F.abs(price - (low + high) / 2)
-    return as_of_join(slotted, ranges, ["market"], "open_time", "candle", SERIES_BLOCK).select(
+    return as_of_join(ticks.select("*", market), ranges, ["market"], "time", "candle").select(
         *ticks.columns,
         "market",
         F.exp((low + high) / 2).alias("expected_price"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.catalog import Columns, TableSpec
 from tapeline.functions.epochs import from_epoch
 from tapeline.functions.numbers import floor_div
+from tapeline.operators.blocks import with_even_blocks
 from tapeline.operators.envelopes import (
     CREATE,
     DELETE,
@@ -19,11 +20,12 @@ from tapeline.operators.envelopes import (
     row_id,
     with_raw_fields,
 )
+from tapeline.operators.joins import join_summary
 from tapeline.operators.ranking import latest_by
 from tapeline.operators.sequences import MIN, SERIAL_BLOCK, SUM, Running, with_previous, with_running
+from tapeline.workspace import materialize
 
-# A row that changes constantly is processed in blocks of this many milliseconds.
-_BLOCK_MS = 10 * 60 * 1000
+_ROW_KEY = ["id", "table_name"]
 
 
 def change_order() -> Column:
@@ -31,9 +33,10 @@ def change_order() -> Column:
     return F.array("ts_ms", "msg_offset", "msg_partition")
 
 
-def _order_block() -> Column:
-    untimed = floor_div(F.col("msg_offset"), SERIAL_BLOCK) - (1 << 62)
-    return F.coalesce(floor_div(F.col("ts_ms"), _BLOCK_MS), untimed)
+def _in_blocks(changes: DataFrame) -> DataFrame:
+    """Add each change's ``sequence`` and a ``block`` along it, which splits a row that changes constantly."""
+    blocked = with_even_blocks(materialize(changes), "ts_ms", lane=floor_div(F.col("msg_offset"), SERIAL_BLOCK))
+    return blocked.withColumn("sequence", change_order()).drop("stretch", "crowded")
 
 
 def parse_changes(messages: DataFrame, after: Columns = ID_ONLY, **objects: Columns) -> DataFrame:
@@ -133,15 +136,15 @@ def version_history(changes: DataFrame) -> DataFrame:
     """
     upsert = F.col("op") != DELETE
     timeline = with_running(
-        changes.withColumn("_sequence", change_order()),
+        _in_blocks(changes),
         ["id"],
-        "_sequence",
-        _order_block(),
+        "sequence",
+        F.col("block"),
         version=Running(SUM, upsert.cast("bigint")),
         valid_to_ms=Running(MIN, F.col("ts_ms"), inclusive=False, backward=True),
     )
     validity = {"valid_from_ms": F.col("ts_ms"), "is_current": F.col("valid_to_ms").isNull()}
-    return timeline.where(upsert).withColumns(validity).drop("_sequence")
+    return timeline.where(upsert).withColumns(validity).drop("sequence", "block")
 
 
 def column_diffs(messages: DataFrame, fields: list[str]) -> DataFrame:
@@ -163,9 +166,8 @@ def column_diffs(messages: DataFrame, fields: list[str]) -> DataFrame:
     return once.select("msg_partition", "msg_offset", "field", "id", "ts_ms", "old_value", "new_value")
 
 
-def _ordered_ops(messages: DataFrame) -> DataFrame:
-    changes = first_deliveries(parse_changes(messages), "table_name", "id", "op", "ts_ms")
-    return changes.withColumn("sequence", change_order())
+def _distinct_ops(messages: DataFrame) -> DataFrame:
+    return first_deliveries(parse_changes(messages), *_ROW_KEY, "op", "ts_ms")
 
 
 def sequence_faults(messages: DataFrame, stored_ids: DataFrame) -> DataFrame:
@@ -173,7 +175,6 @@ def sequence_faults(messages: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
     ``stored_ids`` lists the ``table_name`` and ``id`` of the rows that existed before the log began.
     """
-    keys = ["table_name", "id"]
     op, previous = F.col("op"), F.col("previous.op")
     alters = op.isin(UPDATE, DELETE)
     fault = (
@@ -181,49 +182,31 @@ def sequence_faults(messages: DataFrame, stored_ids: DataFrame) -> DataFrame:
         .when(alters & (previous == DELETE), "change_after_delete")
         .when(alters & previous.isNull(), "unknown_row")
     )
-    suspects = with_previous(_ordered_ops(messages), keys, "sequence", _order_block(), ["op"], fault.isNotNull())
-    return (
-        suspects.join(stored_ids.withColumn("_stored", F.lit(True)), keys, "left")
-        .where(previous.isNotNull() | F.col("_stored").isNull())
-        .select(
+    changes = _in_blocks(_distinct_ops(messages))
+    suspects = materialize(
+        with_previous(changes, _ROW_KEY, "sequence", F.col("block"), ["op"], keep=fault.isNotNull()).select(
             "table_name", "msg_partition", "msg_offset", "id", "op", previous.alias("previous_op"), fault.alias("fault")
         )
     )
+    # While the unknown rows are few, Spark broadcasts them and the store is not shuffled.
+    is_first = F.col("previous_op").isNull()
+    found = stored_ids.join(suspects.where(is_first), _ROW_KEY, "left_semi")
+    return suspects.where(~is_first).unionByName(suspects.where(is_first).join(found, _ROW_KEY, "left_anti"))
 
 
 def drift_from_creates(messages: DataFrame) -> DataFrame:
     """The rows whose last change is no create, with the number of changes that followed their last create."""
-
-    def since_last_create(spans: DataFrame, *group: str) -> DataFrame:
-        # A span is a run of changes: its last one, its last create, and the changes after that create.
-        created = F.max("created").over(Window.partitionBy(*group))
-        counts = F.col("_created").isNull() | (F.col("last.sequence") >= F.col("_created"))
-        return (
-            spans.withColumn("_created", created)
-            .groupBy(*group)
-            .agg(
-                F.max("last").alias("last"),
-                F.max("created").alias("created"),
-                F.sum(F.when(counts, F.col("skipped"))).alias("skipped"),
-            )
-        )
-
-    is_create = F.col("op") == CREATE
-    singles = _ordered_ops(messages).select(
-        "table_name",
-        "id",
-        _order_block().alias("block"),
-        F.struct("sequence", "op", "ts_ms").alias("last"),
-        F.when(is_create, F.col("sequence")).alias("created"),
-        (~is_create).cast("bigint").alias("skipped"),
+    changes = materialize(_distinct_ops(messages)).withColumn("sequence", change_order())
+    is_create, created = F.col("op") == CREATE, F.col("created")
+    last_creates = changes.where(is_create).groupBy(*_ROW_KEY).agg(F.max("sequence").alias("created"))
+    rows = (
+        join_summary(changes.where(~is_create), last_creates, _ROW_KEY, "left")
+        .where(created.isNull() | (F.col("sequence") > created))
+        .groupBy(*_ROW_KEY, created.isNotNull().alias("has_create"))
+        .agg(F.count("*").alias("skipped_changes"), F.max_by(F.struct("op", "ts_ms"), "sequence").alias("last"))
     )
-    rows = since_last_create(since_last_create(singles, "id", "table_name", "block"), "id", "table_name")
     deleted = F.col("last.op") == DELETE
-    drift = F.when(F.col("created").isNull(), F.when(~deleted, "missed")).when(deleted, "deleted").otherwise("outdated")
-    return rows.where((F.col("last.op") != CREATE) & drift.isNotNull()).select(
-        "table_name",
-        "id",
-        drift.alias("drift"),
-        F.col("skipped").alias("skipped_changes"),
-        F.col("last.ts_ms").alias("last_ts_ms"),
+    drift = F.when(~F.col("has_create"), "missed").when(deleted, "deleted").otherwise("outdated")
+    return rows.where(F.col("has_create") | ~deleted).select(
+        "table_name", "id", drift.alias("drift"), "skipped_changes", F.col("last.ts_ms").alias("last_ts_ms")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeline.catalog import TABLES, Columns, TableSpec, struct_of
 from tapeline.functions.epochs import MILLISECOND, from_epoch, to_micros
-from tapeline.functions.json_values import with_parsed_json
+from tapeline.functions.json_values import parsed_json, with_once
 from tapeline.functions.numbers import floor_div, number_from_text, plain_decimal
 
 CREATE, SNAPSHOT_READ, UPDATE, DELETE = "c", "r", "u", "d"
@@ -48,14 +48,14 @@ def parse_envelopes(messages: DataFrame, unwrap: bool = False, **objects: Column
         (F.when(wrapped, payload[name]).otherwise(outer[name]) if unwrap else outer[name]).alias(name)
         for name in envelope
     ]
-    return with_parsed_json(messages, "_json", message_text(), schema).select(
+    return with_once(messages, "_json", parsed_json(message_text(), schema)).select(
         *messages.columns, *fields, outer.isNotNull().alias("is_object"), wrapped.alias("wrapped")
     )
 
 
 def with_raw_fields(envelopes: DataFrame, *fields: str) -> DataFrame:
     """Add ``<field>_json`` to parsed envelopes: the whole object as text, or null if it is no object."""
-    texts = with_parsed_json(envelopes, "_raw", message_text(), struct_of(dict.fromkeys(fields, "string")))
+    texts = with_once(envelopes, "_raw", F.from_json(message_text(), struct_of(dict.fromkeys(fields, "string"))))
     whole = {f"{name}_json": F.when(F.col(name).isNotNull(), F.col(f"_raw.{name}")) for name in fields}
     return texts.withColumns(whole).drop("_raw")
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.numbers import floor_div
+from tapeline.operators.blocks import LANES, hashed_lane, with_even_blocks
 from tapeline.operators.sequences import MAX, Running, with_running
 
 
@@ -31,19 +31,18 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     )
 
 
-def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, name: str, block: int) -> DataFrame:
+def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add struct ``name``: the key's latest fact at or before the row's integer ``time``, or null.
 
     Facts with equal times are ranked by their other columns, from left to right, and the greatest
-    wins. The lookup runs once per distinct key and time, in blocks that are ``block`` long, and
-    never pairs a row with more than one fact.
+    wins. Rows and facts are sorted into one timeline, in even blocks, so no row is ever paired with
+    more than one fact. Both are read three times and should be tables or cached.
     """
     instant = [*keys, time]
     fact = F.struct(time, *[column for column in facts.columns if column not in instant])
-    timeline = (
-        union_all([facts.select(*instant, fact.alias("_fact")), rows.select(*instant)])
-        .groupBy(*instant)
-        .agg(F.max("_fact").alias("_fact"))
-    )
-    known = with_running(timeline, keys, time, floor_div(F.col(time), block), **{name: Running(MAX, F.col("_fact"))})
-    return join_summary(rows, known.drop("_fact"), instant, "left")
+    timeline = union_all([facts.dropna(subset=instant).select(*instant, fact.alias("_fact")), rows])
+    asks = F.col("_fact").isNull()
+    facts_first = hashed_lane(*timeline.columns) + F.when(asks, LANES).otherwise(0)
+    blocked = with_even_blocks(timeline, time, facts_first)
+    known = with_running(blocked, keys, time, F.col("block"), **{name: Running(MAX, F.col("_fact"))})
+    return known.where(asks).select(*rows.columns, name)

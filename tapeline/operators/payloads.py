@@ -7,31 +7,38 @@ numeric text, and ids, counts and times as integers. An unusable entry never aff
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.catalog import Columns, struct_of
+from tapeline.catalog import RESPONSE_COLUMNS, Columns, struct_of
 from tapeline.functions.epochs import from_epoch
-from tapeline.functions.json_values import json_integer, json_number, with_parsed_json
+from tapeline.functions.json_values import mark_quoted, once, parsed_json, salvaged_elements, unquoted_integer, with_once
+from tapeline.functions.numbers import number_from_text
 
 HTTP_OK = 200
 
+# A response that could not be loaded in full, with its raw body.
+REJECT_COLUMNS: Columns = RESPONSE_COLUMNS | {"reason": "string", "bad_entries": "bigint", "good_entries": "bigint"}
+
 
 @dataclass(frozen=True)
 class _Kind:
-    """How a JSON value becomes a column of type ``sql_type``; null means unusable."""
+    """A JSON value that is parsed as ``json_type`` and then ``read`` into ``sql_type``; null means unusable."""
 
+    json_type: str
     sql_type: str
-    read: Callable[[Column], Column]
+    read: Callable[[Column], Column] = lambda value: value
 
 
-_TEXT = _Kind("string", lambda value: value.try_cast("string"))
-_NUMBER = _Kind("double", json_number)
-_NUMERIC_TEXT = _Kind("string", lambda value: F.when(json_number(value).isNotNull(), value.try_cast("string")))
-_INTEGER = _Kind("bigint", json_integer)
-_SMALL_INTEGER = _Kind("int", lambda value: json_integer(value).try_cast("int"))
-_EPOCH_MILLIS = _Kind("timestamp_ntz", lambda value: from_epoch(json_integer(value), "ms"))
+_TEXT = _Kind("string", "string")
+_NUMBER = _Kind("string", "double", number_from_text)
+_NUMERIC_TEXT = _Kind("string", "string", lambda text: F.when(number_from_text(text).isNotNull(), text))
+_INTEGER = _Kind("bigint", "bigint")
+_SMALL_INTEGER = _Kind("bigint", "int", lambda value: value.try_cast("int"))
+_EPOCH_MILLIS = _Kind("bigint", "timestamp_ntz", lambda value: from_epoch(value, "ms"))
 
 # For each column: the field name or array position that the API gives it, and its kind.
 _Fields = dict[str, tuple[str | int, _Kind]]
@@ -69,6 +76,8 @@ _TRADE_FIELDS: _Fields = {
 }
 _LEVEL_FIELDS: _Fields = {"price": (0, _NUMBER), "quantity": (1, _NUMBER)}
 
+_POSITIONAL = "array<string>"
+
 TICKER_BODY_FIELDS = tuple(source for source, _ in _TICKER_FIELDS.values())
 
 
@@ -77,34 +86,40 @@ def _types(fields: _Fields) -> Columns:
 
 
 def _object_of(fields: _Fields) -> str:
-    return struct_of({source: "variant" for source, _ in fields.values()})
+    return struct_of({source: kind.json_type for source, kind in fields.values()})
 
 
 def _entry(item: Column, fields: _Fields, *leading: Column) -> Column:
-    values = [
-        kind.read(F.get(item, source) if isinstance(source, int) else item[source]).alias(name)
-        for name, (source, kind) in fields.items()
-    ]
-    return F.struct(*leading, *values)
+    def value(source: str | int, kind: _Kind) -> Column:
+        if isinstance(source, str):
+            return item[source]
+        # A positional array mixes types, so all of it was parsed as text.
+        return unquoted_integer(F.get(item, source)) if kind.json_type == "bigint" else F.get(item, source)
+
+    return F.struct(*leading, *[kind.read(value(source, kind)).alias(name) for name, (source, kind) in fields.items()])
 
 
-def _one_object(fields: _Fields) -> Callable[[Column], Column]:
-    return lambda body: F.when(body.isNotNull(), F.array(_entry(body, fields)))
+def _one_object(body: Column, fields: _Fields) -> Column:
+    parsed = parsed_json(body, _object_of(fields))
+    return once(parsed, lambda item: F.when(item.isNotNull(), F.array(_entry(item, fields))))
 
 
-def _elements(fields: _Fields, element: str) -> Callable[[Column], Column]:
-    return lambda body: F.transform(body.try_cast(f"array<{element}>"), lambda item: _entry(item, fields))
+def _elements(body: Column, fields: _Fields, element: str) -> Column:
+    items = F.coalesce(parsed_json(body, f"array<{element}>"), salvaged_elements(body, element))
+    return F.transform(items, lambda item: _entry(item, fields))
 
 
 def _book_levels(body: Column) -> Column:
-    update_id = body["lastUpdateId"]
+    def levels(book: Column) -> Column:
+        def side(field: str, label: str) -> Column:
+            leading = book["lastUpdateId"].alias("update_id"), F.lit(label).alias("side")
+            pairs = F.coalesce(book[field], salvaged_elements(body, _POSITIONAL, field))
+            return F.transform(pairs, lambda pair: _entry(pair, _LEVEL_FIELDS, *leading))
 
-    def side(field: str, label: str) -> Column:
-        leading = update_id.alias("update_id"), F.lit(label).alias("side")
-        pairs = body[field].try_cast("array<array<variant>>")
-        return F.transform(pairs, lambda pair: _entry(pair, _LEVEL_FIELDS, *leading))
+        return F.when(book["lastUpdateId"].isNotNull(), F.concat(side("bids", "bid"), side("asks", "ask")))
 
-    return F.when(update_id.isNotNull(), F.concat(side("bids", "bid"), side("asks", "ask")))
+    sides = dict.fromkeys(["bids", "asks"], f"array<{_POSITIONAL}>")
+    return once(parsed_json(body, struct_of({"lastUpdateId": "bigint"} | sides)), levels)
 
 
 @dataclass(frozen=True, eq=False)
@@ -112,15 +127,13 @@ class Feed:
     """One endpoint of the API and the table ``name`` that it fills.
 
     Attributes:
-        body_schema: the schema by which a body is parsed.
-        entries: turns a parsed body into an array of typed entries, or null if it has the wrong shape.
+        entries: turns a body into an array of typed entries, or null if it has the wrong shape.
         from_response: the columns that come from the response rather than from its body.
     """
 
     name: str
     endpoint: str
     columns: Columns
-    body_schema: str
     entries: Callable[[Column], Column]
     from_response: dict[str, str]
 
@@ -129,32 +142,28 @@ PRICE_FEED = Feed(
     name="latest_prices",
     endpoint="price",
     columns={"symbol": "string", **_types(_PRICE_FIELDS), "time": "timestamp_ntz"},
-    body_schema=_object_of(_PRICE_FIELDS),
-    entries=_one_object(_PRICE_FIELDS),
+    entries=lambda body: _one_object(body, _PRICE_FIELDS),
     from_response={"symbol": "symbol", "time": "captured_at"},
 )
 TICKER_FEED = Feed(
     name="daily_ticker",
     endpoint="ticker",
     columns=_types(_TICKER_FIELDS),
-    body_schema=_object_of(_TICKER_FIELDS),
-    entries=_one_object(_TICKER_FIELDS),
+    entries=lambda body: _one_object(body, _TICKER_FIELDS),
     from_response={},
 )
 KLINES_FEED = Feed(
     name="klines",
     endpoint="klines",
     columns={"symbol": "string", **_types(_KLINE_FIELDS)},
-    body_schema="variant",
-    entries=_elements(_KLINE_FIELDS, "array<variant>"),
+    entries=lambda body: _elements(mark_quoted(body), _KLINE_FIELDS, _POSITIONAL),
     from_response={"symbol": "symbol"},
 )
 TRADES_FEED = Feed(
     name="recent_trades",
     endpoint="trades",
     columns={"symbol": "string", **_types(_TRADE_FIELDS)},
-    body_schema="variant",
-    entries=_elements(_TRADE_FIELDS, _object_of(_TRADE_FIELDS)),
+    entries=lambda body: _elements(body, _TRADE_FIELDS, _object_of(_TRADE_FIELDS)),
     from_response={"symbol": "symbol"},
 )
 DEPTH_FEED = Feed(
@@ -167,7 +176,6 @@ DEPTH_FEED = Feed(
         **_types(_LEVEL_FIELDS),
         "captured_at": "timestamp_ntz",
     },
-    body_schema=struct_of({"lastUpdateId": "bigint", "bids": "variant", "asks": "variant"}),
     entries=_book_levels,
     from_response={"symbol": "symbol", "captured_at": "captured_at"},
 )
@@ -180,44 +188,59 @@ def answered() -> Column:
     return F.col("status").eqNullSafe(HTTP_OK)
 
 
-def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's responses, each with what can be loaded from it.
+def asked_of(responses: DataFrame, *feeds: Feed) -> DataFrame:
+    """The responses of the given feeds' endpoints."""
+    return responses.where(F.col("endpoint").isin([feed.endpoint for feed in feeds]))
+
+
+def parse_responses(responses: DataFrame, *feeds: Feed) -> DataFrame:
+    """Every response with what the given feeds can load from it, in one pass.
 
-    Adds ``entries``, the usable ones; the counts ``good_entries`` and ``bad_entries``; and ``reason``,
-    which is 'failed_request', 'bad_body', 'bad_entries' or null. Only a response with a reason
-    keeps its ``body``.
+    Adds ``entries``, a struct with each feed's usable ones; the counts ``good_entries`` and
+    ``bad_entries``; and ``reason``, which is 'failed_request', 'bad_body', 'bad_entries' or null.
+    Only a response with a reason keeps its ``body``.
     """
+    endpoint, body = F.col("endpoint"), F.col("body")
 
-    def usable(entry: Column) -> Column:
-        missing = [entry[name].isNull() for name in feed.columns if name not in feed.from_response]
-        return ~F.array_contains(F.array(*missing), True)
+    def found(feed: Feed) -> Column:
+        return F.when(answered() & (endpoint == feed.endpoint), feed.entries(body)).alias(feed.name)
 
-    asked = responses.where(F.col("endpoint") == feed.endpoint)
-    found = F.col("_found")
+    def usable(feed: Feed) -> Column:
+        needed = [name for name in feed.columns if name not in feed.from_response]
+        kept = F.filter(f"_found.{feed.name}", lambda entry: reduce(and_, [entry[name].isNotNull() for name in needed]))
+        return kept.alias(feed.name)
+
+    def size(entries: str) -> Column:
+        return F.coalesce(*[F.array_size(f"{entries}.{feed.name}") for feed in feeds]).cast("bigint")
+
+    every, good = size("_found"), size("entries")
     reason = (
         F.when(~answered(), "failed_request")
-        .when(found.isNull(), "bad_body")
-        .when(F.col("bad_entries") > 0, "bad_entries")
+        .when(every.isNull() & endpoint.isin([feed.endpoint for feed in feeds]), "bad_body")
+        .when(every > good, "bad_entries")
     )
     return (
-        with_parsed_json(asked, "_body", F.when(answered(), F.col("body")), feed.body_schema)
-        .select(*responses.columns, F.explode(F.array(feed.entries(F.col("_body")))).alias("_found"))
-        .withColumn("entries", F.filter(found, usable))
-        .withColumn("good_entries", F.zeroifnull(F.array_size("entries")).cast("bigint"))
-        .withColumn("bad_entries", F.zeroifnull(F.array_size(found)) - F.col("good_entries"))
-        .withColumn("reason", reason)
-        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        responses.transform(with_once, "_found", F.struct(*map(found, feeds)))
+        .transform(with_once, "entries", F.struct(*map(usable, feeds)))
+        .withColumns({"good_entries": F.zeroifnull(good), "bad_entries": F.zeroifnull(every - good), "reason": reason})
+        .withColumn("body", F.when(F.col("reason").isNotNull(), body))
         .drop("_found")
     )
 
 
+def faulty(parsed: DataFrame) -> DataFrame:
+    """The parsed responses that could not be loaded in full, in the ``REJECT_COLUMNS``."""
+    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
 def loaded_rows(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """One row in the feed's columns per usable entry.
 
     ``keep`` puts further columns of the response in front, or ``place``, the entry's order in its body.
     """
     values = [F.col(feed.from_response.get(name, f"_entry.{name}")).alias(name) for name in feed.columns]
-    return parsed.select("*", F.posexplode("entries").alias("place", "_entry")).select(*keep, *values)
+    entries = F.posexplode(f"entries.{feed.name}").alias("place", "_entry")
+    return parsed.select("*", entries).select(*keep, *values)
 
 
 def summarize_runs(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

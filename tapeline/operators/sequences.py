@@ -7,7 +7,7 @@ the order. It decides how the work is spread, never the result.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,13 +76,14 @@ class Running:
     inclusive: bool = True
     backward: bool = False
 
-    def over(self, value: Column, partition: Sequence[str], order: str, inclusive: bool) -> Column:
+    def over(self, keys: Sequence[str], order: str) -> Column:
+        """The fold as a plain window function, for keys that are known to be small."""
         # Spark extends a frame that starts at the first row in constant time but recomputes one
         # that runs to the last row, so a backward fold reverses the order instead of the frame.
-        window = Window.partitionBy(*partition).orderBy(F.desc(order) if self.backward else F.asc(order))
-        if inclusive:
-            return self.fold.aggregate(value).over(window.rangeBetween(Window.unboundedPreceding, 0))
-        return self.fold.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        window = Window.partitionBy(*keys).orderBy(F.desc(order) if self.backward else F.asc(order))
+        if self.inclusive:
+            return self.fold.aggregate(self.value).over(window.rangeBetween(Window.unboundedPreceding, 0))
+        return self.fold.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: str, block: Column, **columns: Running) -> DataFrame:
@@ -93,13 +94,13 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: str, block: Column
     cell = [*keys, "_block"]
     blocked = rows.withColumn("_block", block)
     totals = blocked.groupBy(*cell).agg(*[run.fold.aggregate(run.value).alias(name) for name, run in columns.items()])
-    carried = totals.select(
-        *cell,
-        *[run.over(F.col(name), keys, "_block", False).alias(f"_carried_{name}") for name, run in columns.items()],
-    ).dropna(how="all", subset=[f"_carried_{name}" for name in columns])
-    inside = blocked.select(
-        "*", *[run.over(run.value, cell, order, run.inclusive).alias(name) for name, run in columns.items()]
-    )
+    before = {
+        f"_carried_{name}": replace(run, value=F.col(name), inclusive=False).over(keys, "_block")
+        for name, run in columns.items()
+    }
+    carried = totals.withColumns(before).select(*cell, *before).dropna(how="all", subset=list(before))
+    # Shuffling first keeps the folds' inputs, which are derived columns, out of the shuffle.
+    inside = blocked.repartition(*cell).withColumns({name: run.over(cell, order) for name, run in columns.items()})
     return inside.join(carried, cell, "left").select(
         *rows.columns,
         *[run.fold.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, run in columns.items()],

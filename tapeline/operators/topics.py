@@ -1,5 +1,6 @@
 """The health of change topics: redeliveries, rejects, schema drift, delay and hot rows."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeline.catalog import TABLES, TableSpec
 from tapeline.functions.epochs import MILLISECOND, hour_start, to_micros
-from tapeline.functions.json_values import json_type, with_parsed_json
+from tapeline.functions.json_values import parsed_json, with_once
 from tapeline.functions.numbers import floor_div
 from tapeline.operators.changes import parse_changes
 from tapeline.operators.envelopes import DELETE, ID_ONLY, OPS, SOURCE, message_text, parse_envelopes, row_id
@@ -16,7 +17,7 @@ from tapeline.operators.quantiles import estimate_percentiles
 POSITION = ("topic", "msg_partition", "msg_offset")
 
 # The JSON types that a column of each Spark type accepts. Text columns accept any.
-_ACCEPTED = {"bigint": ["BIGINT"], "int": ["BIGINT"], "double": ["BIGINT", "DECIMAL", "DOUBLE"]}
+_ACCEPTED = {"bigint": "VOID|BIGINT", "int": "VOID|BIGINT", "double": "VOID|BIGINT|DECIMAL|DOUBLE"}
 
 
 def _sightings() -> list[Column]:
@@ -62,28 +63,26 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """Per table and field, the positions whose new row has it 'unknown', 'missing' or of the 'wrong_type'."""
-    row = F.col("_json.after")
+    accepted = {table.name: {name: _ACCEPTED.get(kind) for name, kind in table.row.items()} for table in tables}
+    declared = F.from_json(F.lit(json.dumps(accepted)), "map<string, map<string, string>>")[F.col("table_name")]
+    row, schema = F.col("_row"), F.col("_schema")
 
-    def issue(field: Column, name: Column | str) -> Column:
-        return F.struct(field.alias("field"), F.lit(name).alias("issue"))
+    def is_wrong(field: Column, value: Column) -> Column:
+        return ~schema[field].contains(F.substring_index(F.schema_of_variant(value), "(", 1))
 
-    def check(field: str, kind: str) -> Column:
-        finding = F.when(~F.map_contains_key(row, field), "missing")
-        if kind in _ACCEPTED:
-            finding = finding.when(~json_type(row[field]).isin("VOID", *_ACCEPTED[kind]), "wrong_type")
-        return issue(F.lit(field), finding)
+    findings = {
+        "unknown": F.array_except(F.map_keys(row), F.map_keys(schema)),
+        "missing": F.array_except(F.map_keys(schema), F.map_keys(row)),
+        "wrong_type": F.map_keys(F.map_filter(row, is_wrong)),
+    }
 
-    def issues(table: TableSpec) -> Column:
-        extra = F.array_except(F.map_keys(row), F.lit(list(table.row)))
-        checks = F.array(*[check(field, kind) for field, kind in table.row.items()])
-        found = F.concat(checks, F.transform(extra, lambda field: issue(field, "unknown")))
-        return F.when(F.col("table_name") == table.name, found)
+    def issues(issue: str) -> Column:
+        return F.transform(findings[issue], lambda field: F.struct(field.alias("field"), F.lit(issue).alias("issue")))
 
     return (
-        with_parsed_json(messages, "_json", message_text(), "struct<after map<string, variant>>")
-        .where(row.isNotNull())
-        .select(*POSITION, "msg_time", "table_name", F.inline(F.coalesce(*[issues(table) for table in tables])))
-        .where(F.col("issue").isNotNull())
+        with_once(messages, "_row", parsed_json(message_text(), "struct<after map<string, variant>>")["after"])
+        .withColumn("_schema", declared)
+        .select(*POSITION, "msg_time", "table_name", F.inline(F.concat(*map(issues, findings))))
         .distinct()
         .groupBy("table_name", "field", "issue")
         .agg(*_sightings())

@@ -3,18 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.epochs import DAY, HALF_HOUR, MILLISECOND, MINUTE, from_micros, period_start, utc_date
-from tapeline.functions.numbers import floor_div, is_positive
+from tapeline.functions.epochs import DAY, HALF_HOUR, MILLISECOND, from_micros, period_start, utc_date
+from tapeline.functions.numbers import is_positive
 from tapeline.operators.joins import as_of_join, join_summary
 from tapeline.operators.quantiles import estimate_percentiles
 from tapeline.operators.ranking import latest_by
-from tapeline.operators.sequences import MAX, MIN, SUM, Running, with_running
+from tapeline.operators.sequences import MAX, MIN, SUM
 
 TRADE_COLUMNS = ("symbol", "trade_id", "price", "qty", "time")
 
-# A busy symbol's history is processed in blocks of this length.
-TIME_BLOCK = 15 * MINUTE
-
 # A summary describes a set of trades. These are its parts, and how those of two sets combine.
 SUMMARY = {"first": MIN, "last": MAX, "high": MAX, "low": MIN, "volume": SUM, "turnover": SUM, "trades": SUM}
 
@@ -32,19 +29,15 @@ def valid_trades(stored: DataFrame) -> DataFrame:
     return latest_by(stored.where(is_trade()).select("id", *TRADE_COLUMNS), ["symbol", "trade_id"], "id").drop("id")
 
 
+def own_summary() -> dict[str, Column]:
+    """The summary of a single trade."""
+    price, qty, tick = F.col("price"), F.col("qty"), F.struct("time", "trade_id", "price")
+    return dict(first=tick, last=tick, high=price, low=price, volume=qty, turnover=price * qty, trades=F.lit(1))
+
+
 def summarize() -> list[Column]:
     """The aggregates that reduce trades to a summary."""
-    price, qty, tick = F.col("price"), F.col("qty"), F.struct("time", "trade_id", "price")
-    parts = {
-        "first": tick,
-        "last": tick,
-        "high": price,
-        "low": price,
-        "volume": qty,
-        "turnover": price * qty,
-        "trades": F.lit(1),
-    }
-    return [fold.aggregate(parts[name]).alias(name) for name, fold in SUMMARY.items()]
+    return [SUMMARY[name].aggregate(part).alias(name) for name, part in own_summary().items()]
 
 
 def merge_summaries() -> list[Column]:
@@ -90,46 +83,6 @@ def candles_from_trades(trades: DataFrame, length: int = HALF_HOUR) -> DataFrame
     )
 
 
-def rolling_ticker(trades: DataFrame, span: int = DAY, block: int = TIME_BLOCK) -> DataFrame:
-    """For every trade, the ticker of its symbol's trades from ``span`` earlier up to its own time.
-
-    A sliding window frame would sum its rows again for every trade, in one task per symbol. But
-    with time cut into periods of ``span``, every window is the head of one period plus the tail of
-    the period before. So each instant is entered twice: as 'head' at its own time, folded forwards,
-    and as 'tail' one span later, folded backwards. The work per trade is then constant.
-    """
-    summary = F.struct(*SUMMARY)
-    entries = F.array(
-        F.struct(F.col("time"), summary.alias("head"), F.lit(None).alias("tail")),
-        F.struct(F.try_add("time", F.lit(span)).alias("time"), F.lit(None).alias("head"), summary.alias("tail")),
-    )
-    timeline = (
-        trades.groupBy("time", "symbol")
-        .agg(*summarize())
-        .select("symbol", F.inline(entries))
-        .withColumn("period", floor_div(F.col("time"), span))
-    )
-    folds = {
-        f"{side}_{name}": Running(fold, F.col(f"{side}.{name}"), backward=side == "tail")
-        for side in ("head", "tail")
-        for name, fold in SUMMARY.items()
-    }
-    folded = with_running(timeline, ["symbol", "period"], "time", floor_div(F.col("time"), block), **folds)
-    windows = folded.where(F.col("head").isNotNull()).select(
-        "symbol",
-        "time",
-        *[fold.combine(F.col(f"head_{name}"), F.col(f"tail_{name}")).alias(name) for name, fold in SUMMARY.items()],
-    )
-    tickers = windows.select("symbol", "time", *ticker_figures())
-    return join_summary(trades.select("symbol", "trade_id", "time"), tickers, ["symbol", "time"]).select(
-        "symbol",
-        "trade_id",
-        from_micros(F.try_subtract("time", F.lit(span))).alias("open_time"),
-        from_micros("time").alias("close_time"),
-        *tickers.columns[2:],
-    )
-
-
 def daily_summary(trades: DataFrame) -> DataFrame:
     """Per symbol and UTC day: trades, volume, turnover, volume-weighted price and share of the day's turnover."""
     days = trades.groupBy("symbol", utc_date("time").alias("trade_day")).agg(
@@ -151,18 +104,14 @@ def with_market_share(days: DataFrame) -> DataFrame:
 def candle_coverage(trades: DataFrame, candles: DataFrame) -> DataFrame:
     """For every half-hour candle, how much of its volume ``trades`` hold and how many lie outside its range."""
     keys = ["symbol", "open_time"]
-    # Trades shrink to one row per price before they meet their candle.
-    prices = trades.groupBy("symbol", period_start(F.col("time"), HALF_HOUR).alias("open_time"), "price").agg(
-        F.count("*").alias("trades"), F.sum("qty").alias("qty")
-    )
-    outside = ~F.col("price").between(F.col("low_price"), F.col("high_price"))
+    slotted = trades.withColumn("open_time", period_start(F.col("time"), HALF_HOUR))
     polled = (
-        join_summary(prices, candles.select(*keys, "low_price", "high_price"), keys)
+        join_summary(slotted, candles.select(*keys, "low_price", "high_price"), keys)
         .groupBy(*keys)
         .agg(
-            F.sum("trades").alias("polled_trades"),
+            F.count("*").alias("polled_trades"),
             F.sum("qty").alias("polled_volume"),
-            F.sum(F.when(outside, F.col("trades"))).alias("outside_range"),
+            F.count_if(~F.col("price").between(F.col("low_price"), F.col("high_price"))).alias("outside_range"),
         )
     )
     figures = polled.columns[len(keys) :]
@@ -179,10 +128,10 @@ def candle_coverage(trades: DataFrame, candles: DataFrame) -> DataFrame:
     )
 
 
-def with_quotes(trades: DataFrame, snapshots: DataFrame, block: int = TIME_BLOCK) -> DataFrame:
+def with_quotes(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every trade with the best bid and ask of its symbol's last book snapshot, however old."""
     quotes = snapshots.select("symbol", F.col("captured_at").alias("time"), "update_id", "best_bid", "best_ask")
-    return as_of_join(trades, quotes, ["symbol"], "time", "quote", block).select(
+    return as_of_join(trades, quotes, ["symbol"], "time", "quote").select(
         "symbol",
         "trade_id",
         "price",

@@ -1,7 +1,7 @@
 """Working on several tables at once, so that a small one never waits for a large one."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol, TypeVar
 
@@ -22,33 +22,37 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 Spec = TypeVar("Spec", bound=_Named)
 
+# How the work on one table went: its ``table_name``, its counts and an ``error`` text or None.
+Outcome = dict[str, str | int | None]
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of every item side by side. A failure is raised once all have ended."""
+    items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
 
 
-def for_each_table(
-    spark: SparkSession, work: Callable[[Spec], dict[str, int]], tables: Sequence[Spec], counts: Sequence[str]
-) -> DataFrame:
-    """Run ``work`` on every table and return a row for each: ``table_name``, its ``counts`` and ``error``.
-
-    A table that fails gets zeros and the error's text, and does not stop the others.
-    """
+def for_each_table(spark: SparkSession, work: Callable[[Spec], dict[str, int]], tables: Iterable[Spec]) -> list[Outcome]:
+    """Run ``work`` on every table. One that fails gets its error in place of counts, and stops no other."""
 
-    def attempt(table: Spec) -> dict[str, object]:
+    def attempt(table: Spec) -> Outcome:
         try:
             return {"table_name": table.name, **work(table), "error": None}
         except Exception as error:
             log.exception("table %s failed", table.name)
-            return {"table_name": table.name, **dict.fromkeys(counts, 0), "error": _summary(error)}
+            return {"table_name": table.name, "error": _summary(error)}
+
+    return in_parallel(spark, attempt, tables)
+
 
+def outcome_rows(spark: SparkSession, outcomes: Sequence[Outcome], counts: Sequence[str]) -> DataFrame:
+    """One row per outcome: ``table_name``, the named ``counts``, zero where unknown, and ``error``."""
     columns: Columns = {"table_name": "string", **dict.fromkeys(counts, "bigint"), "error": "string"}
     rows = [
-        F.struct(*[F.lit(outcome[name]).cast(kind).alias(name) for name, kind in columns.items()])
-        for outcome in in_parallel(spark, attempt, tables)
+        F.struct(*[F.lit(outcome.get(name, 0)).cast(kind).alias(name) for name, kind in columns.items()])
+        for outcome in outcomes
     ]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 

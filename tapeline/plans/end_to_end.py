@@ -8,7 +8,7 @@ from tapeline.batch.loads import with_serial_ids
 from tapeline.catalog import LATEST_PRICES, MESSAGE_COLUMNS, RECENT_TRADES
 from tapeline.functions.epochs import to_micros
 from tapeline.operators.envelopes import create_messages
-from tapeline.operators.payloads import TRADES_FEED, loaded_rows, parse_responses
+from tapeline.operators.payloads import TRADES_FEED, asked_of, loaded_rows, parse_responses
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable
 from tapeline.sinks.pruning import not_yet_in
@@ -34,7 +34,7 @@ def responses_to_mirror(spark: SparkSession, data_dir: str, out_dir: str | None
     store = KeyedTable(out / "store", RECENT_TRADES.stored, ["id"])
     mirror = AppendTable(out / "mirror", RECENT_TRADES.stored)
 
-    responses = not_yet_in(source, read_responses(spark, data_dir), ["response_id"]).distinct()
+    responses = not_yet_in(source, asked_of(read_responses(spark, data_dir), TRADES_FEED), ["response_id"]).distinct()
     trades = loaded_rows(parse_responses(responses, TRADES_FEED), TRADES_FEED, keep=[*lineage, "place"])
     source.append(with_serial_ids(trades, ["response_id", "place"], after=_greatest(source, "id")))
 

@@ -3,26 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.batch.loads import LOAD_COUNTS, REJECT_COLUMNS, load_feed
+from tapeline.batch.loads import LOAD_COUNTS, load_responses
 from tapeline.catalog import KLINES
 from tapeline.functions.epochs import to_micros
 from tapeline.operators.envelopes import typed_rows
-from tapeline.operators.joins import union_all
 from tapeline.operators.payloads import (
     DEPTH_FEED,
     FEEDS,
     KLINES_FEED,
     PRICE_FEED,
+    REJECT_COLUMNS,
     TICKER_FEED,
     TRADES_FEED,
     Feed,
     answered,
+    asked_of,
+    faulty,
     loaded_rows,
     parse_responses,
     summarize_runs,
 )
 from tapeline.operators.quality import newest_loads
-from tapeline.parallel import for_each_table
+from tapeline.parallel import Outcome, outcome_rows
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, publish
 from tapeline.sources.archive import read_responses, read_store
@@ -33,16 +35,18 @@ def _loaded_table(out: Folder, feed: Feed) -> AppendTable:
     return AppendTable(out / feed.name, feed.columns)
 
 
-def _run_load(data_dir: str, out: Folder, feed: Feed) -> dict[str, int]:
-    rejects = AppendTable(out / "rejects" / feed.name, REJECT_COLUMNS)
-    counts = load_feed(read_responses(out.spark, data_dir).distinct(), feed, _loaded_table(out, feed), rejects)
-    report(out, f"load_{feed.name}", **counts)
-    return counts
+def _load(data_dir: str, out: Folder, *feeds: Feed) -> list[Outcome]:
+    sinks = {feed: _loaded_table(out, feed) for feed in feeds}
+    outcomes = load_responses(read_responses(out.spark, data_dir), sinks, AppendTable(out / "rejects", REJECT_COLUMNS))
+    report(out, "load", tables=outcomes)
+    return outcomes
 
 
 def _load_one(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
     out = output_folder(spark, out_dir)
-    _run_load(data_dir, out, feed)
+    [outcome] = _load(data_dir, out, feed)
+    if outcome["error"]:
+        raise RuntimeError(f"could not write {feed.name}: {outcome['error']}")
     return _loaded_table(out, feed).read()
 
 
@@ -72,9 +76,8 @@ def load_order_book(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def load_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the five loads side by side and return each table's counts, or its error if it failed."""
-    out = output_folder(spark, out_dir)
-    return for_each_table(spark, lambda feed: _run_load(data_dir, out, feed), FEEDS, LOAD_COUNTS)
+    """Load all five tables from one scan, and return each table's counts and its error if it failed."""
+    return outcome_rows(spark, _load(data_dir, output_folder(spark, out_dir), *FEEDS), LOAD_COUNTS)
 
 
 def failed_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,9 +88,7 @@ def failed_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def payload_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the answers that report success but hold a broken body or unusable entries."""
-    responses = read_responses(spark, data_dir).where(answered())
-    faulty = union_all([parse_responses(responses, feed).select(*REJECT_COLUMNS) for feed in FEEDS])
-    rejects = faulty.where(F.col("reason").isNotNull()).distinct()
+    rejects = faulty(parse_responses(read_responses(spark, data_dir).where(answered()), *FEEDS)).distinct()
     return publish(rejects, output_folder(spark, out_dir) / "payload_rejects").select(
         "response_id", "endpoint", "symbol", "reason", "bad_entries", "good_entries"
     )
@@ -105,7 +106,7 @@ def merge_polled_klines(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = typed_rows(newest_loads(read_store(spark, data_dir, KLINES), KLINES), KLINES, "us")
     candles.seed(stored.withColumn("origin", F.lit("stored")))
 
-    parsed = parse_responses(read_responses(spark, data_dir), KLINES_FEED)
+    parsed = parse_responses(asked_of(read_responses(spark, data_dir), KLINES_FEED), KLINES_FEED)
     polled = loaded_rows(parsed, KLINES_FEED, keep=["captured_at", "response_id", "place"])
     poll_order = F.array(to_micros(F.col("captured_at")), "response_id", "place")
     candles.upsert(polled.withColumn("origin", F.lit("polled")), version=poll_order)

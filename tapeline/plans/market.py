@@ -12,7 +12,10 @@ from tapeline.functions.epochs import from_micros
 from tapeline.operators import books, trades
 from tapeline.operators.overview import newest_prices, symbol_overview
 from tapeline.operators.ranking import top_n
+from tapeline.operators.tickers import rolling_ticker
+from tapeline.parallel import in_parallel
 from tapeline.sources.archive import read_store
+from tapeline.workspace import materialize
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def candles_30m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_24h_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute at every trade its symbol's ticker over the 24 hours up to that trade."""
-    return trades.rolling_ticker(_trades(spark, data_dir))
+    return rolling_ticker(materialize(_trades(spark, data_dir)))
 
 
 def last_ten_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,8 @@ def approx_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every trade the best bid and ask that were last seen at or before it."""
-    return trades.with_quotes(_trades(spark, data_dir), books.snapshot_quotes(_levels(spark, data_dir)))
+    sides = [_trades(spark, data_dir), books.snapshot_quotes(_levels(spark, data_dir))]
+    return trades.with_quotes(*in_parallel(spark, materialize, sides))
 
 
 def book_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tapeline.batch.bridge import COPY_COUNTS, insert_or_ignore
 from tapeline.catalog import DAILY_TICKER, KLINES, LATEST_PRICES, ORDER_BOOK, RECENT_TRADES, TABLES, TableSpec
 from tapeline.operators.joins import union_all
 from tapeline.operators.mirroring import compare_rows, count_agreement
-from tapeline.parallel import for_each_table
+from tapeline.parallel import for_each_table, outcome_rows
 from tapeline.sinks.parquet import AppendTable
 from tapeline.sources.archive import read_mirror, read_store
 from tapeline.workspace import Folder, output_folder, report
@@ -73,7 +73,8 @@ def sync_without_key(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def sync_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the five tables side by side, a commit each, and return each table's counts or its error."""
     out = output_folder(spark, out_dir)
-    return for_each_table(spark, lambda table: _run_copy(data_dir, out, table), TABLES, COPY_COUNTS)
+    outcomes = for_each_table(spark, lambda table: _run_copy(data_dir, out, table), TABLES)
+    return outcome_rows(spark, outcomes, COPY_COUNTS)
 
 
 def _compare(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:

@@ -58,6 +58,6 @@ def learn_bad_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Learn how each symbol's prices scatter, and list the trades and prices that are probably feed errors."""
     tables = (RECENT_TRADES, LATEST_PRICES)
     ticks = union_all([bad_ticks.stored_ticks(read_store(spark, data_dir, table), table) for table in tables])
-    compared = materialize(bad_ticks.against_candles(ticks, _candles(spark, data_dir)))
+    compared = materialize(bad_ticks.against_candles(ticks, materialize(_candles(spark, data_dir))))
     scatter = publish(bad_ticks.learn_scatter(compared), output_folder(spark, out_dir) / "price_scatter")
     return bad_ticks.flag_ticks(compared, scatter)

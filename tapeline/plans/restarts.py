@@ -5,11 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.batch.loads import REJECT_COLUMNS
 from tapeline.catalog import POSITION_COLUMNS, TABLES
 from tapeline.functions.epochs import to_micros
 from tapeline.operators.joins import union_all
-from tapeline.operators.payloads import FEEDS
+from tapeline.operators.payloads import FEEDS, REJECT_COLUMNS
 from tapeline.sinks.parquet import AppendTable
 from tapeline.sources.archive import read_messages, read_responses
 from tapeline.streaming.ingest import append_creates_once
@@ -38,7 +37,7 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | No
     """Load responses as they land, across a restart, and return the ledger of the rows that each one gave."""
     out = output_folder(spark, out_dir)
     sinks = {feed: AppendTable(out / feed.name, feed.columns | {"response_id": "bigint"}) for feed in FEEDS}
-    rejects = {feed: AppendTable(out / "rejects" / feed.name, REJECT_COLUMNS) for feed in FEEDS}
+    rejects = AppendTable(out / "rejects", REJECT_COLUMNS)
     ledger = AppendTable(out / "ledger", LEDGER_COLUMNS)
     _run_with_stop(
         read_responses(spark, data_dir),

@@ -3,13 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tapeline.batch.loads import load_feed
 from tapeline.catalog import Columns
-from tapeline.operators.joins import union_all
-from tapeline.operators.payloads import Feed
+from tapeline.operators.payloads import Feed, faulty, loaded_rows, parse_responses
 from tapeline.parallel import in_parallel
+from tapeline.sinks.connector import Table
 from tapeline.sinks.parquet import AppendTable
 from tapeline.sinks.pruning import not_yet_in
 from tapeline.streaming.runner import Streams
@@ -19,25 +17,19 @@ LEDGER_COLUMNS: Columns = {"response_id": "bigint", "endpoint": "string", "symbo
 
 
 def load_responses_once(
-    streams: Streams,
-    responses: DataFrame,
-    sinks: Mapping[Feed, AppendTable],
-    rejects: Mapping[Feed, AppendTable],
-    ledger: AppendTable,
+    streams: Streams, responses: DataFrame, sinks: Mapping[Feed, Table], rejects: Table, ledger: AppendTable
 ) -> None:
     """Load every response into its feed's table once, and enter it in ``ledger`` with the rows it gave.
 
-    The sinks need a ``response_id`` column. The ledger is written last: a batch that is repeated
-    after a crash picks the same responses again, and each table ignores a batch that it has.
+    The ledger is written last: a batch that is repeated after a crash picks the same responses
+    again, and each table ignores a batch that it has.
     """
 
     def write(landed: DataFrame, batch: str) -> None:
-        with cached(not_yet_in(ledger, landed, ["response_id"]).distinct()) as fresh:
-            in_parallel(
-                fresh.sparkSession, lambda feed: load_feed(fresh, feed, sinks[feed], rejects[feed], batch), list(sinks)
-            )
-            loaded = union_all([sink.read_batch(batch).select("response_id") for sink in sinks.values()])
-            entries = fresh.join(loaded.groupBy("response_id").count(), "response_id", "left")
-            ledger.append(entries.withColumn("rows_loaded", F.zeroifnull("count")), batch)
+        with cached(parse_responses(not_yet_in(ledger, landed, ["response_id"]).distinct(), *sinks)) as parsed:
+            rejects.append(faulty(parsed), batch)
+            rows = {feed: loaded_rows(parsed, feed, keep=["response_id"]) for feed in sinks}
+            in_parallel(parsed.sparkSession, lambda feed: sinks[feed].append(rows[feed], batch), sinks)
+            ledger.append(parsed.withColumnRenamed("good_entries", "rows_loaded"), batch)
 
     streams.each_batch("responses", responses, write, ledger.has_batch)

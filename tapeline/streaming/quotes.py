@@ -13,7 +13,7 @@ from tapeline.functions.numbers import floor_div
 from tapeline.operators.books import ASK, BID, SNAPSHOT, best_prices, in_newest_snapshot, on_side
 from tapeline.operators.joins import as_of_join, join_summary, union_all
 from tapeline.operators.sequences import MAX, Running, with_running
-from tapeline.operators.trades import TIME_BLOCK, TRADE_COLUMNS
+from tapeline.operators.trades import TRADE_COLUMNS
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, SnapshotTable
 from tapeline.sinks.pruning import near
@@ -89,7 +89,7 @@ def price_alerts(streams: Streams, prices: DataFrame, jump: float = 0.02) -> App
         )
         with cached(first_of_each_time) as firsts:
             latest_so_far = Running(MAX, F.struct("time", "price"), inclusive=False)
-            block = floor_div(F.col("arrival")[0], TIME_BLOCK)
+            block = floor_div(F.col("arrival")[0], MINUTE)
             jumps = with_running(firsts, ["symbol"], "arrival", block, previous=latest_so_far).where(
                 (F.col("time") > F.col("previous.time")) & ~ratio.between(1 - jump, 1 + jump)
             )
@@ -131,7 +131,7 @@ def priced_trades(streams: Streams, trades: DataFrame, prices: DataFrame, max_ag
             if table.folder.exists():
                 due = due.unionByName(affected_by(new_prices)).distinct()
             quotes = polled.read().where(near(distinct, "time", HOUR, before=max_age, after=max_age))
-            joined = as_of_join(due, quotes, ["symbol"], "time", "quote", TIME_BLOCK)
+            joined = as_of_join(due, quotes, ["symbol"], "time", "quote")
             quote = F.when(F.try_subtract("time", "quote.time") <= max_age, F.col("quote"))
             table.upsert(joined.withColumns({"quoted_price": quote["price"], "quote_time": quote["time"]}), batch)
 

@@ -16,12 +16,13 @@ from tapeline.workspace import Folder
 log = logging.getLogger(__name__)
 
 # Unless the session says otherwise, state lives on the executors' disks rather than on their heaps,
-# and each batch saves only what it changed.
+# each batch saves only what it changed, and no write is preceded by a lookup just to count rows.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _POLL_SECONDS = 0.02
