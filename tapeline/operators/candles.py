@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tapeline.catalog import KLINES
 from tapeline.functions.epochs import DAY, HALF_HOUR, period_start, utc_date
-from tapeline.functions.numbers import floor_div, is_positive
+from tapeline.functions.numbers import floor_div, is_positive, positive_or_null
+from tapeline.operators.joins import join_summary, union_all
 from tapeline.operators.ranking import latest_by, top_n
+from tapeline.operators.sequences import find_gaps
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 
@@ -135,6 +137,46 @@ def fill_gaps(candles: DataFrame, longest: int = 48, block: int = SERIES_BLOCK)
     )
 
 
+def missing_ranges(candles: DataFrame, per_request: int) -> DataFrame:
+    """The holes in each symbol's series, cut into ranges of at most ``per_request`` ``candles``."""
+    slots = candles.withColumn("slot", floor_div(F.col("open_time"), HALF_HOUR))
+    holes = find_gaps(slots, ["symbol"], "slot", "open_time")
+    first, last = F.col("first"), F.least(F.col("first") + (per_request - 1), "last_missing")
+    return holes.withColumn("first", F.explode(F.sequence("first_missing", "last_missing", F.lit(per_request)))).select(
+        "symbol",
+        (first * HALF_HOUR).alias("first_open_time"),
+        (last * HALF_HOUR).alias("last_open_time"),
+        (last - first + 1).alias("candles"),
+    )
+
+
+def against_last_day(tickers: DataFrame, candles: DataFrame) -> DataFrame:
+    """Add to each 24-hour ticker what the candles say about the last 47 whole half hours before its close.
+
+    Those lie inside the ticker's day wherever it closes. Adds the number of ``candles``, their
+    ``candle_high``, ``candle_low`` and ``candle_volume``, and whether the ticker's range ``encloses`` theirs.
+    """
+    slot = ["symbol", "open_time"]
+    last_whole = F.try_subtract(period_start(F.col("close_time"), HALF_HOUR), F.lit(HALF_HOUR))
+    slotted = tickers.withColumn("open_time", last_whole).dropna(subset=slot)
+    figures = {
+        "candles": F.count("volume"),
+        "candle_high": F.max("high_price"),
+        "candle_low": F.min("low_price"),
+        "candle_volume": F.sum("volume"),
+    }
+
+    def compute(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        day = series.rangeBetween(2 * HALF_HOUR - DAY, 0)
+        return rows.withColumns({name: figure.over(day) for name, figure in figures.items()})
+
+    timeline = union_all([candles, slotted.select(*slot).distinct().withColumn("asked", F.lit(True))])
+    days = looking_back(timeline, DAY, compute).where("asked").select(*slot, *figures)
+    high, low = positive_or_null(F.col("high_price")), positive_or_null(F.col("low_price"))
+    encloses = (high >= F.col("candle_high")) & (low <= F.col("candle_low"))
+    return join_summary(slotted, days, slot).drop("open_time").withColumn("encloses", encloses)
+
+
 def top_movers(candles: DataFrame, count: int) -> DataFrame:
     """Each UTC day's ``count`` greatest gainers and losers, from first open to last close."""
     ratio = F.col("price_ratio")

@@ -1,6 +1,6 @@
 """The change log: envelopes that name a row, put in order and folded into state or history."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import Columns, TableSpec
@@ -17,10 +17,12 @@ from tapeline.operators.envelopes import (
     UPDATE,
     after_image,
     parse_envelopes,
+    presence,
     row_id,
     with_raw_fields,
 )
 from tapeline.operators.joins import join_summary
+from tapeline.operators.mirroring import unequal_fields
 from tapeline.operators.ranking import latest_by
 from tapeline.operators.sequences import MIN, SERIAL_BLOCK, SUM, Running, with_previous, with_running
 from tapeline.workspace import materialize
@@ -39,9 +41,11 @@ def _in_blocks(changes: DataFrame) -> DataFrame:
     return blocked.withColumn("sequence", change_order()).drop("stretch", "crowded")
 
 
-def parse_changes(messages: DataFrame, after: Columns = ID_ONLY, **objects: Columns) -> DataFrame:
+def parse_changes(
+    messages: DataFrame, after: Columns = ID_ONLY, before: Columns = ID_ONLY, **objects: Columns
+) -> DataFrame:
     """The parsed envelopes that have a known op and name a row by an integer, which is added as ``id``."""
-    envelopes = parse_envelopes(messages, before=ID_ONLY, after=after, **objects).withColumn("id", row_id())
+    envelopes = parse_envelopes(messages, before=before, after=after, **objects).withColumn("id", row_id())
     return envelopes.where(F.col("op").isin(*OPS) & F.col("id").isNotNull())
 
 
@@ -51,14 +55,22 @@ def state_columns(table: TableSpec) -> Columns:
 
 
 def row_changes(messages: DataFrame, table: TableSpec) -> DataFrame:
-    """One flat row per change, with its place in the order as ``sequence``. A delete has only its id."""
+    """One row in the table's stored shape per change, with its place in the order as ``sequence``."""
     values = [value for name, value in zip(table.row, after_image(table), strict=True) if name != "id"]
-    return parse_changes(messages, table.row).select("id", *values, "op", "ts_ms", change_order().alias("sequence"))
+    return parse_changes(messages, table.row, source={}, transaction={}).select(
+        "id", *values, presence("source"), "op", "ts_ms", presence("transaction"), change_order().alias("sequence")
+    )
+
+
+def row_creates(messages: DataFrame, table: TableSpec) -> DataFrame:
+    """Those ``row_changes`` that are creates."""
+    return row_changes(messages, table).where(F.col("op") == CREATE)
 
 
-def current_rows(changes: DataFrame) -> DataFrame:
+def current_rows(changes: DataFrame, table: TableSpec) -> DataFrame:
     """The rows that remain after applying flat ``changes`` in order: the last one of an id decides."""
-    return latest_by(changes, ["id"], "sequence").where(F.col("op") != DELETE).drop("sequence")
+    last = latest_by(changes.select(*state_columns(table), "sequence"), ["id"], "sequence")
+    return last.where(F.col("op") != DELETE).drop("sequence")
 
 
 def merge_counts(last_changes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -101,6 +113,15 @@ def normalize_log(messages: DataFrame) -> DataFrame:
     )
 
 
+def last_messages(messages: DataFrame) -> DataFrame:
+    """The message with each row's last change, with its ``id``, its ``op`` and the row's number of ``deliveries``.
+
+    Deletes stay, so replaying these messages into a table has the same effect as replaying them all.
+    """
+    changes = parse_changes(messages).select(*messages.columns, "id", "op", change_order().alias("sequence"))
+    return latest_by(changes, _ROW_KEY, "sequence", F.count("*").alias("deliveries")).drop("sequence")
+
+
 def transactions(messages: DataFrame) -> DataFrame:
     """One row per source transaction: its changes by op, the tables and rows touched, and its place in the log."""
     changes = first_deliveries(
@@ -166,6 +187,22 @@ def column_diffs(messages: DataFrame, fields: list[str]) -> DataFrame:
     return once.select("msg_partition", "msg_offset", "field", "id", "ts_ms", "old_value", "new_value")
 
 
+def stale_before_images(messages: DataFrame, table: TableSpec) -> DataFrame:
+    """The updates whose old row is not what the previous change left, with the ``differing_columns``.
+
+    The ops of such a row follow each other legally, so nothing else shows that an update was lost.
+    """
+    parsed = parse_changes(messages, before=table.row, after=table.row)
+    left = F.when(F.col("op") != DELETE, F.col("after")).alias("after")
+    changes = _in_blocks(first_deliveries(parsed, "id", "op", "ts_ms", "before", left))
+    before, expected = F.col("before"), F.col("previous.after")
+    stale = (F.col("op") == UPDATE) & (before != expected)
+    differing = unequal_fields(before, expected, table.row).alias("differing_columns")
+    return with_previous(changes, ["id"], "sequence", F.col("block"), ["after"], keep=stale).select(
+        "msg_partition", "msg_offset", "id", "ts_ms", differing
+    )
+
+
 def _distinct_ops(messages: DataFrame) -> DataFrame:
     return first_deliveries(parse_changes(messages), *_ROW_KEY, "op", "ts_ms")
 

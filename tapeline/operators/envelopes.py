@@ -79,6 +79,11 @@ def after_image(table: TableSpec) -> list[Column]:
     return [field(name).alias(name) for name in table.row]
 
 
+def presence(name: str) -> Column:
+    """How the store records an object of the envelope: as '{}' if it is there, and else as null."""
+    return F.when(F.col(name).isNotNull(), "{}").alias(name)
+
+
 def created_rows(
     messages: DataFrame,
     table: TableSpec,
@@ -89,17 +94,15 @@ def created_rows(
 ) -> DataFrame:
     """One row in the table's stored shape for every create, after the message columns ``keep``.
 
-    ``source`` and ``transaction`` are '{}' where the envelope has such an object, which is how the
-    store records them. With ``raw_metadata`` they hold the whole objects as JSON text.
+    ``source`` and ``transaction`` only record the ``presence`` of those objects. With ``raw_metadata``
+    they hold the whole objects as JSON text.
     """
-    metadata = ("source", "transaction")
     envelopes = parse_envelopes(messages, unwrap, after=table.row, source={}, transaction={})
     creates = envelopes.where(F.col("op").isin(*ops) & F.col("after").isNotNull())
+    source, transaction = presence("source"), presence("transaction")
     if raw_metadata:
-        creates = with_raw_fields(creates, *metadata)
-    else:
-        creates = creates.withColumns({f"{name}_json": F.when(F.col(name).isNotNull(), "{}") for name in metadata})
-    source, transaction = (F.col(f"{name}_json").alias(name) for name in metadata)
+        creates = with_raw_fields(creates, "source", "transaction")
+        source, transaction = F.col("source_json").alias("source"), F.col("transaction_json").alias("transaction")
     return creates.select(*keep, *after_image(table), source, "op", "ts_ms", transaction)
 
 

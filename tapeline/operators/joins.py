@@ -1,11 +1,12 @@
 """Joins that stay parallel when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.catalog import TABLES, TableSpec
 from tapeline.operators.blocks import LANES, hashed_lane, with_even_blocks
 from tapeline.operators.sequences import MAX, Running, with_running
 
@@ -15,6 +16,11 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def per_table(rows_of: Callable[[TableSpec], DataFrame], tables: Sequence[TableSpec] = TABLES) -> DataFrame:
+    """The ``rows_of`` every table together, each led by its ``table_name``."""
+    return union_all([rows_of(table).select(F.lit(table.name).alias("table_name"), "*") for table in tables])
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with an aggregate that has one row per key.
 

@@ -1,10 +1,11 @@
 """Copying one keyed table into another, and comparing the two afterwards."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.numbers import floor_div
 from tapeline.operators.ranking import latest_by
 
 
@@ -34,6 +35,11 @@ def rows_to_insert(source: DataFrame, target: DataFrame, key: str | None, unique
     )
 
 
+def unequal_fields(ours: Column, theirs: Column, fields: Iterable[str]) -> Column:
+    """The names of the ``fields`` in which two structs differ, joined by commas."""
+    return F.concat_ws(",", *[F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in fields])
+
+
 def compare_rows(store: DataFrame, mirror: DataFrame, key: str) -> DataFrame:
     """One row per key of either table, with the two rows as structs ``store`` and ``mirror``.
 
@@ -48,12 +54,11 @@ def compare_rows(store: DataFrame, mirror: DataFrame, key: str) -> DataFrame:
         .when(ours == theirs, "equal")
         .otherwise("differs")
     )
-    unequal = F.concat_ws(",", *[F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in values])
     return (
         store.select(key, F.struct(*values).alias("store"))
         .join(mirror.select(key, F.struct(*values).alias("mirror")), key, "full")
         .withColumn("status", status)
-        .withColumn("differing_columns", F.when(F.col("status") == "differs", unequal))
+        .withColumn("differing_columns", F.when(F.col("status") == "differs", unequal_fields(ours, theirs, values)))
     )
 
 
@@ -69,3 +74,35 @@ def count_agreement(compared: DataFrame) -> DataFrame:
         *[F.count_if(F.col("status") == status).alias(name) for name, status in statuses.items()],
         (F.count_if(F.col("status") != "equal") == 0).alias("in_sync"),
     )
+
+
+def repairs(compared: DataFrame, key: str) -> DataFrame:
+    """What makes a mirror equal its store: the store's row with an ``action``, 'insert', 'update' or 'delete'."""
+    status = F.col("status")
+    action = F.when(status == "only_store", "insert").when(status == "differs", "update").otherwise("delete")
+    return compared.where(status != "equal").select(key, "store.*", action.alias("action"))
+
+
+def differing_ranges(store: DataFrame, mirror: DataFrame, key: str, width: int) -> DataFrame:
+    """The ranges of ``width`` keys in which the two tables differ, with the rows that each has there.
+
+    Only a checksum per range is shuffled, so this costs little more than scanning both tables.
+    """
+    # The hash skips nulls, so a value that moved into an empty neighbour has to be told apart by its flag.
+    digest = F.xxhash64(*store.columns, *[F.isnull(name) for name in store.columns]).alias("digest")
+    ours, theirs = [
+        rows.select(floor_div(F.col(key), width).alias("range"), digest, F.lit(in_store).alias("in_store"))
+        for rows, in_store in ((store, True), (mirror, False))
+    ]
+    first = F.col("range") * width
+    return (
+        ours.unionByName(theirs)
+        .groupBy("range")
+        .agg(
+            F.bit_xor("digest").alias("unmatched"),
+            F.count_if("in_store").alias("store_rows"),
+            F.count_if(~F.col("in_store")).alias("mirror_rows"),
+        )
+        .where(F.col("unmatched") != 0)
+        .select(first.alias(f"first_{key}"), (first + (width - 1)).alias(f"last_{key}"), "store_rows", "mirror_rows")
+    )

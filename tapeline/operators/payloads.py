@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import RESPONSE_COLUMNS, Columns, struct_of
-from tapeline.functions.epochs import from_epoch
+from tapeline.functions.epochs import from_epoch, hour_start
 from tapeline.functions.json_values import mark_quoted, once, parsed_json, salvaged_elements, unquoted_integer, with_once
 from tapeline.functions.numbers import number_from_text
 
 HTTP_OK = 200
+HTTP_SERVER_ERROR = 500
+
+# Too many requests, and the ban with which exchanges answer a client that carries on regardless.
+HTTP_THROTTLED = (429, 418)
 
 # A response that could not be loaded in full, with its raw body.
 REJECT_COLUMNS: Columns = RESPONSE_COLUMNS | {"reason": "string", "bad_entries": "bigint", "good_entries": "bigint"}
@@ -269,3 +273,24 @@ def summarize_runs(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataF
         F.sum(len(endpoints) - F.bit_count("answered")).alias("unanswered"),
         (len(endpoints) - F.bit_count(F.bit_or("answered"))).cast("bigint").alias("dead_endpoints"),
     )
+
+
+def hourly_outcomes(responses: DataFrame) -> DataFrame:
+    """Per endpoint and hour: the requests, their failures by cause, and the share that failed."""
+    status = F.col("status")
+    causes = {
+        "timeouts": status.isNull(),
+        "throttled": status.isin(*HTTP_THROTTLED),
+        "server_errors": status >= HTTP_SERVER_ERROR,
+    }
+    return (
+        responses.select("response_id", "endpoint", "status", "captured_at")
+        .distinct()
+        .groupBy("endpoint", hour_start(F.col("captured_at")).alias("hour_start"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(~answered()).alias("failed"),
+            *[F.count_if(holds).alias(name) for name, holds in causes.items()],
+        )
+        .withColumn("failure_rate", F.col("failed") / F.col("requests"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import TableSpec
+from tapeline.functions.epochs import SECOND, from_micros
 from tapeline.functions.numbers import is_positive, number_from_text
 from tapeline.operators.ranking import latest_by
 
@@ -22,6 +23,29 @@ def stored_number(table: TableSpec, column: str) -> Column:
     return number_from_text(F.col(column)) if column in table.numeric_text else F.col(column)
 
 
+def usual_spelling() -> Column:
+    """The symbol as the exchange writes it: in capitals and without surrounding spaces."""
+    return F.upper(F.trim("symbol"))
+
+
+def misspelled_symbols(rows: DataFrame) -> DataFrame:
+    """The symbols that are not in their usual spelling, with the number and the id range of their rows."""
+    symbols = rows.groupBy("symbol").agg(
+        F.count("*").alias("stored_rows"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    )
+    return symbols.select("symbol", usual_spelling().alias("usual_symbol"), *symbols.columns[1:]).where(
+        F.col("symbol") != F.col("usual_symbol")
+    )
+
+
+def freshness(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Each symbol's ``newest_time`` in the table, and by how many seconds it trails the newest of all."""
+    dated = rows.where(~any_null(["symbol", table.event_time]))
+    symbols = dated.groupBy("symbol").agg(F.max(table.event_time).alias("newest"))
+    behind = F.try_subtract(dated.agg(F.max(table.event_time)).scalar(), "newest") / SECOND
+    return symbols.select("symbol", from_micros("newest").alias("newest_time"), behind.alias("behind_seconds"))
+
+
 def quality_counts(rows: DataFrame, table: TableSpec) -> DataFrame:
     """One row that counts the table's rows, and those with a null, a bad price, a bad time or a repeated fact."""
     good_price = F.coalesce(is_positive(stored_number(table, table.price)), F.lit(False))

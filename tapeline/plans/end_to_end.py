@@ -7,13 +7,14 @@ from tapeline.batch.bridge import insert_or_ignore
 from tapeline.batch.loads import with_serial_ids
 from tapeline.catalog import LATEST_PRICES, MESSAGE_COLUMNS, RECENT_TRADES
 from tapeline.functions.epochs import to_micros
+from tapeline.operators.changes import row_creates
 from tapeline.operators.envelopes import create_messages
 from tapeline.operators.payloads import TRADES_FEED, asked_of, loaded_rows, parse_responses
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable
 from tapeline.sinks.pruning import not_yet_in
 from tapeline.sources.archive import read_mirror, read_responses, read_store, stream_messages
-from tapeline.streaming.ingest import apply_changes, keyed_creates
+from tapeline.streaming.ingest import apply_changes
 from tapeline.streaming.runner import Streams
 from tapeline.workspace import output_folder, report
 
@@ -41,7 +42,7 @@ def responses_to_mirror(spark: SparkSession, data_dir: str, out_dir: str | None
     unpublished = source.read().where(F.col("id") > _greatest(topic, "msg_offset"))
     topic.append(create_messages(unpublished.withColumn("time", to_micros(F.col("time"))), RECENT_TRADES, "captured_at"))
     with Streams(out) as streams:
-        apply_changes(streams, RECENT_TRADES.name, keyed_creates(topic.read_stream(), RECENT_TRADES), store)
+        apply_changes(streams, RECENT_TRADES.name, row_creates(topic.read_stream(), RECENT_TRADES), store)
     copied = insert_or_ignore(store.read(), mirror)
 
     counts = {
@@ -64,7 +65,7 @@ def topic_to_mirror(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = KeyedTable(out / "store", columns, ["id"])
     store.seed(read_store(spark, data_dir, LATEST_PRICES).withColumn("origin", F.lit("store")))
     with Streams(out) as streams:
-        creates = keyed_creates(stream_messages(spark, data_dir, LATEST_PRICES), LATEST_PRICES)
+        creates = row_creates(stream_messages(spark, data_dir, LATEST_PRICES), LATEST_PRICES)
         apply_changes(streams, LATEST_PRICES.name, creates.withColumn("origin", F.lit("topic")), store)
 
     mirror = AppendTable(out / "mirror", columns)

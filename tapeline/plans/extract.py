@@ -19,6 +19,7 @@ from tapeline.operators.payloads import (
     answered,
     asked_of,
     faulty,
+    hourly_outcomes,
     loaded_rows,
     parse_responses,
     summarize_runs,
@@ -99,6 +100,11 @@ def extract_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_runs(read_responses(spark, data_dir))
 
 
+def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each endpoint's failures per hour by cause, to tell polling too fast from an outage."""
+    return hourly_outcomes(read_responses(spark, data_dir))
+
+
 def merge_polled_klines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert polled candles into the stored ones, so that a candle first seen open gets its later values."""
     columns = KLINES_FEED.columns | {"origin": "string"}

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tapeline.batch.bridge import COPY_COUNTS, insert_or_ignore
 from tapeline.catalog import DAILY_TICKER, KLINES, LATEST_PRICES, ORDER_BOOK, RECENT_TRADES, TABLES, TableSpec
-from tapeline.operators.joins import union_all
-from tapeline.operators.mirroring import compare_rows, count_agreement
+from tapeline.operators.joins import per_table
+from tapeline.operators.mirroring import compare_rows, count_agreement, differing_ranges, repairs
 from tapeline.parallel import for_each_table, outcome_rows
-from tapeline.sinks.parquet import AppendTable
+from tapeline.sinks.keyed import KeyedTable
+from tapeline.sinks.parquet import AppendTable, publish
 from tapeline.sources.archive import read_mirror, read_store
 from tapeline.workspace import Folder, output_folder, report
 
@@ -90,8 +91,27 @@ def reconcile_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each mirror the rows that equal the store's, differ from them, are missing or are surplus."""
-    audits = [
-        count_agreement(_compare(spark, data_dir, table)).select(F.lit(table.name).alias("table_name"), "*")
-        for table in TABLES
-    ]
-    return union_all(audits)
+    return per_table(lambda table: count_agreement(_compare(spark, data_dir, table)))
+
+
+def reconcile_id_ranges(spark: SparkSession, data_dir: str, width: int = 1024) -> DataFrame:
+    """Find by checksums the id ranges in which a mirror differs from the store, without shuffling their rows."""
+
+    def ranges(table: TableSpec) -> DataFrame:
+        return differing_ranges(read_store(spark, data_dir, table), read_mirror(spark, data_dir, table), "id", width)
+
+    return per_table(ranges)
+
+
+def repair_mirror_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make a copy of the trade mirror equal the store by writing only the differences, and list what was done.
+
+    A sync never changes or removes a row, so this is the way to mend the ones that have drifted.
+    """
+    out = output_folder(spark, out_dir)
+    mirror = KeyedTable(out / "repaired_mirror", RECENT_TRADES.stored, ["id"])
+    mirror.seed(read_mirror(spark, data_dir, RECENT_TRADES))
+    compared = compare_rows(read_store(spark, data_dir, RECENT_TRADES), mirror.read(), "id")
+    needed = publish(repairs(compared, "id"), out / "repairs")
+    mirror.upsert(needed, deleted=F.col("action") == "delete")
+    return needed.select("id", "action")

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.catalog import KLINES, LATEST_PRICES, RECENT_TRADES, TABLES, TableSpec
+from tapeline.catalog import DAILY_TICKER, KLINES, LATEST_PRICES, RECENT_TRADES, TABLES, TableSpec
 from tapeline.functions.epochs import HOUR, SECOND, from_micros, with_timestamps
-from tapeline.operators.candles import PRICES, valid_candles
-from tapeline.operators.joins import union_all
-from tapeline.operators.quality import any_null, newest_loads, quality_counts
+from tapeline.operators.candles import PRICES, against_last_day, missing_ranges, valid_candles
+from tapeline.operators.joins import per_table
+from tapeline.operators.quality import any_null, freshness, misspelled_symbols, newest_loads, quality_counts
 from tapeline.operators.sequences import find_gaps, find_sessions
 from tapeline.operators.trades import candle_coverage, distinct_estimates, valid_trades
 from tapeline.sinks.parquet import publish
@@ -19,11 +19,17 @@ from tapeline.workspace import output_folder
 
 def store_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count in each store table the rows with nulls, bad prices, times in the wrong unit and repeated facts."""
-    reports = [
-        quality_counts(read_store(spark, data_dir, table), table).select(F.lit(table.name).alias("table_name"), "*")
-        for table in TABLES
-    ]
-    return union_all(reports)
+    return per_table(lambda table: quality_counts(read_store(spark, data_dir, table), table))
+
+
+def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the symbols stored in lower case or with spaces, which every view takes for markets of their own."""
+    return per_table(lambda table: misspelled_symbols(read_store(spark, data_dir, table)))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each symbol trails the newest row of each table, to spot those no longer polled."""
+    return per_table(lambda table: freshness(read_store(spark, data_dir, table), table))
 
 
 def _compact(
@@ -63,6 +69,21 @@ def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_timestamps(find_gaps(trades, ["symbol"], "trade_id", "time"), "time_before", "time_after")
 
 
+def klines_backfill_requests(spark: SparkSession, data_dir: str, per_request: int = 1000) -> DataFrame:
+    """List the requests that would fetch every candle that is missing or unusable within a symbol's series."""
+    ranges = missing_ranges(valid_candles(read_store(spark, data_dir, KLINES)), per_request)
+    return with_timestamps(ranges, "first_open_time", "last_open_time")
+
+
+def ticker_candle_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every polled 24-hour ticker against the candles of its day, whose prices its range must enclose."""
+    tickers = read_store(spark, data_dir, DAILY_TICKER)
+    checked = against_last_day(tickers, valid_candles(read_store(spark, data_dir, KLINES)))
+    return with_timestamps(checked, "close_time").select(
+        "id", "symbol", "close_time", "candles", "candle_high", "candle_low", "candle_volume", "encloses"
+    )
+
+
 def trade_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the polled trades against the exchange's candles: the volume captured, and prices out of range."""
     trades = valid_trades(read_store(spark, data_dir, RECENT_TRADES))

@@ -13,6 +13,7 @@ from tapeline.workspace import Folder
 VERSION = "_version"
 DELETED = "_deleted"
 _SEED = "seed"
+_MOST_BATCHES = 8192
 
 
 class KeyedTable:
@@ -22,15 +23,15 @@ class KeyedTable:
     an array of integers, and the greatest version of a key wins whichever came first. A delete stays
     as a marker, so an older change that arrives late cannot bring the row back.
 
-    The changes are folded into a new snapshot once there are ``compact_after`` batches of them that
-    together are at least half as large as the snapshot.
+    After every ``compact_every`` batches, the changes are folded into a new snapshot if they are at
+    least half as large as the old one or have become too many folders to list quickly.
     """
 
-    def __init__(self, folder: Folder, columns: Columns, keys: Sequence[str], compact_after: int = 32):
+    def __init__(self, folder: Folder, columns: Columns, keys: Sequence[str], compact_every: int = 32):
         self.folder = folder
         self.columns = columns
         self.keys = list(keys)
-        self._compact_after = compact_after
+        self._compact_every = compact_every
         self._stored = columns | {VERSION: "array<bigint>", DELETED: "boolean"}
         self._snapshot = SnapshotTable(folder / "snapshot", self._stored)
 
@@ -46,7 +47,7 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, one per key, unless it exists. Any change outranks them."""
-        if not self._generation() and not self._changes().batches():
+        if not self._generation() and not self._changes().batch_count():
             self._snapshot.replace(self._versioned(rows, F.array(), None), _SEED)
 
     def has_batch(self, batch: str) -> bool:
@@ -62,21 +63,27 @@ class KeyedTable:
         if batch and self.has_batch(batch):
             return 0
         # Compacting before a write, never after it, keeps the last batch recognisable if it comes again.
-        pending = self._changes()
-        if len(pending.batches()) >= self._compact_after and 2 * pending.folder.size() >= self._snapshot.size():
+        if self._is_due_for_compaction():
             self.compact()
-            pending = self._changes()
+        pending = self._changes()
         if version is None:
-            version = F.lit([self._generation(), len(pending.batches())])
+            version = F.lit([self._generation(), pending.batch_count()])
         return pending.append(self._versioned(rows, version, deleted), batch)
 
+    def _is_due_for_compaction(self) -> bool:
+        pending = self._changes()
+        batches = pending.batch_count()
+        if batches == 0 or batches % self._compact_every:
+            return False
+        return batches >= _MOST_BATCHES or 2 * pending.folder.size() >= self._snapshot.size()
+
     def read_versions(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The winning version of every key, delete markers included.
 
         ``narrow`` picks keys before the merge, so that its filters reach the files.
         """
         snapshot, changes = narrow(self._snapshot.read()), narrow(self._changes().read())
-        changed_keys = changes.select(*self.keys)
+        changed_keys = changes.select(*self.keys).distinct()
         # While the changes are few, Spark broadcasts their keys and the snapshot is not shuffled.
         untouched = snapshot.join(changed_keys, self.keys, "left_anti")
         if not self._snapshot.has_batch(_SEED):

@@ -1,15 +1,16 @@
 """Tables as folders of Parquet files.
 
 Every write goes to a hidden folder and becomes visible by one rename, so readers see all of it or
-none of it, and a job that dies halfway leaves the table as it was. Files are never changed or
-deleted. As with Spark's stream checkpoints, the file system must rename folders atomically, and a
-table has one writer at a time.
+none of it, and a job that dies halfway leaves the table as it was. Files are never changed. As with
+Spark's stream checkpoints, the file system must rename folders atomically, and a table has one
+writer at a time.
 
 A write may carry a ``batch`` name. Writing the same batch again does nothing, which makes these
 tables exactly-once sinks for streams.
 """
 
 import uuid
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,8 +55,8 @@ class AppendTable(_ParquetTable):
     def has_batch(self, batch: str) -> bool:
         return (self.folder / f"batch={batch}").exists()
 
-    def batches(self) -> list[str]:
-        return self.folder.names("batch=")
+    def batch_count(self) -> int:
+        return self.folder.count("batch=")
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add ``rows``, creating the table if it is missing, and return how many were written."""
@@ -103,6 +104,26 @@ class SnapshotTable(_ParquetTable):
         return self._load(self.versions()[-1:])
 
 
+class RollingTable(SnapshotTable):
+    """A snapshot table that a stream replaces after every batch.
+
+    Of the versions that this very object wrote, it keeps the newest ``keep`` for slow readers and
+    removes the others. It leaves those of earlier runs alone.
+    """
+
+    def __init__(self, folder: Folder, columns: Columns, keep: int = 100):
+        super().__init__(folder, columns)
+        self._keep = keep
+        self._written: deque[Folder] = deque()
+
+    def _commit(self, rows: DataFrame, name: str) -> int:
+        count = super()._commit(rows, name)
+        self._written.append(self.folder / name)
+        if len(self._written) > self._keep:
+            self._written.popleft().remove()
+        return count
+
+
 class PartitionedTable(SnapshotTable):
     """A table in which a write replaces only the partitions that it has rows for."""
 

@@ -9,6 +9,8 @@ from tapeline.workspace import Folder
 RESPONSES = "api_responses"
 MESSAGES = "change_messages"
 
+BATCH_BYTES = 1 << 40
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -43,8 +45,14 @@ def read_messages(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Dat
     return on_topics(read_files(spark, table_path(data_dir, MESSAGES), MESSAGE_COLUMNS), *tables)
 
 
-def stream_messages(spark: SparkSession, data_dir: str, *tables: TableSpec) -> DataFrame:
-    return on_topics(stream_files(spark, table_path(data_dir, MESSAGES), MESSAGE_COLUMNS), *tables)
+def stream_messages(spark: SparkSession, data_dir: str, *tables: TableSpec, in_order: bool = False) -> DataFrame:
+    """Stream the archived messages, saving progress after every ``BATCH_BYTES`` of a backlog.
+
+    Files need not have been written in the order in which their messages arrived. So for a query
+    that depends on that order, ``in_order`` puts all that has landed into one batch.
+    """
+    limit = {} if in_order else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    return on_topics(stream_files(spark, table_path(data_dir, MESSAGES), MESSAGE_COLUMNS, **limit), *tables)
 
 
 def read_store(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:

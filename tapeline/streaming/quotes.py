@@ -15,7 +15,7 @@ from tapeline.operators.joins import as_of_join, join_summary, union_all
 from tapeline.operators.sequences import MAX, Running, with_running
 from tapeline.operators.trades import TRADE_COLUMNS
 from tapeline.sinks.keyed import KeyedTable
-from tapeline.sinks.parquet import AppendTable, SnapshotTable
+from tapeline.sinks.parquet import AppendTable, RollingTable
 from tapeline.sinks.pruning import near
 from tapeline.streaming.runner import Streams
 from tapeline.streaming.ticks import LEVEL_COLUMNS, PRICE_COLUMNS
@@ -56,7 +56,7 @@ def book_tops(streams: Streams, levels: DataFrame) -> KeyedTable:
 
     The levels of that snapshot are kept between batches, because the rest of it may still come.
     """
-    current = SnapshotTable(streams.folder / "current_levels", LEVEL_COLUMNS)
+    current = RollingTable(streams.folder / "current_levels", LEVEL_COLUMNS)
     table = KeyedTable(streams.folder / "book_tops", dict(_tops(levels).dtypes), ["symbol"])
 
     def write(arrived: DataFrame, batch: str) -> None:
@@ -75,7 +75,7 @@ def price_alerts(streams: Streams, prices: DataFrame, jump: float = 0.02) -> App
     ``prices`` needs the ``ARRIVAL`` columns. A price is accepted if it is dated after all of its
     symbol that arrived before it, so repeats and stale prices raise nothing.
     """
-    accepted = SnapshotTable(streams.folder / "accepted_prices", PRICE_COLUMNS)
+    accepted = RollingTable(streams.folder / "accepted_prices", PRICE_COLUMNS)
     table = AppendTable(streams.folder / "price_alerts", _ALERT_COLUMNS)
     ratio = F.col("price") / F.col("previous.price")
 

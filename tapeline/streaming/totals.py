@@ -9,7 +9,7 @@ from tapeline.operators.envelopes import DELETE
 from tapeline.operators.ranking import latest_by
 from tapeline.operators.sequences import SERIAL_BLOCK
 from tapeline.sinks.keyed import DELETED, VERSION, KeyedTable
-from tapeline.sinks.parquet import SnapshotTable
+from tapeline.sinks.parquet import RollingTable
 from tapeline.sinks.pruning import near
 from tapeline.streaming.ingest import write_changes
 from tapeline.streaming.runner import Streams
@@ -39,7 +39,7 @@ def _corrections(newest: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def symbol_totals(streams: Streams, changes: DataFrame) -> SnapshotTable:
+def symbol_totals(streams: Streams, changes: DataFrame) -> RollingTable:
     """Keep a table of each symbol's live trades, volume and turnover from a stream of flat changes.
 
     A batch takes back what its ids counted for before and adds what they count for now, so it never
@@ -47,8 +47,8 @@ def symbol_totals(streams: Streams, changes: DataFrame) -> SnapshotTable:
     an absurdly large trade then leaves no rounding error in the sum of the ordinary ones.
     """
     rows = KeyedTable(streams.folder / "live_trades", {"id": "bigint"} | _ROW, ["id"])
-    subtotals = SnapshotTable(streams.folder / "subtotals", {"symbol": "string", "magnitude": "array<bigint>"} | _SUMS)
-    totals = SnapshotTable(streams.folder / "symbol_totals", {"symbol": "string"} | _SUMS)
+    subtotals = RollingTable(streams.folder / "subtotals", {"symbol": "string", "magnitude": "array<bigint>"} | _SUMS)
+    totals = RollingTable(streams.folder / "symbol_totals", {"symbol": "string"} | _SUMS)
     sums = [F.sum(name).alias(name) for name in _SUMS]
 
     def write(batch_changes: DataFrame, batch: str) -> None:

@@ -42,6 +42,11 @@ class Folder:
         entries = files.listStatus(location) if files.exists(location) else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def count(self, prefix: str) -> int:
+        """The number of entries that start with ``prefix``, which is far cheaper to get than their names."""
+        files, pattern = (self / f"{prefix}*")._locate()
+        return len(files.globStatus(pattern))
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         files, location = self._locate()
@@ -53,6 +58,10 @@ class Folder:
         if files.exists(destination) or not files.rename(location, destination):
             raise OSError(f"could not rename {self.path} to {target.path}; is another job writing there?")
 
+    def remove(self) -> None:
+        files, location = self._locate()
+        files.delete(location, True)
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file in the folder. An existing file is never overwritten."""
         files, location = (self / name)._locate()
