@@ -1,8 +1,9 @@
 """Finding trades and polled prices that are probably errors of the feed.
 
-The exchange's own candle says where a price should have been. From each symbol's ticks the model
-learns how far they usually lie from the middle of that candle. It uses the median distance, which
-the errors themselves cannot inflate, so it needs no labels.
+The exchange's own candle says where a price should have been. From a market's candles the model
+learns how far its price usually ranges in half an hour, and a tick is judged by how many such
+ranges it lies outside its candle. The usual range is a median, which wrong candles cannot inflate,
+so no labels are needed. A ``market`` is a symbol in its usual spelling.
 """
 
 from pyspark.sql import DataFrame
@@ -12,74 +13,70 @@ from tapeline.catalog import TableSpec
 from tapeline.functions.epochs import HALF_HOUR, from_micros, period_start
 from tapeline.functions.numbers import positive_or_null
 from tapeline.operators.joins import as_of_join, join_summary
-from tapeline.operators.quality import EARLIEST_MICROS, stored_number
+from tapeline.operators.quality import EARLIEST_MICROS, stored_number, usual_spelling
+from tapeline.workspace import materialize
 
-# Turns the median distance of normally distributed values into their standard deviation.
-_MEDIAN_TO_DEVIATION = 1.4826
+TOLERANCE = 4.0
 
-# No symbol is taken to be calmer than this, so that one tick size on a pegged price is no error.
-_LEAST_SCATTER = 5e-4
+# No market is taken to be calmer than this, so that one tick size on a pegged price is no error.
+_LEAST_RANGE = 1e-3
 
-# A symbol with fewer ticks than this is judged by the scatter of the typical symbol.
-_ENOUGH_TICKS = 20
+# A market with fewer traded candles than this is judged by the range of the typical market.
+_ENOUGH_CANDLES = 12
+
+_SLOT = ["market", "open_time"]
 
 
 def stored_ticks(rows: DataFrame, table: TableSpec) -> DataFrame:
     """The rows of a store table as ticks: a symbol, a time and a price."""
     price = stored_number(table, table.price).alias("price")
-    return rows.select(F.lit(table.name).alias("table_name"), "id", "symbol", F.col(table.event_time).alias("time"), price)
-
+    return rows.select("id", "symbol", F.col(table.event_time).alias("time"), price)
 
-def against_candles(ticks: DataFrame, candles: DataFrame) -> DataFrame:
-    """Compare every tick with its own half hour's candle, or else with the last one before it.
 
-    Adds ``market``, the symbol in its usual spelling; ``expected_price``, the candle's middle; and,
-    as logarithms, the tick's ``distance`` from it and its ``excess`` beyond the candle's range. Both
-    shrink with the square root of the candle's age, as a random walk spreads.
-    """
-    market = F.upper(F.trim("symbol")).alias("market")
-    ranges = candles.select(market, F.col("open_time").alias("time"), "high_price", "low_price")
-    price, low, high = F.ln(positive_or_null(F.col("price"))), F.ln("candle.low_price"), F.ln("candle.high_price")
-    spread = F.sqrt(1 + F.try_subtract(period_start(F.col("time"), HALF_HOUR), "candle.time") / HALF_HOUR)
-    distance = F.abs(price - (low + high) / 2)
-    return as_of_join(ticks.select("*", market), ranges, ["market"], "time", "candle").select(
-        *ticks.columns,
-        "market",
-        F.exp((low + high) / 2).alias("expected_price"),
-        (distance / spread).alias("distance"),
-        ((distance - (high - low) / 2) / spread).alias("excess"),
+def learn_usual_ranges(candles: DataFrame) -> DataFrame:
+    """Per market, the ``usual_range``: the median logarithm of high over low in its candles with trading."""
+    log_range = F.when(F.col("volume") > 0, F.ln(F.col("high_price") / F.col("low_price")))
+    own = candles.groupBy(usual_spelling().alias("market")).agg(
+        F.when(F.count(log_range) >= _ENOUGH_CANDLES, F.percentile_approx(log_range, 0.5, 1000)).alias("usual_range")
     )
+    typical = own.agg(F.percentile_approx("usual_range", 0.5)).scalar()
+    return own.withColumn("usual_range", F.greatest(F.coalesce("usual_range", typical), F.lit(_LEAST_RANGE)))
 
 
-def learn_scatter(compared: DataFrame) -> DataFrame:
-    """Per market, the ``scatter``: a robust standard deviation of its ticks around their candles."""
-    own = (
-        compared.where(F.col("distance").isNotNull())
-        .groupBy("market")
-        .agg(F.count("*").alias("ticks"), (F.percentile_approx("distance", 0.5) * _MEDIAN_TO_DEVIATION).alias("scatter"))
+def _bands(slots: DataFrame, candles: DataFrame, usual_ranges: DataFrame) -> DataFrame:
+    """For each half hour of a market: the ``low`` and ``high`` of its candle, and the ``unit`` to judge by.
+
+    Without a candle the last one before stands in. The unit then grows with the square root of that
+    candle's age, as a random walk spreads.
+    """
+    ranges = candles.select(usual_spelling().alias("market"), "open_time", "high_price", "low_price")
+    age = F.try_subtract("open_time", "candle.open_time") / HALF_HOUR
+    return join_summary(as_of_join(slots, ranges, ["market"], "open_time", "candle"), usual_ranges, ["market"]).select(
+        *_SLOT,
+        F.col("candle.low_price").alias("low"),
+        F.col("candle.high_price").alias("high"),
+        (F.col("usual_range") * F.sqrt(1 + age)).alias("unit"),
     )
-    learned = F.when(F.col("ticks") >= _ENOUGH_TICKS, F.col("scatter"))
-    typical = own.agg(F.percentile_approx(learned, 0.5)).scalar()
-    return own.withColumn("scatter", F.greatest(F.coalesce(learned, typical), F.lit(_LEAST_SCATTER)))
 
 
-def flag_ticks(compared: DataFrame, scatter: DataFrame, tolerance: float = 10.0) -> DataFrame:
-    """The suspect ticks, each with a ``reason``.
+def flag_ticks(ticks: DataFrame, candles: DataFrame, usual_ranges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """The suspect ticks, each with its candle's middle as ``expected_price``, a ``score`` and a ``reason``.
 
     That is 'bad_price' without a positive price, 'bad_time' for a time in the wrong unit, and
-    'outlier' for a ``score`` above ``tolerance``: that many times its market's scatter outside the candle.
+    'outlier' for a score above ``tolerance``: that many usual ranges outside the candle.
     """
+    slotted = ticks.withColumns({"market": usual_spelling(), "open_time": period_start(F.col("time"), HALF_HOUR)})
+    bands = _bands(materialize(slotted.select(*_SLOT).dropna().distinct()), candles, usual_ranges)
+    price, low, high = positive_or_null(F.col("price")), F.col("low"), F.col("high")
+    score = F.ln(F.greatest(price / high, low / price)) / F.col("unit")
     reason = (
-        F.when(positive_or_null(F.col("price")).isNull(), "bad_price")
+        F.when(price.isNull(), "bad_price")
         .when(F.col("time") < EARLIEST_MICROS, "bad_time")
-        .when(F.col("score") > tolerance, "outlier")
+        .when(score > tolerance, "outlier")
     )
-    # A tick that passes even at the least scatter needs no look at its market's.
-    candidates = compared.withColumn("score", F.col("excess") / _LEAST_SCATTER).where(reason.isNotNull())
     return (
-        join_summary(candidates, scatter, ["market"], "left")
-        .withColumn("score", F.col("excess") / F.col("scatter"))
-        .withColumns({"reason": reason, "time": from_micros("time")})
+        join_summary(slotted, bands, _SLOT, "left")
+        .select(*ticks.columns, ((low + high) / 2).alias("expected_price"), score.alias("score"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .select("table_name", "id", "symbol", "time", "price", "expected_price", "score", "reason")
+        .withColumn("time", from_micros("time"))
     )

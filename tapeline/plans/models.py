@@ -11,7 +11,7 @@ from tapeline.learning.betas import market_betas
 from tapeline.learning.linear import split_by_time
 from tapeline.operators.books import valid_levels
 from tapeline.operators.candles import log_returns, valid_candles
-from tapeline.operators.joins import union_all
+from tapeline.operators.joins import per_table
 from tapeline.sinks.parquet import publish
 from tapeline.sources.archive import read_store
 from tapeline.workspace import materialize, output_folder, report
@@ -54,10 +54,12 @@ def learn_candle_regimes(spark: SparkSession, data_dir: str, out_dir: str | None
     return with_timestamps(model.label(features), "open_time")
 
 
-def learn_bad_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn how each symbol's prices scatter, and list the trades and prices that are probably feed errors."""
+def learn_bad_ticks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = bad_ticks.TOLERANCE
+) -> DataFrame:
+    """Learn how far each symbol's price usually moves, and list the trades and prices that are probably errors."""
     tables = (RECENT_TRADES, LATEST_PRICES)
-    ticks = union_all([bad_ticks.stored_ticks(read_store(spark, data_dir, table), table) for table in tables])
-    compared = materialize(bad_ticks.against_candles(ticks, materialize(_candles(spark, data_dir))))
-    scatter = publish(bad_ticks.learn_scatter(compared), output_folder(spark, out_dir) / "price_scatter")
-    return bad_ticks.flag_ticks(compared, scatter)
+    ticks = per_table(lambda table: bad_ticks.stored_ticks(read_store(spark, data_dir, table), table), tables)
+    candles = materialize(_candles(spark, data_dir).select("symbol", "open_time", "high_price", "low_price", "volume"))
+    usual_ranges = publish(bad_ticks.learn_usual_ranges(candles), output_folder(spark, out_dir) / "usual_ranges")
+    return bad_ticks.flag_ticks(ticks, candles, usual_ranges, tolerance)

@@ -29,6 +29,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
+def reports(out_dir: str | Path, subject: str) -> list[dict]:
+    """The figures that jobs reported on ``subject``, oldest first."""
+    return [json.loads(path.read_text()) for path in sorted(Path(out_dir, "reports").glob(f"{subject}-*.json"))]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, job: str) -> None:
     """Names, types and rows must be equal; floats may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement(job))

@@ -13,6 +13,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         # A zone that is 5:45 off UTC exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")
@@ -45,6 +46,12 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(made_up.TABLE_COLUMNS, []))
 
 
+@pytest.fixture
+def fine_blocks(monkeypatch) -> None:
+    """Let even a few hundred rows be cut into many blocks."""
+    monkeypatch.setattr("tapeline.operators.blocks.SAMPLED_SHARE", 1.0)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))

@@ -12,8 +12,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.catalog import MESSAGE_COLUMNS, RESPONSE_COLUMNS, TABLES, TableSpec
+from tapeline.catalog import MESSAGE_COLUMNS, RESPONSE_COLUMNS, TABLES, TableSpec, ddl
 from tapeline.functions.epochs import DAY, HALF_HOUR, HOUR, MINUTE
 
 # 2025-03-15 00:00 UTC in epoch microseconds.
@@ -55,6 +56,15 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows of the named table as a DataFrame. Columns that a row lacks are null."""
+    return spark.createDataFrame(rows, ddl(TABLE_COLUMNS[name]))
+
+
+def change(op: str, ts_ms: int | None = 1, **row: object) -> dict:
+    return {"op": op, "ts_ms": ts_ms, "before" if op == "d" else "after": row}
+
+
 def message(table: TableSpec, offset: int, value: dict | str | bytes | None, arrived: int = MIDNIGHT) -> dict:
     text = json.dumps(value) if isinstance(value, dict) else value
     return {
