@@ -6,9 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import floor_div
+from tapeline.operators.joins import union_all
+from tapeline.operators.quality import any_null
 from tapeline.operators.ranking import latest_by
 
 
+def _split_at_last_key(source: DataFrame, target: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``source`` up to the greatest key of ``target``, and those beyond it.
+
+    Keys are serial numbers, so the second part is all that was loaded since the last copy. It can
+    match nothing and needs no join, and each part's filter lets the scan skip the other's files.
+    """
+    [last] = target.agg(F.max(key)).first()
+    beyond = F.lit(True) if last is None else (F.col(key) > last) | F.col(key).isNull()
+    return source.where(~beyond), source.where(beyond)
+
+
 def rows_to_insert(source: DataFrame, target: DataFrame, key: str | None, unique: Sequence[str] = ()) -> DataFrame:
     """The rows that ``target`` takes when ``source`` is inserted in key order and conflicts are ignored.
 
@@ -20,19 +33,21 @@ def rows_to_insert(source: DataFrame, target: DataFrame, key: str | None, unique
         if unique:
             raise ValueError("a unique constraint needs a key, which decides the row that comes first")
         return source
-    fresh = source.join(target.select(key), key, "left_anti")
-    if not unique:
-        return fresh
+    older, newer = _split_at_last_key(source, target, key)
+    fresh = newer.unionByName(older.join(target.select(key), key, "left_anti"))
+    return _first_claims(fresh, target, key, unique) if unique else fresh
+
+
+def _first_claims(rows: DataFrame, target: DataFrame, key: str, unique: Sequence[str]) -> DataFrame:
+    """Of the rows that share their ``unique`` values, the one with the least key, unless ``target`` has the values.
+
+    The target's values take part in the aggregation that picks the row, so one shuffle does both.
+    """
     # Rows with a null compete only with themselves, and so spread over the shuffle by their key.
-    exempt = F.array_contains(F.array(*[F.col(name).isNull() for name in unique]), True)
-    ranked = fresh.withColumns({"_alone": F.when(exempt, F.col(key)), "_earliest": F.bitwise_not(key)})
-    firsts = latest_by(ranked, [*unique, "_alone"], "_earliest")
-    taken = target.select(*unique).dropna().distinct().withColumn("_spread", F.lit(0))
-    return (
-        firsts.withColumn("_spread", F.zeroifnull("_alone"))
-        .join(taken, [*unique, "_spread"], "left_anti")
-        .select(*source.columns)
-    )
+    claims = rows.withColumns({"_alone": F.when(any_null(unique), F.col(key)), "_earliest": F.bitwise_not(key)})
+    taken = target.select(*unique).where(~any_null(unique)).withColumns({"_taken": F.lit(1), "_earliest": F.lit(0)})
+    firsts = latest_by(union_all([claims, taken]), [*unique, "_alone"], "_earliest", F.count("_taken").alias("_held"))
+    return firsts.where(F.col("_held") == 0).select(*rows.columns)
 
 
 def unequal_fields(ours: Column, theirs: Column, fields: Iterable[str]) -> Column:
@@ -54,9 +69,10 @@ def compare_rows(store: DataFrame, mirror: DataFrame, key: str) -> DataFrame:
         .when(ours == theirs, "equal")
         .otherwise("differs")
     )
+    older, newer = _split_at_last_key(store.select(key, F.struct(*values).alias("store")), mirror, key)
+    matched = older.join(mirror.select(key, F.struct(*values).alias("mirror")), key, "full")
     return (
-        store.select(key, F.struct(*values).alias("store"))
-        .join(mirror.select(key, F.struct(*values).alias("mirror")), key, "full")
+        union_all([matched, newer])
         .withColumn("status", status)
         .withColumn("differing_columns", F.when(F.col("status") == "differs", unequal_fields(ours, theirs, values)))
     )
