@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tapeline.deployment import Deployment, SettingsError
@@ -13,13 +14,13 @@ from tapeline.jobs import AREAS, JOBS, Job, jobs_of
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status, which is 1 if a table failed and 2 for wrong settings."""
+    """Run a command. Returns 1 if a table or a whole poll failed, and 2 for wrong settings or missing input."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapeline").setLevel(logging.INFO)
     try:
         return arguments.command(arguments)
-    except SettingsError as error:
+    except (SettingsError, AnalysisException) as error:
         print(f"tapeline: {error}", file=sys.stderr)
         return 2
 
@@ -40,14 +41,18 @@ def _parser() -> argparse.ArgumentParser:
             run.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
         run.set_defaults(command=_run_job, job=job)
 
-    for stage in (Deployment.extract, Deployment.ingest, Deployment.bridge):
+    stages = {
+        Deployment.poll: _run_poll,
+        Deployment.extract: _run_stream,
+        Deployment.ingest: _run_stream,
+        Deployment.bridge: _run_bridge,
+    }
+    for stage, command in stages.items():
         deployed = commands.add_parser(stage.__name__, help=_first_line(stage))
         deployed.add_argument("deployment", help="a TOML file that names the systems")
-        if stage is Deployment.bridge:
-            deployed.set_defaults(command=_run_bridge)
-        else:
+        if command is _run_stream:
             deployed.add_argument("--every", metavar="INTERVAL", help="keep running, as in --every '10 seconds'")
-            deployed.set_defaults(command=_run_stream, stage=stage)
+        deployed.set_defaults(command=command, stage=stage)
     return parser
 
 
@@ -81,6 +86,11 @@ def _run_job(arguments: argparse.Namespace) -> int:
     return int("error" in result.columns and not result.where("error IS NOT NULL").isEmpty())
 
 
+def _run_poll(arguments: argparse.Namespace) -> int:
+    counts = Deployment.from_file(_session(), arguments.deployment).poll()
+    return int(counts["failed"] == counts["requests"])
+
+
 def _run_stream(arguments: argparse.Namespace) -> int:
     arguments.stage(Deployment.from_file(_session(), arguments.deployment), arguments.every)
     return 0

@@ -1,14 +1,15 @@
-"""The three stages against real systems, as a TOML file describes them.
+"""The four stages against real systems, as a TOML file describes them.
 
-    landed responses --extract--> source tables ..log connector..> topics --ingest--> store --bridge--> mirror
+    exchange --poll--> responses --extract--> source ..log connector..> topics --ingest--> store --bridge--> mirror
 
-The sections ``responses``, ``source``, ``topics``, ``store`` and ``mirror`` each hold a Spark
-``format``, 'parquet' by default, and its options. In an option, ``${table}`` stands for the name of
-each of the five tables and any other ``${NAME}`` for an environment variable, so that no secret has
-to be in the file. ``work_dir`` takes stream progress, rejects and reports.
+The section ``exchange`` names the API and the symbols. Each of the others holds a Spark ``format``,
+'parquet' by default, and its options. In an option, ``${table}`` stands for the name of each of the
+five tables and any other ``${NAME}`` for an environment variable, so that no secret has to be in
+the file. ``work_dir`` takes stream progress, rejects and reports.
 """
 
 import os
+import time
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -21,17 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.batch.bridge import insert_or_ignore
 from tapeline.catalog import MESSAGE_COLUMNS, RESPONSE_COLUMNS, TABLES, TOPIC_PREFIX, Columns, TableSpec
 from tapeline.operators.changes import row_changes, row_creates
-from tapeline.operators.payloads import FEEDS, REJECT_COLUMNS
+from tapeline.operators.joins import union_all
+from tapeline.operators.payloads import FEEDS, answered
+from tapeline.operators.topics import rejected_messages
 from tapeline.parallel import Outcome, for_each_table
-from tapeline.sinks.connector import ConnectorTable, JdbcTable, Table
+from tapeline.sinks.connector import ConnectorTable, Table
+from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, no_rows
 from tapeline.sources.archive import on_topics, stream_files
+from tapeline.sources.exchange import fetch, run_requests
 from tapeline.sources.kafka import stream_topics
 from tapeline.streaming.ingest import apply_changes, overwrite_by_id
-from tapeline.streaming.landing import LEDGER_COLUMNS, load_responses_once
+from tapeline.streaming.landing import load_responses_once
 from tapeline.streaming.runner import Streams
-from tapeline.workspace import Folder, report
+from tapeline.workspace import Folder, report, scratch_copy
 
 
 class SettingsError(ValueError):
@@ -45,39 +50,66 @@ class Deployment:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str | Path) -> "Deployment":
-        return cls(spark, tomllib.loads(Path(path).read_text()))
+        try:
+            return cls(spark, tomllib.loads(Path(path).read_text()))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"cannot read {path}: {error}") from None
+
+    def poll(self) -> dict[str, int]:
+        """Ask the exchange for all five endpoints of every symbol, and land the answers as one run."""
+        exchange = self._required("exchange")
+        if missing := {"url", "symbols"} - set(exchange):
+            raise SettingsError(f"'exchange' has no {' and no '.join(sorted(missing))}")
+        run_id = time.time_ns() // 1_000_000
+        requests = run_requests(self.spark, _expand(exchange["url"]), exchange["symbols"], run_id)
+        landing, _ = self._landing()
+        responses = fetch(requests, exchange.get("connections", 4), exchange.get("timeout_seconds", 10))
+        counts = {
+            "requests": landing.append(responses, str(run_id)),
+            "failed": landing.read_batch(str(run_id)).where(~answered()).count(),
+        }
+        report(self._work_folder, "poll", run_id=run_id, **counts)
+        return counts
 
     def extract(self, every: str | None = None) -> None:
         """Load the responses that have landed since the last run into the five source tables."""
-        _, options = self._section("responses")
-        landed = stream_files(self.spark, options.pop("path"), RESPONSE_COLUMNS, **options)
+        landing, options = self._landing()
         sinks = {feed: self._table("source", feed.name, feed.columns) for feed in FEEDS}
-        rejects = AppendTable(self._work_folder / "rejects", REJECT_COLUMNS)
-        ledger = AppendTable(self._work_folder / "ledger", LEDGER_COLUMNS)
         with Streams(self._work_folder, every) as streams:
-            load_responses_once(streams, landed, sinks, rejects, ledger)
+            load_responses_once(streams, landing.read_stream(**options), sinks)
 
     def ingest(self, every: str | None = None) -> None:
-        """Stream the five topics into the store, a query each: the creates, or with ``all_changes`` everything."""
-        all_changes = self.settings.get("all_changes", False)
+        """Stream the five topics into the store, a query each: the creates, or with ``all_changes`` everything.
+
+        Unless ``quarantine`` is off, a further query keeps the messages that are no change, with the reason.
+        """
+        all_changes, unwrap = self.settings.get("all_changes", False), self.settings.get("unwrap", False)
+        if all_changes and self._format("store") != "parquet":
+            raise SettingsError("all_changes needs a parquet store, because Spark's writers cannot delete rows")
         with Streams(self._work_folder, every) as streams:
             for table in self._tables:
-                changes = (row_changes if all_changes else row_creates)(self._messages(table), table)
+                changes = (row_changes if all_changes else row_creates)(self._messages(table), table, unwrap)
                 store = self._store(table)
                 if isinstance(store, KeyedTable):
                     apply_changes(streams, table.name, changes, store)
-                elif all_changes:
-                    raise SettingsError("all_changes needs a parquet store, because Spark's writers cannot delete rows")
                 else:
                     overwrite_by_id(streams, table.name, changes, store)
+            if self.settings.get("quarantine", True):
+                rejects = rejected_messages(union_all([self._messages(table) for table in self._tables]), unwrap)
+                streams.append("quarantine", rejects, AppendTable(streams.folder / "quarantine", dict(rejects.dtypes)))
 
     def bridge(self) -> list[Outcome]:
         """Add the store's new ids to the five mirrors, which are created if they are missing."""
 
         def copy(table: TableSpec) -> dict[str, int]:
             mirror = self._table("mirror", table.name, table.stored)
-            mirror.append(no_rows(self.spark, table.stored), "created")
-            return insert_or_ignore(self._store(table).read(), mirror)
+            mirror.append(no_rows(self.spark, table.stored))
+            store = self._store(table)
+            if isinstance(store, KeyedTable):
+                return insert_or_ignore(store.read(), mirror)
+            # An outside store is slow to scan and changes meanwhile, so the copy works from one reading of it.
+            with scratch_copy(store.read()) as rows:
+                return insert_or_ignore(rows, mirror)
 
         outcomes = for_each_table(self.spark, copy, self._tables)
         report(self._work_folder, "bridge", tables=outcomes)
@@ -96,13 +128,25 @@ class Deployment:
             raise SettingsError(f"the deployment has no '{name}'")
         return self.settings[name]
 
+    def _format(self, section: str) -> str:
+        return _expand(self._required(section).get("format", "parquet"))
+
     def _section(self, name: str, table: str = "") -> tuple[str, dict[str, str]]:
-        options = {key: _expand(value, table=table) for key, value in self._required(name).items()}
-        kind = options.pop("format", "parquet")
+        kind = self._format(name)
+        options = {key: _expand(value, table=table) for key, value in self._required(name).items() if key != "format"}
         if kind == "parquet" and "path" not in options:
             raise SettingsError(f"'{name}' needs a path or a format")
+        if kind == "jdbc" and not {"url", "dbtable"} <= set(options):
+            raise SettingsError(f"'{name}' needs a url and a dbtable")
         return kind, options
 
+    def _landing(self) -> tuple[AppendTable, dict[str, str]]:
+        """The table in which responses land, and the options for streaming it."""
+        kind, options = self._section("responses")
+        if kind != "parquet":
+            raise SettingsError("'responses' must be a parquet folder")
+        return AppendTable(Folder(self.spark, options.pop("path")), RESPONSE_COLUMNS), options
+
     def _messages(self, table: TableSpec) -> DataFrame:
         kind, options = self._section("topics", table.name)
         if kind == "kafka":
@@ -113,7 +157,9 @@ class Deployment:
         kind, options = self._section(section, name)
         if kind == "parquet":
             return AppendTable(Folder(self.spark, options["path"]), columns)
-        return (JdbcTable if kind == "jdbc" else ConnectorTable)(self.spark, kind, columns, options)
+        if kind == "jdbc":
+            return JdbcTable(self.spark, columns, options)
+        return ConnectorTable(self.spark, kind, columns, options)
 
     def _store(self, table: TableSpec) -> Table | KeyedTable:
         kind, options = self._section("store", table.name)

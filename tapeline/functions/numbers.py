@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal text with an optional exponent. Spark's own cast would also take '1d', '0x1p3' and 'NaN'.
-_PLAIN_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+# The characters of decimal text with an exponent. Spark's cast alone would also take '1d', '0x1p3' and 'NaN'.
+_DECIMAL_CHARACTERS = r"^[0-9.eE+\-\s]++\z"
 
 # At least one decimal, and as many more as the smallest double needs.
 _PLAIN_FORMAT = "0.0" + "#" * 339
@@ -23,7 +23,7 @@ def positive_or_null(value: Column) -> Column:
 
 def number_from_text(text: Column) -> Column:
     """The finite number that ``text`` spells, or null."""
-    number = F.regexp_extract(text, _PLAIN_NUMBER, 0).try_cast("double")
+    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
     # A condition on the number would compute it a second time, so overflows are removed from an array.
     return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)
 

@@ -59,7 +59,9 @@ def _bands(slots: DataFrame, candles: DataFrame, usual_ranges: DataFrame) -> Dat
     )
 
 
-def flag_ticks(ticks: DataFrame, candles: DataFrame, usual_ranges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def flag_ticks(
+    ticks: DataFrame, candles: DataFrame, usual_ranges: DataFrame, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The suspect ticks, each with its candle's middle as ``expected_price``, a ``score`` and a ``reason``.
 
     That is 'bad_price' without a positive price, 'bad_time' for a time in the wrong unit, and
@@ -68,6 +70,7 @@ def flag_ticks(ticks: DataFrame, candles: DataFrame, usual_ranges: DataFrame, to
     slotted = ticks.withColumns({"market": usual_spelling(), "open_time": period_start(F.col("time"), HALF_HOUR)})
     bands = _bands(materialize(slotted.select(*_SLOT).dropna().distinct()), candles, usual_ranges)
     price, low, high = positive_or_null(F.col("price")), F.col("low"), F.col("high")
+    expected = ((low + high) / 2).alias("expected_price")
     score = F.ln(F.greatest(price / high, low / price)) / F.col("unit")
     reason = (
         F.when(price.isNull(), "bad_price")
@@ -76,7 +79,7 @@ def flag_ticks(ticks: DataFrame, candles: DataFrame, usual_ranges: DataFrame, to
     )
     return (
         join_summary(slotted, bands, _SLOT, "left")
-        .select(*ticks.columns, ((low + high) / 2).alias("expected_price"), score.alias("score"), reason.alias("reason"))
+        .select(*ticks.columns, expected, score.alias("score"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .withColumn("time", from_micros("time"))
     )

@@ -46,7 +46,8 @@ def book_examples(levels: DataFrame, klines: DataFrame) -> DataFrame:
 
 
 def fit_direction_model(examples: DataFrame) -> LinearModel:
-    return fit_linear(LogisticRegression(family="binomial", regParam=0.01, tol=1e-4), examples, FEATURES, F.col("label"))
+    regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
+    return fit_linear(regression, examples, FEATURES, F.col("label"))
 
 
 def with_probability(examples: DataFrame, model: LinearModel) -> DataFrame:

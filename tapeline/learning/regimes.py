@@ -1,6 +1,6 @@
 """Market regimes: k-means clusters of candles by move, range and activity."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapeline.catalog import Columns
 from tapeline.operators.joins import join_summary
 from tapeline.parallel import in_parallel
-from tapeline.sinks.parquet import SnapshotTable
+from tapeline.sinks.parquet import SnapshotTable, one_row
 from tapeline.workspace import Folder, cached
 
 FEATURES = ("log_move", "log_range", "activity")
@@ -59,8 +59,7 @@ class RegimeModel:
         return features.withColumn("regime", F.array_min(F.array(*distances))["regime"])
 
     def save(self, folder: Folder) -> None:
-        values = [F.lit(getattr(self, name)).alias(name) for name in _MODEL_COLUMNS]
-        SnapshotTable(folder, _MODEL_COLUMNS).replace(folder.spark.range(1, numPartitions=1).select(*values))
+        SnapshotTable(folder, _MODEL_COLUMNS).replace(one_row(folder.spark, **asdict(self)))
 
     @classmethod
     def load(cls, folder: Folder) -> "RegimeModel":

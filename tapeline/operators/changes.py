@@ -42,10 +42,10 @@ def _in_blocks(changes: DataFrame) -> DataFrame:
 
 
 def parse_changes(
-    messages: DataFrame, after: Columns = ID_ONLY, before: Columns = ID_ONLY, **objects: Columns
+    messages: DataFrame, after: Columns = ID_ONLY, before: Columns = ID_ONLY, unwrap: bool = False, **objects: Columns
 ) -> DataFrame:
     """The parsed envelopes that have a known op and name a row by an integer, which is added as ``id``."""
-    envelopes = parse_envelopes(messages, before=before, after=after, **objects).withColumn("id", row_id())
+    envelopes = parse_envelopes(messages, unwrap, before=before, after=after, **objects).withColumn("id", row_id())
     return envelopes.where(F.col("op").isin(*OPS) & F.col("id").isNotNull())
 
 
@@ -54,17 +54,17 @@ def state_columns(table: TableSpec) -> Columns:
     return table.row | {"op": "string", "ts_ms": "bigint"}
 
 
-def row_changes(messages: DataFrame, table: TableSpec) -> DataFrame:
+def row_changes(messages: DataFrame, table: TableSpec, unwrap: bool = False) -> DataFrame:
     """One row in the table's stored shape per change, with its place in the order as ``sequence``."""
     values = [value for name, value in zip(table.row, after_image(table), strict=True) if name != "id"]
-    return parse_changes(messages, table.row, source={}, transaction={}).select(
+    return parse_changes(messages, table.row, unwrap=unwrap, source={}, transaction={}).select(
         "id", *values, presence("source"), "op", "ts_ms", presence("transaction"), change_order().alias("sequence")
     )
 
 
-def row_creates(messages: DataFrame, table: TableSpec) -> DataFrame:
+def row_creates(messages: DataFrame, table: TableSpec, unwrap: bool = False) -> DataFrame:
     """Those ``row_changes`` that are creates."""
-    return row_changes(messages, table).where(F.col("op") == CREATE)
+    return row_changes(messages, table, unwrap).where(F.col("op") == CREATE)
 
 
 def current_rows(changes: DataFrame, table: TableSpec) -> DataFrame:

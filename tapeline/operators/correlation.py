@@ -34,7 +34,7 @@ def _for_each_tile(returns: DataFrame, work: Callable[[pd.DataFrame], pd.DataFra
     series = materialize(
         returns.groupBy("symbol", "block")
         .agg(F.collect_list(F.struct("open_time", "log_return")).alias("points"))
-        .select("symbol", "block", F.col("points.open_time").alias("times"), F.col("points.log_return").alias("returns"))
+        .selectExpr("symbol", "block", "points.open_time AS times", "points.log_return AS returns")
     )
     symbols, points = series.agg(F.approx_count_distinct("symbol"), F.zeroifnull(F.sum(F.size("times")))).first()
     groups = math.ceil(max(_MIN_GROUPS, symbols / _GROUP_SYMBOLS, points / _GROUP_RETURNS))

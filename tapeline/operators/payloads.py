@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from tapeline.catalog import RESPONSE_COLUMNS, Columns, struct_of
 from tapeline.functions.epochs import from_epoch, hour_start
-from tapeline.functions.json_values import mark_quoted, once, parsed_json, salvaged_elements, unquoted_integer, with_once
+from tapeline.functions.json_values import (
+    mark_quoted,
+    once,
+    parsed_json,
+    salvaged_elements,
+    unquoted_integer,
+    with_once,
+)
 from tapeline.functions.numbers import number_from_text
 
 HTTP_OK = 200

@@ -76,9 +76,10 @@ def _fold(entries: DataFrame, keys: Sequence[str], order: str, parts: Mapping[st
         part = F.when(F.col("role") == role, parts[name])
         return Running(SUMMARY[name], part, backward=role == _TAIL).over(keys, order)
 
+    both = {name: fold.combine(running(_HEAD, name), F.col(f"tail_{name}")) for name, fold in SUMMARY.items()}
     return (
         entries.repartition(*keys)
         .withColumns({f"tail_{name}": running(_TAIL, name) for name in SUMMARY})
         .where(F.col("role") != _TAIL)
-        .withColumns({name: fold.combine(running(_HEAD, name), F.col(f"tail_{name}")) for name, fold in SUMMARY.items()})
+        .withColumns(both)
     )

@@ -47,17 +47,20 @@ def op_counts(messages: DataFrame) -> DataFrame:
     return kinds.groupBy("topic", "kind").agg(*_sightings())
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The messages that are neither a change nor a tombstone, each with the first ``reason`` that applies."""
+def rejected_messages(messages: DataFrame, unwrap: bool = False) -> DataFrame:
+    """The messages that are neither a change nor a tombstone, each with the first ``reason`` that applies.
+
+    With ``unwrap``, a schema-and-payload wrapper is no reason, and the envelope inside it is judged.
+    """
     row = F.when(F.col("op") == DELETE, F.col("before")).otherwise(F.col("after"))
     reason = (
         F.when(~F.col("is_object"), "not_json")
-        .when(F.col("wrapped"), "wrapped")
+        .when(F.col("wrapped") & F.lit(not unwrap), "wrapped")
         .when(F.col("op").isNull() | ~F.col("op").isin(*OPS), "bad_op")
         .when(row.isNull(), "no_row")
         .when(row_id().isNull(), "no_key")
     )
-    envelopes = parse_envelopes(messages.where(F.col("value").isNotNull()), before=ID_ONLY, after=ID_ONLY)
+    envelopes = parse_envelopes(messages.where(F.col("value").isNotNull()), unwrap, before=ID_ONLY, after=ID_ONLY)
     return envelopes.select(*messages.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.catalog import RECENT_TRADES, Columns
 from tapeline.functions.epochs import DAY, HALF_HOUR, MILLISECOND, from_micros, period_start, utc_date
 from tapeline.functions.numbers import is_positive
 from tapeline.operators.joins import as_of_join, join_summary
@@ -10,7 +11,7 @@ from tapeline.operators.quantiles import estimate_percentiles
 from tapeline.operators.ranking import latest_by
 from tapeline.operators.sequences import MAX, MIN, SUM
 
-TRADE_COLUMNS = ("symbol", "trade_id", "price", "qty", "time")
+TRADE_COLUMNS: Columns = {name: kind for name, kind in RECENT_TRADES.row.items() if name != "id"}
 
 # A summary describes a set of trades. These are its parts, and how those of two sets combine.
 SUMMARY = {"first": MIN, "last": MAX, "high": MAX, "low": MIN, "volume": SUM, "turnover": SUM, "trades": SUM}

@@ -34,7 +34,9 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     return [future.result() for future in futures]
 
 
-def for_each_table(spark: SparkSession, work: Callable[[Spec], dict[str, int]], tables: Iterable[Spec]) -> list[Outcome]:
+def for_each_table(
+    spark: SparkSession, work: Callable[[Spec], dict[str, int]], tables: Iterable[Spec]
+) -> list[Outcome]:
     """Run ``work`` on every table. One that fails gets its error in place of counts, and stops no other."""
 
     def attempt(table: Spec) -> Outcome:

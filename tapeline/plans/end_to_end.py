@@ -40,7 +40,8 @@ def responses_to_mirror(spark: SparkSession, data_dir: str, out_dir: str | None
     source.append(with_serial_ids(trades, ["response_id", "place"], after=_greatest(source, "id")))
 
     unpublished = source.read().where(F.col("id") > _greatest(topic, "msg_offset"))
-    topic.append(create_messages(unpublished.withColumn("time", to_micros(F.col("time"))), RECENT_TRADES, "captured_at"))
+    as_stored = unpublished.withColumn("time", to_micros(F.col("time")))
+    topic.append(create_messages(as_stored, RECENT_TRADES, "captured_at"))
     with Streams(out) as streams:
         apply_changes(streams, RECENT_TRADES.name, row_creates(topic.read_stream(), RECENT_TRADES), store)
     copied = insert_or_ignore(store.read(), mirror)

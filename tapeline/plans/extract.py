@@ -28,7 +28,9 @@ from tapeline.operators.quality import newest_loads
 from tapeline.parallel import Outcome, outcome_rows
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, publish
-from tapeline.sources.archive import read_responses, read_store
+from tapeline.sources.archive import read_responses, read_store, stream_responses
+from tapeline.streaming.landing import load_responses_once
+from tapeline.streaming.runner import Streams
 from tapeline.workspace import Folder, output_folder, report
 
 
@@ -81,6 +83,18 @@ def load_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return outcome_rows(spark, _load(data_dir, output_folder(spark, out_dir), *FEEDS), LOAD_COUNTS)
 
 
+def load_new_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the responses that have landed since the last run, and return the ledger of the rows that each gave.
+
+    The job can be stopped at any point. No response is lost or loaded twice, even if it lands again later.
+    """
+    out = output_folder(spark, out_dir)
+    sinks = {feed: AppendTable(out / feed.name, feed.columns | {"response_id": "bigint"}) for feed in FEEDS}
+    with Streams(out) as streams:
+        ledger = load_responses_once(streams, stream_responses(spark, data_dir), sinks)
+    return ledger.read()
+
+
 def failed_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the requests that timed out or were refused, with the exchange's whole answer."""
     failed = read_responses(spark, data_dir).where(~answered()).distinct()

@@ -10,7 +10,8 @@ movers AS (
     FROM days
     WHERE price_ratio != 1
 )
-SELECT trade_day, direction, (row_number() OVER greatest_first)::INT AS place, symbol, open_price, close_price, price_ratio
+SELECT trade_day, direction, (row_number() OVER greatest_first)::INT AS place,
+    symbol, open_price, close_price, price_ratio
 FROM movers
 WINDOW greatest_first AS (
     PARTITION BY trade_day, direction ORDER BY if(direction = 'gainer', -price_ratio, price_ratio), symbol

@@ -1,4 +1,5 @@
-SELECT symbol, make_timestamp(open_time) AS open_time, open_price, high_price, low_price, close_price, volume, num_trades
+SELECT symbol, make_timestamp(open_time) AS open_time,
+    open_price, high_price, low_price, close_price, volume, num_trades
 FROM klines
 WHERE symbol IS NOT NULL AND klines.open_time % 1800000000 = 0
     AND isfinite(volume) AND volume >= 0 AND low_price > 0 AND isfinite(high_price)

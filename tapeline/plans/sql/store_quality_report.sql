@@ -28,7 +28,8 @@ WITH facts AS (
 SELECT table_name,
     count(own) AS total_rows,
     count(*) FILTER (list_count(own) < len(own)) AS null_rows,
-    count(price) - count(*) FILTER (isfinite(TRY_CAST(price AS DOUBLE)) AND TRY_CAST(price AS DOUBLE) > 0) AS bad_prices,
+    count(price)
+        - count(*) FILTER (isfinite(TRY_CAST(price AS DOUBLE)) AND TRY_CAST(price AS DOUBLE) > 0) AS bad_prices,
     count(*) FILTER (time < 1000000000000000) AS bad_times,
     count(natural_key) FILTER (list_count(natural_key) = len(natural_key))
         - count(DISTINCT natural_key) FILTER (list_count(natural_key) = len(natural_key)) AS repeated_rows

@@ -3,7 +3,8 @@ WITH accepted AS (
     SELECT symbol, make_timestamp(time) AS time, price
     FROM streamed_prices AS p
     WINDOW earlier AS (
-        PARTITION BY symbol ORDER BY msg_time, msg_partition, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY symbol ORDER BY msg_time, msg_partition, msg_offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
     QUALIFY coalesce(p.time > max(p.time) OVER earlier, true)
 )

@@ -1,4 +1,4 @@
-"""Tables behind any Spark data source: a relational database, a wide-column store, a lakehouse format."""
+"""Tables behind any Spark data source, such as a wide-column store or a lakehouse format."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.catalog import Columns
 from tapeline.workspace import cached
 
-# A database gets this many connections at a time, unless its options set ``numPartitions``.
-_CONNECTIONS = 32
-
 
 class Table(Protocol):
     """What the loads, the change streams and the bridge need of a table."""
@@ -37,15 +34,9 @@ class ConnectorTable:
     columns: Columns
     options: Mapping[str, str] = field(repr=False)
 
-    def _read_options(self) -> Mapping[str, str]:
-        return self.options
-
-    def _write_options(self) -> Mapping[str, str]:
-        return self.options
-
     def read(self) -> DataFrame:
         """Scan the named columns. A table that lacks one of them is an error."""
-        return self.spark.read.format(self.format).options(**self._read_options()).load().select(*self.columns)
+        return self.spark.read.format(self.format).options(**self.options).load().select(*self.columns)
 
     def has_batch(self, batch: str) -> bool:
         return False
@@ -54,20 +45,5 @@ class ConnectorTable:
         # Not every connector reports what it wrote, so the rows are counted beforehand.
         with cached(rows.select(*self.columns)) as fresh:
             count = fresh.count()
-            fresh.write.format(self.format).options(**self._write_options()).mode("append").save()
+            fresh.write.format(self.format).options(**self.options).mode("append").save()
         return count
-
-
-class JdbcTable(ConnectorTable):
-    """The database table ``dbtable``. The first append creates it, and it is scanned in parallel ranges of ``id``."""
-
-    def _write_options(self) -> Mapping[str, str]:
-        return {"numPartitions": str(_CONNECTIONS), "batchsize": "10000", **self.options}
-
-    def _read_options(self) -> Mapping[str, str]:
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self._write_options()}
-        if "id" not in self.columns or "partitionColumn" in options:
-            return options
-        extent = f'(SELECT MIN("id") AS low, MAX("id") AS high FROM {options["dbtable"]}) AS extent'
-        low, high = self.spark.read.format(self.format).options(**options | {"dbtable": extent}).load().first()
-        return options | {"partitionColumn": "id", "lowerBound": str(low or 0), "upperBound": str(high or 0)}

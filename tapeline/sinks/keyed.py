@@ -25,21 +25,27 @@ class KeyedTable:
 
     After every ``compact_every`` batches, the changes are folded into a new snapshot if they are at
     least half as large as the old one or have become too many folders to list quickly.
+
+    A table in which batches look rows up names the key that they filter on as ``sort_by``.
     """
 
-    def __init__(self, folder: Folder, columns: Columns, keys: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self, folder: Folder, columns: Columns, keys: Sequence[str], sort_by: str | None = None, compact_every: int = 32
+    ):
         self.folder = folder
         self.columns = columns
         self.keys = list(keys)
+        self._sort_by = sort_by
         self._compact_every = compact_every
         self._stored = columns | {VERSION: "array<bigint>", DELETED: "boolean"}
-        self._snapshot = SnapshotTable(folder / "snapshot", self._stored)
+        self._snapshot = SnapshotTable(folder / "snapshot", self._stored, sort_by=sort_by)
 
     def _generation(self) -> int:
         return self._snapshot.newest_number()
 
     def _changes(self) -> AppendTable:
-        return AppendTable(self.folder / "changes" / f"since={self._generation():010d}", self._stored)
+        folder = self.folder / "changes" / f"since={self._generation():010d}"
+        return AppendTable(folder, self._stored, sort_by=self._sort_by)
 
     def _versioned(self, rows: DataFrame, version: Column, deleted: Column | None) -> DataFrame:
         deleted = F.lit(False) if deleted is None else deleted
@@ -93,6 +99,11 @@ class KeyedTable:
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         return self.read_versions(narrow).where(~F.col(DELETED)).select(*self.columns)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that the latest write, named ``batch``, put in."""
+        return self._changes().read_batch(batch).where(~F.col(DELETED)).select(*self.columns)
+
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which makes reads cheaper."""
-        self._snapshot.replace(self.read_versions())
+        rows = self.read_versions()
+        self._snapshot.replace(rows.repartitionByRange(self._sort_by, *self.keys) if self._sort_by else rows)

@@ -9,6 +9,7 @@ A write may carry a ``batch`` name. Writing the same batch again does nothing, w
 tables exactly-once sinks for streams.
 """
 
+import logging
 import uuid
 from collections import deque
 from collections.abc import Sequence
@@ -20,6 +21,8 @@ from tapeline.catalog import Columns, ddl
 from tapeline.sources.archive import stream_files
 from tapeline.workspace import Folder
 
+log = logging.getLogger(__name__)
+
 _EDITION = "edition="
 
 
@@ -28,19 +31,35 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]).limit(0)
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
+
+
 class _ParquetTable:
-    def __init__(self, folder: Folder, columns: Columns, partition_by: str | None = None):
+    """With ``sort_by``, every file is in the order of that column, so that a filter on it skips most pages."""
+
+    def __init__(self, folder: Folder, columns: Columns, partition_by: str | None = None, sort_by: str | None = None):
         self.folder = folder
         self.columns = columns
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
-    def _commit(self, rows: DataFrame, name: str) -> int:
+    def _stage(self, rows: DataFrame) -> tuple[Folder, int]:
+        """Write ``rows`` to a new hidden folder. Returns the folder and the number of rows."""
+        rows = rows.select(*self.columns)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         written = Observation()
-        writer = rows.select(*self.columns).observe(written, F.count(F.lit(1)).alias("rows")).write
-        writer.parquet(staging.path, partitionBy=self.partition_by)
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(staging.path, partitionBy=self.partition_by)
+        count = written.get["rows"]
+        log.info("wrote %d rows for %s", count, self.folder.path)
+        return staging, count
+
+    def _commit(self, rows: DataFrame, name: str) -> int:
+        staging, count = self._stage(rows)
         staging.rename(self.folder / name)
-        return written.get["rows"]
+        return count
 
     def _load(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
@@ -60,8 +79,15 @@ class AppendTable(_ParquetTable):
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add ``rows``, creating the table if it is missing, and return how many were written."""
-        batch = batch or f"once-{uuid.uuid4().hex}"
-        return 0 if self.has_batch(batch) else self._commit(rows, f"batch={batch}")
+        if batch:
+            return 0 if self.has_batch(batch) else self._commit(rows, f"batch={batch}")
+        staging, count = self._stage(rows)
+        if count or not self.batch_count():
+            staging.rename(self.folder / f"batch=once-{uuid.uuid4().hex}")
+        else:
+            # A run that finds nothing new leaves no empty batch behind.
+            staging.remove()
+        return count
 
     def read(self) -> DataFrame:
         return self._load([self.folder] if self.folder.exists() else [])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import floor_div
 from tapeline.operators.sequences import SERIAL_BLOCK
 from tapeline.sinks.parquet import AppendTable
+from tapeline.workspace import cached
 
 MAX_RANGES = 128
 _WIDENING = 256
@@ -40,9 +41,24 @@ def near(batch: DataFrame, column: str, width: int, before: int = 0, after: int
     return F.expr(" OR ".join(tests) or "false")
 
 
-def not_yet_in(table: AppendTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys the table lacks. The last key is a serial number, by which files are skipped."""
+def not_yet_in(table: AppendTable, rows: DataFrame, keys: Sequence[str], width: int = SERIAL_BLOCK) -> DataFrame:
+    """The ``rows`` whose keys the table lacks. A null equals a null.
+
+    The last key is an integer that grows as rows arrive, such as an offset or a time. The table is
+    read only near the values that ``rows`` have there, taken in blocks of ``width``.
+    """
     if not table.folder.exists():
         return rows
-    known = table.read().where(near(rows, keys[-1], SERIAL_BLOCK)).select(*keys)
-    return rows.join(known, list(keys), "left_anti")
+    known = table.read().where(near(rows, keys[-1], width) | F.col(keys[-1]).isNull())
+    return rows.join(known, [rows[key].eqNullSafe(known[key]) for key in keys], "left_anti")
+
+
+def append_unseen(table: AppendTable, rows: DataFrame, batch: str, width: int = SERIAL_BLOCK) -> None:
+    """Append each of ``rows`` once, unless the table has it. The table is searched along its ``sort_by``.
+
+    This removes a stream's repeats however late they come, without any state on the executors.
+    And unlike a stream's own ``dropDuplicates``, it merges the copies of a row before they are shuffled.
+    """
+    keys = [*[name for name in table.columns if name != table.sort_by], table.sort_by]
+    with cached(rows.select(*table.columns).distinct()) as distinct:
+        table.append(not_yet_in(table, distinct, keys, width), batch)

@@ -41,6 +41,11 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, RESPONSES), RESPONSE_COLUMNS)
 
 
+def stream_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the responses as their files land, saving progress after every ``BATCH_BYTES`` of a backlog."""
+    return stream_files(spark, table_path(data_dir, RESPONSES), RESPONSE_COLUMNS, maxBytesPerTrigger=str(BATCH_BYTES))
+
+
 def read_messages(spark: SparkSession, data_dir: str, *tables: TableSpec) -> DataFrame:
     return on_topics(read_files(spark, table_path(data_dir, MESSAGES), MESSAGE_COLUMNS), *tables)
 

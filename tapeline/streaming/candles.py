@@ -1,51 +1,86 @@
-"""Candles and 24-hour tickers kept up to date from a stream of trades."""
+"""Candles and 24-hour tickers kept up to date from a stream of trades.
+
+A trade that is delivered again must not count again, so something has to remember it. Where a
+lateness bounds how long, that is Spark's state under a watermark. Where every trade counts however
+late, the state would grow for ever, and a table remembers the trades instead.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.epochs import DAY, HALF_HOUR, HOUR, from_micros, period_start, to_micros
-from tapeline.operators.trades import (
-    SUMMARY,
-    TRADE_COLUMNS,
-    candle_figures,
-    merge_summaries,
-    summarize,
-    ticker_figures,
-)
+from tapeline.operators.trades import TRADE_COLUMNS, candle_figures, merge_summaries, summarize, ticker_figures
 from tapeline.sinks.keyed import KeyedTable
-from tapeline.sinks.parquet import AppendTable
-from tapeline.sinks.pruning import near
+from tapeline.sinks.parquet import AppendTable, no_rows
+from tapeline.sinks.pruning import append_unseen, near
 from tapeline.streaming.runner import Streams
-from tapeline.workspace import cached
+from tapeline.workspace import Folder
 
+_PERIOD = ["symbol", "start"]
 
-def _period_summaries(trades: DataFrame, length: int, lateness: int | None) -> DataFrame:
-    """A summary of the distinct trades of each symbol and period, which begins at ``start``.
 
-    With ``lateness``, a period is closed and forgotten once a trade that much past its end has come.
-    Without it any trade counts however late, for which the state has to remember them all.
-    """
-    trades = trades.select(*TRADE_COLUMNS)
-    keys = ["symbol", period_start(F.col("time"), length).alias("start")]
-    if lateness is not None:
-        timed = trades.withColumn("at", F.timestamp_micros("time")).withWatermark("at", f"{lateness} microseconds")
-        # With the window in its place, the trade's own time cannot expire before its period does.
-        trades = timed.select(F.window("at", f"{length} microseconds"), *TRADE_COLUMNS)
-        keys.append("window")
-    return trades.dropDuplicates().groupBy(*keys).agg(*summarize()).select("symbol", "start", *SUMMARY)
+def _summaries(trades: DataFrame, length: int, *also_by: str) -> DataFrame:
+    """A summary for each symbol and period of ``length``, which begins at ``start``."""
+    return trades.groupBy("symbol", period_start(F.col("time"), length).alias("start"), *also_by).agg(*summarize())
 
 
-def _candles(trades: DataFrame, lateness: int | None) -> DataFrame:
-    return _period_summaries(trades, HALF_HOUR, lateness).select(
-        "symbol", from_micros("start").alias("open_time"), *candle_figures(), F.col("trades").alias("num_trades")
-    )
+class _PeriodSummaries:
+    """A ``table`` that summarises the distinct trades of each symbol and period, however late they come."""
+
+    def __init__(self, folder: Folder, length: int):
+        self._length = length
+        self._counted = AppendTable(folder / "counted_trades", TRADE_COLUMNS, sort_by="time")
+        columns = dict(_summaries(no_rows(folder.spark, TRADE_COLUMNS), length).dtypes)
+        self.table = KeyedTable(folder / "summaries", columns, _PERIOD, sort_by="start")
+
+    def add(self, trades: DataFrame, batch: str) -> DataFrame:
+        """Count the new ones among ``trades``, and return the summaries that they changed.
+
+        A batch that is repeated after a crash finds its own rows in each table and returns the same.
+        """
+        append_unseen(self._counted, trades, batch, HOUR)
+        changed = _summaries(self._counted.read_batch(batch), self._length)
+        if self.table.folder.exists():
+            changed = self._with_earlier_trades(changed)
+        self.table.upsert(changed, batch)
+        return self.table.read_batch(batch)
+
+    def _with_earlier_trades(self, new: DataFrame) -> DataFrame:
+        in_reach = near(new, "start", DAY)
+        earlier = self.table.read(lambda rows: rows.where(in_reach).join(new, _PERIOD, "left_semi"))
+        return new.unionByName(earlier).groupBy(*_PERIOD).agg(*merge_summaries())
+
+
+def _as_candles(summaries: DataFrame) -> DataFrame:
+    opens, trades = from_micros("start").alias("open_time"), F.col("trades").alias("num_trades")
+    return summaries.select("symbol", opens, *candle_figures(), trades)
+
+
+def _in_half_hours(trades: DataFrame, lateness: int) -> DataFrame:
+    """Add each trade's ``window``, which is closed and forgotten once a trade ``lateness`` past its end has come."""
+    timed = trades.withColumn("at", F.timestamp_micros("time")).withWatermark("at", f"{lateness} microseconds")
+    # With the window in its place, the trade's own time cannot expire before its half hour does.
+    return timed.select(F.window("at", f"{HALF_HOUR} microseconds"), *TRADE_COLUMNS)
 
 
 def live_candles(streams: Streams, trades: DataFrame, lateness: int | None = None) -> KeyedTable:
-    """Keep a table of half-hour candles, rewriting a candle whenever one of its trades arrives."""
-    candles = _candles(trades, lateness)
-    table = KeyedTable(streams.folder / "live_candles", dict(candles.dtypes), ["symbol", "open_time"])
-    streams.upsert("live_candles", candles, table)
+    """Keep a table of half-hour candles, rewriting a candle whenever one of its trades arrives.
+
+    With ``lateness``, a candle takes no more trades once one that much past its end has been seen.
+    """
+    columns = dict(_as_candles(_summaries(trades, HALF_HOUR)).dtypes)
+    table = KeyedTable(streams.folder / "live_candles", columns, ["symbol", "open_time"])
+    if lateness is not None:
+        distinct = _in_half_hours(trades, lateness).dropDuplicates()
+        streams.upsert("live_candles", _as_candles(_summaries(distinct, HALF_HOUR, "window")), table)
+        return table
+
+    half_hours = _PeriodSummaries(streams.folder / "half_hours", HALF_HOUR)
+
+    def write(arrived: DataFrame, batch: str) -> None:
+        table.upsert(_as_candles(half_hours.add(arrived, batch)), batch)
+
+    streams.each_batch("live_candles", trades, write, table.has_batch)
     return table
 
 
@@ -61,7 +96,10 @@ def final_candles(streams: Streams, trades: DataFrame, lateness: int = HOUR) ->
     dated after their arrival go to the table ``late_trades`` instead, so that the watermark drops
     nothing unseen and one wrong date cannot close every candle.
     """
-    candles = _candles(trades.where(_on_time(lateness)), lateness)
+    on_time = _in_half_hours(trades.where(_on_time(lateness)), lateness)
+    # An aggregate merges the copies of a trade before the shuffle, which dropDuplicates does not.
+    distinct = on_time.groupBy(*on_time.columns).count()
+    candles = _as_candles(_summaries(distinct, HALF_HOUR, "window"))
     table = AppendTable(streams.folder / "final_candles", dict(candles.dtypes))
     streams.append("final_candles", candles, table)
     late = trades.where(~_on_time(lateness))
@@ -88,24 +126,26 @@ def _tickers(hours: DataFrame) -> DataFrame:
     )
 
 
-def sliding_tickers(streams: Streams, trades: DataFrame, lateness: int | None = None) -> KeyedTable:
+def sliding_tickers(streams: Streams, trades: DataFrame) -> KeyedTable:
     """Keep a table of 24-hour tickers, one starting at every full hour.
 
     A trade is added to its hour only. The windows that a batch touches are then merged from hourly
     summaries, which spares copying every trade into 24 windows.
     """
-    summaries = _period_summaries(trades, HOUR, lateness)
-    hours = KeyedTable(streams.folder / "trade_hours", dict(summaries.dtypes), ["symbol", "start"])
-    columns = dict(_tickers(_in_windows(summaries)).dtypes)
+    hours = _PeriodSummaries(streams.folder / "hours", HOUR)
+    columns = dict(_tickers(_in_windows(_summaries(trades, HOUR))).dtypes)
     table = KeyedTable(streams.folder / "sliding_tickers", columns, ["symbol", "open_time"])
 
-    def write(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            hours.upsert(changed, batch)
-            in_reach = near(changed, "start", DAY, before=DAY, after=DAY)
-            around = _in_windows(hours.read(lambda rows: rows.where(in_reach)))
-            touched = _in_windows(changed).select("symbol", "opens")
-            table.upsert(_tickers(around.join(touched, ["symbol", "opens"], "left_semi")), batch)
+    def with_other_hours(changed: DataFrame) -> DataFrame:
+        in_reach = near(changed, "start", DAY, before=DAY, after=DAY)
+        around = _in_windows(hours.table.read(lambda rows: rows.where(in_reach)))
+        touched = _in_windows(changed).select("symbol", "opens").distinct()
+        return around.join(touched, ["symbol", "opens"], "left_semi")
+
+    def write(arrived: DataFrame, batch: str) -> None:
+        is_first = not hours.table.folder.exists()
+        changed = hours.add(arrived, batch)
+        table.upsert(_tickers(_in_windows(changed) if is_first else with_other_hours(changed)), batch)
 
-    streams.each_batch("sliding_tickers", summaries, write, table.has_batch, mode="update")
+    streams.each_batch("sliding_tickers", trades, write, table.has_batch)
     return table

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tapeline.catalog import Columns
-from tapeline.operators.payloads import Feed, faulty, loaded_rows, parse_responses
+from tapeline.operators.payloads import REJECT_COLUMNS, Feed, faulty, loaded_rows, parse_responses
 from tapeline.parallel import in_parallel
 from tapeline.sinks.connector import Table
 from tapeline.sinks.parquet import AppendTable
@@ -16,14 +16,14 @@ from tapeline.workspace import cached
 LEDGER_COLUMNS: Columns = {"response_id": "bigint", "endpoint": "string", "symbol": "string", "rows_loaded": "bigint"}
 
 
-def load_responses_once(
-    streams: Streams, responses: DataFrame, sinks: Mapping[Feed, Table], rejects: Table, ledger: AppendTable
-) -> None:
-    """Load every response into its feed's table once, and enter it in ``ledger`` with the rows it gave.
+def load_responses_once(streams: Streams, responses: DataFrame, sinks: Mapping[Feed, Table]) -> AppendTable:
+    """Load every response into its feed's table once, and keep a ledger of the rows that each one gave.
 
-    The ledger is written last: a batch that is repeated after a crash picks the same responses
-    again, and each table ignores a batch that it has.
+    Faulty responses go to the table ``rejects``. The ledger is written last: a batch that is
+    repeated after a crash picks the same responses again, and each table ignores a batch that it has.
     """
+    rejects = AppendTable(streams.folder / "rejects", REJECT_COLUMNS)
+    ledger = AppendTable(streams.folder / "ledger", LEDGER_COLUMNS, sort_by="response_id")
 
     def write(landed: DataFrame, batch: str) -> None:
         with cached(parse_responses(not_yet_in(ledger, landed, ["response_id"]).distinct(), *sinks)) as parsed:
@@ -33,3 +33,4 @@ def load_responses_once(
             ledger.append(parsed.withColumnRenamed("good_entries", "rows_loaded"), batch)
 
     streams.each_batch("responses", responses, write, ledger.has_batch)
+    return ledger

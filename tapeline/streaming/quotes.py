@@ -112,9 +112,9 @@ def priced_trades(streams: Streams, trades: DataFrame, prices: DataFrame, max_ag
     would pair each trade with every price in range. Here both sides rest in tables. A batch looks
     up the price again for its own trades and for the stored trades that its prices can affect.
     """
-    polled = AppendTable(streams.folder / "polled_prices", PRICE_COLUMNS)
-    columns = dict(trades.dtypes) | {"quoted_price": "double", "quote_time": "bigint"}
-    table = KeyedTable(streams.folder / "priced_trades", columns, TRADE_COLUMNS)
+    polled = AppendTable(streams.folder / "polled_prices", PRICE_COLUMNS, sort_by="time")
+    columns = TRADE_COLUMNS | {"quoted_price": "double", "quote_time": "bigint"}
+    table = KeyedTable(streams.folder / "priced_trades", columns, list(TRADE_COLUMNS), sort_by="time")
     slot = floor_div(F.col("time"), max_age)
 
     def affected_by(new_prices: DataFrame) -> DataFrame:

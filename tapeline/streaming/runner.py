@@ -77,8 +77,11 @@ class Streams:
             if written(batch):
                 # Stateful operators save their state only when the batch is computed.
                 batch_rows.write.format("noop").mode("append").save()
+                log.info("stream %s had written batch %d before it was stopped", name, number)
             else:
+                started = time.monotonic()
                 write(batch_rows, batch)
+                log.info("stream %s wrote batch %d in %.1f s", name, number, time.monotonic() - started)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)

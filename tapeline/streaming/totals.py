@@ -46,7 +46,7 @@ def symbol_totals(streams: Streams, changes: DataFrame) -> RollingTable:
     sums the whole table again. The running sums are kept apart by order of magnitude: taking back
     an absurdly large trade then leaves no rounding error in the sum of the ordinary ones.
     """
-    rows = KeyedTable(streams.folder / "live_trades", {"id": "bigint"} | _ROW, ["id"])
+    rows = KeyedTable(streams.folder / "live_trades", {"id": "bigint"} | _ROW, ["id"], sort_by="id")
     subtotals = RollingTable(streams.folder / "subtotals", {"symbol": "string", "magnitude": "array<bigint>"} | _SUMS)
     totals = RollingTable(streams.folder / "symbol_totals", {"symbol": "string"} | _SUMS)
     sums = [F.sum(name).alias(name) for name in _SUMS]

@@ -91,16 +91,32 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> Folder:
     return folder
 
 
+def _new_scratch_folder(spark: SparkSession) -> Folder:
+    return shared_folder(spark) / f"tapeline-scratch-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage: the rows are computed once however often they are used, and they outlive
-    the loss of any executor.
+    the loss of any executor. The files stay, since a result may be computed from them at any time.
     """
-    spark = rows.sparkSession
-    path = (shared_folder(spark) / f"tapeline-scratch-{uuid.uuid4().hex}").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, but the new folder is removed when the block ends."""
+    folder = _new_scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager
