@@ -37,7 +37,7 @@ def reports(out_dir: str | Path, subject: str) -> list[dict]:
 def assert_matches_sql(result: DataFrame, data_dir: str, job: str) -> None:
     """Names, types and rows must be equal; floats may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement(job))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for ours, theirs in zip(actual_rows, expected_rows, strict=False):
         assert all(map(_same, ours, theirs)), f"{job}: {ours} != {theirs}"

@@ -5,24 +5,34 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tapeline.workspace import Folder
-from tests import made_up
+from tests import made_up, side_by_side
+
+_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # A zone that is 5:45 off UTC exposes any result that depends on the session's zone.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # These only cut the fixed cost of running thousands of tiny queries.
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    if not config.pluginmanager.is_registered(side_by_side):
+        config.pluginmanager.register(side_by_side)
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        # A zone that is 5:45 off UTC exposes any result that depends on the session's zone.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+def spark(tmp_path_factory):
+    session = SparkSession.builder.master("local[*]").config(map=_SETTINGS).getOrCreate()
+    session.sparkContext.setLogLevel("OFF")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
@@ -46,6 +56,11 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(made_up.TABLE_COLUMNS, []))
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, large_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "large": large_dir, "odd": odd_dir, "empty": empty_dir}
+
+
 @pytest.fixture
 def fine_blocks(monkeypatch) -> None:
     """Let even a few hundred rows be cut into many blocks."""

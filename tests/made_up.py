@@ -39,6 +39,7 @@ _SYMBOLS = ["HOT", "HOT", "HOT", "hot", "HOT ", "ÜBER", "ｚ", "😀"]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
 _ODD_TEXT = [None, "", "n/a", "NaN", "Infinity", "1,204.5", "5d", "0x1p3", " 2.5 ", "-1", "1e2", "1e999"]
 _ODD_JSON = [None, "7", "xx", "", "NaN", 3.5, 4.0, -1, 0, True, [1], {"a": 1}]
+_DELAYS = [0, 0, 1, 5 * MINUTE, 5 * MINUTE + 1, HOUR, HOUR + 1, -1, 5 * HOUR]
 _NOT_OBJECTS = ["", "null", "5", '"text"', "[1,2]", "<html>", "{'op':'c'}", "{}{}", '[{"op":"c","after":{}}]']
 
 
@@ -136,7 +137,8 @@ def _stored(rng: random.Random, table: TableSpec, row: dict, row_id: int) -> dic
         return rng.choice(_ODD_TEXT if name in table.numeric_text else _ODD_NUMBERS if kind == "double" else [None])
 
     row = {"source": "{}", "op": "c", "ts_ms": 5, "transaction": None} | row
-    return row | {name: dirty(name, kind) for name, kind in table.stored.items() if rng.random() < 0.02} | {"id": row_id}
+    spoiled = {name: dirty(name, kind) for name, kind in table.stored.items() if rng.random() < 0.02}
+    return row | spoiled | {"id": row_id}
 
 
 def _candle_series(rng: random.Random) -> list[dict]:
@@ -216,7 +218,7 @@ def _responses(rng: random.Random) -> list[dict]:
 def _envelope(rng: random.Random, table: TableSpec, arrived: int) -> dict:
     def image() -> dict:
         row = _row(rng, table) | {"id": row_id} | ({"venue": "süd", "Symbol": 1} if rng.random() < 0.05 else {})
-        row[table.event_time] = arrived - rng.choice([0, 0, 1, 5 * MINUTE, 5 * MINUTE + 1, HOUR, HOUR + 1, -1, 5 * HOUR])
+        row[table.event_time] = arrived - rng.choice(_DELAYS)
         return _spoil(rng, row | {name: float(row[name]) for name in table.numeric_text if rng.random() < 0.7}, 0.03)
 
     row_id, op = rng.choice([7, rng.randrange(60), rng.randrange(60)]), rng.choice("ccccccccruuuddC")

@@ -12,7 +12,7 @@ from tapeline.deployment import Deployment, SettingsError
 from tapeline.jobs import JOBS
 from tapeline.operators.changes import state_columns
 from tapeline.operators.payloads import KLINES_FEED
-from tapeline.sinks.connector import JdbcTable
+from tapeline.sinks.jdbc import JdbcTable
 from tests.compare import assert_matches_sql, reports, rows_of
 from tests.made_up import change, message, write_tables
 
@@ -30,7 +30,7 @@ def test_responses_are_extracted_into_a_database_once(spark, odd_dir, folder, da
     }
     for _ in range(2):
         Deployment(spark, settings).extract()
-    klines = JdbcTable(spark, "jdbc", KLINES_FEED.columns, {"url": database["url"], "dbtable": "klines"})
+    klines = JdbcTable(spark, KLINES_FEED.columns, {"url": database["url"], "dbtable": "klines"})
     assert_matches_sql(klines.read(), odd_dir, "load_klines")
 
 
@@ -51,7 +51,7 @@ def test_creates_travel_through_an_outside_store_into_a_database(spark, tmp_path
         assert [outcome["inserted"] for outcome in deployment.bridge()] == [0, 0, 0, 0, inserted]
 
     options = {"url": database["url"], "dbtable": "mirror_latest_prices", "numPartitions": "4"}
-    mirror = JdbcTable(spark, "jdbc", LATEST_PRICES.stored, options).read()
+    mirror = JdbcTable(spark, LATEST_PRICES.stored, options).read()
     assert rows_of(mirror.select("id", "price")) == [(number, f"{number}.50") for number in range(100)]
     assert mirror.rdd.getNumPartitions() == 4
 
@@ -74,6 +74,29 @@ def test_the_command_line_replicates_all_changes(spark, odd_dir, tmp_path, monke
     assert len(reports(tmp_path / "work", "bridge")[0]["tables"]) == 5
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("unwrap", "stored", "reasons"), [(False, [1], ["not_json", "wrapped"]), (True, [1, 2], ["not_json"])]
+)
+def test_what_does_not_reach_a_connector_is_quarantined(spark, tmp_path, folder, unwrap, stored, reasons):
+    values = [change("c", id=1), {"schema": {}, "payload": change("c", id=2)}, "made-up junk", None]
+    landed = {"change_messages": [message(LATEST_PRICES, *entry) for entry in enumerate(values)]}
+    settings = {
+        "work_dir": folder.path,
+        "unwrap": unwrap,
+        "topics": {"path": write_tables(tmp_path, landed) + "/change_messages.parquet"},
+        "store": {"format": "orc", "path": f"{tmp_path}/store/${{table}}"},
+    }
+    Deployment(spark, settings).ingest()
+    assert sorted(row.id for row in spark.read.orc(f"{tmp_path}/store/latest_prices").collect()) == stored
+    assert sorted(row.reason for row in spark.read.parquet((folder / "quarantine").path).collect()) == reasons
+
+
+def test_an_unreadable_deployment_is_a_settings_error(spark, tmp_path, capsys):
+    assert main(["bridge", str(tmp_path / "missing.toml")]) == 2
+    assert "cannot read" in capsys.readouterr().err
+
+
 def test_a_missing_variable_is_named(spark, folder, monkeypatch):
     monkeypatch.delenv("KAFKA_SERVERS", raising=False)
     example = tomllib.loads((Path(__file__).parents[1] / "deployment.example.toml").read_text())

@@ -28,6 +28,7 @@ def test_plain_decimal_text_is_a_number(evaluate):
 
 def test_other_text_is_no_number(evaluate):
     texts = [None, "", " ", "n/a", "NaN", "Infinity", "-inf", "1,204.5", "5d", "2f", "0x1p3", "1e999", "1 2", "١"]
+    texts += [".", "-", "e5", "1e", "1.2.3", "--1", "1-2"]
     assert evaluate(number_from_text, "string", texts) == [None] * len(texts)
 
 

@@ -21,13 +21,14 @@ REPEATABLE = [
     "sync_recent_trades",
     "sync_by_natural_key",
     "topic_to_mirror",
-    "load_resume_after_stop",
-    "stream_resume_after_stop",
+    "load_new_responses",
+    "stream_creates_once",
     "change_log_normalize",
     "dedupe_trades",
 ]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", REPEATABLE)
 def test_a_second_run_changes_nothing(spark, odd_dir, folder, job):
     JOBS[job](spark, odd_dir, folder.path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tapeline.batch.widening import OTHER_FIELDS, WideningTable
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, PartitionedTable, RollingTable, SnapshotTable
-from tapeline.sinks.pruning import MAX_RANGES, covering_ranges, not_yet_in
+from tapeline.sinks.pruning import MAX_RANGES, append_unseen, covering_ranges, not_yet_in
+from tapeline.workspace import Folder, scratch_copy
 from tests.compare import rows_of
 
 COLUMNS = {"id": "bigint", "note": "string"}
@@ -28,6 +29,13 @@ def test_a_batch_is_appended_once(folder, notes):
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (2, "b")]
 
 
+def test_an_empty_append_only_creates_the_table(folder, notes):
+    table = AppendTable(folder, COLUMNS)
+    assert [table.append(notes()) for _ in range(3)] == [0, 0, 0]
+    assert len(folder.names("")) == 1
+    assert dict(folder.spark.read.parquet(folder.path).drop("batch").dtypes) == COLUMNS
+
+
 @pytest.mark.parametrize(("kind", "write"), [(AppendTable, AppendTable.append), (SnapshotTable, SnapshotTable.replace)])
 def test_a_write_that_dies_halfway_leaves_the_table_as_it_was(spark, folder, notes, kind, write):
     table = kind(folder, COLUMNS)
@@ -63,13 +71,14 @@ def test_a_partitioned_write_replaces_only_its_partitions(folder, notes):
     assert rows_of(table.read()) == [(1, "monday"), (4, "tuesday"), (5, None)]
 
 
-def test_the_greatest_version_wins_in_any_order_and_across_compactions(spark, folder, notes):
+@pytest.mark.parametrize("sort_by", [None, "id"])
+def test_the_greatest_version_wins_in_any_order_and_across_compactions(spark, folder, notes, sort_by):
     rng = random.Random(5)
     changes = [(rng.randrange(12), f"v{version}", version, rng.random() < 0.3) for version in range(42)]
     expected = dict.fromkeys(range(6, 15), "seed") | {key: None if gone else note for key, note, _, gone in changes}
     rng.shuffle(changes)
 
-    table = KeyedTable(folder, COLUMNS, ["id"], compact_every=2)
+    table = KeyedTable(folder, COLUMNS, ["id"], sort_by, compact_every=2)
     table.seed(notes(*[(key, "seed") for key in range(6, 15)]))
     for start in range(0, len(changes), 6):
         batch = spark.createDataFrame(changes[start : start + 6], "id bigint, note string, version int, gone boolean")
@@ -99,6 +108,20 @@ def test_known_keys_are_found_however_far_apart(folder, notes):
     assert rows_of(not_yet_in(table, notes((1, "x"), (2, "y"), (10**12, "z")), ["id"])) == [(2, "y")]
 
 
+def test_rows_with_nulls_are_appended_once(folder, notes):
+    table = AppendTable(folder, COLUMNS, sort_by="id")
+    append_unseen(table, notes((1, None), (1, None), (None, "a")), "first")
+    append_unseen(table, notes((1, None), (None, "a"), (None, None), (1, "a")), "second")
+    assert rows_of(table.read_batch("second")) == [(None, None), (1, "a")]
+    assert table.read().count() == 4
+
+
+def test_a_scratch_copy_is_removed_after_use(spark, notes):
+    with scratch_copy(notes((1, "a"))) as copy:
+        assert rows_of(copy) == [(1, "a")]
+    assert not Folder(spark, copy.inputFiles()[0]).exists()
+
+
 def test_a_widening_table_gains_only_fit_and_free_names(spark, folder):
     def append(row_id: int, *fields: tuple[str, str]) -> WideningTable:
         schema = f"id bigint, {OTHER_FIELDS} array<struct<key string, value string>>"

@@ -1,12 +1,15 @@
 """Streams must end with the same tables wherever their input is cut, and wherever they crash."""
 
+import random
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapeline.catalog import LATEST_PRICES, RECENT_TRADES
 from tapeline.functions.epochs import DAY, HALF_HOUR, HOUR, MINUTE
 from tapeline.jobs import JOBS
-from tapeline.plans import ingest, live
+from tapeline.plans import end_to_end, ingest, live
 from tapeline.sinks.parquet import AppendTable
 from tapeline.sources.archive import stream_messages
 from tapeline.streaming.candles import live_candles
@@ -16,48 +19,102 @@ from tapeline.workspace import Folder
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import MIDNIGHT, at, change, message, odd_tables, write_tables
 
-# The jobs that read their topics from the data folder as files land there.
-STREAMS = [name for name in JOBS if name.startswith("stream_") and name != "stream_resume_after_stop"]
-STREAMS.append("topic_to_mirror")
+# The jobs that read a table of the data folder as its files land there.
+STREAMS = [(name, "change_messages") for name in JOBS if name.startswith("stream_")]
+STREAMS.append(("load_new_responses", "api_responses"))
 
 
-def run_through_crashes(monkeypatch, run) -> int:
-    """Call ``run`` until it ends, killing it right after every table write. Returns the number of crashes."""
-    rename = Folder.rename
+@pytest.fixture
+def run_through_crashes(monkeypatch):
+    """Calls a job until it ends, killing it right after every write to a folder, and counts the crashes."""
+    rename, doomed = Folder.rename, set()
 
     def rename_and_crash(self, target):
         rename(self, target)
-        raise OSError("made-up crash")
+        if target.path.startswith(tuple(doomed)):
+            raise OSError("made-up crash")
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Folder, "rename", rename_and_crash)
+    def count_crashes(run, folder: Folder) -> int:
+        doomed.add(folder.path)
         for crashes in range(20):
             try:
                 run()
-                return crashes
-            except StreamingQueryException as error:
+            except (StreamingQueryException, OSError) as error:
                 assert "made-up crash" in str(error)
-    raise AssertionError("the stream makes no progress")
+            else:
+                doomed.remove(folder.path)
+                return crashes
+        raise AssertionError("the stream makes no progress")
+
+    monkeypatch.setattr(Folder, "rename", rename_and_crash)
+    return count_crashes
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_restarts_and_crashes_change_nothing(spark, tmp_path, folder, monkeypatch, job):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("job", "streamed"), STREAMS)
+def test_restarts_and_crashes_change_nothing(spark, tmp_path, folder, run_through_crashes, job, streamed):
     tables = odd_tables(seed=2)
-    arrivals = tables.pop("change_messages")
+    arrivals = tables.pop(streamed)
     data_dir = write_tables(tmp_path, tables)
+    first_cut, second_cut = len(arrivals) * 11 // 40, len(arrivals) * 59 // 100
 
     def run():
         return JOBS[job](spark, data_dir, folder.path)
 
-    write_tables(tmp_path, {"change_messages": arrivals[:701]})
+    write_tables(tmp_path, {streamed: arrivals[:first_cut]})
     run()
-    write_tables(tmp_path, {"change_messages": arrivals[701:1503]})
-    assert run_through_crashes(monkeypatch, run) > 0
-    write_tables(tmp_path, {"change_messages": arrivals[1503:]})
+    write_tables(tmp_path, {streamed: arrivals[first_cut:second_cut]})
+    assert run_through_crashes(run, folder) > 0
+    write_tables(tmp_path, {streamed: arrivals[second_cut:]})
     assert_matches_sql(run(), data_dir, job)
 
 
-@pytest.mark.parametrize("job", ["stream_replay_into_store", "stream_apply_changes", "stream_symbol_totals"])
+def test_a_crash_in_either_stage_gives_the_same_mirror(spark, odd_dir, folder, run_through_crashes):
+    def run():
+        return end_to_end.topic_to_mirror(spark, odd_dir, folder.path)
+
+    assert run_through_crashes(run, folder) == 4
+    assert_matches_sql(run(), odd_dir, "topic_to_mirror")
+
+
+def test_later_creates_add_to_the_mirror_but_change_none_of_its_rows(spark, tmp_path, folder):
+    def run(*creates: tuple[int, int]) -> list[tuple]:
+        arrivals = [message(LATEST_PRICES, ts_ms, change("c", ts_ms, id=row_id)) for row_id, ts_ms in creates]
+        tables = {"change_messages": arrivals, "latest_prices": [], "mirror_latest_prices": []}
+        mirror = end_to_end.topic_to_mirror(spark, write_tables(tmp_path, tables), folder.path)
+        return rows_of(mirror.select("id", "ts_ms"))
+
+    assert run((1, 10), (1, 11)) == [(1, 11)]
+    assert run((1, 12), (2, 13)) == [(1, 11), (2, 13)]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "job", ["stream_candles_live", "stream_ticker_24h", "stream_change_dedupe", "stream_trades_with_prices"]
+)
+def test_batches_in_any_order_change_nothing(spark, tmp_path, folder, job):
+    arrivals = odd_tables(seed=3)["change_messages"]
+    random.Random(3).shuffle(arrivals)
+    for part in range(3):
+        data_dir = write_tables(tmp_path, {"change_messages": arrivals[part::3]})
+        result = JOBS[job](spark, data_dir, folder.path)
+    assert_matches_sql(result, data_dir, job)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", ["stream_creates_once", "load_new_responses", "stream_klines"])
+def test_a_restart_without_new_input_writes_nothing(spark, odd_dir, folder, job):
+    def run() -> set[Path]:
+        JOBS[job](spark, odd_dir, folder.path)
+        return set(Path(folder.path).rglob("*.parquet"))
+
+    assert run() == run() != set()
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "job", ["stream_replay_into_store", "stream_apply_changes", "stream_symbol_totals", "stream_candles_live"]
+)
 def test_a_replay_without_saved_progress_leaves_the_same_table(spark, odd_dir, folder, job):
     JOBS[job](spark, odd_dir, folder.path)
     (folder / "checkpoints").rename(folder / "lost_checkpoints")
@@ -91,11 +148,13 @@ def test_with_a_lateness_live_candles_forget_old_half_hours(spark, tmp_path, fol
     assert run(trade(3, MINUTE), trade(4, DAY + MINUTE)) == [(at(MIDNIGHT), 1), (at(MIDNIGHT + DAY), 2)]
 
 
-def test_a_change_is_remembered_for_a_day_however_old_its_capture(spark, tmp_path, folder):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("memory", [None, "24 hours"])
+def test_a_change_is_remembered_for_a_day_however_old_its_capture(spark, tmp_path, folder, memory):
     def run(offset: int, row_id: int, arrived: int) -> list[tuple]:
         arrival = message(LATEST_PRICES, offset, change("c", ts_ms=0, id=row_id), MIDNIGHT + arrived)
         data_dir = write_tables(tmp_path, {"change_messages": [arrival]})
-        return rows_of(ingest.stream_change_dedupe(spark, data_dir, folder.path).select("id"))
+        return rows_of(ingest.stream_change_dedupe(spark, data_dir, folder.path, memory).select("id"))
 
     run(1, row_id=1, arrived=0)
     run(2, row_id=2, arrived=DAY)
