@@ -1,7 +1,12 @@
-"""Cutting a timeline into blocks that hold about equally many rows, however its times are spread."""
+"""Cutting the timelines of hot keys into blocks of about equally many rows, however their times are spread.
+
+Which keys are hot and where they are cut is judged from a sample. That decides how work is spread,
+never a result.
+"""
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -10,7 +15,6 @@ from pyspark.sql import functions as F
 # The rows of one crowded instant are dealt into this many lanes, unless the caller has an order for them.
 LANES = 256
 
-# The cuts are quantiles of this share of the rows. They decide how work is spread, never a result.
 SAMPLED_SHARE = 0.01
 
 _BLOCKS_PER_PARTITION = 8
@@ -23,26 +27,48 @@ def hashed_lane(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(LANES))
 
 
-def with_even_blocks(rows: DataFrame, time: str, lane: Column) -> DataFrame:
+def with_even_blocks(rows: DataFrame, keys: Sequence[str], time: str, lane: Column) -> DataFrame:
     """Add ``stretch`` and ``block``, numbers that never decrease along the integer ``time``, nulls first.
 
+    Only a key with more rows than a block is cut. All others stay whole and have a null ``block``.
+
     Most stretches of time are one block. But an instant that would fill a block by itself is a
     stretch of its own and marked ``crowded``, and so is the null time. Its rows are spread over
     consecutive blocks in the order of ``lane``, an integer of up to 45 bits.
 
-    ``rows`` is read here once, so it should be a table or cached.
+    ``rows`` is read here, so it should be a table or cached.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(partitions * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
-    sample = rows.select(time).sample(SAMPLED_SHARE, seed=0)
-    cuts = Counter(sample.approxQuantile(time, [place / count for place in range(1, count)], 0.25 / count))
-    instants = [int(cut) for cut, hits in cuts.items() if hits > 1 and abs(cut) < _EXACT_AS_DOUBLE]
-    splits = sorted({-math.inf, 0.0, math.inf, *cuts, *[instant + 1.0 for instant in instants]})
+    blocks = min(partitions * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
+    keyed = rows.withColumn("_key", F.xxhash64(*keys))
+    sample = keyed.select("_key", time).sample(SAMPLED_SHARE, seed=0)
+    is_hot = _is_one_of("_key", _hot_keys(sample, blocks))
+    splits, crowded_instants = _cuts(sample.where(is_hot), time, blocks)
 
-    crowded = F.col(time).isNull() | F.expr(f"`{time}` IN ({', '.join(map(str, instants))})" if instants else "false")
+    stretch = F.when(is_hot, F.zeroifnull(F.col("stretch").cast("bigint") + 1))
+    crowded = is_hot & (F.col(time).isNull() | _is_one_of(time, crowded_instants))
     return (
         Bucketizer(splits=splits, inputCol=time, outputCol="stretch")
-        .transform(rows)
-        .withColumns({"stretch": F.zeroifnull(F.col("stretch").cast("bigint") + 1), "crowded": crowded})
+        .transform(keyed)
+        .withColumns({"stretch": stretch, "crowded": crowded})
         .withColumn("block", F.shiftleft("stretch", _LANE_BITS) + F.when(F.col("crowded"), lane).otherwise(0))
+        .drop("_key")
     )
+
+
+def _hot_keys(sample: DataFrame, blocks: int) -> list[int]:
+    """The keys that fill more than one of ``blocks`` equal parts. There are fewer than ``blocks`` of them."""
+    total = sample.agg(F.count("*")).scalar()
+    return [key for key, _ in sample.groupBy("_key").count().where(F.col("count") * blocks > total).collect()]
+
+
+def _cuts(sample: DataFrame, time: str, blocks: int) -> tuple[list[float], list[int]]:
+    """The times at which stretches begin, and those of them that are a crowded instant."""
+    quantiles = Counter(sample.approxQuantile(time, [place / blocks for place in range(1, blocks)], 0.25 / blocks))
+    crowded = [int(cut) for cut, hits in quantiles.items() if hits > 1 and abs(cut) < _EXACT_AS_DOUBLE]
+    return sorted({-math.inf, 0.0, math.inf, *quantiles, *[instant + 1.0 for instant in crowded]}), crowded
+
+
+def _is_one_of(column: str, values: Sequence[int]) -> Column:
+    # As text, thousands of values reach the JVM in one call; isin would make a call for each.
+    return F.expr(f"`{column}` IN ({', '.join(f'{value}L' for value in values)})" if values else "false")

@@ -35,9 +35,9 @@ def change_order() -> Column:
     return F.array("ts_ms", "msg_offset", "msg_partition")
 
 
-def _in_blocks(changes: DataFrame) -> DataFrame:
+def _in_blocks(changes: DataFrame, keys: list[str]) -> DataFrame:
     """Add each change's ``sequence`` and a ``block`` along it, which splits a row that changes constantly."""
-    blocked = with_even_blocks(materialize(changes), "ts_ms", lane=floor_div(F.col("msg_offset"), SERIAL_BLOCK))
+    blocked = with_even_blocks(materialize(changes), keys, "ts_ms", lane=floor_div(F.col("msg_offset"), SERIAL_BLOCK))
     return blocked.withColumn("sequence", change_order()).drop("stretch", "crowded")
 
 
@@ -157,7 +157,7 @@ def version_history(changes: DataFrame) -> DataFrame:
     """
     upsert = F.col("op") != DELETE
     timeline = with_running(
-        _in_blocks(changes),
+        _in_blocks(changes, ["id"]),
         ["id"],
         "sequence",
         F.col("block"),
@@ -194,7 +194,7 @@ def stale_before_images(messages: DataFrame, table: TableSpec) -> DataFrame:
     """
     parsed = parse_changes(messages, before=table.row, after=table.row)
     left = F.when(F.col("op") != DELETE, F.col("after")).alias("after")
-    changes = _in_blocks(first_deliveries(parsed, "id", "op", "ts_ms", "before", left))
+    changes = _in_blocks(first_deliveries(parsed, "id", "op", "ts_ms", "before", left), ["id"])
     before, expected = F.col("before"), F.col("previous.after")
     stale = (F.col("op") == UPDATE) & (before != expected)
     differing = unequal_fields(before, expected, table.row).alias("differing_columns")
@@ -219,7 +219,7 @@ def sequence_faults(messages: DataFrame, stored_ids: DataFrame) -> DataFrame:
         .when(alters & (previous == DELETE), "change_after_delete")
         .when(alters & previous.isNull(), "unknown_row")
     )
-    changes = _in_blocks(_distinct_ops(messages))
+    changes = _in_blocks(_distinct_ops(messages), _ROW_KEY)
     suspects = materialize(
         with_previous(changes, _ROW_KEY, "sequence", F.col("block"), ["op"], keep=fault.isNotNull()).select(
             "table_name", "msg_partition", "msg_offset", "id", "op", previous.alias("previous_op"), fault.alias("fault")

@@ -41,14 +41,14 @@ def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str
     """Add struct ``name``: the key's latest fact at or before the row's integer ``time``, or null.
 
     Facts with equal times are ranked by their other columns, from left to right, and the greatest
-    wins. Rows and facts are sorted into one timeline, in even blocks, so no row is ever paired with
-    more than one fact. Both are read three times and should be tables or cached.
+    wins. Rows and facts are sorted into one timeline, that of a hot key in blocks, so no row is ever
+    paired with more than one fact. Both are read several times and should be tables or cached.
     """
     instant = [*keys, time]
     fact = F.struct(time, *[column for column in facts.columns if column not in instant])
     timeline = union_all([facts.dropna(subset=instant).select(*instant, fact.alias("_fact")), rows])
     asks = F.col("_fact").isNull()
     facts_first = hashed_lane(*timeline.columns) + F.when(asks, LANES).otherwise(0)
-    blocked = with_even_blocks(timeline, time, facts_first)
+    blocked = with_even_blocks(timeline, keys, time, facts_first)
     known = with_running(blocked, keys, time, F.col("block"), **{name: Running(MAX, F.col("_fact"))})
     return known.where(asks).select(*rows.columns, name)

@@ -2,8 +2,9 @@
 
 A window over a symbol or a row id sends all of its rows to one task. The operators here cut each
 key's rows into blocks along their order, work inside the blocks in parallel, and carry only a row
-or two per block across the borders. ``block`` is any non-null expression that never decreases along
-the order. It decides how the work is spread, never the result.
+or two per block across the borders. ``block`` is any expression that never decreases along the
+order, or that is null in all rows of a key which is small enough to stay whole. It decides how the
+work is spread, never the result.
 """
 
 from collections.abc import Callable, Sequence
@@ -34,11 +35,12 @@ def with_previous(
     keep = F.lit(True) if keep is None else keep
     preceding = F.lag(F.struct(*values))
     inside = Window.partitionBy(*keys, "_block").orderBy(order)
+    on_border = F.col("_block").isNotNull() & (F.col("previous").isNull() | F.col("_last"))
     linked = (
         rows.withColumn("_block", block)
         .withColumns({"previous": preceding.over(inside), "_last": F.lead("_block").over(inside).isNull()})
-        .withColumn("_inner_block", F.when(F.col("previous").isNotNull() & ~F.col("_last"), F.col("_block")))
-        .where(F.col("_inner_block").isNull() | keep)
+        .where(on_border | keep)
+        .withColumn("_inner_block", F.when(~on_border, F.col("_block")))
     )
     # The first and last rows of all blocks share the null partition, where each first row follows
     # the last row of the block before it.
@@ -93,7 +95,8 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: str, block: Column
     """
     cell = [*keys, "_block"]
     blocked = rows.withColumn("_block", block)
-    totals = blocked.groupBy(*cell).agg(*[run.fold.aggregate(run.value).alias(name) for name, run in columns.items()])
+    blocks = blocked.where(F.col("_block").isNotNull()).groupBy(*cell)
+    totals = blocks.agg(*[run.fold.aggregate(run.value).alias(name) for name, run in columns.items()])
     before = {
         f"_carried_{name}": replace(run, value=F.col(name), inclusive=False).over(keys, "_block")
         for name, run in columns.items()

@@ -1,12 +1,18 @@
 """The rolling ticker at every trade, in constant work per trade.
 
 A sliding window frame would sum its rows again for every trade, in one task per symbol. But with
-time cut into periods as long as the window, every window is the head of one period plus the tail of
-the period before, and the two meet at the same phase. So a trade is entered twice: in the head of
-its own period, which is folded forwards, and in the tail of the next, which is folded backwards.
+time cut into periods as long as the window, every window is the tail of one period plus the head of
+the next, and the two meet at the same phase::
 
-The phases are cut into even blocks. Trades are folded within their block, and one summary per block
-is folded the same way to give the part of a window that lies between its two end blocks.
+    period 1                period 2
+    |---------[== tail =====|== head ==]------------|
+              ^ phase                  ^ phase: the trade
+
+So a trade is entered twice: in the head of its own period, which is folded forwards, and in the
+tail that the next period looks back on, which is folded backwards.
+
+The phases of a hot symbol are cut into blocks. Its trades are folded within their block, and one
+summary per block is folded the same way to give the part of a window between its two end blocks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,41 +23,44 @@ from pyspark.sql import functions as F
 from tapeline.functions.epochs import DAY, from_micros
 from tapeline.functions.numbers import floor_div
 from tapeline.operators.blocks import hashed_lane, with_even_blocks
+from tapeline.operators.joins import union_all
 from tapeline.operators.sequences import Running
 from tapeline.operators.trades import SUMMARY, own_summary, summarize, ticker_figures
 
 # The roles of an entry. A reader takes its place in the order but adds nothing.
 _HEAD, _READER, _TAIL = 1, 0, -1
 
-_CELL = ("block", "period", "symbol")
+_CELL = ("symbol", "block", "period")
 
 
 def rolling_ticker(trades: DataFrame, span: int = DAY) -> DataFrame:
     """For every trade, the ticker of its symbol's trades from ``span`` earlier up to its own time.
 
-    ``trades`` is read three times and should be a table or cached.
+    ``trades`` is read several times and should be a table or cached.
     """
     phased = trades.withColumns({"period": floor_div(F.col("time"), span), "phase": F.pmod("time", F.lit(span))})
-    blocked = with_even_blocks(phased, "phase", hashed_lane("trade_id"))
-    whole = {name: fold.combine(F.col(name), F.col(f"between.{name}")) for name, fold in SUMMARY.items()}
-    return (
-        _within_blocks(blocked)
-        .join(_between_blocks(blocked), list(_CELL))
-        .withColumns(whole)
-        .select(
-            "symbol",
-            "trade_id",
-            from_micros(F.try_subtract("time", F.lit(span))).alias("open_time"),
-            from_micros("time").alias("close_time"),
-            *ticker_figures(),
-        )
+    blocked = with_even_blocks(phased, ["symbol"], "phase", hashed_lane("trade_id"))
+    return _with_windows(blocked, _between_blocks(blocked.where(F.col("block").isNotNull()))).select(
+        "symbol",
+        "trade_id",
+        from_micros(F.try_subtract("time", F.lit(span))).alias("open_time"),
+        from_micros("time").alias("close_time"),
+        *ticker_figures(),
     )
 
 
-def _within_blocks(trades: DataFrame) -> DataFrame:
-    """Each trade with its window's part in its own block. That of a crowded instant counts as between."""
-    roles = F.when(F.col("crowded"), F.lit([_READER])).otherwise(F.lit([_HEAD, _TAIL]))
-    return _fold(_enter(trades, roles), _CELL, "phase", own_summary())
+def _with_windows(trades: DataFrame, between: DataFrame) -> DataFrame:
+    """Each trade with the summary of its window.
+
+    What lies ``between`` a block's two ends enters it as a head before all others. The trades of a
+    crowded instant are part of that already, so they only read.
+    """
+    is_trade = F.col("between").isNull()
+    roles = F.when(~is_trade, F.lit([_HEAD])).when(F.col("crowded"), F.lit([_READER])).otherwise(F.lit([_HEAD, _TAIL]))
+    parts = {name: F.when(is_trade, own).otherwise(F.col(f"between.{name}")) for name, own in own_summary().items()}
+    # Both entries of a trade lie in one block, so it is shuffled once and doubled afterwards.
+    blocks = union_all([trades, between.withColumn("phase", F.lit(-1))]).repartition("symbol", "block")
+    return _fold(_enter(blocks, roles), _CELL, "phase", parts).where(is_trade)
 
 
 def _between_blocks(trades: DataFrame) -> DataFrame:
@@ -60,7 +69,7 @@ def _between_blocks(trades: DataFrame) -> DataFrame:
     # A block's own head goes just after its reader and its own tail just before, out of the reader's sight.
     place = 3 * F.col("stretch") + F.when(F.col("crowded"), 0).otherwise(F.col("role"))
     entries = _enter(blocks, F.lit([_HEAD, _READER, _TAIL])).withColumn("place", place)
-    folded = _fold(entries, ["period", "symbol"], "place", {name: F.col(name) for name in SUMMARY})
+    folded = _fold(entries, ["symbol", "period"], "place", {name: F.col(name) for name in SUMMARY})
     return folded.where(F.col("role") == _READER).select(*_CELL, F.struct(*SUMMARY).alias("between"))
 
 
@@ -74,11 +83,12 @@ def _fold(entries: DataFrame, keys: Sequence[str], order: str, parts: Mapping[st
 
     def running(role: int, name: str) -> Column:
         part = F.when(F.col("role") == role, parts[name])
-        return Running(SUMMARY[name], part, backward=role == _TAIL).over(keys, order)
+        return Running(SUMMARY[name], part, backward=role == _TAIL).over(["_hash", *keys], order)
 
     both = {name: fold.combine(running(_HEAD, name), F.col(f"tail_{name}")) for name, fold in SUMMARY.items()}
+    # Spark sorts much faster when the first column tells most groups apart.
     return (
-        entries.repartition(*keys)
+        entries.withColumn("_hash", F.xxhash64(*keys))
         .withColumns({f"tail_{name}": running(_TAIL, name) for name in SUMMARY})
         .where(F.col("role") != _TAIL)
         .withColumns(both)

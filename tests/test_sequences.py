@@ -53,12 +53,18 @@ def test_gaps_are_found_across_blocks(spark, width):
 
 def test_a_crowded_instant_is_spread_over_blocks(spark, fine_blocks):
     rows = spark.range(30_000).withColumn("time", F.expr("CASE id % 3 WHEN 0 THEN 500 WHEN 1 THEN id * id END"))
-    blocks = with_even_blocks(rows, "time", hashed_lane("id")).groupBy("block")
+    blocks = with_even_blocks(rows.withColumn("key", F.lit(0)), ["key"], "time", hashed_lane("id")).groupBy("block")
     extents = rows_of(blocks.agg(F.count("*"), F.nvl(F.min("time"), F.lit(-1)), F.nvl(F.max("time"), F.lit(-1))))
     assert max(size for _, size, _, _ in extents) < 600
     assert all(earlier[3] <= later[2] for earlier, later in pairwise(extents))
 
 
+def test_only_a_hot_key_is_cut(spark, fine_blocks):
+    rows = spark.range(30_000).withColumn("key", F.expr("IF(id % 3 = 0, -1, id % 1000)"))
+    blocked = with_even_blocks(rows, ["key"], "id", hashed_lane("id"))
+    assert rows_of(blocked.select(F.col("key") == -1, F.isnull("block")).distinct()) == [(False, True), (True, False)]
+
+
 def test_a_row_gets_the_latest_fact_at_or_before_it(spark, fine_blocks):
     rng = random.Random(2)
     rows, facts = (
