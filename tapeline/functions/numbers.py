@@ -21,6 +21,11 @@ def positive_or_null(value: Column) -> Column:
     return F.when(is_positive(value), value)
 
 
+def log_ratio(above: Column, below: Column) -> Column:
+    """The logarithm of one positive number over another, which is finite even where their quotient is not."""
+    return F.coalesce(F.ln(positive_or_null(above / below)), F.ln(above) - F.ln(below))
+
+
 def number_from_text(text: Column) -> Column:
     """The finite number that ``text`` spells, or null."""
     number = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))

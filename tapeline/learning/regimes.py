@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import Columns
+from tapeline.functions.numbers import log_ratio
 from tapeline.operators.joins import join_summary
 from tapeline.parallel import in_parallel
 from tapeline.sinks.parquet import SnapshotTable, one_row
@@ -28,8 +29,8 @@ def regime_features(candles: DataFrame) -> DataFrame:
     return join_summary(traded, usual, ["symbol"]).select(
         "symbol",
         "open_time",
-        F.ln(F.col("close_price") / F.col("open_price")).alias("log_move"),
-        F.ln(F.col("high_price") / F.col("low_price")).alias("log_range"),
+        log_ratio(F.col("close_price"), F.col("open_price")).alias("log_move"),
+        log_ratio(F.col("high_price"), F.col("low_price")).alias("log_range"),
         F.log1p(F.col("volume") / F.col("usual_volume")).alias("activity"),
     )
 

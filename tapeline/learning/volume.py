@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.functions.epochs import DAY, HOUR
+from tapeline.functions.epochs import DAY, HALF_HOUR, HOUR
 from tapeline.learning.linear import LinearModel, fit_linear
-from tapeline.operators.candles import half_hour_before, looking_back
+from tapeline.operators.candles import half_hour_before, looking_back, opened_before
 
 FEATURES = ("last", "last_hour", "last_3_hours", "halted", "day_sin", "day_cos", "half_day_sin", "half_day_cos")
 
@@ -28,7 +28,7 @@ def volume_examples(candles: DataFrame) -> DataFrame:
 
     def compute(rows: DataFrame, series: WindowSpec) -> DataFrame:
         def traded_mean(span: int) -> Column:
-            return F.avg(F.when(actual > 0, actual)).over(series.rangeBetween(-span, -1))
+            return F.avg(F.when(actual > 0, actual)).over(opened_before(series, span, HALF_HOUR))
 
         return rows.withColumns(
             {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeline.catalog import KLINES
 from tapeline.functions.epochs import DAY, HALF_HOUR, period_start, utc_date
-from tapeline.functions.numbers import floor_div, is_positive, positive_or_null
+from tapeline.functions.numbers import floor_div, is_positive, log_ratio, positive_or_null
 from tapeline.operators.joins import join_summary, union_all
 from tapeline.operators.ranking import latest_by, top_n
 from tapeline.operators.sequences import find_gaps
@@ -48,7 +48,15 @@ def looking_back(
     own = floor_div(F.col("open_time"), block)
     lent = F.pmod("open_time", F.lit(block)) >= block - reach
     spread = candles.withColumn("block", F.explode(F.sequence(own, own + lent.cast("bigint"))))
-    return compute(spread, Window.partitionBy("symbol", "block").orderBy("open_time")).where(F.col("block") == own)
+    # Counted in half hours rather than in microseconds, the bounds of a frame cannot overflow.
+    numbered = spread.withColumn("_half_hour", floor_div(F.col("open_time"), HALF_HOUR))
+    series = Window.partitionBy("symbol", "block").orderBy("_half_hour")
+    return compute(numbered, series).where(F.col("block") == own).drop("_half_hour")
+
+
+def opened_before(series: WindowSpec, at_most: int, at_least: int = 0) -> WindowSpec:
+    """The frame of the candles that opened from ``at_most`` to ``at_least`` before each one."""
+    return series.rangeBetween(-(at_most // HALF_HOUR), -at_least // HALF_HOUR)
 
 
 def half_hour_before(value: Column | str, series: WindowSpec) -> Column:
@@ -57,7 +65,7 @@ def half_hour_before(value: Column | str, series: WindowSpec) -> Column:
 
 
 def _with_log_return(candles: DataFrame, series: WindowSpec) -> DataFrame:
-    return candles.withColumn("log_return", F.ln(F.col("close_price") / half_hour_before("close_price", series)))
+    return candles.withColumn("log_return", log_ratio(F.col("close_price"), half_hour_before("close_price", series)))
 
 
 def log_returns(candles: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ def with_volatility(candles: DataFrame, span: int = DAY, block: int = SERIES_BLO
     """Add each candle's return, and the count, mean close and return deviation of the last ``span``."""
 
     def compute(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        recent = series.rangeBetween(1 - span, 0)
+        recent = opened_before(series, span - 1)
         return _with_log_return(rows, series).withColumns(
             {
                 "candles": F.count("*").over(recent),
@@ -167,7 +175,7 @@ def against_last_day(tickers: DataFrame, candles: DataFrame) -> DataFrame:
     }
 
     def compute(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        day = series.rangeBetween(2 * HALF_HOUR - DAY, 0)
+        day = opened_before(series, DAY - 2 * HALF_HOUR)
         return rows.withColumns({name: figure.over(day) for name, figure in figures.items()})
 
     timeline = union_all([candles, slotted.select(*slot).distinct().withColumn("asked", F.lit(True))])

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import floor_div
 from tapeline.operators.joins import union_all
 from tapeline.operators.quality import any_null
+from tapeline.operators.ranges import near
 from tapeline.operators.ranking import latest_by
+from tapeline.operators.sequences import SERIAL_BLOCK
 
 
-def _split_at_last_key(source: DataFrame, target: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``source`` up to the greatest key of ``target``, and those beyond it.
+def _split_by_reach(source: DataFrame, target: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``source`` within the key ranges of ``target``, and those outside.
 
-    Keys are serial numbers, so the second part is all that was loaded since the last copy. It can
+    Keys are serial numbers, so the second part holds all that was loaded since the last copy. It can
     match nothing and needs no join, and each part's filter lets the scan skip the other's files.
     """
-    [last] = target.agg(F.max(key)).first()
-    beyond = F.lit(True) if last is None else (F.col(key) > last) | F.col(key).isNull()
-    return source.where(~beyond), source.where(beyond)
+    within = near(target, key, SERIAL_BLOCK) & F.col(key).isNotNull()
+    return source.where(within), source.where(~within)
 
 
 def rows_to_insert(source: DataFrame, target: DataFrame, key: str | None, unique: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +34,7 @@ def rows_to_insert(source: DataFrame, target: DataFrame, key: str | None, unique
         if unique:
             raise ValueError("a unique constraint needs a key, which decides the row that comes first")
         return source
-    older, newer = _split_at_last_key(source, target, key)
+    older, newer = _split_by_reach(source, target, key)
     fresh = newer.unionByName(older.join(target.select(key), key, "left_anti"))
     return _first_claims(fresh, target, key, unique) if unique else fresh
 
@@ -69,7 +70,7 @@ def compare_rows(store: DataFrame, mirror: DataFrame, key: str) -> DataFrame:
         .when(ours == theirs, "equal")
         .otherwise("differs")
     )
-    older, newer = _split_at_last_key(store.select(key, F.struct(*values).alias("store")), mirror, key)
+    older, newer = _split_by_reach(store.select(key, F.struct(*values).alias("store")), mirror, key)
     matched = older.join(mirror.select(key, F.struct(*values).alias("mirror")), key, "full")
     return (
         union_all([matched, newer])

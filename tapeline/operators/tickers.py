@@ -86,7 +86,7 @@ def _fold(entries: DataFrame, keys: Sequence[str], order: str, parts: Mapping[st
         return Running(SUMMARY[name], part, backward=role == _TAIL).over(["_hash", *keys], order)
 
     both = {name: fold.combine(running(_HEAD, name), F.col(f"tail_{name}")) for name, fold in SUMMARY.items()}
-    # Spark sorts much faster when the first column tells most groups apart.
+    # Spark compares whole rows only where their first sort column ties, which a hash makes rare.
     return (
         entries.withColumn("_hash", F.xxhash64(*keys))
         .withColumns({f"tail_{name}": running(_TAIL, name) for name in SUMMARY})

@@ -12,7 +12,7 @@ from tapeline.operators.envelopes import create_messages
 from tapeline.operators.payloads import TRADES_FEED, asked_of, loaded_rows, parse_responses
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable
-from tapeline.sinks.pruning import not_yet_in
+from tapeline.sinks.unseen import not_yet_in
 from tapeline.sources.archive import read_mirror, read_responses, read_store, stream_messages
 from tapeline.streaming.ingest import apply_changes
 from tapeline.streaming.runner import Streams

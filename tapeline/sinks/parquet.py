@@ -64,7 +64,8 @@ class _ParquetTable:
     def _load(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
             return no_rows(self.folder.spark, self.columns)
-        reader = self.folder.spark.read.schema(ddl(self.columns)).option("basePath", self.folder.path)
+        layout = {"basePath": self.folder.path} if self.partition_by else {"recursiveFileLookup": "true"}
+        reader = self.folder.spark.read.schema(ddl(self.columns)).options(**layout)
         return reader.parquet(*[folder.path for folder in folders]).select(*self.columns)
 
 

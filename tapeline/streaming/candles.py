@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.epochs import DAY, HALF_HOUR, HOUR, from_micros, period_start, to_micros
+from tapeline.operators.ranges import near
 from tapeline.operators.trades import TRADE_COLUMNS, candle_figures, merge_summaries, summarize, ticker_figures
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, no_rows
-from tapeline.sinks.pruning import append_unseen, near
+from tapeline.sinks.unseen import append_unseen
 from tapeline.streaming.runner import Streams
 from tapeline.workspace import Folder
 

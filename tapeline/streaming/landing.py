@@ -9,7 +9,7 @@ from tapeline.operators.payloads import REJECT_COLUMNS, Feed, faulty, loaded_row
 from tapeline.parallel import in_parallel
 from tapeline.sinks.connector import Table
 from tapeline.sinks.parquet import AppendTable
-from tapeline.sinks.pruning import not_yet_in
+from tapeline.sinks.unseen import not_yet_in
 from tapeline.streaming.runner import Streams
 from tapeline.workspace import cached
 

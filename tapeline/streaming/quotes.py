@@ -12,11 +12,11 @@ from tapeline.functions.epochs import HOUR, MINUTE, from_micros, to_micros
 from tapeline.functions.numbers import floor_div
 from tapeline.operators.books import ASK, BID, SNAPSHOT, best_prices, in_newest_snapshot, on_side
 from tapeline.operators.joins import as_of_join, join_summary, union_all
+from tapeline.operators.ranges import near
 from tapeline.operators.sequences import MAX, Running, with_running
 from tapeline.operators.trades import TRADE_COLUMNS
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, RollingTable
-from tapeline.sinks.pruning import near
 from tapeline.streaming.runner import Streams
 from tapeline.streaming.ticks import LEVEL_COLUMNS, PRICE_COLUMNS
 from tapeline.workspace import cached

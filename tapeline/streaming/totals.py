@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tapeline.catalog import Columns
 from tapeline.functions.numbers import is_positive
 from tapeline.operators.envelopes import DELETE
+from tapeline.operators.ranges import near
 from tapeline.operators.ranking import latest_by
 from tapeline.operators.sequences import SERIAL_BLOCK
 from tapeline.sinks.keyed import DELETED, VERSION, KeyedTable
 from tapeline.sinks.parquet import RollingTable
-from tapeline.sinks.pruning import near
 from tapeline.streaming.ingest import write_changes
 from tapeline.streaming.runner import Streams
 from tapeline.workspace import cached

@@ -7,6 +7,7 @@ nulls are the rule rather than the exception.
 import json
 import math
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,8 +15,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.catalog import MESSAGE_COLUMNS, RESPONSE_COLUMNS, TABLES, TableSpec, ddl
+from tapeline.catalog import MESSAGE_COLUMNS, POSITION_COLUMNS, RESPONSE_COLUMNS, TABLES, TableSpec, ddl
 from tapeline.functions.epochs import DAY, HALF_HOUR, HOUR, MINUTE
+from tapeline.operators.candles import PRICES
 
 # 2025-03-15 00:00 UTC in epoch microseconds.
 MIDNIGHT = 1_741_996_800_000_000
@@ -40,6 +42,13 @@ _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
 _ODD_TEXT = [None, "", "n/a", "NaN", "Infinity", "1,204.5", "5d", "0x1p3", " 2.5 ", "-1", "1e2", "1e999"]
 _ODD_JSON = [None, "7", "xx", "", "NaN", 3.5, 4.0, -1, 0, True, [1], {"a": 1}]
 _DELAYS = [0, 0, 1, 5 * MINUTE, 5 * MINUTE + 1, HOUR, HOUR + 1, -1, 5 * HOUR]
+_LAST_HALF_HOUR = 2**63 // HALF_HOUR * HALF_HOUR
+_EXTREMES = {
+    "bigint": [2**63 - 1, -(2**63), _LAST_HALF_HOUR, -_LAST_HALF_HOUR, MIDNIGHT * 1000, -MIDNIGHT * 30],
+    "int": [2**31 - 1, -(2**31)],
+    "double": [1.7e308, 1e160, 1e-160, 5e-324, -0.0],
+}
+_EXTREME_TEXT = [*[str(number) for numbers in _EXTREMES.values() for number in numbers], "1e999", "9" * 40, "9" * 1200]
 _NOT_OBJECTS = ["", "null", "5", '"text"', "[1,2]", "<html>", "{'op':'c'}", "{}{}", '[{"op":"c","after":{}}]']
 
 
@@ -107,6 +116,31 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     return tables
 
 
+def extreme_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """The odd tables, with some numbers in their columns and in their JSON moved to the ends of their range."""
+    rng = random.Random(seed)
+
+    def in_text(text: str) -> str:
+        return re.sub(r"-?\d[\d.]*", lambda found: rng.choice(_EXTREME_TEXT) if rng.random() < 0.04 else found[0], text)
+
+    def extreme(name: str, kind: str, value: object) -> object:
+        if name == "body" and value:
+            return in_text(value)
+        if name == "value" and value:
+            return in_text(value.decode(errors="replace")).encode()
+        is_chosen = kind in _EXTREMES and name not in ("id", "response_id", *POSITION_COLUMNS) and rng.random() < 0.04
+        return rng.choice(_EXTREMES[kind]) if is_chosen else value
+
+    tables = {
+        name: [{column: extreme(column, kind, row[column]) for column, kind in columns.items()} for row in rows]
+        for name, rows in odd_tables(seed).items()
+        for columns in [TABLE_COLUMNS[name]]
+    }
+    for candle in rng.sample(tables["klines"], 60):
+        candle.update(dict.fromkeys(PRICES, rng.choice(_EXTREMES["double"])))
+    return tables
+
+
 def _time(rng: random.Random) -> int:
     if rng.random() < 0.02:
         return rng.choice([-1, 0, MIDNIGHT // 1000])

@@ -44,7 +44,7 @@ def test_an_envelope_is_parsed_once_and_never_shuffled(spark, odd_dir):
     assert "ReadSchema: struct<topic:string,value:binary>" in plan
 
 
-def test_the_bridge_reads_only_mirror_ids_and_joins_only_older_rows(spark, odd_dir):
+def test_the_bridge_reads_only_mirror_ids_and_joins_only_rows_in_their_range(spark, odd_dir):
     store, mirror = (read(as_if_large(spark), odd_dir, RECENT_TRADES) for read in (read_store, read_mirror))
     unjoined, _, joined = plan_of(rows_to_insert(store, mirror, "id")).partition("SortMergeJoin")
     assert "GreaterThan(id," in unjoined and "Exchange" not in unjoined

@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tapeline.batch.widening import OTHER_FIELDS, WideningTable
+from tapeline.operators.ranges import MAX_RANGES, covering_ranges
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, PartitionedTable, RollingTable, SnapshotTable
-from tapeline.sinks.pruning import MAX_RANGES, append_unseen, covering_ranges, not_yet_in
+from tapeline.sinks.unseen import append_unseen, not_yet_in
 from tapeline.workspace import Folder, scratch_copy
 from tests.compare import rows_of
 
@@ -102,6 +103,11 @@ def test_ranges_cover_all_values_and_stay_few(spark):
     assert all(any(low <= value <= high for low, high in ranges) for value in values)
 
 
+def test_close_values_share_a_range_however_many_blocks_they_fill(spark):
+    ids = spark.range(200_000).union(spark.range(10**9, 10**9 + 1))
+    assert covering_ranges(ids, "id", 2) == [(0, 199_999), (10**9, 10**9)]
+
+
 def test_known_keys_are_found_however_far_apart(folder, notes):
     table = AppendTable(folder, COLUMNS)
     table.append(notes((1, "a"), (10**12, "b")))
