@@ -58,8 +58,9 @@ def with_even_blocks(rows: DataFrame, keys: Sequence[str], time: str, lane: Colu
 
 def _hot_keys(sample: DataFrame, blocks: int) -> list[int]:
     """The keys that fill more than one of ``blocks`` equal parts. There are fewer than ``blocks`` of them."""
-    total = sample.agg(F.count("*")).scalar()
-    return [key for key, _ in sample.groupBy("_key").count().where(F.col("count") * blocks > total).collect()]
+    counts = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(blocks))
+    total = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count * blocks > total]
 
 
 def _cuts(sample: DataFrame, time: str, blocks: int) -> tuple[list[float], list[int]]:

@@ -7,7 +7,7 @@ numeric text, and ids, counts and times as integers. An unusable entry never aff
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -204,6 +204,19 @@ def asked_of(responses: DataFrame, *feeds: Feed) -> DataFrame:
     return responses.where(F.col("endpoint").isin([feed.endpoint for feed in feeds]))
 
 
+# These two expressions are large, and a stream needs them again for every batch.
+@cache
+def _found_entries(feed: Feed) -> Column:
+    return F.when(answered() & (F.col("endpoint") == feed.endpoint), feed.entries(F.col("body"))).alias(feed.name)
+
+
+@cache
+def _usable_entries(feed: Feed) -> Column:
+    needed = [name for name in feed.columns if name not in feed.from_response]
+    usable = F.filter(f"_found.{feed.name}", lambda entry: reduce(and_, [entry[name].isNotNull() for name in needed]))
+    return usable.alias(feed.name)
+
+
 def parse_responses(responses: DataFrame, *feeds: Feed) -> DataFrame:
     """Every response with what the given feeds can load from it, in one pass.
 
@@ -213,14 +226,6 @@ def parse_responses(responses: DataFrame, *feeds: Feed) -> DataFrame:
     """
     endpoint, body = F.col("endpoint"), F.col("body")
 
-    def found(feed: Feed) -> Column:
-        return F.when(answered() & (endpoint == feed.endpoint), feed.entries(body)).alias(feed.name)
-
-    def usable(feed: Feed) -> Column:
-        needed = [name for name in feed.columns if name not in feed.from_response]
-        kept = F.filter(f"_found.{feed.name}", lambda entry: reduce(and_, [entry[name].isNotNull() for name in needed]))
-        return kept.alias(feed.name)
-
     def size(entries: str) -> Column:
         return F.coalesce(*[F.array_size(f"{entries}.{feed.name}") for feed in feeds]).cast("bigint")
 
@@ -231,8 +236,8 @@ def parse_responses(responses: DataFrame, *feeds: Feed) -> DataFrame:
         .when(every > good, "bad_entries")
     )
     return (
-        responses.transform(with_once, "_found", F.struct(*map(found, feeds)))
-        .transform(with_once, "entries", F.struct(*map(usable, feeds)))
+        responses.transform(with_once, "_found", F.struct(*map(_found_entries, feeds)))
+        .transform(with_once, "entries", F.struct(*map(_usable_entries, feeds)))
         .withColumns({"good_entries": F.zeroifnull(good), "bad_entries": F.zeroifnull(every - good), "reason": reason})
         .withColumn("body", F.when(F.col("reason").isNotNull(), body))
         .drop("_found")

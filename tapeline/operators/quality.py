@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import TableSpec
-from tapeline.functions.epochs import SECOND, from_micros
+from tapeline.functions.epochs import MILLISECOND, SECOND, from_micros
 from tapeline.functions.numbers import is_positive, number_from_text
 from tapeline.operators.ranking import latest_by
 
 # Epoch microseconds passed this in 2001. A smaller time was given in a coarser unit.
 EARLIEST_MICROS = 10**15
 
+# The names that feeds give the two sides of a book, in lower case.
+_SIDES = {"bid": "bid", "buy": "bid", "ask": "ask", "sell": "ask"}
+
 
 def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
@@ -38,6 +41,25 @@ def misspelled_symbols(rows: DataFrame) -> DataFrame:
     )
 
 
+def mended_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Every row with the faults mended that have only one reading, and the ``mended_columns`` as an array.
+
+    Symbols and sides get their usual spelling, and a time becomes microseconds if it makes sense
+    only as milliseconds, from 2001 to 2286. Prices are never touched, and no row is dropped.
+    """
+
+    def in_micros(name: str) -> Column:
+        earliest = EARLIEST_MICROS // MILLISECOND
+        return F.when(F.col(name).between(earliest, 10 * earliest), F.col(name) * MILLISECOND).otherwise(F.col(name))
+
+    mended = {"symbol": usual_spelling()} | {name: in_micros(name) for name in table.times}
+    if "side" in table.row:
+        sides = F.create_map(*[F.lit(name) for pair in _SIDES.items() for name in pair])
+        mended["side"] = F.coalesce(sides[F.lower(F.trim("side"))], "side")
+    changed = F.array_compact(F.array(*[F.when(value != F.col(name), name) for name, value in mended.items()]))
+    return rows.withColumn("mended_columns", changed).withColumns(mended)
+
+
 def freshness(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Each symbol's ``newest_time`` in the table, and by how many seconds it trails the newest of all."""
     dated = rows.where(~any_null(["symbol", table.event_time]))

@@ -1,4 +1,4 @@
-"""The health of change topics: redeliveries, rejects, schema drift, delay and hot rows."""
+"""The health of change topics: redeliveries, rejects, schema drift, delay, keys and hot rows."""
 
 import json
 from collections.abc import Sequence
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.catalog import TABLES, TableSpec
+from tapeline.catalog import TABLES, TableSpec, struct_of
 from tapeline.functions.epochs import MILLISECOND, hour_start, to_micros
 from tapeline.functions.json_values import parsed_json, with_once
 from tapeline.functions.numbers import floor_div
@@ -119,6 +119,26 @@ def hourly_lag(messages: DataFrame) -> DataFrame:
     )
 
 
+def keying_faults(messages: DataFrame) -> DataFrame:
+    """The rows whose changes lie in several partitions or were sent without their id as the message key.
+
+    Kafka keeps order only within a partition and compacts a topic by key, so a consumer that trusts
+    either would end with a wrong version of these rows. Each position counts once.
+    """
+    key = parsed_json(F.col("msg_key").cast("string"), struct_of(ID_ONLY))["id"].alias("key")
+    changes = parse_changes(messages).select("table_name", "id", "msg_partition", "msg_offset", key).distinct()
+    counts = {
+        "changes": F.count("*"),
+        "without_key": F.count_if(F.col("key").isNull()),
+        "wrong_key": F.count_if(F.col("key") != F.col("id")),
+    }
+    return (
+        changes.groupBy("table_name", "id")
+        .agg(F.count_distinct("msg_partition").alias("partitions"), *[counts[name].alias(name) for name in counts])
+        .where("partitions > 1 OR without_key > 0 OR wrong_key > 0")
+    )
+
+
 def hot_rows(messages: DataFrame, share: float = 0.015, tracked: int = 4096) -> DataFrame:
     """The ids that cause at least ``share`` of the changes in their topic partition.
 

@@ -31,7 +31,7 @@ fields AS (
         doc -> '$.after.volume' AS real_volume
     FROM parsed
 )
-SELECT topic, msg_partition, msg_offset, msg_time, value, doc,
+SELECT topic, msg_partition, msg_offset, msg_time, msg_key, value, doc,
     nullif(regexp_extract(topic, '^cdc\.market\.(recent_trades|order_book|daily_ticker|klines|latest_prices)$', 1), '')
         AS table_name,
     doc ->> '$.op' AS op,

@@ -9,9 +9,17 @@ from tapeline.catalog import DAILY_TICKER, KLINES, LATEST_PRICES, RECENT_TRADES,
 from tapeline.functions.epochs import HOUR, SECOND, from_micros, with_timestamps
 from tapeline.operators.candles import PRICES, against_last_day, missing_ranges, valid_candles
 from tapeline.operators.joins import per_table
-from tapeline.operators.quality import any_null, freshness, misspelled_symbols, newest_loads, quality_counts
+from tapeline.operators.quality import (
+    any_null,
+    freshness,
+    mended_rows,
+    misspelled_symbols,
+    newest_loads,
+    quality_counts,
+)
 from tapeline.operators.sequences import find_gaps, find_sessions
 from tapeline.operators.trades import candle_coverage, distinct_estimates, valid_trades
+from tapeline.parallel import in_parallel
 from tapeline.sinks.parquet import publish
 from tapeline.sources.archive import read_store
 from tapeline.workspace import output_folder
@@ -27,6 +35,22 @@ def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(lambda table: misspelled_symbols(read_store(spark, data_dir, table)))
 
 
+def mend_store_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write corrected versions of the rows with a misspelled symbol or side or a time in milliseconds.
+
+    Only those rows are written, ready to be upserted by id. Returns how many there are per table and column.
+    """
+    out = output_folder(spark, out_dir)
+
+    def mend(table: TableSpec) -> DataFrame:
+        rows = mended_rows(read_store(spark, data_dir, table), table)
+        return publish(rows.where(F.size("mended_columns") > 0), out / f"{table.name}_mended")
+
+    mended = dict(zip(TABLES, in_parallel(spark, mend, TABLES), strict=True))
+    columns = per_table(lambda table: mended[table].select(F.explode("mended_columns").alias("column_name")))
+    return columns.groupBy("table_name", "column_name").agg(F.count("*").alias("mended_rows"))
+
+
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each symbol trails the newest row of each table, to spot those no longer polled."""
     return per_table(lambda table: freshness(read_store(spark, data_dir, table), table))

@@ -44,6 +44,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(positions, ["topic", "msg_partition"], "msg_offset", "msg_time")
 
 
+def topic_key_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows whose changes can overtake each other, being badly keyed or spread over partitions."""
+    return topics.keying_faults(with_table_name(read_messages(spark, data_dir, *TABLES)))
+
+
 def stream_topic_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of the messages and bytes that each topic carries per hour."""
     out = output_folder(spark, out_dir)

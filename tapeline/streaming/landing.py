@@ -26,10 +26,11 @@ def load_responses_once(streams: Streams, responses: DataFrame, sinks: Mapping[F
     ledger = AppendTable(streams.folder / "ledger", LEDGER_COLUMNS, sort_by="response_id")
 
     def write(landed: DataFrame, batch: str) -> None:
-        with cached(parse_responses(not_yet_in(ledger, landed, ["response_id"]).distinct(), *sinks)) as parsed:
-            rejects.append(faulty(parsed), batch)
-            rows = {feed: loaded_rows(parsed, feed, keep=["response_id"]) for feed in sinks}
-            in_parallel(parsed.sparkSession, lambda feed: sinks[feed].append(rows[feed], batch), sinks)
+        fresh = not_yet_in(ledger, landed, ["response_id"]).distinct()
+        with cached(parse_responses(fresh, *sinks), eager=True) as parsed:
+            rows = {sink: loaded_rows(parsed, feed, keep=["response_id"]) for feed, sink in sinks.items()}
+            rows[rejects] = faulty(parsed)
+            in_parallel(parsed.sparkSession, lambda table: table.append(rows[table], batch), rows)
             ledger.append(parsed.withColumnRenamed("good_entries", "rows_loaded"), batch)
 
     streams.each_batch("responses", responses, write, ledger.has_batch)

@@ -4,16 +4,19 @@ Each keeps a row or a snapshot per symbol between batches and reduces a batch by
 aggregation. No symbol's messages are ever handed to a single state function.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import Columns
 from tapeline.functions.epochs import HOUR, MINUTE, from_micros, to_micros
 from tapeline.functions.numbers import floor_div
+from tapeline.operators.blocks import with_even_blocks
 from tapeline.operators.books import ASK, BID, SNAPSHOT, best_prices, in_newest_snapshot, on_side
 from tapeline.operators.joins import as_of_join, join_summary, union_all
 from tapeline.operators.ranges import near
-from tapeline.operators.sequences import MAX, Running, with_running
+from tapeline.operators.sequences import MIN, Running, with_running
 from tapeline.operators.trades import TRADE_COLUMNS
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, RollingTable
@@ -31,7 +34,6 @@ _ALERT_COLUMNS: Columns = {
     "previous_price": "double",
     "price_ratio": "double",
 }
-_BEFORE_ANY_ARRIVAL = -(1 << 62)
 
 
 def _newest(prices: DataFrame) -> DataFrame:
@@ -69,6 +71,27 @@ def book_tops(streams: Streams, levels: DataFrame) -> KeyedTable:
     return table
 
 
+def _first_arrivals(prices: DataFrame) -> DataFrame:
+    """Of the prices with one symbol and time, the one with the least ``arrival``."""
+    firsts = prices.groupBy("symbol", "time").agg(F.min(F.struct("arrival", "price")).alias("first"))
+    return firsts.select("symbol", "time", "first.*")
+
+
+def _jumps(prices: DataFrame, jump: float) -> DataFrame:
+    """The alerts among prices that each have a time of their own within their symbol.
+
+    A price is accepted if it arrived before all that are dated later, and the first of those to
+    arrive is the next accepted one. So one fold backwards along the time finds both.
+    """
+    blocked = with_even_blocks(prices, ["symbol"], "time", lane=F.lit(0))
+    first_of_later = Running(MIN, F.struct("arrival", "time", "price"), inclusive=False, backward=True)
+    linked = with_running(blocked, ["symbol"], "time", F.col("block"), next=first_of_later)
+    ratio = F.col("next.price") / F.col("price")
+    jumps = linked.where((F.col("arrival") < F.col("next.arrival")) & ~ratio.between(1 - jump, 1 + jump))
+    alerts = jumps.select("symbol", from_micros("next.time"), "next.price", from_micros("time"), "price", ratio)
+    return alerts.toDF(*_ALERT_COLUMNS)
+
+
 def price_alerts(streams: Streams, prices: DataFrame, jump: float = 0.02) -> AppendTable:
     """Append an alert when a price differs by more than ``jump`` from its symbol's previous accepted one.
 
@@ -77,27 +100,13 @@ def price_alerts(streams: Streams, prices: DataFrame, jump: float = 0.02) -> App
     """
     accepted = RollingTable(streams.folder / "accepted_prices", PRICE_COLUMNS)
     table = AppendTable(streams.folder / "price_alerts", _ALERT_COLUMNS)
-    ratio = F.col("price") / F.col("previous.price")
 
     def write(arrived: DataFrame, batch: str) -> None:
-        earlier = accepted.read().withColumn("arrival", F.array(F.lit(_BEFORE_ANY_ARRIVAL)))
-        first_of_each_time = (
-            arrived.unionByName(earlier)
-            .groupBy("symbol", "time")
-            .agg(F.min(F.struct("arrival", "price")).alias("first"))
-            .select("symbol", "time", "first.*")
-        )
-        with cached(first_of_each_time) as firsts:
-            latest_so_far = Running(MAX, F.struct("time", "price"), inclusive=False)
-            block = floor_div(F.col("arrival")[0], MINUTE)
-            jumps = with_running(firsts, ["symbol"], "arrival", block, previous=latest_so_far).where(
-                (F.col("time") > F.col("previous.time")) & ~ratio.between(1 - jump, 1 + jump)
-            )
-            alerts = jumps.select(
-                "symbol", from_micros("time"), "price", from_micros("previous.time"), "previous.price", ratio
-            )
+        # An empty array sorts before every other, so the prices of earlier batches arrived first.
+        earlier = accepted.read().withColumn("arrival", F.array().cast("array<bigint>"))
+        with cached(_first_arrivals(arrived.unionByName(earlier))) as firsts:
             # Alerts go first: until the accepted prices move on, a repeated batch finds the same ones.
-            table.append(alerts.toDF(*_ALERT_COLUMNS), batch)
+            table.append(_jumps(firsts, jump), batch)
             accepted.replace(_newest(firsts), batch)
 
     arrival = F.array(to_micros(F.col("msg_time")), "msg_partition", "msg_offset").alias("arrival")
@@ -123,17 +132,21 @@ def priced_trades(streams: Streams, trades: DataFrame, prices: DataFrame, max_ag
         slots = new_prices.select("symbol", F.explode(F.array(slot, slot + 1)).alias("slot")).distinct()
         return join_summary(stored, slots, ["symbol", "slot"], "left_semi").select(*TRADE_COLUMNS)
 
+    def with_prices(due: DataFrame) -> DataFrame:
+        quotes = polled.read().where(near(due, "time", HOUR, before=max_age))
+        quote = F.when(F.try_subtract("time", "quote.time") <= max_age, F.col("quote"))
+        joined = as_of_join(due, quotes, ["symbol"], "time", "quote")
+        return joined.withColumns({"quoted_price": quote["price"], "quote_time": quote["time"]})
+
     def write(ticks: DataFrame, batch: str) -> None:
-        with cached(ticks.distinct()) as distinct:
+        with ExitStack() as caches:
+            distinct = caches.enter_context(cached(ticks.distinct()))
             new_prices = distinct.where(F.col("trade_id").isNull())
             polled.append(new_prices, batch)
             due = distinct.where(F.col("trade_id").isNotNull())
             if table.folder.exists():
-                due = due.unionByName(affected_by(new_prices)).distinct()
-            quotes = polled.read().where(near(distinct, "time", HOUR, before=max_age, after=max_age))
-            joined = as_of_join(due, quotes, ["symbol"], "time", "quote")
-            quote = F.when(F.try_subtract("time", "quote.time") <= max_age, F.col("quote"))
-            table.upsert(joined.withColumns({"quoted_price": quote["price"], "quote_time": quote["time"]}), batch)
+                due = caches.enter_context(cached(due.unionByName(affected_by(new_prices)).distinct()))
+            table.upsert(with_prices(due), batch)
 
     streams.each_batch("priced_trades", union_all([trades, prices]), write, table.has_batch)
     return table

@@ -53,12 +53,14 @@ class Folder:
         return files.getContentSummary(location).getLength() if files.exists(location) else 0
 
     def rename(self, target: "Folder") -> None:
+        """Move the folder to ``target``, which must not exist."""
         files, location = self._locate()
         _, destination = target._locate()
         if files.exists(destination) or not files.rename(location, destination):
             raise OSError(f"could not rename {self.path} to {target.path}; is another job writing there?")
 
     def remove(self) -> None:
+        """Delete the folder and all that is in it. This is only for a folder that the caller has just made."""
         files, location = self._locate()
         files.delete(location, True)
 
@@ -120,10 +122,15 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while the block runs. Spark recomputes any part that is lost."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs. Spark recomputes any part that is lost.
+
+    ``eager`` computes them at once, so that jobs which then start side by side do not each do so.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeline.catalog import LATEST_PRICES, RECENT_TRADES, TABLES
 from tapeline.operators.changes import current_rows, last_messages, row_changes, stale_before_images
 from tapeline.operators.envelopes import create_messages, created_rows, with_table_name
-from tapeline.operators.topics import rejected_messages
+from tapeline.operators.topics import keying_faults, rejected_messages
 from tapeline.sources.archive import read_messages
 from tapeline.sources.kafka import as_messages, subscription
 from tests.compare import rows_of
@@ -116,6 +116,18 @@ def test_a_lost_update_shows_in_the_next_one(spark):
     assert rows_of(stale_before_images(log, RECENT_TRADES).select("msg_offset", "differing_columns")) == [(2, "price")]
 
 
+def test_rows_are_listed_unless_keyed_by_their_id_within_one_partition(spark):
+    # A row's id, and the partition and key with which one of its changes was sent.
+    sent = [(1, 0, b'{"id":1}')] * 2 + [(2, 0, b'{"id":2}'), (2, 1, b'{"id":2}')]
+    sent += [(3, 0, None), (3, 0, b"\xff"), (3, 0, b'{"id":4}')]
+    deliveries = [
+        message(RECENT_TRADES, offset, change("u", id=row_id)) | {"msg_partition": partition, "msg_key": key}
+        for offset, (row_id, partition, key) in enumerate(sent)
+    ]
+    faults = keying_faults(with_table_name(frame(spark, "change_messages", deliveries * 2)))
+    assert rows_of(faults.drop("table_name")) == [(2, 2, 2, 0, 0), (3, 1, 3, 2, 1)]
+
+
 def test_kafka_records_become_messages(spark):
     records = spark.sql(
         f"""SELECT binary('k') AS key, binary('v') AS value, 't' AS topic, 3 AS partition, 9L AS offset,

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tapeline.functions.epochs import HALF_HOUR, MINUTE
-from tapeline.learning.regimes import FEATURES, RegimeModel
+from tapeline.learning.regimes import RegimeModel
 from tapeline.plans import models
 from tests.compare import reports, rows_of, sql_rows
 from tests.made_up import MIDNIGHT, at, write_tables

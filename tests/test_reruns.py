@@ -12,7 +12,7 @@ from tapeline.plans import end_to_end, ingest, mirror, store_health, topic_healt
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sources.archive import read_messages, read_store
 from tests.compare import assert_matches_sql, reports, rows_of, sql_rows
-from tests.made_up import change, message, odd_tables, response, ticker_body, write_tables
+from tests.made_up import MIDNIGHT, TABLE_COLUMNS, change, message, odd_tables, response, ticker_body, write_tables
 
 REPEATABLE = [
     "merge_polled_klines",
@@ -89,6 +89,16 @@ def test_compaction_accounts_for_every_row(spark, odd_dir, folder):
     assert aside > 0 and compacted + aside == read_store(spark, odd_dir, RECENT_TRADES).count()
 
 
+def test_mending_writes_only_the_rows_that_it_changes(spark, tmp_path, folder):
+    sound = {"id": 1, "symbol": "HOT", "side": "ask", "price": -1.0, "captured_at": MIDNIGHT}
+    mendable = sound | {"id": 2, "symbol": "hot ", "side": "SELL", "captured_at": MIDNIGHT // 1000}
+    hopeless = {"id": 3, "side": "middle", "captured_at": 5}
+    tables = dict.fromkeys(TABLE_COLUMNS, []) | {"order_book": [sound, mendable, hopeless]}
+    store_health.mend_store_tables(spark, write_tables(tmp_path, tables), folder.path)
+    [written] = spark.read.parquet((folder / "order_book_mended").path).select(*sound).collect()
+    assert written.asDict() == sound | {"id": 2}
+
+
 def test_the_quarantine_holds_the_raw_messages(spark, odd_dir, folder):
     listed = topic_health.change_rejects(spark, odd_dir, folder.path).count()
     archive = read_messages(spark, odd_dir)
