@@ -61,7 +61,7 @@ def opened_before(series: WindowSpec, at_most: int, at_least: int = 0) -> Window
 
 def half_hour_before(value: Column | str, series: WindowSpec) -> Column:
     """``value`` of the candle that opened exactly 30 minutes earlier, or null without one."""
-    return F.when(F.lag("open_time").over(series) == F.col("open_time") - HALF_HOUR, F.lag(value).over(series))
+    return F.when(F.col("open_time") - F.lag("open_time").over(series) == HALF_HOUR, F.lag(value).over(series))
 
 
 def _with_log_return(candles: DataFrame, series: WindowSpec) -> DataFrame:

@@ -44,13 +44,11 @@ def parse_envelopes(messages: DataFrame, unwrap: bool = False, **objects: Column
     schema = struct_of(envelope | {"payload": struct_of(envelope if unwrap else {})})
     outer, payload = F.col("_json"), F.col("_json.payload")
     wrapped = outer["op"].isNull() & payload.isNotNull()
-    fields = [
-        (F.when(wrapped, payload[name]).otherwise(outer[name]) if unwrap else outer[name]).alias(name)
-        for name in envelope
-    ]
-    return with_once(messages, "_json", parsed_json(message_text(), schema)).select(
-        *messages.columns, *fields, outer.isNotNull().alias("is_object"), wrapped.alias("wrapped")
-    )
+    fields = {name: outer[name] for name in envelope}
+    if unwrap:
+        fields = {name: F.when(wrapped, payload[name]).otherwise(field) for name, field in fields.items()}
+    parsed = with_once(messages, "_json", parsed_json(message_text(), schema))
+    return parsed.withColumns(fields | {"is_object": outer.isNotNull(), "wrapped": wrapped}).drop("_json")
 
 
 def with_raw_fields(envelopes: DataFrame, *fields: str) -> DataFrame:
