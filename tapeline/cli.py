@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         Deployment.poll: _run_poll,
         Deployment.extract: _run_stream,
         Deployment.ingest: _run_stream,
+        Deployment.watch: _run_stream,
         Deployment.bridge: _run_bridge,
     }
     for stage, command in stages.items():

@@ -1,11 +1,11 @@
-"""The four stages against real systems, as a TOML file describes them.
+"""The stages against real systems, as a TOML file describes them.
 
     exchange --poll--> responses --extract--> source ..log connector..> topics --ingest--> store --bridge--> mirror
 
 The section ``exchange`` names the API and the symbols. Each of the others holds a Spark ``format``,
 'parquet' by default, and its options. In an option, ``${table}`` stands for the name of each of the
 five tables and any other ``${NAME}`` for an environment variable, so that no secret has to be in
-the file. ``work_dir`` takes stream progress, rejects and reports.
+the file. ``work_dir`` takes stream progress, rejects, reports and the live views of the topics.
 """
 
 import os
@@ -36,6 +36,7 @@ from tapeline.sources.kafka import stream_topics
 from tapeline.streaming.ingest import apply_changes, overwrite_by_id
 from tapeline.streaming.landing import load_responses_once
 from tapeline.streaming.runner import Streams
+from tapeline.streaming.views import VIEWS
 from tapeline.workspace import Folder, report, scratch_copy
 
 
@@ -98,6 +99,15 @@ class Deployment:
                 rejects = rejected_messages(union_all([self._messages(table) for table in self._tables]), unwrap)
                 streams.append("quarantine", rejects, AppendTable(streams.folder / "quarantine", dict(rejects.dtypes)))
 
+    def watch(self, every: str | None = None) -> None:
+        """Keep the live views that ``views`` names current from the topics."""
+        names = self._required("views")
+        if unknown := [name for name in names if name not in VIEWS]:
+            raise SettingsError(f"there is no view {', '.join(unknown)}; choose from {', '.join(VIEWS)}")
+        with Streams(self._work_folder / "views", every) as streams:
+            for name in names:
+                VIEWS[name](streams, self._messages)
+
     def bridge(self) -> list[Outcome]:
         """Add the store's new ids to the five mirrors, which are created if they are missing."""
 

@@ -1,4 +1,8 @@
-"""Copying one keyed table into another, and comparing the two afterwards."""
+"""Copying one keyed table into another, and comparing the two afterwards.
+
+Keys are serial numbers, so all that was loaded since the last copy lies outside the target's ranges
+of keys. Those rows can match nothing and are never joined.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,19 +12,15 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import floor_div
 from tapeline.operators.joins import union_all
 from tapeline.operators.quality import any_null
-from tapeline.operators.ranges import near
+from tapeline.operators.ranges import covering_ranges, near, within
 from tapeline.operators.ranking import latest_by
 from tapeline.operators.sequences import SERIAL_BLOCK
+from tapeline.workspace import materialize
 
+# So many keys take 8 MB, which Spark broadcasts by itself.
+FEW_KEYS = 1 << 20
 
-def _split_by_reach(source: DataFrame, target: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``source`` within the key ranges of ``target``, and those outside.
-
-    Keys are serial numbers, so the second part holds all that was loaded since the last copy. It can
-    match nothing and needs no join, and each part's filter lets the scan skip the other's files.
-    """
-    within = near(target, key, SERIAL_BLOCK) & F.col(key).isNotNull()
-    return source.where(within), source.where(~within)
+_KEYS_PER_WORD = 64
 
 
 def rows_to_insert(source: DataFrame, target: DataFrame, key: str | None, unique: Sequence[str] = ()) -> DataFrame:
@@ -34,11 +34,31 @@ def rows_to_insert(source: DataFrame, target: DataFrame, key: str | None, unique
         if unique:
             raise ValueError("a unique constraint needs a key, which decides the row that comes first")
         return source
-    older, newer = _split_by_reach(source, target, key)
-    fresh = newer.unionByName(older.join(target.select(key), key, "left_anti"))
+    ranges = covering_ranges(target, key, SERIAL_BLOCK)
+    inside, outside = source.where(within(key, ranges)), source.where(~within(key, ranges))
+    if sum(high - low + 1 for low, high in ranges) <= FEW_KEYS:
+        missed = inside.join(target.select(key), key, "left_anti")
+    else:
+        missed = _missing_from_large(inside, target, key)
+    fresh = outside.unionByName(missed)
     return _first_claims(fresh, target, key, unique) if unique else fresh
 
 
+def _missing_from_large(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The rows whose key ``target`` lacks, found without shuffling the many whose key it has.
+
+    The two tables' keys are compared as bits, a word per 64 of them. The words with a missing key
+    are written out, so that Spark knows their size and broadcasts them if they are few.
+    """
+    word = floor_div(F.col(key), _KEYS_PER_WORD)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, F.lit(_KEYS_PER_WORD)).cast("int"))
+    offered = source.select(word.alias("_word"), bit.alias("offered"))
+    held = target.select(word.alias("_word"), bit.alias("held"))
+    missing = F.bit_or("offered").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("held")))).alias("_missing")
+    words = materialize(union_all([offered, held]).groupBy("_word").agg(missing).where(F.col("_missing") != 0))
+    return source.join(words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_missing")) != 0), "left_semi")
+
+
 def _first_claims(rows: DataFrame, target: DataFrame, key: str, unique: Sequence[str]) -> DataFrame:
     """Of the rows that share their ``unique`` values, the one with the least key, unless ``target`` has the values.
 
@@ -70,10 +90,10 @@ def compare_rows(store: DataFrame, mirror: DataFrame, key: str) -> DataFrame:
         .when(ours == theirs, "equal")
         .otherwise("differs")
     )
-    older, newer = _split_by_reach(store.select(key, F.struct(*values).alias("store")), mirror, key)
-    matched = older.join(mirror.select(key, F.struct(*values).alias("mirror")), key, "full")
+    stored, mirrored = store.select(key, F.struct(*values).alias("store")), near(mirror, key, SERIAL_BLOCK)
+    matched = stored.where(mirrored).join(mirror.select(key, F.struct(*values).alias("mirror")), key, "full")
     return (
-        union_all([matched, newer])
+        union_all([matched, stored.where(~mirrored)])
         .withColumn("status", status)
         .withColumn("differing_columns", F.when(F.col("status") == "differs", unequal_fields(ours, theirs, values)))
     )

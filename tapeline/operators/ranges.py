@@ -1,5 +1,6 @@
 """Filters that confine the scan of a large table to the part which other rows can touch."""
 
+from collections.abc import Iterable
 from heapq import nlargest
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ MAX_RANGES = 16
 
 _MOST_BLOCKS = 1 << 16
 _WIDENING = 256
-_LARGEST = 2**63 - 1
+_SMALLEST, _LARGEST = -(2**63), 2**63 - 1
 
 
 def _occupied_blocks(rows: DataFrame, column: str, width: int) -> list[tuple[int, int]]:
@@ -41,13 +42,12 @@ def covering_ranges(rows: DataFrame, column: str, width: int) -> list[tuple[int,
     return list(zip(ends[::2], ends[1::2], strict=True))
 
 
-def near(rows: DataFrame, column: str, width: int, before: int = 0, after: int = 0) -> Column:
-    """A filter that passes every value from ``before`` below to ``after`` above one of the rows', and few others.
+def within(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """A filter that passes the values in ``ranges``. Parquet skips the row groups and pages that cannot match."""
+    tests = [f"`{column}` >= {max(low, _SMALLEST)}L AND `{column}` <= {min(high, _LARGEST)}L" for low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false") & F.col(column).isNotNull()
 
-    Parquet checks it against its statistics and skips the row groups and pages that cannot match.
-    """
-    tests = [
-        f"`{column}` >= {max(low - before, -_LARGEST - 1)}L AND `{column}` <= {min(high + after, _LARGEST)}L"
-        for low, high in covering_ranges(rows, column, width)
-    ]
-    return F.expr(" OR ".join(tests) or "false")
+
+def near(rows: DataFrame, column: str, width: int, before: int = 0, after: int = 0) -> Column:
+    """A filter that passes every value from ``before`` below to ``after`` above one of the rows', and few others."""
+    return within(column, [(low - before, high + after) for low, high in covering_ranges(rows, column, width)])

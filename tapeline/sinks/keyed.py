@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import Columns
+from tapeline.operators.ranges import near
 from tapeline.operators.ranking import latest_by
+from tapeline.operators.sequences import SERIAL_BLOCK
 from tapeline.sinks.parquet import AppendTable, SnapshotTable
 from tapeline.workspace import Folder
 
@@ -15,6 +17,14 @@ DELETED = "_deleted"
 _SEED = "seed"
 _MOST_BATCHES = 8192
 
+# A snapshot of more bytes is worth two small jobs to keep it out of a shuffle.
+LARGE_SNAPSHOT = 1 << 26
+
+# The most ids that are broadcast, about 100 MB as a hash table.
+BROADCAST_IDS = 1 << 21
+
+_Narrow = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A snapshot plus the changes since, merged when the table is read.
@@ -83,20 +93,24 @@ class KeyedTable:
             return False
         return batches >= _MOST_BATCHES or 2 * pending.folder.size() >= self._snapshot.size()
 
-    def read_versions(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read_versions(self, narrow: _Narrow | None = None) -> DataFrame:
         """The winning version of every key, delete markers included.
 
         ``narrow`` picks keys before the merge, so that its filters reach the files.
         """
-        snapshot, changes = narrow(self._snapshot.read()), narrow(self._changes().read())
+        snapshot, changes = self._snapshot.read(), self._changes().read()
+        if narrow:
+            snapshot, changes = narrow(snapshot), narrow(changes)
         changed_keys = changes.select(*self.keys).distinct()
-        # While the changes are few, Spark broadcasts their keys and the snapshot is not shuffled.
+        if not narrow and self.keys == ["id"] and self._snapshot.size() > LARGE_SNAPSHOT:
+            changed_keys = _ids_in_reach(changed_keys, snapshot)
         untouched = snapshot.join(changed_keys, self.keys, "left_anti")
         if not self._snapshot.has_batch(_SEED):
             changes = changes.unionByName(snapshot.join(changed_keys, self.keys, "left_semi"))
         return untouched.unionByName(latest_by(changes, self.keys, VERSION))
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: _Narrow | None = None) -> DataFrame:
+        """The table's rows, or those that ``narrow`` picks by their keys."""
         return self.read_versions(narrow).where(~F.col(DELETED)).select(*self.columns)
 
     def read_batch(self, batch: str) -> DataFrame:
@@ -107,3 +121,12 @@ class KeyedTable:
         """Fold all changes into a new snapshot, which makes reads cheaper."""
         rows = self.read_versions()
         self._snapshot.replace(rows.repartitionByRange(self._sort_by, *self.keys) if self._sort_by else rows)
+
+
+def _ids_in_reach(ids: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The ``ids`` that the snapshot may have, marked for broadcast if they are counted to be few.
+
+    Most changes are to rows that were created since, so this usually spares shuffling the snapshot.
+    """
+    in_reach = ids.where(near(snapshot, "id", SERIAL_BLOCK))
+    return F.broadcast(in_reach) if in_reach.count() <= BROADCAST_IDS else in_reach

@@ -2,16 +2,15 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.sinks.connector import Table
 from tapeline.sinks.keyed import KeyedTable
-from tapeline.workspace import Folder
+from tapeline.workspace import Folder, session_defaults
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +84,8 @@ class Streams:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-        with _session_defaults(rows.sparkSession, _STATE_DEFAULTS):
+        # A query copies the session's settings when it starts.
+        with session_defaults(rows.sparkSession, _STATE_DEFAULTS):
             self.queries.append(writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path))
         log.info("started stream %s as query %s", name, self.queries[-1].id)
 
@@ -105,16 +105,3 @@ def _wait_for_all(queries: Sequence[StreamingQuery]) -> None:
         for query in [query for query in running if not query.isActive]:
             query.awaitTermination()
             running.remove(query)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves open. A query copies them when it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)

@@ -3,6 +3,7 @@
 import json
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -121,13 +124,29 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session leaves open while the block runs, one thread at a time."""
+    with _SETTINGS_LOCK:
+        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in open_keys:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs. Spark recomputes any part that is lost.
 
     ``eager`` computes them at once, so that jobs which then start side by side do not each do so.
     """
-    rows.persist()
+    # Without this, a small batch would keep all shuffle partitions and be written as that many files.
+    with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         if eager:
             rows.count()

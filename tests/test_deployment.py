@@ -13,6 +13,7 @@ from tapeline.jobs import JOBS
 from tapeline.operators.changes import state_columns
 from tapeline.operators.payloads import KLINES_FEED
 from tapeline.sinks.jdbc import JdbcTable
+from tapeline.streaming.views import VIEWS
 from tests.compare import assert_matches_sql, reports, rows_of
 from tests.made_up import change, message, write_tables
 
@@ -92,6 +93,20 @@ def test_what_does_not_reach_a_connector_is_quarantined(spark, tmp_path, folder,
     assert sorted(row.reason for row in spark.read.parquet((folder / "quarantine").path).collect()) == reasons
 
 
+def test_all_live_views_run_side_by_side_in_one_folder(spark, odd_dir, folder):
+    topics = {"path": f"{odd_dir}/change_messages.parquet"}
+    Deployment(spark, {"work_dir": folder.path, "topics": topics, "views": list(VIEWS)}).watch()
+    for name in VIEWS:
+        assert spark.read.parquet((folder / "views" / name).path, recursiveFileLookup=True).count() > 0
+    alerts = spark.read.parquet((folder / "views" / "price_alerts").path).drop("batch")
+    assert_matches_sql(alerts, odd_dir, "stream_price_alerts")
+
+
+def test_an_unknown_view_is_named(spark):
+    with pytest.raises(SettingsError, match="no view candles;"):
+        Deployment(spark, {"views": ["price_board", "candles"]}).watch()
+
+
 def test_an_unreadable_deployment_is_a_settings_error(spark, tmp_path, capsys):
     assert main(["bridge", str(tmp_path / "missing.toml")]) == 2
     assert "cannot read" in capsys.readouterr().err

@@ -10,9 +10,12 @@ from tapeline.catalog import RECENT_TRADES
 from tapeline.jobs import JOBS, jobs_of
 from tapeline.operators.envelopes import created_rows
 from tapeline.operators.joins import join_summary
-from tapeline.operators.mirroring import rows_to_insert
+from tapeline.operators.mirroring import FEW_KEYS, rows_to_insert
 from tapeline.plans import change_log, market, series, store_health
+from tapeline.sinks.keyed import KeyedTable
 from tapeline.sources.archive import read_messages, read_mirror, read_store
+from tapeline.workspace import Folder
+from tests.compare import rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -51,6 +54,25 @@ def test_the_bridge_reads_only_mirror_ids_and_joins_only_rows_in_their_range(spa
     assert "LessThanOrEqual(id," in joined and "ReadSchema: struct<id:bigint>" in joined
 
 
+def test_the_bridge_shuffles_no_row_to_find_the_few_that_a_large_mirror_lacks(spark):
+    store = spark.range(3 * FEW_KEYS).withColumn("note", F.lit("wide"))
+    missing = rows_to_insert(store, store.where("id % 1000000 != 63"), "id")
+    assert not re.search(r"\bExchange", plan_of(missing))
+    assert rows_of(missing.select("id")) == [(number * 1_000_000 + 63,) for number in range(4)]
+
+
+@pytest.mark.parametrize(("most_ids", "broadcast"), [(10, True), (9, False)])
+def test_the_changed_ids_of_a_snapshot_are_broadcast_only_if_few(spark, folder, monkeypatch, most_ids, broadcast):
+    monkeypatch.setattr("tapeline.sinks.keyed.LARGE_SNAPSHOT", 0)
+    monkeypatch.setattr("tapeline.sinks.keyed.BROADCAST_IDS", most_ids)
+    session = as_if_large(spark)
+    table = KeyedTable(Folder(session, folder.path), {"id": "bigint", "note": "string"}, ["id"])
+    table.seed(session.range(100).withColumn("note", F.lit("old")))
+    table.upsert(session.range(90, 500).withColumn("note", F.lit("new")))
+    assert ("Broadcast" in plan_of(table.read())) == broadcast
+    assert rows_of(table.read()) == [(number, "old" if number < 90 else "new") for number in range(500)]
+
+
 def test_the_newest_trades_are_picked_before_they_meet(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of(market.last_ten_trades(spark, odd_dir)))
 

@@ -41,10 +41,10 @@ def test_without_a_key_every_sync_appends_all_rows(spark, odd_dir, folder):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("job", ["sync_recent_trades", "reconcile_trades"])
+@pytest.mark.parametrize("job", ["sync_recent_trades", "sync_by_natural_key", "reconcile_trades"])
 def test_ids_in_hundreds_of_distant_ranges_are_all_matched(spark, tmp_path, job):
     ids = [-(2**63), *[number**7 + step for number in range(400) for step in (0, 10**5, 2 * 10**5)], 2**63 - 1]
-    rows = [{"id": row_id} for row_id in ids]
+    rows = [{"id": row_id} for row_id in [*ids, *range(-300, 0)]]
     data_dir = write_tables(tmp_path, {"recent_trades": rows[5:], "mirror_recent_trades": rows[::2]})
     assert_matches_sql(JOBS[job](spark, data_dir), data_dir, job)
 

@@ -161,6 +161,13 @@ def test_a_change_is_remembered_for_a_day_however_old_its_capture(spark, tmp_pat
     assert run(3, row_id=1, arrived=DAY) == [(1,), (2,)]
 
 
+def test_a_small_batch_is_one_file_however_many_shuffle_partitions_there_are(spark, odd_dir, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    JOBS["load_new_responses"](session, odd_dir, folder.path)
+    assert len(list(Path(folder.path, "ledger").rglob("*.parquet"))) == 1
+
+
 def test_one_failing_query_stops_the_others(spark, odd_dir, folder):
     def fail(rows, batch):
         raise ValueError("made-up failure")
