@@ -57,9 +57,11 @@ class WideningTable(AppendTable):
 
     @property
     def added(self) -> list[str]:
+        """The columns that the table has gained."""
         return [name for name in self.columns if name not in self.fixed]
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
+        """Gain a column for each new field of ``rows``, add the rows, and return how many were written."""
         with cached(rows):
             self.columns = self.columns | dict.fromkeys(self._new_fields(rows), "string")
             fields = F.col(OTHER_FIELDS)

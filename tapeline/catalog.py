@@ -36,10 +36,12 @@ ENVELOPE_COLUMNS: Columns = {"source": "string", "op": "string", "ts_ms": "bigin
 
 
 def ddl(columns: Columns) -> str:
+    """The columns as a schema for Spark's readers."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
 def struct_of(columns: Columns) -> str:
+    """The type of a struct with these fields."""
     return f"struct<{ddl(columns)}>"
 
 

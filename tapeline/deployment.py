@@ -46,6 +46,8 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class Deployment:
+    """The systems of one installation. Each public method runs a stage, and can be run again at any time."""
+
     spark: SparkSession
     settings: Mapping[str, Any] = field(repr=False)
 

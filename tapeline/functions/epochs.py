@@ -16,6 +16,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def from_micros(micros: Column | str) -> Column:
+    """The timestamp of epoch microseconds."""
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
@@ -32,6 +33,7 @@ def from_epoch(value: Column | str, unit: str) -> Column:
 
 
 def to_micros(timestamp: Column) -> Column:
+    """The epoch microseconds of a zoneless timestamp."""
     return F.call_function("div", timestamp - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
@@ -41,8 +43,10 @@ def period_start(micros: Column, length: int) -> Column:
 
 
 def hour_start(timestamp: Column) -> Column:
+    """A zoneless timestamp cut down to its full hour."""
     return from_micros(period_start(to_micros(timestamp), HOUR))
 
 
 def utc_date(micros: Column | str) -> Column:
+    """The UTC date of epoch microseconds."""
     return from_micros(micros).cast("date")

@@ -18,6 +18,7 @@ def is_positive(value: Column) -> Column:
 
 
 def positive_or_null(value: Column) -> Column:
+    """``value`` if it is finite and above zero."""
     return F.when(is_positive(value), value)
 
 

@@ -46,11 +46,13 @@ def book_examples(levels: DataFrame, klines: DataFrame) -> DataFrame:
 
 
 def fit_direction_model(examples: DataFrame) -> LinearModel:
+    """One lightly regularised logistic regression for all symbols."""
     regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
     return fit_linear(regression, examples, FEATURES, F.col("label"))
 
 
 def with_probability(examples: DataFrame, model: LinearModel) -> DataFrame:
+    """Add the ``probability`` that the next candle closes above the mid price."""
     return examples.withColumn("probability", 1 / (1 + F.exp(-model.score())))
 
 

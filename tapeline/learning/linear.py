@@ -22,10 +22,13 @@ def split_by_time(examples: DataFrame, time: str, share: Fraction = TRAINING_SHA
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A fitted model: an intercept and a weight per feature column."""
+
     intercept: float
     weights: dict[str, float]
 
     def score(self) -> Column:
+        """The intercept plus the weighted sum of a row's features."""
         return sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
 
 

@@ -60,10 +60,12 @@ class RegimeModel:
         return features.withColumn("regime", F.array_min(F.array(*distances))["regime"])
 
     def save(self, folder: Folder) -> None:
+        """Write the model as the newest version in ``folder``."""
         SnapshotTable(folder, _MODEL_COLUMNS).replace(one_row(folder.spark, **asdict(self)))
 
     @classmethod
     def load(cls, folder: Folder) -> "RegimeModel":
+        """The model that was last saved in ``folder``."""
         return cls(**SnapshotTable(folder, _MODEL_COLUMNS).read().first().asDict())
 
 

@@ -54,11 +54,13 @@ def volume_examples(candles: DataFrame) -> DataFrame:
 
 
 def fit_volume_model(examples: DataFrame) -> LinearModel:
+    """Fit how far a candle's log volume lies from its symbol's recent level."""
     ridge = LinearRegression(solver="normal", regParam=1e-4)
     return fit_linear(ridge, examples, FEATURES, F.col("actual") - F.col("level"))
 
 
 def with_forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``predicted``, the forecast of ``actual``."""
     return examples.withColumn("predicted", F.greatest(F.col("level") + model.score(), F.lit(0.0)))
 
 

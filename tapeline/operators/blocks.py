@@ -24,6 +24,7 @@ _EXACT_AS_DOUBLE = 2**53
 
 
 def hashed_lane(*columns: str) -> Column:
+    """A lane for rows whose order within an instant does not matter."""
     return F.pmod(F.xxhash64(*columns), F.lit(LANES))
 
 

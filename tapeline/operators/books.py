@@ -23,6 +23,7 @@ def best_prices() -> list[Column]:
 
 
 def is_level() -> Column:
+    """Whether a row names its snapshot and side and has a positive price and quantity."""
     named = F.col("symbol").isNotNull() & F.col("update_id").isNotNull() & F.col("side").isin(BID, ASK)
     return named & is_positive(F.col("price")) & is_positive(F.col("quantity"))
 

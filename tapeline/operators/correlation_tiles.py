@@ -36,6 +36,7 @@ def _strong_links(tile: pd.DataFrame, min_shared: int, threshold: float):
 
 
 def linked_pairs(tile: pd.DataFrame, min_shared: int, threshold: float) -> pd.DataFrame:
+    """One row per pair of symbols that is linked within the tile."""
     symbols, a, b, shared, correlation = _strong_links(tile, min_shared, threshold)
     return pd.DataFrame({"a": symbols[a], "b": symbols[b], "shared_returns": shared, "correlation": correlation})
 

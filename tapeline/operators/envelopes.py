@@ -23,6 +23,7 @@ SOURCE: Columns = {"ts_ms": "bigint", "txId": "bigint", "lsn": "bigint"}
 
 
 def message_text() -> Column:
+    """A message's bytes as text, which need not be valid UTF-8."""
     return F.col("value").cast("string")
 
 

@@ -18,6 +18,7 @@ _SIDES = {"bid": "bid", "buy": "bid", "ask": "ask", "sell": "ask"}
 
 
 def any_null(columns: Sequence[str]) -> Column:
+    """Whether one of the named columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
@@ -64,7 +65,7 @@ def freshness(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Each symbol's ``newest_time`` in the table, and by how many seconds it trails the newest of all."""
     dated = rows.where(~any_null(["symbol", table.event_time]))
     symbols = dated.groupBy("symbol").agg(F.max(table.event_time).alias("newest"))
-    behind = F.try_subtract(dated.agg(F.max(table.event_time)).scalar(), "newest") / SECOND
+    behind = F.try_subtract(symbols.agg(F.max("newest")).scalar(), "newest") / SECOND
     return symbols.select("symbol", from_micros("newest").alias("newest_time"), behind.alias("behind_seconds"))
 
 

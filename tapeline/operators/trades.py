@@ -21,6 +21,7 @@ _SKETCH_BITS = 14
 
 
 def is_trade() -> Column:
+    """Whether a row has a symbol, a trade id, a time, and a positive price and quantity."""
     present = F.col("symbol").isNotNull() & F.col("trade_id").isNotNull() & F.col("time").isNotNull()
     return present & is_positive(F.col("price")) & is_positive(F.col("qty"))
 

@@ -11,6 +11,7 @@ _FOLDER = Path(__file__).parent
 
 
 def stated_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
@@ -31,4 +32,5 @@ def with_shared(text: str) -> str:
 
 
 def statement(job: str) -> str:
+    """The query that states the result of ``job``."""
     return with_shared((_FOLDER / f"{job}.sql").read_text())

@@ -13,11 +13,14 @@ from tapeline.workspace import cached
 class Table(Protocol):
     """What the loads, the change streams and the bridge need of a table."""
 
-    def read(self) -> DataFrame: ...
+    def read(self) -> DataFrame:
+        """All rows."""
 
-    def has_batch(self, batch: str) -> bool: ...
+    def has_batch(self, batch: str) -> bool:
+        """Whether an append named ``batch`` is known to be complete."""
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> int: ...
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
+        """Add ``rows`` unless the table has that ``batch``, and return how many were written."""
 
 
 @dataclass(frozen=True, eq=False)

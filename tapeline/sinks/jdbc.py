@@ -44,6 +44,7 @@ class JdbcTable:
         return self._load(self.name, **ranges).select(*self.columns)
 
     def has_batch(self, batch: str) -> bool:
+        """Whether an append named ``batch`` was committed."""
         self._create_if_missing(self._batches, {"batch": "string"}, createTableColumnTypes="batch VARCHAR(255)")
         return not self._load(self._batches).where(F.col("batch") == batch).isEmpty()
 

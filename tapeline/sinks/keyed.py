@@ -67,6 +67,7 @@ class KeyedTable:
             self._snapshot.replace(self._versioned(rows, F.array(), None), _SEED)
 
     def has_batch(self, batch: str) -> bool:
+        """Whether ``batch`` was written since the last compaction, which the latest one always was."""
         return self._changes().has_batch(batch)
 
     def upsert(

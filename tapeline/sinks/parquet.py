@@ -32,6 +32,7 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A frame of one row with the given values."""
     return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
 
 
@@ -94,9 +95,11 @@ class AppendTable(_ParquetTable):
         return self._load([self.folder] if self.folder.exists() else [])
 
     def read_batch(self, batch: str) -> DataFrame:
+        """The rows that the write named ``batch`` added."""
         return self._load([self.folder / f"batch={batch}"])
 
     def read_stream(self, **options: str) -> DataFrame:
+        """The table's rows as a stream, as their writes become visible."""
         return stream_files(self.folder.spark, self.folder.path, self.columns, recursiveFileLookup="true", **options)
 
 
@@ -120,6 +123,7 @@ class SnapshotTable(_ParquetTable):
         return self._newest()[1] == batch
 
     def size(self) -> int:
+        """The bytes of the newest version."""
         return sum(version.size() for version in self.versions()[-1:])
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> int:

@@ -17,6 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_files(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """The named columns of the files under ``path``. Nothing is inferred."""
     return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
 
 
@@ -38,6 +39,7 @@ def on_topics(messages: DataFrame, *tables: TableSpec) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed response, repeats included."""
     return read_files(spark, table_path(data_dir, RESPONSES), RESPONSE_COLUMNS)
 
 
@@ -47,6 +49,7 @@ def stream_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str, *tables: TableSpec) -> DataFrame:
+    """Every archived delivery on the tables' topics, or on all topics if no table is given."""
     return on_topics(read_files(spark, table_path(data_dir, MESSAGES), MESSAGE_COLUMNS), *tables)
 
 
@@ -61,8 +64,10 @@ def stream_messages(spark: SparkSession, data_dir: str, *tables: TableSpec, in_o
 
 
 def read_store(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """The rows of a store table."""
     return read_files(spark, table_path(data_dir, table.name), table.stored)
 
 
 def read_mirror(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """The rows that earlier copies left in a table's mirror."""
     return read_files(spark, table_path(data_dir, f"mirror_{table.name}"), table.stored)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import RECENT_TRADES
+from tapeline.functions.epochs import HALF_HOUR
 from tapeline.jobs import JOBS, jobs_of
 from tapeline.operators.envelopes import created_rows
 from tapeline.operators.joins import join_summary
@@ -16,6 +17,7 @@ from tapeline.sinks.keyed import KeyedTable
 from tapeline.sources.archive import read_messages, read_mirror, read_store
 from tapeline.workspace import Folder
 from tests.compare import rows_of
+from tests.made_up import MIDNIGHT, odd_tables, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -77,11 +79,25 @@ def test_the_newest_trades_are_picked_before_they_meet(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of(market.last_ten_trades(spark, odd_dir)))
 
 
-def test_a_hot_key_is_split_when_it_is_joined_with_its_summary(spark):
+def as_if_skewed(spark):
+    """A session in which ten kilobytes of one key are enough to count as skew."""
     session = as_if_large(spark)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(50_000, numPartitions=8).withColumn("key", F.expr("IF(id % 10 > 0, 0, id)"))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
+def test_a_hot_key_is_split_when_it_is_joined_with_its_summary(spark):
+    rows = as_if_skewed(spark).range(50_000, numPartitions=8).withColumn("key", F.expr("IF(id % 10 > 0, 0, id)"))
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_trades_of_a_hot_candle_are_split(spark, tmp_path):
+    tables = odd_tables()
+    made_up = {"symbol": "HOT", "price": 100.0, "time": MIDNIGHT - 100 * HALF_HOUR}
+    tables["recent_trades"] += [made_up | {"id": -n, "trade_id": n, "qty": n**0.5} for n in range(1, 30_000)]
+    coverage = store_health.trade_coverage(as_if_skewed(spark), write_tables(tmp_path, tables))
+    assert coverage.collect() and "skew=true" in plan_of(coverage)

@@ -14,7 +14,7 @@ from tapeline.operators.components import connected_components
 from tapeline.operators.joins import as_of_join
 from tapeline.operators.quantiles import exact_quantile
 from tapeline.operators.sequences import MIN, SUM, Running, find_gaps, with_previous, with_running
-from tapeline.operators.trends import with_macd
+from tapeline.operators.trends import with_exponential_averages, with_macd
 from tests.compare import rows_of
 
 SERIALS = sorted(random.Random(1).sample(range(-60, 60), 50))
@@ -94,10 +94,19 @@ def test_a_quantile_is_exact_over_the_whole_range(spark, rank):
     assert exact_quantile(rows, "value", Fraction(rank, 100)) == values[rank - 1]
 
 
-def test_blockwise_averages_equal_the_recurrence(spark):
-    def average(values: list[float], length: int) -> list[float]:
-        return list(accumulate(values, lambda before, value: before + (value - before) * 2 / (length + 1)))
+def average(values: list[float], length: int) -> list[float]:
+    return list(accumulate(values, lambda before, value: before + (value - before) * 2 / (length + 1)))
+
+
+def test_an_absurd_first_close_fades_as_in_the_recurrence_over_a_long_history(spark):
+    closes = [1e250, *[100.0 + number % 7 for number in range(12_000)]]
+    candles = [("HOT", number * HALF_HOUR, close) for number, close in enumerate(closes, start=-1)]
+    series = spark.createDataFrame(candles, "symbol string, open_time bigint, close_price double")
+    averages = with_exponential_averages(series, [26]).orderBy("open_time").collect()
+    assert [row.ema_26 for row in averages] == pytest.approx(average(closes, 26), rel=1e-9)
+
 
+def test_blockwise_averages_equal_the_recurrence(spark):
     closes = [100.0 + serial * (-1) ** serial for serial in SERIALS]
     macd = [fast - slow for fast, slow in zip(average(closes, 12), average(closes, 26), strict=True)]
     candles = [("HOT", serial * HALF_HOUR, close) for serial, close in zip(SERIALS, closes, strict=True)]
