@@ -27,7 +27,7 @@ def is_trade() -> Column:
 
 
 def valid_trades(stored: DataFrame) -> DataFrame:
-    """Each complete trade with a positive price and quantity once, as it was loaded last."""
+    """Each complete trade with a positive price and quantity once, as it was loaded last. Every row needs an ``id``."""
     return latest_by(stored.where(is_trade()).select("id", *TRADE_COLUMNS), ["symbol", "trade_id"], "id").drop("id")
 
 

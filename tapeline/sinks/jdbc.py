@@ -22,10 +22,12 @@ _DEFAULTS = {"numPartitions": "32", "batchsize": "10000", "fetchsize": "10000",
 
 
 class JdbcTable:
-    """The table ``dbtable`` at ``url``; all ``options`` are those of Spark's JDBC source.
+    """The table ``dbtable`` at ``url``. The ``options`` are those of Spark's JDBC source, and ``stagingTable``.
 
     The first append creates the table. An append is atomic, and a named batch is appended once:
-    its name is entered in the table ``<dbtable>_batches`` by the transaction that adds its rows.
+    the transaction that adds its rows also enters its name in a table of batches. The names of that
+    table and of the staging tables begin with ``stagingTable``, or else with ``dbtable``. Set it
+    to keep them out of a schema that a log connector watches.
     """
 
     def __init__(self, spark: SparkSession, columns: Columns, options: Mapping[str, str]):
@@ -33,7 +35,8 @@ class JdbcTable:
         self.columns = columns
         self.name = options["dbtable"]
         self._options = _DEFAULTS | dict(options)
-        self._batches = f"{self.name}_batches"
+        self._staging_prefix = self._options.pop("stagingTable", self.name)
+        self._batches = f"{self._staging_prefix}_batches"
 
     def read(self) -> DataFrame:
         """Scan the named columns, in parallel ranges of ``id`` unless the options name a ``partitionColumn``."""
@@ -80,7 +83,7 @@ class JdbcTable:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """The name of a new table that holds ``rows`` while the block runs."""
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        staging = f"{self._staging_prefix}_{uuid.uuid4().hex[:12]}"
         marked = _with_task_attempt(rows)
         self._create_if_missing(staging, dict(marked.dtypes))
         try:

@@ -103,7 +103,8 @@ class KeyedTable:
         if narrow:
             snapshot, changes = narrow(snapshot), narrow(changes)
         changed_keys = changes.select(*self.keys).distinct()
-        if not narrow and self.keys == ["id"] and self._snapshot.size() > LARGE_SNAPSHOT:
+        is_large_merge = not narrow and self._changes().batch_count() and self._snapshot.size() > LARGE_SNAPSHOT
+        if is_large_merge and self.keys == ["id"]:
             changed_keys = _ids_in_reach(changed_keys, snapshot)
         untouched = snapshot.join(changed_keys, self.keys, "left_anti")
         if not self._snapshot.has_batch(_SEED):

@@ -24,6 +24,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query that ends when it has caught up closes its state at once, instead of leaving it open on the executors.
+_CATCH_UP_DEFAULTS = _STATE_DEFAULTS | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 _POLL_SECONDS = 0.02
 
 
@@ -85,7 +88,7 @@ class Streams:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
         # A query copies the session's settings when it starts.
-        with session_defaults(rows.sparkSession, _STATE_DEFAULTS):
+        with session_defaults(rows.sparkSession, _STATE_DEFAULTS if self.every else _CATCH_UP_DEFAULTS):
             self.queries.append(writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path))
         log.info("started stream %s as query %s", name, self.queries[-1].id)
 

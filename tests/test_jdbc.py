@@ -28,6 +28,12 @@ def test_a_batch_is_appended_once_and_leaves_no_staging_table(spark, url, table)
     assert rows_of(tables) == [("NUMBERS",), ("NUMBERS_BATCHES",)]
 
 
+def test_helper_tables_can_be_kept_in_another_schema(spark, url):
+    options = {"url": url, "dbtable": "watched.numbers", "stagingTable": "aside.numbers"}
+    assert JdbcTable(spark, {"id": "bigint"}, options).append(spark.range(3), "first") == 3
+    assert rows_of(spark.read.jdbc(url, "aside.numbers_batches")) == [("first",)]
+
+
 def test_a_write_that_dies_halfway_adds_nothing(spark, table):
     dying = spark.range(8, numPartitions=2).select(F.expr("IF(id = 7, raise_error('died'), id) AS id"))
     with pytest.raises((PySparkException, Py4JJavaError), match="died"):
