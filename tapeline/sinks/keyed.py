@@ -9,7 +9,7 @@ from tapeline.catalog import Columns
 from tapeline.operators.ranges import near
 from tapeline.operators.ranking import latest_by
 from tapeline.operators.sequences import SERIAL_BLOCK
-from tapeline.sinks.parquet import AppendTable, SnapshotTable
+from tapeline.sinks.parquet import AppendTable, Edition, SnapshotTable
 from tapeline.workspace import Folder
 
 VERSION = "_version"
@@ -50,12 +50,11 @@ class KeyedTable:
         self._stored = columns | {VERSION: "array<bigint>", DELETED: "boolean"}
         self._snapshot = SnapshotTable(folder / "snapshot", self._stored, sort_by=sort_by)
 
-    def _generation(self) -> int:
-        return self._snapshot.newest_number()
-
-    def _changes(self) -> AppendTable:
-        folder = self.folder / "changes" / f"since={self._generation():010d}"
-        return AppendTable(folder, self._stored, sort_by=self._sort_by)
+    def _current(self) -> tuple[Edition, AppendTable]:
+        """The newest snapshot and the changes since. The two fit together even if a compaction ends meanwhile."""
+        edition = self._snapshot.newest()
+        folder = self.folder / "changes" / f"since={edition.number:010d}"
+        return edition, AppendTable(folder, self._stored, sort_by=self._sort_by)
 
     def _versioned(self, rows: DataFrame, version: Column, deleted: Column | None) -> DataFrame:
         deleted = F.lit(False) if deleted is None else deleted
@@ -63,12 +62,14 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, one per key, unless it exists. Any change outranks them."""
-        if not self._generation() and not self._changes().batch_count():
+        edition, pending = self._current()
+        if not edition.number and not pending.batch_count():
             self._snapshot.replace(self._versioned(rows, F.array(), None), _SEED)
 
     def has_batch(self, batch: str) -> bool:
         """Whether ``batch`` was written since the last compaction, which the latest one always was."""
-        return self._changes().has_batch(batch)
+        _, pending = self._current()
+        return pending.has_batch(batch)
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, version: Column | None = None, deleted: Column | None = None
@@ -82,32 +83,33 @@ class KeyedTable:
         # Compacting before a write, never after it, keeps the last batch recognisable if it comes again.
         if self._is_due_for_compaction():
             self.compact()
-        pending = self._changes()
+        edition, pending = self._current()
         if version is None:
-            version = F.lit([self._generation(), pending.batch_count()])
+            version = F.lit([edition.number, pending.batch_count()])
         return pending.append(self._versioned(rows, version, deleted), batch)
 
     def _is_due_for_compaction(self) -> bool:
-        pending = self._changes()
+        edition, pending = self._current()
         batches = pending.batch_count()
         if batches == 0 or batches % self._compact_every:
             return False
-        return batches >= _MOST_BATCHES or 2 * pending.folder.size() >= self._snapshot.size()
+        return batches >= _MOST_BATCHES or 2 * pending.folder.size() >= edition.size()
 
     def read_versions(self, narrow: _Narrow | None = None) -> DataFrame:
         """The winning version of every key, delete markers included.
 
         ``narrow`` picks keys before the merge, so that its filters reach the files.
         """
-        snapshot, changes = self._snapshot.read(), self._changes().read()
+        edition, pending = self._current()
+        snapshot, changes = self._snapshot.read(edition), pending.read()
         if narrow:
             snapshot, changes = narrow(snapshot), narrow(changes)
         changed_keys = changes.select(*self.keys).distinct()
-        is_large_merge = not narrow and self._changes().batch_count() and self._snapshot.size() > LARGE_SNAPSHOT
-        if is_large_merge and self.keys == ["id"]:
+        if not narrow and self.keys == ["id"] and pending.batch_count() and edition.size() > LARGE_SNAPSHOT:
             changed_keys = _ids_in_reach(changed_keys, snapshot)
         untouched = snapshot.join(changed_keys, self.keys, "left_anti")
-        if not self._snapshot.has_batch(_SEED):
+        # Seeded rows lose to any change, so only compacted ones have to compete.
+        if edition.batch != _SEED:
             changes = changes.unionByName(snapshot.join(changed_keys, self.keys, "left_semi"))
         return untouched.unionByName(latest_by(changes, self.keys, VERSION))
 
@@ -117,7 +119,8 @@ class KeyedTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that the latest write, named ``batch``, put in."""
-        return self._changes().read_batch(batch).where(~F.col(DELETED)).select(*self.columns)
+        _, pending = self._current()
+        return pending.read_batch(batch).where(~F.col(DELETED)).select(*self.columns)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which makes reads cheaper."""

@@ -13,6 +13,7 @@ import logging
 import uuid
 from collections import deque
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,18 @@ class AppendTable(_ParquetTable):
         return stream_files(self.folder.spark, self.folder.path, self.columns, recursiveFileLookup="true", **options)
 
 
+class Edition(NamedTuple):
+    """One version of a snapshot table. Numbers count from 1; a table that was never written has 0 and no folder."""
+
+    number: int
+    batch: str
+    folder: Folder | None
+
+    def size(self) -> int:
+        """The bytes of its files."""
+        return self.folder.size() if self.folder else 0
+
+
 class SnapshotTable(_ParquetTable):
     """A table that is replaced as a whole, by one ``edition=<number>-<batch>`` folder per write."""
 
@@ -110,29 +123,26 @@ class SnapshotTable(_ParquetTable):
         """All versions, oldest first."""
         return [self.folder / name for name in self.folder.names(_EDITION)]
 
-    def _newest(self) -> tuple[int, str]:
-        number, _, batch = max(self.folder.names(_EDITION), default="0").removeprefix(_EDITION).partition("-")
-        return int(number), batch
-
-    def newest_number(self) -> int:
-        """The number of the newest version, counted from 1, or 0 if nothing was written."""
-        return self._newest()[0]
+    def newest(self) -> Edition:
+        names = self.folder.names(_EDITION)
+        if not names:
+            return Edition(0, "", None)
+        number, _, batch = names[-1].removeprefix(_EDITION).partition("-")
+        return Edition(int(number), batch, self.folder / names[-1])
 
     def has_batch(self, batch: str) -> bool:
         """Whether ``batch`` wrote the newest version."""
-        return self._newest()[1] == batch
-
-    def size(self) -> int:
-        """The bytes of the newest version."""
-        return sum(version.size() for version in self.versions()[-1:])
+        return self.newest().batch == batch
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> int:
         """Make ``rows`` the newest version and return how many were written."""
-        number, last_batch = self._newest()
-        return 0 if batch == last_batch else self._commit(rows, f"{_EDITION}{number + 1:010d}-{batch or 'full'}")
+        last = self.newest()
+        return 0 if batch == last.batch else self._commit(rows, f"{_EDITION}{last.number + 1:010d}-{batch or 'full'}")
 
-    def read(self) -> DataFrame:
-        return self._load(self.versions()[-1:])
+    def read(self, edition: Edition | None = None) -> DataFrame:
+        """The rows of ``edition``, or else of the newest one."""
+        folder = (edition or self.newest()).folder
+        return self._load([folder] if folder else [])
 
 
 class RollingTable(SnapshotTable):
@@ -158,10 +168,11 @@ class RollingTable(SnapshotTable):
 class PartitionedTable(SnapshotTable):
     """A table in which a write replaces only the partitions that it has rows for."""
 
-    def read(self) -> DataFrame:
+    def read(self, edition: Edition | None = None) -> DataFrame:
+        """Each partition as it was written last, up to ``edition`` or else up to the newest one."""
         newest = {
             partition: version / partition
-            for version in self.versions()
+            for version in self.versions()[: (edition or self.newest()).number]
             for partition in version.names(f"{self.partition_by}=")
         }
         return self._load(list(newest.values()))

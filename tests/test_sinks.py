@@ -88,6 +88,22 @@ def test_the_greatest_version_wins_in_any_order_and_across_compactions(spark, fo
     assert (folder / "snapshot").count("edition=") > 2
 
 
+def test_a_reader_misses_no_change_when_a_compaction_overtakes_it(folder, notes, monkeypatch):
+    table = KeyedTable(folder, COLUMNS, ["id"])
+    table.seed(notes((1, "old")))
+    table.upsert(notes((1, "new")))
+    names = Folder.names
+
+    def list_and_compact(self, prefix: str) -> list[str]:
+        listed = names(self, prefix)
+        monkeypatch.undo()
+        table.compact()
+        return listed
+
+    monkeypatch.setattr(Folder, "names", list_and_compact)
+    assert rows_of(table.read()) == [(1, "new")]
+
+
 def test_without_a_version_the_later_write_wins(folder, notes):
     table = KeyedTable(folder, COLUMNS, ["id"], compact_every=2)
     for note in "zyxwv":

@@ -10,6 +10,7 @@ from tapeline.catalog import LATEST_PRICES, RECENT_TRADES
 from tapeline.functions.epochs import DAY, HALF_HOUR, HOUR, MINUTE
 from tapeline.jobs import JOBS
 from tapeline.plans import end_to_end, ingest, live
+from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable
 from tapeline.sources.archive import stream_messages
 from tapeline.streaming.candles import live_candles
@@ -69,6 +70,19 @@ def test_restarts_and_crashes_change_nothing(spark, tmp_path, folder, run_throug
     assert_matches_sql(run(), data_dir, job)
 
 
+@pytest.fixture
+def constant_compaction(monkeypatch) -> None:
+    monkeypatch.setattr(KeyedTable, "_is_due_for_compaction", lambda table: table._current()[1].batch_count() > 0)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", ["stream_apply_changes", "stream_ticker_24h", "stream_symbol_totals"])
+def test_crashes_around_a_compaction_change_nothing(
+    spark, tmp_path, folder, constant_compaction, run_through_crashes, job
+):
+    test_restarts_and_crashes_change_nothing(spark, tmp_path, folder, run_through_crashes, job, "change_messages")
+
+
 def test_a_crash_in_either_stage_gives_the_same_mirror(spark, odd_dir, folder, run_through_crashes):
     def run():
         return end_to_end.topic_to_mirror(spark, odd_dir, folder.path)
