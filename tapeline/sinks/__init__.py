@@ -1 +1 @@
-"""Where rows go: Parquet folders with atomic commits, or any Spark connector."""
+"""Where rows go: Parquet folders and databases with atomic commits, or any Spark connector."""

@@ -1 +1 @@
-"""Where rows come from: Parquet archives and Kafka topics."""
+"""Where rows come from: the exchange's API, Parquet archives and Kafka topics."""
