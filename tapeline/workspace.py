@@ -9,12 +9,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
-_SETTINGS_LOCK = threading.Lock()
+_SETTINGS_LOCKS: WeakKeyDictionary = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,12 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, as a reader outside the JVM needs it."""
+        files, location = self._locate()
+        return files.makeQualified(location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         files, location = self._locate()
         return files.exists(location)
@@ -81,12 +89,14 @@ def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeline-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    if not path and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return Folder(spark, path or _single_machine_folder())
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tapeline-")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> Folder:
@@ -127,7 +137,7 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session leaves open while the block runs, one thread at a time."""
-    with _SETTINGS_LOCK:
+    with _SETTINGS_LOCKS.setdefault(spark, threading.RLock()):
         open_keys = [key for key in settings if spark.conf.get(key, None) is None]
         for key in open_keys:
             spark.conf.set(key, settings[key])
