@@ -76,11 +76,14 @@ class Folder:
         files.delete(location, True)
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in the folder. An existing file is never overwritten."""
         files, location = (self / name)._locate()
         stream = files.create(location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
