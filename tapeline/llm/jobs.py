@@ -5,6 +5,7 @@ Most jobs return figures and checksums per document in place of the texts, for a
 
 import logging
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 
 KEY_SETTING = "spark.tapeline.pseudonym.secret"
 
+# The result of ``dedupe_passages``, stated a second time for the tests.
+REPEATED_PASSAGES_SQL = files(__package__).joinpath("repeated_passages.sql").read_text()
+
 _TRIAL_KEY = "for trials only"
 _SMALL_FILE_BYTES = 64 << 20
 
