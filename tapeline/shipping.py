@@ -11,6 +11,14 @@ from pyspark.sql import SparkSession
 
 from tapeline.workspace import shared_folder
 
+# Array code frees and allocates megabytes at every step. Unless ``spark.executorEnv`` says otherwise, a worker
+# keeps up to 256 MB of freed memory, since faulting it in again can cost more than the work on a virtual machine.
+_WORKER_ENVIRONMENT = {
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(256 << 20),
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
+
 _LOCK = Lock()
 _SERVED_CONTEXTS: WeakSet = WeakSet()
 
@@ -27,4 +35,6 @@ def ship_package(spark: SparkSession) -> None:
         folder, name = shared_folder(spark), f"tapeline-{uuid.uuid4().hex}.zip"
         folder.write_bytes(name, content.getvalue())
         spark.sparkContext.addPyFile((folder / name).uri)
+        for variable, value in _WORKER_ENVIRONMENT.items():
+            spark.sparkContext.environment.setdefault(variable, value)
         _SERVED_CONTEXTS.add(spark.sparkContext)
