@@ -7,7 +7,6 @@ never becomes objects in the JVM.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -84,8 +83,11 @@ class Delivery:
         parcels = [_packed(records[start:end]) for start, end in pairwise(borders)]
         return pa.table({"receiver": receivers, "parcel": pa.array(parcels, pa.binary())})
 
-    def _forward(self, stride: int, parcels: pa.Table) -> pa.Table:
-        return self._hop(_unpacked(parcels), parcels["receiver"][0].as_py(), stride)
+    def _forward(self, parcels: DataFrame, stride: int) -> DataFrame:
+        def repack(received: pa.Table) -> pa.Table:
+            return self._hop(_unpacked(received), received["receiver"][0].as_py(), stride)
+
+        return parcels.groupBy("receiver").applyInArrow(repack, PARCELS)
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % self.shards).astype(np.int32)
@@ -97,5 +99,5 @@ class Delivery:
     def receive(self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to all records of each shard that has any."""
         for stride in self._strides()[1:]:
-            parcels = parcels.groupBy("receiver").applyInArrow(partial(self._forward, stride), PARCELS)
+            parcels = self._forward(parcels, stride)
         return parcels.groupBy("receiver").applyInArrow(lambda received: work(_unpacked(received)), schema)
