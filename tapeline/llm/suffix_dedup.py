@@ -126,29 +126,36 @@ def _is_copy(records: pa.Table) -> np.ndarray:
     return (earliest[codes] < records["doc_id"].to_numpy()) | (pc.binary_length(records["segment"]).to_numpy() == 0)
 
 
+def _blanked(records: pa.Table, chosen: np.ndarray, **blanks: object) -> pa.Table:
+    for name, blank in blanks.items():
+        column = pc.if_else(pa.array(chosen), pa.scalar(blank, records[name].type), records[name])
+        records = records.set_column(records.column_names.index(name), name, column)
+    return records
+
+
 def _settle_copies(records: pa.Table, here: int) -> pa.Table:
     """Strip the copies of a segment of their text and keep them out of its shard, which they could flood."""
-    copies = pa.array(_is_copy(records))
-    for name, blank in {"segment": b"", "bucket": 0, "doc_id": 0, "shard": here}.items():
-        blanked = pc.if_else(copies, pa.scalar(blank, records[name].type), records[name])
-        records = records.set_column(records.column_names.index(name), name, blanked)
-    return records
+    return _blanked(records, _is_copy(records), segment=b"", bucket=0, doc_id=0, shard=here)
+
+
+def _dealt_singly(block: Block, records: pa.Table, length: int) -> pa.Table:
+    """A record for each suffix of these segments, in a bucket of its equals. Copies are settled as a whole."""
+    copies = _is_copy(records)
+    suffixes = ranges(*arrays_of(records.filter(~copies), "start", "suffixes"))
+    buckets = _hashes(eight_grams(block.text, 0), suffixes, length)
+    singles = _segment_records(block, suffixes, np.ones_like(suffixes), buckets, length)
+    return pa.concat_tables([singles, _blanked(records, copies, segment=b"").filter(copies)])
 
 
 def _send_segments(delivery: Delivery, choice: _Buckets, crowd: int, block: Block, notes: pa.Table) -> pa.Table:
     starts, counts, buckets = choice.segments(block)
     members = np.ones(len(starts), np.int32)
     np.put(members, *read_notes(notes, 2))
-
-    def records_of(chosen: np.ndarray) -> pa.Table:
-        return _segment_records(block, starts[chosen], counts[chosen], buckets[chosen], choice.length)
-
-    crowded = members >= crowd
-    crowded[crowded] = ~_is_copy(records_of(crowded))
-    singles = ranges(starts[crowded], counts[crowded])
-    own_buckets = _hashes(eight_grams(block.text, 0), singles, choice.length)
-    single_records = _segment_records(block, singles, np.ones_like(singles), own_buckets, choice.length)
-    records = pa.concat_tables([records_of((members > 1) & ~crowded), single_records])
+    shared, crowded = (
+        _segment_records(block, starts[chosen], counts[chosen], buckets[chosen], choice.length)
+        for chosen in ((members > 1) & (members < crowd), members >= crowd)
+    )
+    records = pa.concat_tables([shared, _dealt_singly(block, crowded, choice.length)])
     buckets = records["bucket"].to_numpy()
     records = records.set_column(1, "bucket", [(buckets >> 40).astype(np.int32)])
     return delivery.send(records.append_column("shard", [delivery.shard_of(buckets)]), block.number)
