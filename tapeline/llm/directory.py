@@ -70,9 +70,9 @@ def _numbered(rows: DataFrame) -> DataFrame:
 def assign_buckets(rows: DataFrame, key: Column, bits: int, size: Column, limit: int) -> DataFrame:
     """Every ``row``, as a struct, with its bucket's ``depth`` and ``prefix`` and the ``number`` of its page.
 
-    ``key`` is a non-negative number of up to 63 ``bits``. A bucket is one page, unless its rows all have
-    the same key and are still too many: then it overflows into further pages. So the ``size`` of a
-    page's rows is at most ``limit``, unless it has a single row. Pages are numbered from 0, without
+    ``key`` is a number of up to 63 ``bits`` beside its sign. A bucket is one page, unless its rows all
+    have the same key and are still too many: then it overflows into further pages. So the ``size`` of
+    a page's rows is at most ``limit``, unless it has a single row. Pages are numbered from 0, without
     gaps, in the order of the keys.
     """
     if limit < 1:

@@ -104,11 +104,11 @@ def _pack_run(run: pa.Table, encoder: Encoder, windows: Windows) -> pa.Table:
 
 
 def _order_key(docs: DataFrame) -> tuple[Column, int]:
-    """A non-negative number that rises with ``doc_id``, nulls last, and the bits that it takes."""
+    """A number that rises with ``doc_id``, nulls last, and the bits that it takes beside its sign."""
     low, high = (bound or 0 for bound in docs.agg(F.min("doc_id"), F.max("doc_id")).first())
-    dropped_bits = 2 if high - low >= 1 << 62 else 0
-    low, last = low >> dropped_bits, (high >> dropped_bits) - (low >> dropped_bits) + 1
-    return F.coalesce(F.shiftright("doc_id", dropped_bits) - low, F.lit(last)), last.bit_length()
+    if (last := high - low + 1) >= 1 << 63:
+        return F.coalesce("doc_id", F.lit((1 << 63) - 1)), 63
+    return F.coalesce(F.col("doc_id") - low, F.lit(last)), last.bit_length()
 
 
 def pack_documents(
