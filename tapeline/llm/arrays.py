@@ -9,9 +9,12 @@ GOLDEN = 0x9E3779B97F4A7C15
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
+    values = values ^ values >> 30
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def eight_grams(text: bytes, margin: int) -> np.ndarray:
@@ -22,11 +25,14 @@ def eight_grams(text: bytes, margin: int) -> np.ndarray:
 def sort_order(keys: np.ndarray) -> np.ndarray:
     """The stable order of non-negative integers.
 
-    Sorting the keys with their index in the low bits is three times as fast as ``argsort``. If that
-    displaces bits of the keys, a second pass over the nearly sorted keys settles the rest.
+    NumPy sorts keys of up to 16 bits by counting. For others, sorting them with their index in the low
+    bits is three times as fast as ``argsort``. If that displaces bits of the keys, a second pass over
+    the nearly sorted keys settles the rest.
     """
-    index_bits = len(keys).bit_length()
-    displaced = max(0, int(keys.max(initial=0)).bit_length() + index_bits - 64)
+    greatest, index_bits = int(keys.max(initial=0)), len(keys).bit_length()
+    if greatest < 1 << 16:
+        return np.argsort(keys.astype(np.min_scalar_type(greatest)), kind="stable")
+    displaced = max(0, greatest.bit_length() + index_bits - 64)
     packed = keys.astype(np.uint64, copy=False) >> displaced << index_bits
     packed |= np.arange(len(keys), dtype=np.uint64)
     packed.sort()
@@ -52,9 +58,16 @@ def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first index of every distinct key, in the order of the keys, and each key's place in that list."""
     order = sort_order(keys)
     opens = opens_run(keys[order])
-    places = np.empty(len(keys), np.int64)
-    places[order] = np.cumsum(opens) - 1
-    return order[opens], places
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return order[opens], places.astype(np.intp)
+
+
+def undoing(order: np.ndarray) -> np.ndarray:
+    """The order that puts back what was taken in ``order``."""
+    inverse = np.empty(len(order), np.int32)
+    inverse[order] = np.arange(len(order), dtype=np.int32)
+    return inverse
 
 
 def sums(places: np.ndarray, values: np.ndarray) -> np.ndarray:

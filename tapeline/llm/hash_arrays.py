@@ -8,14 +8,13 @@ shard. An entry then takes eight bytes in all.
 import os
 import uuid
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import xxhash
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from tapeline.llm.arrays import groups, mixed, runs, sort_order
+from tapeline.llm.arrays import groups, mixed, runs, sort_order, undoing
 
 # A file starts with its number of entries and the bits that a row's number takes, or 0 for a row per entry.
 _HEADER = 2
@@ -99,14 +98,15 @@ class MappedTable:
         self._table = table
         self._open: dict[int, Shard] = {}
 
+    def _shard(self, number: int) -> Shard:
+        if number not in self._open:
+            self._open[number] = self._table.open_shard(number, keep=True)
+        return self._open[number]
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of each hash, or zeros."""
+        """The row of each of one or more hashes, or zeros."""
         shards = hashes % self._table.shards
         order = sort_order(shards)
         numbers, borders = runs(shards[order])
-        rows = np.empty((len(hashes), self._table.width), np.int64)
-        for number, (start, end) in zip(numbers.tolist(), pairwise(borders), strict=True):
-            if number not in self._open:
-                self._open[number] = self._table.open_shard(number, keep=True)
-            rows[order[start:end]] = self._open[number].find(hashes[order[start:end]])
-        return rows
+        by_shard = zip(numbers.tolist(), np.split(hashes[order], borders[1:-1]), strict=True)
+        return np.concatenate([self._shard(number).find(own) for number, own in by_shard]).take(undoing(order), axis=0)

@@ -79,18 +79,14 @@ def _words_and_fields(records: pa.Table) -> tuple[list[np.ndarray], list[np.ndar
     return columns[:n], columns[n:]
 
 
-def _sum_ngrams(records: pa.Table) -> pa.Table:
-    """One record per n-gram, in the order of their hashes."""
+def _combine_ngrams(records: pa.Table, _here: int) -> pa.Table:
+    """One record per n-gram, sorted by the first word if that is common, which then takes little room in a parcel."""
     words, fields = _words_and_fields(records)
     firsts, places = groups(ngram_hashes(words))
-    ngrams = records.select(range(1 + len(words))).take(firsts)
-    return pa.table([*ngrams.columns, *(sums(places, field) for field in fields)], records.column_names)
-
-
-def _combine_ngrams(records: pa.Table, _here: int) -> pa.Table:
-    """Sum the records and sort them by their first word, which then takes little room in a parcel."""
-    records = _sum_ngrams(records)
-    return records.take(sort_order(records["word0"].to_numpy()))
+    order = sort_order(words[0][firsts].clip(max=0xFFFF))
+    firsts = firsts[order]
+    ngrams = [column[firsts] for column in (records["shard"].to_numpy(), *words)]
+    return pa.table([*ngrams, *(sums(places, field)[order] for field in fields)], records.column_names)
 
 
 def _send_ngrams(delivery: Delivery, order: int, block: Block, tables: Finders) -> pa.Table:
@@ -124,8 +120,10 @@ def _shorter_ngrams(delivery: Delivery, words: list[np.ndarray], fields: list[np
 
 
 def _write_ngrams(table: HashArrays, onward: Delivery | None, records: pa.Table) -> pa.Table:
-    shard, (words, fields) = records["shard"][0].as_py(), _words_and_fields(_sum_ngrams(records))
-    n_bytes = table.write_shard(shard, ngram_hashes(words), np.column_stack(fields))
+    shard, (words, fields) = records["shard"][0].as_py(), _words_and_fields(records)
+    firsts, places = groups(hashes := ngram_hashes(words))
+    words, fields = [ids[firsts] for ids in words], [sums(places, field) for field in fields]
+    n_bytes = table.write_shard(shard, hashes[firsts], np.column_stack(fields))
     parcels = onward.send(_shorter_ngrams(onward, words, fields), shard) if onward else _NO_PARCELS
     return _with_totals(parcels, shard, n_bytes, fields[0])
 
