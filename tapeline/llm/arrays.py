@@ -54,6 +54,11 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.append(starts, len(values))
 
 
+def union(*parts: np.ndarray) -> np.ndarray:
+    """The distinct values of all parts, sorted."""
+    return runs(np.sort(np.concatenate(parts)))[0]
+
+
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first index of every distinct key, in the order of the keys, and each key's place in that list."""
     order = sort_order(keys)

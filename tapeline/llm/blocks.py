@@ -35,6 +35,15 @@ class Words:
     ends: np.ndarray
     borders: np.ndarray
 
+    @classmethod
+    def of(cls, data: np.ndarray, borders: np.ndarray, *more_breaks: np.ndarray) -> "Words":
+        """The words of the texts between ``borders``, which are also broken at the positions in ``more_breaks``."""
+        in_word = np.pad((data != 0x20) & (data - 0x09 > 0x0D - 0x09), 1)
+        continues = in_word[:-1] & in_word[1:]
+        continues[np.concatenate([borders, *more_breaks])] = False
+        starts, ends = np.flatnonzero(in_word[1:] & ~continues), np.flatnonzero(in_word[:-1] & ~continues)
+        return cls(starts, ends, np.searchsorted(starts, borders))
+
     def hashes(self, text: bytes) -> np.ndarray:
         """A 64-bit hash of each word as it is spelled in ``text``."""
         grams, lengths = eight_grams(text, 8), self.ends - self.starts
@@ -63,11 +72,7 @@ class Block:
         return np.frombuffer(self.text, np.uint8)
 
     def words(self) -> Words:
-        in_word = np.pad((self.data != 0x20) & (self.data - 0x09 > 0x0D - 0x09), 1)
-        continues = in_word[:-1] & in_word[1:]
-        continues[self.borders] = False
-        starts, ends = np.flatnonzero(in_word[1:] & ~continues), np.flatnonzero(in_word[:-1] & ~continues)
-        return Words(starts, ends, np.searchsorted(starts, self.borders))
+        return Words.of(self.data, self.borders)
 
     def texts_without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """What is left of each text when these sorted spans, each within one text, are cut out."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tapeline.llm.arrays import binary_cells, ranges
+from tapeline.llm.arrays import binary_cells, ranges, union
 from tapeline.llm.columns import whole_text
 from tapeline.llm.directory import assign_buckets
 from tapeline.llm.tokens import Encoder
@@ -43,7 +43,7 @@ class Windows:
 
     def possible_cuts(self, doc_borders: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places at which the stream may be cut, its start and end included, and the penalty at each."""
-        borders = np.union1d(doc_borders, sentence_ends)
+        borders = union(doc_borders, sentence_ends)
         step, lengths = max(1, self.length // 128), np.diff(borders)
         inner_cuts = np.where(lengths > self.length // 8, (lengths - 1) // step, 0)
         inner = np.repeat(borders[:-1], inner_cuts) + step * ranges(1, inner_cuts)
@@ -81,13 +81,13 @@ def _pack_run(run: pa.Table, encoder: Encoder, windows: Windows) -> pa.Table:
     run = run.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, borders, sentence_ends = encoder.encode(run["text"].combine_chunks())
     # A document's end id stays with its last sentence.
-    sentence_ends = np.setdiff1d(sentence_ends, borders)
+    sentence_ends = sentence_ends[borders[np.searchsorted(borders, sentence_ends)] != sentence_ends]
     sentence_ends += np.searchsorted(borders, sentence_ends) - 1
     ids, borders = np.insert(ids, borders[1:], windows.end_id), borders + np.arange(len(borders))
 
     places, penalties = windows.possible_cuts(borders, sentence_ends)
     cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), windows.length))
-    edges = np.union1d(cuts, borders)
+    edges = union(cuts, borders)
     starts = edges[:-1]
     sequences, docs = np.searchsorted(cuts, starts, "right") - 1, np.searchsorted(borders, starts, "right") - 1
     return pa.table(

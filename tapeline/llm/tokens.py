@@ -1,71 +1,126 @@
 """Turning texts into token ids and finding where their sentences end."""
 
-from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tapeline.llm.arrays import borders_of
+from tapeline.llm.arrays import binary_cells, borders_of, groups, ranges, sort_order, undoing
+from tapeline.llm.blocks import Words
 
 _ENDS_SENTENCE = r"""[.!?…。！？]["')\]»”’]*$"""
 
-# A text with all kinds of white space, on which a tokenizer shows whether it sees beyond a word.
-_PROBE = " One  word, it's\n\nthe 12th.\tÉtude\r\n(two) "
+# A text on which a tokenizer shows whether it sees beyond white space, or from a letter to a mark.
+_PROBE = " One  word, it's\n\nthe 12th.\tÉtude\r\n(two) e.g.... yes!? no;x: a*b%c$d&e#f "
+
+# About 100 MB.
+_REMEMBERED_WORDS = 3 << 20
 
-_REMEMBERED_WORDS = 1 << 19
 _WORDS_PER_CALL = 512
+_WORDS_PER_GATHER = 1 << 17
+
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_MARK = np.isin(np.arange(256), list(b".,!?;:*%$&#"))
+
+
+class Encoded(NamedTuple):
+    """The ids of some texts in a row, the borders between the texts, and the borders behind their sentences."""
+
+    ids: np.ndarray
+    borders: np.ndarray
+    sentence_ends: np.ndarray
+
+
+class _Lexicon(NamedTuple):
+    """Words in the order of their ``hashes``: where their ``ids`` start, how many they are, and which end a sentence."""
+
+    hashes: np.ndarray = np.empty(0, np.uint64)
+    starts: np.ndarray = np.empty(0, np.int32)
+    lengths: np.ndarray = np.empty(0, np.int32)
+    closing: np.ndarray = np.empty(0, bool)
+    ids: np.ndarray = np.empty(0, "<u4")
+
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.ones(len(hashes), bool)
+        return self.hashes.take(np.searchsorted(self.hashes, hashes), mode="clip") != hashes
+
+    def merged(self, new: "_Lexicon") -> "_Lexicon":
+        places, new = np.searchsorted(self.hashes, new.hashes), new._replace(starts=new.starts + len(self.ids))
+        by_word = (np.insert(ours, places, theirs) for ours, theirs in zip(self[:-1], new[:-1], strict=True))
+        return _Lexicon(*by_word, np.concatenate([self.ids, new.ids]))
 
 
 class Encoder:
-    """A tokenizer in the JSON form of the ``tokenizers`` library.
+    """A tokenizer of the ``tokenizers`` library.
 
-    If it drops white space and encodes each word by itself, every distinct word is encoded once and
-    remembered, which is ten times as fast. As a broadcast value it keeps that memory from task to task.
+    If it drops white space, encodes each word by itself and marks the ends of words, every distinct
+    word is encoded once and remembered by a 64-bit hash, which is ten times as fast as encoding texts.
+    As a broadcast value, an encoder keeps that memory from task to task.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        by_word = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        self._wordwise = by_word.ids == tokenizer.encode(_PROBE, add_special_tokens=False).ids
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word, packed as 32-bit numbers."""
-        learned = {}
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, "<u4").tobytes()
-            borders = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            learned.update(zip(some, (packed[low:high] for low, high in pairwise(borders.tolist())), strict=True))
-        self._known.update(islice(learned.items(), _REMEMBERED_WORDS - len(self._known)))
-        return learned
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        learned = iter(self._learn([word for word, ids in zip(distinct, packed, strict=True) if ids is None]).values())
-        cells = pa.array([next(learned) if ids is None else ids for ids in packed], pa.large_binary()).take(words.indices)
-        word_borders = borders_of(pc.binary_length(cells).to_numpy()) // 4
-        closing = pc.match_substring_regex(words.dictionary, _ENDS_SENTENCE).take(words.indices)
-        ids = np.frombuffer(cells.buffers()[2], "<u4", word_borders[-1])
-        return ids, word_borders[split.offsets.to_numpy()], word_borders[1:][closing.to_numpy(zero_copy_only=False)]
-
-    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self._lexicon = _Lexicon()
+        suffix, probe = getattr(tokenizer.model, "end_of_word_suffix", None), pa.array([_PROBE])
+        vocabulary = tokenizer.get_vocab() if suffix else {}
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._wordwise = bool(suffix) and np.array_equal(self._by_words(probe).ids, self._by_texts(probe).ids)
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        return self._by_words(texts) if self._wordwise else self._by_texts(texts)
+
+    def _by_texts(self, texts: pa.Array) -> Encoded:
         ids, closing = [], []
         for text in texts.to_pylist():
             encoding = self._tokenizer.encode(text, add_special_tokens=False)
             tails = [text[max(0, end - 4) : end] * text[end : end + 1].isspace() for _, end in encoding.offsets]
             ids.append(np.array(encoding.ids, "<u4"))
             closing.append(pc.match_substring_regex(pa.array(tails, pa.string()), _ENDS_SENTENCE))
-        return np.concatenate(ids), borders_of(list(map(len, ids))), np.flatnonzero(pa.concat_arrays(closing)) + 1
+        sentence_ends = np.flatnonzero(pa.concat_arrays(closing)) + 1
+        return Encoded(np.concatenate(ids), borders_of(list(map(len, ids))), sentence_ends)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, the borders between the texts, and the borders behind their sentences."""
-        return self._by_words(texts) if self._wordwise else self._by_texts(texts)
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and how many each has."""
+        if "".join(words).isalpha():
+            # If there are as many word ends as words, the tokenizer need not keep track of offsets.
+            [encoding] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, "<u4"), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+    def _learned(self, hashes: np.ndarray, words: pa.Array) -> _Lexicon:
+        letters_last = sort_order(pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+        queue, back = words.take(letters_last).to_numpy(zero_copy_only=False).tolist(), undoing(letters_last)
+        calls = [self._encode_words(queue[at : at + _WORDS_PER_CALL]) for at in range(0, len(queue), _WORDS_PER_CALL)]
+        ids, lengths = map(np.concatenate, zip(*calls, strict=True))
+        closing = pc.match_substring_regex(words, _ENDS_SENTENCE).to_numpy(zero_copy_only=False)
+        return _Lexicon(hashes, borders_of(lengths)[back], lengths[back], closing, ids)
+
+    def _by_words(self, texts: pa.Array) -> Encoded:
+        text = b"".join(texts.cast(pa.large_binary()).to_pylist())
+        data = np.frombuffer(text, np.uint8)
+        marks = np.flatnonzero(_IS_MARK[data[1:]])
+        words = Words.of(data, borders_of(pc.binary_length(texts).to_numpy()), marks[_IS_LETTER[data[marks]]] + 1)
+        firsts, places = groups(hashes := words.hashes(text))
+
+        lexicon = self._lexicon
+        if len(new := firsts[lexicon.lacks(hashes[firsts])]):
+            sizes = words.ends[new] - words.starts[new]
+            spelled = binary_cells(data[ranges(words.starts[new], sizes)], borders_of(sizes)).view(pa.string())
+            lexicon = lexicon.merged(self._learned(hashes[new], spelled))
+            if len(lexicon.hashes) <= _REMEMBERED_WORDS and len(lexicon.ids) <= 5 * _REMEMBERED_WORDS:
+                self._lexicon = lexicon
+
+        entries = np.searchsorted(lexicon.hashes, hashes[firsts])
+        starts, lengths, closing = (part[entries][places] for part in (lexicon.starts, lexicon.lengths, lexicon.closing))
+        stretches = [slice(at, at + _WORDS_PER_GATHER) for at in range(0, len(places) + 1, _WORDS_PER_GATHER)]
+        ids, borders = [lexicon.ids[ranges(starts[some], lengths[some])] for some in stretches], borders_of(lengths)
+        return Encoded(np.concatenate(ids), borders[words.borders], borders[1:][closing])
