@@ -46,7 +46,7 @@ CROWDED_BUCKET = 1 << 14
 _STRETCH = 1 << 15
 
 # Sorting the suffixes of a segment takes the memory of this many ordinary records.
-_RECORDS_PER_SEGMENT = 8
+_RECORDS_PER_SEGMENT = 4
 
 _NO_ID = np.iinfo(np.int64).max
 
@@ -75,7 +75,8 @@ class _Buckets:
 
     @property
     def q(self) -> int:
-        return max(8, self.length * 2 // 3 // 8 * 8)
+        """About half of the compared bytes. More make segments short, and fewer let buckets be shared by chance."""
+        return max(8, self.length // 16 * 8)
 
     @property
     def choices(self) -> int:
