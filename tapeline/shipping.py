@@ -17,6 +17,8 @@ _WORKER_ENVIRONMENT = {
     "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
     "MALLOC_TRIM_THRESHOLD_": str(256 << 20),
     "ARROW_DEFAULT_MEMORY_POOL": "system",
+    # A task has one core, so libraries need no pools of threads.
+    "TOKENIZERS_PARALLELISM": "false",
 }
 
 _LOCK = Lock()
