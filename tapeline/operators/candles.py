@@ -10,6 +10,7 @@ from tapeline.catalog import KLINES
 from tapeline.functions.epochs import DAY, HALF_HOUR, period_start, utc_date
 from tapeline.functions.numbers import floor_div, is_positive, log_ratio, positive_or_null
 from tapeline.operators.joins import join_summary, union_all
+from tapeline.operators.quality import EARLIEST_MICROS
 from tapeline.operators.ranking import latest_by, top_n
 from tapeline.operators.sequences import find_gaps
 
@@ -146,8 +147,12 @@ def fill_gaps(candles: DataFrame, longest: int = 48, block: int = SERIES_BLOCK)
 
 
 def missing_ranges(candles: DataFrame, per_request: int) -> DataFrame:
-    """The holes in each symbol's series, cut into ranges of at most ``per_request`` ``candles``."""
-    slots = candles.withColumn("slot", floor_div(F.col("open_time"), HALF_HOUR))
+    """The holes in each symbol's series, cut into ranges of at most ``per_request`` ``candles``.
+
+    A candle that was dated in milliseconds by mistake is no part of its series.
+    """
+    dated = candles.where(F.col("open_time") >= EARLIEST_MICROS)
+    slots = dated.withColumn("slot", floor_div(F.col("open_time"), HALF_HOUR))
     holes = find_gaps(slots, ["symbol"], "slot", "open_time")
     first, last = F.col("first"), F.least(F.col("first") + (per_request - 1), "last_missing")
     return holes.withColumn("first", F.explode(F.sequence("first_missing", "last_missing", F.lit(per_request)))).select(
@@ -163,10 +168,11 @@ def against_last_day(tickers: DataFrame, candles: DataFrame) -> DataFrame:
 
     Those lie inside the ticker's day wherever it closes. Adds the number of ``candles``, their
     ``candle_high``, ``candle_low`` and ``candle_volume``, and whether the ticker's range ``encloses`` theirs.
+    A ticker without a symbol or a close has no candles.
     """
     slot = ["symbol", "open_time"]
     last_whole = F.try_subtract(period_start(F.col("close_time"), HALF_HOUR), F.lit(HALF_HOUR))
-    slotted = tickers.withColumn("open_time", last_whole).dropna(subset=slot)
+    slotted = tickers.withColumn("open_time", last_whole)
     figures = {
         "candles": F.count("volume"),
         "candle_high": F.max("high_price"),
@@ -178,11 +184,12 @@ def against_last_day(tickers: DataFrame, candles: DataFrame) -> DataFrame:
         day = opened_before(series, DAY - 2 * HALF_HOUR)
         return rows.withColumns({name: figure.over(day) for name, figure in figures.items()})
 
-    timeline = union_all([candles, slotted.select(*slot).distinct().withColumn("asked", F.lit(True))])
+    timeline = union_all([candles, slotted.select(*slot).dropna().distinct().withColumn("asked", F.lit(True))])
     days = looking_back(timeline, DAY, compute).where("asked").select(*slot, *figures)
     high, low = positive_or_null(F.col("high_price")), positive_or_null(F.col("low_price"))
     encloses = (high >= F.col("candle_high")) & (low <= F.col("candle_low"))
-    return join_summary(slotted, days, slot).drop("open_time").withColumn("encloses", encloses)
+    checked = join_summary(slotted, days, slot, "left").drop("open_time")
+    return checked.withColumns({"candles": F.zeroifnull("candles"), "encloses": encloses})
 
 
 def top_movers(candles: DataFrame, count: int) -> DataFrame:

@@ -37,15 +37,11 @@ def _newest_figures(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def _newest_quotes(levels: DataFrame) -> DataFrame:
-    price = positive_or_null(F.col("price"))
+    price = F.when(F.col("update_id").isNotNull(), positive_or_null(F.col("price")))
     # A struct's maximum prefers the newest snapshot first, and within it any price to a null.
-    return (
-        levels.where(F.col("update_id").isNotNull())
-        .groupBy("symbol")
-        .agg(
-            F.max(F.struct("update_id", on_side(BID, price).alias("price")))["price"].alias("best_bid"),
-            (-F.max(F.struct("update_id", on_side(ASK, -price).alias("price")))["price"]).alias("best_ask"),
-        )
+    return levels.groupBy("symbol").agg(
+        F.max(F.struct("update_id", on_side(BID, price).alias("price")))["price"].alias("best_bid"),
+        (-F.max(F.struct("update_id", on_side(ASK, -price).alias("price")))["price"]).alias("best_ask"),
     )
 
 

@@ -62,9 +62,12 @@ def mended_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def freshness(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Each symbol's ``newest_time`` in the table, and by how many seconds it trails the newest of all."""
+    """Each symbol's ``newest_time`` in the table, and by how many seconds it trails the newest of all.
+
+    A row counts for the usual spelling of its symbol, so that a slip does not look like a dead feed.
+    """
     dated = rows.where(~any_null(["symbol", table.event_time]))
-    symbols = dated.groupBy("symbol").agg(F.max(table.event_time).alias("newest"))
+    symbols = dated.groupBy(usual_spelling().alias("symbol")).agg(F.max(table.event_time).alias("newest"))
     behind = F.try_subtract(symbols.agg(F.max("newest")).scalar(), "newest") / SECOND
     return symbols.select("symbol", from_micros("newest").alias("newest_time"), behind.alias("behind_seconds"))
 

@@ -8,5 +8,4 @@ LEFT JOIN candles AS c
     ON c.symbol = t.symbol
     AND c.open_time > make_timestamp(t.close_time) - INTERVAL 24 HOUR
     AND c.open_time <= make_timestamp(t.close_time) - INTERVAL 30 MINUTE
-WHERE t.symbol IS NOT NULL AND t.close_time IS NOT NULL
 GROUP BY t.id, t.symbol, t.close_time, t.high_price, t.low_price
