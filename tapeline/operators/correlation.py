@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import correlation_tiles
 from tapeline.operators.components import connected_components
+from tapeline.operators.correlation_tiles import Links, linked_pairs, local_groups, strong_links
 from tapeline.operators.joins import join_summary, union_all
 from tapeline.workspace import materialize
 
@@ -24,27 +25,28 @@ cloudpickle.register_pickle_by_value(correlation_tiles)
 MIN_SHARED_RETURNS = 24
 STRONG_CORRELATION = 0.7
 
-# Groups are sized so that a tile takes a few hundred megabytes at most.
+# A task holds the sums and one time block of a tile, which take about 100 MB for groups of this size.
 _GROUP_SYMBOLS = 1024
-_GROUP_RETURNS = 1 << 22
-_MIN_GROUPS = 8
+_MIN_GROUPS = 4
 
 
-def _for_each_tile(returns: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def _for_each_tile(
+    returns: DataFrame, min_shared: int, threshold: float, work: Callable[[Links], pd.DataFrame], schema: str
+) -> DataFrame:
     series = materialize(
         returns.groupBy("symbol", "block")
         .agg(F.collect_list(F.struct("open_time", "log_return")).alias("points"))
         .selectExpr("symbol", "block", "points.open_time AS times", "points.log_return AS returns")
     )
-    symbols, points = series.agg(F.approx_count_distinct("symbol"), F.zeroifnull(F.sum(F.size("times")))).first()
-    groups = math.ceil(max(_MIN_GROUPS, symbols / _GROUP_SYMBOLS, points / _GROUP_RETURNS))
+    groups = math.ceil(max(_MIN_GROUPS, series.agg(F.approx_count_distinct("symbol")).first()[0] / _GROUP_SYMBOLS))
     return (
         series.withColumn("group", F.pmod(F.hash("symbol"), F.lit(groups)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         .withColumns({"left": F.least("group", "partner"), "right": F.greatest("group", "partner")})
         .drop("partner")
-        .groupBy("left", "right")
-        .applyInPandas(work, schema)
+        .repartition("left", "right")
+        .sortWithinPartitions("left", "right", "block")
+        .mapInPandas(lambda batches: map(work, strong_links(batches, min_shared, threshold)), schema)
     )
 
 
@@ -52,11 +54,8 @@ def correlated_pairs(
     returns: DataFrame, min_shared: int = MIN_SHARED_RETURNS, threshold: float = STRONG_CORRELATION
 ) -> DataFrame:
     """The pairs of symbols with ``min_shared`` common returns or more that correlate by at least ``threshold``."""
-    pairs = _for_each_tile(
-        returns,
-        lambda tile: correlation_tiles.linked_pairs(tile, min_shared, threshold),
-        "a string, b string, shared_returns bigint, correlation double",
-    )
+    schema = "a string, b string, shared_returns bigint, correlation double"
+    pairs = _for_each_tile(returns, min_shared, threshold, linked_pairs, schema)
     return pairs.select(
         F.least("a", "b").alias("symbol_a"), F.greatest("a", "b").alias("symbol_b"), "shared_returns", "correlation"
     )
@@ -70,13 +69,8 @@ def linked_groups(
     Tiles emit one row per linked symbol instead of one per link, so a large group whose members all
     move together costs no more than a sparse one.
     """
-    local = materialize(
-        _for_each_tile(
-            returns,
-            lambda tile: correlation_tiles.local_groups(tile, min_shared, threshold),
-            "symbol string, leader string, links bigint",
-        )
-    )
+    schema = "symbol string, leader string, links bigint"
+    local = materialize(_for_each_tile(returns, min_shared, threshold, local_groups, schema))
     roots = connected_components(local.select("symbol", "leader")).toDF("symbol", "root")
     members = (
         union_all([symbols.select("symbol"), local.select("symbol", "links"), roots])

@@ -1,9 +1,15 @@
-"""What one task does with one tile of the correlation matrix.
+"""What one task does with the tiles of the correlation matrix.
 
 A tile holds the returns of two groups of symbols, the ``left`` and the ``right`` one, as one row
-per symbol and time block. On the matrix's diagonal the two groups are the same.
+per symbol and time block. On the matrix's diagonal the two groups are the same. Rows come in the order
+of their tile and block, and only one block is held at a time.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
@@ -11,18 +17,36 @@ import pandas as pd
 _NOISE = 1e-12
 
 
-def _strong_links(tile: pd.DataFrame, min_shared: int, threshold: float):
-    """The tile's sorted symbols and, for each linked pair, its two indexes, shared returns and correlation."""
-    codes, symbols = pd.factorize(tile["symbol"], sort=True)
-    left, right = (np.unique(codes[tile["group"] == tile[side]]) for side in ("left", "right"))
-    sums = np.zeros((6, len(left), len(right)))
-    for _, series in tile.assign(code=codes).groupby("block"):
-        rows = np.repeat(series["code"].to_numpy(), [len(times) for times in series["times"]])
-        times, columns = np.unique(np.concatenate(series["times"].to_numpy()), return_inverse=True)
-        values, present = np.zeros((2, len(symbols), len(times)))
-        values[rows, columns], present[rows, columns] = np.concatenate(series["returns"].to_numpy()), 1
+class Links(NamedTuple):
+    """A tile's sorted symbols and, for each linked pair, its two indexes, shared returns and correlation."""
+
+    symbols: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+    shared: np.ndarray
+    correlation: np.ndarray
+
+
+def _matrices(series: list, times: np.ndarray, rows: dict[str, int]) -> np.ndarray:
+    """The returns of one block, and where there are any, by symbol and time. New symbols are added to ``rows``."""
+    for one in series:
+        rows.setdefault(one.symbol, len(rows))
+    values, present = both = np.zeros((2, len(rows), len(times)))
+    for one in series:
+        cells = rows[one.symbol], np.searchsorted(times, one.times)
+        values[cells], present[cells] = one.returns, 1
+    return both
+
+
+def _tile_links(tile: Iterable, min_shared: int, threshold: float) -> Links:
+    left, right, sums = {}, {}, np.zeros((6, 0, 0))
+    for _, block in groupby(tile, attrgetter("block")):
+        series = list(block)
+        times = np.unique(np.concatenate([one.times for one in series]))
+        x, has_x = _matrices([one for one in series if one.group == one.left], times, left)
+        y, has_y = _matrices([one for one in series if one.group == one.right], times, right).transpose(0, 2, 1)
+        sums = np.pad(sums, [(0, 0), (0, len(left) - sums.shape[1]), (0, len(right) - sums.shape[2])])
         # Multiplying by the partner's presence confines every sum to the times that a pair shares.
-        x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
         sums += [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
 
     shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
@@ -30,23 +54,29 @@ def _strong_links(tile: pd.DataFrame, min_shared: int, threshold: float):
     varies = (spread_x > _NOISE * shared * sum_xx) & (spread_y > _NOISE * shared * sum_yy)
     correlation = (shared * sum_xy - sum_x * sum_y) / np.sqrt(np.where(varies, spread_x * spread_y, 1))
     strong = varies & (shared >= min_shared) & (correlation >= threshold)
-    on_diagonal = tile["left"].iat[0] == tile["right"].iat[0]
-    a, b = np.nonzero(np.triu(strong, 1) if on_diagonal else strong)
-    return symbols, left[a], right[b], shared[a, b].astype("int64"), correlation[a, b].clip(-1, 1)
+    a, b = np.nonzero(np.triu(strong, 1) if left == right else strong)
+    symbols, codes = np.unique(np.array([*left, *right], object), return_inverse=True)
+    return Links(symbols, codes[a], codes[len(left) + b], shared[a, b].astype("int64"), correlation[a, b].clip(-1, 1))
+
+
+def strong_links(batches: Iterable[pd.DataFrame], min_shared: int, threshold: float) -> Iterator[Links]:
+    """The links of each of a task's tiles."""
+    rows = (row for batch in batches for row in batch.itertuples(index=False))
+    return (_tile_links(tile, min_shared, threshold) for _, tile in groupby(rows, attrgetter("left", "right")))
 
 
-def linked_pairs(tile: pd.DataFrame, min_shared: int, threshold: float) -> pd.DataFrame:
-    """One row per pair of symbols that is linked within the tile."""
-    symbols, a, b, shared, correlation = _strong_links(tile, min_shared, threshold)
+def linked_pairs(links: Links) -> pd.DataFrame:
+    """One row per pair of symbols that is linked within a tile."""
+    symbols, a, b, shared, correlation = links
     return pd.DataFrame({"a": symbols[a], "b": symbols[b], "shared_returns": shared, "correlation": correlation})
 
 
-def local_groups(tile: pd.DataFrame, min_shared: int, threshold: float) -> pd.DataFrame:
-    """One row per linked symbol: its number of links in the tile and the least symbol that they lead to."""
-    symbols, a, b, _, _ = _strong_links(tile, min_shared, threshold)
+def local_groups(links: Links) -> pd.DataFrame:
+    """One row per linked symbol: its number of links in a tile and the least symbol that they lead to."""
+    symbols, a, b, _, _ = links
     leader = np.arange(len(symbols))
     while (leader[a] != leader[b]).any():
         np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
         leader = leader[leader]
-    links = np.bincount(np.concatenate([a, b]), minlength=len(symbols))
-    return pd.DataFrame({"symbol": symbols, "leader": symbols[leader], "links": links})[links > 0]
+    counts = np.bincount(np.concatenate([a, b]), minlength=len(symbols))
+    return pd.DataFrame({"symbol": symbols, "leader": symbols[leader], "links": counts})[counts > 0]
