@@ -29,15 +29,17 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
     Equal bytes within a topic are one message. A tombstone has no bytes, so its position identifies it.
     """
-    copies = messages.groupBy(*messages.columns).agg(F.count("*").alias("deliveries"))
     tombstone = F.when(F.col("value").isNull(), F.struct("msg_offset", "msg_partition"))
-    # Values all begin alike, so sorting them is slow unless their hash leads the key.
-    firsts = copies.groupBy(F.xxhash64("value"), "topic", "value", tombstone).agg(
-        F.min(F.struct("msg_offset", "msg_partition", "msg_time", "msg_key")).alias("first"),
-        F.sum("deliveries").alias("deliveries"),
-        F.count("*").alias("positions"),
+    identity = F.struct(F.unhex(F.sha2("value", 256)).alias("digest"), "topic", tombstone.alias("tombstone"))
+    identified = messages.withColumn("message", identity)
+    firsts = identified.groupBy("message").agg(
+        F.min(F.struct("msg_offset", "msg_partition", "msg_time", "msg_key", "value")).alias("first"),
+        F.count("*").alias("deliveries"),
     )
-    return firsts.select("*", "first.*").select(*messages.columns, "deliveries", "positions")
+    # Counting distinct positions takes two shuffles, so it is done apart from the values.
+    positions = identified.groupBy("message").agg(F.count_distinct("msg_partition", "msg_offset").alias("positions"))
+    kept = firsts.join(positions, "message").select("*", "message.topic", "first.*")
+    return kept.select(*messages.columns, "deliveries", "positions")
 
 
 def op_counts(messages: DataFrame) -> DataFrame:
