@@ -17,24 +17,31 @@ from tapeline.operators.joins import union_all
 
 _BITS_PER_LEVEL = 8
 
+# A level of up to this depth has so few slots that one task works it out without further shuffles.
+_SHALLOW_BITS = 16
 
-def _totals() -> list[Column]:
-    sums = [F.sum(name).alias(name) for name in ("bytes", "rows")]
-    return [*sums, F.max("largest").alias("largest"), F.min("low").alias("low"), F.max("high").alias("high")]
+
+def _totals() -> dict[str, Column]:
+    folds = {"bytes": F.sum, "rows": F.sum, "largest": F.max, "low": F.min, "high": F.max}
+    return {name: fold(name) for name, fold in folds.items()}
 
 
 def _level(sizes: DataFrame, bits: int, depths: range, limit: int) -> DataFrame:
     """For each prefix of the last of ``depths``, as ``slot``, the first ``bucket`` on its way that need not split."""
-    slots = sizes.groupBy(F.shiftright("low", bits - depths[-1]).alias("slot")).agg(*_totals())
-    on_the_way = slots.withColumn("depth", F.explode(F.lit(list(depths))))
-    on_the_way = on_the_way.withColumn("prefix", F.expr(f"shiftright(slot, {depths[-1]} - depth)"))
-    buckets = on_the_way.groupBy("depth", "prefix").agg(*_totals())
-    final = buckets.where((F.col("bytes") <= limit) | (F.col("low") == F.col("high")))
+    slots = sizes.groupBy(F.shiftright("low", bits - depths[-1]).alias("slot"))
+    slots = slots.agg(*[total.alias(name) for name, total in _totals().items()])
+    same_bucket = Window.partitionBy("depth", "prefix")
+    on_the_way = (
+        (slots.coalesce(1) if depths[-1] <= _SHALLOW_BITS else slots)
+        .withColumn("depth", F.explode(F.lit(list(depths))))
+        .withColumn("prefix", F.expr(f"shiftright(slot, {depths[-1]} - depth)"))
+        .withColumns({name: total.over(same_bucket) for name, total in _totals().items()})
+    )
+    is_final = (F.col("bytes") <= limit) | (F.col("low") == F.col("high"))
     rows_per_page = F.when(F.col("bytes") > limit, F.greatest(F.expr(f"{limit} div largest"), F.lit(1)))
     bucket = F.struct("depth", "prefix", "low", "rows", F.coalesce(rows_per_page, "rows").alias("rows_per_page"))
-    final = final.select("depth", "prefix", bucket.alias("bucket"))
-    slots = on_the_way.join(final, ["depth", "prefix"], "left").groupBy("slot").agg(F.min("bucket").alias("bucket"))
-    return staged(slots.withColumn("level", F.lit(depths[-1])))
+    level = on_the_way.groupBy("slot").agg(F.min(F.when(is_final, bucket)).alias("bucket"))
+    return staged(level.withColumn("level", F.lit(depths[-1])))
 
 
 def _directory(sizes: DataFrame, bits: int, limit: int) -> tuple[DataFrame, list[int]]:

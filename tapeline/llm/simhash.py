@@ -28,6 +28,9 @@ MAX_DISTANCE = 2
 # With 32 segments of 2 bits, two unrelated fingerprints meet in a cell once in some 10^10 pairs.
 SEGMENT_BITS = 2
 
+# So few links, 16 MB of them, are joined up by one task instead of in rounds of shuffles.
+LINKS_PER_TASK = 1 << 20
+
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 
@@ -93,6 +96,24 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segme
     return met.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b").distinct()
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes, (a, b) = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the least one that it can reach. A ``root`` itself may be left out."""
+    if links.count() <= LINKS_PER_TASK:
+        return links.coalesce(1).mapInArrow(_union_find, "node bigint, root bigint")
+    with releasing_shuffles(links.sparkSession):
+        return connected_components(links)
+
+
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's document ``key`` and ``fingerprint``, and the ``first`` key of its group."""
     ship_package(docs.sparkSession)
@@ -100,8 +121,7 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     rows = staged(docs.select(document_key(docs).alias("key"), bits.alias("fingerprint")))
     # However many copies a text has, they take part in the search as one fingerprint.
     distinct = staged(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    with releasing_shuffles(docs.sparkSession):
-        roots = connected_components(staged(close_pairs(distinct, max_distance)))
+    roots = _roots(staged(close_pairs(distinct, max_distance)))
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = join_summary(members, members.groupBy("root").agg(F.min("key").alias("first")), ["root"])

@@ -15,3 +15,4 @@ def as_if_huge(monkeypatch) -> None:
     monkeypatch.setattr("tapeline.llm.parcels.FAN_OUT", 2)
     monkeypatch.setattr("tapeline.llm.suffix_dedup.CROWDED_BUCKET", 6)
     monkeypatch.setattr("tapeline.llm.lookups.MAX_MAPPED_BYTES", 0)
+    monkeypatch.setattr("tapeline.llm.simhash.LINKS_PER_TASK", 0)

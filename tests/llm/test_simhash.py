@@ -46,6 +46,10 @@ def test_groups_are_those_of_all_pairs_and_one_row_of_each_stays(spark, corpora,
         assert bag(found) == bag(row[:3] for row in expected)
 
 
+def test_too_many_links_for_one_task_give_the_same_groups(spark, corpora, as_if_huge):
+    test_groups_are_those_of_all_pairs_and_one_row_of_each_stays(spark, corpora, "odd", dropping=False)
+
+
 def test_the_job_matches_all_pairs_on_the_sample(spark, sample_dir, corpora):
     expected = [(doc_id, f"{bits:016x}", least) for doc_id, bits, least, _ in plain_groups(corpora["sample"])]
     assert bag(jobs.group_near_duplicates(spark, sample_dir)) == bag(expected)
