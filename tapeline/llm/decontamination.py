@@ -101,10 +101,12 @@ class _ItemIndex:
 
 
 def _item_blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text"))
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / ITEM_BLOCK_CHARS))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        # The copies of an item fall into one block, which they could swell unless it is known to be the only one.
+        rows = set((own if blocks == 1 else own.distinct()).collect())
         yield [(item_id, text) for item_id, raw in rows if len(text := _normalized(raw)) >= max(1, min_chars)]
 
 
