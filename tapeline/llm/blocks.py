@@ -59,7 +59,7 @@ class Words:
 
 @dataclass(frozen=True)
 class Block:
-    """UTF-8 texts between ``borders``. Rows with the same id and text are held once, with their number of ``copies``."""
+    """UTF-8 texts between ``borders``. Rows with one id and text are held once, with their number of ``copies``."""
 
     doc_ids: list[int | None]
     copies: np.ndarray

@@ -90,7 +90,8 @@ def render(messages: DataFrame, learn_to_stop: bool = False, turns_per_part: int
     )
     end = F.sum(F.length("formatted")).over(Window.partitionBy("conv_id", "part").orderBy("turn"))
     with_close = (F.length("formatted") - F.col("head_chars")).cast("bigint")
-    span = F.struct((end - with_close).alias("start"), (with_close - (0 if learn_to_stop else len(CLOSE))).alias("length"))
+    length = with_close if learn_to_stop else with_close - len(CLOSE)
+    span = F.struct((end - with_close).alias("start"), length.alias("length"))
     turns = turns.withColumn("span", F.when(F.col("learned"), span))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "formatted", "span"))).alias("turns")
     return (
@@ -117,4 +118,5 @@ def parsed_turns(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, as it was before rendering."""
-    return F.concat_ws("", F.transform(loss_spans, lambda span: unescaped(formatted.substr(span["start"] + 1, span["length"]))))
+    texts = F.transform(loss_spans, lambda span: unescaped(formatted.substr(span["start"] + 1, span["length"])))
+    return F.concat_ws("", texts)

@@ -79,7 +79,8 @@ class _ItemIndex:
         while some := list(islice(hits, _HITS_AT_ONCE)):
             stretches, starts = np.array(some).T
             lengths, budgets = self._length[stretches], self._budget[stretches]
-            columns = (characters.take(starts - budgets + step, mode="clip") for step in range(max(lengths + 2 * budgets)))
+            reach = range((lengths + 2 * budgets).max())
+            columns = (characters.take(starts - budgets + step, mode="clip") for step in reach)
             matches = (self._position_bits.take(256 * stretches + column) for column in columns)
             passed = reduce(np.minimum, distances(matches, lengths.astype(np.uint64))) <= budgets
             stretches, starts = stretches[passed], starts[passed]
@@ -127,7 +128,7 @@ def _search(texts: DataFrame, items: list[tuple[int | None, str]], error_rate: f
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_item_chars: int = MIN_ITEM_CHARS
 ) -> DataFrame:
-    """Add to each row of ``docs`` whether it is ``contaminated``, and its ``leaks``: each ``item_id`` and its ``edits``.
+    """Add to each row whether it is ``contaminated``, and its ``leaks``: each ``item_id`` with its fewest ``edits``.
 
     A document has an item if at most ``error_rate`` edits per character of the item turn it into a part
     of the text. Case and the kind and amount of white space do not matter. Items that are null or

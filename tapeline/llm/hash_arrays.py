@@ -43,7 +43,8 @@ class HashArrays:
         number_bits = len(firsts).bit_length() if len(firsts) * 16 < len(rows) else 0
         if number_bits:
             hashes, rows = hashes >> number_bits << number_bits | numbers.astype(np.uint64), rows[firsts]
-        content = b"".join(part.astype("<u8").tobytes() for part in (np.array([len(hashes), number_bits]), hashes, rows))
+        header = np.array([len(hashes), number_bits])
+        content = b"".join(part.astype("<u8").tobytes() for part in (header, hashes, rows))
         files, path = self._locate(shard)
         files.create_dir(os.path.dirname(path))
         with files.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}") as stream:

@@ -76,7 +76,8 @@ def score_documents(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list the pieces with a checksum of their ids."""
     pieces = packing.pack_documents(read_documents(spark, data_dir), tokenizer_file or default_tokenizer_file())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def dedupe_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text with pseudonyms in place of its personal data."""
-    return pii.pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark)).select("doc_id", "text", "n_pii", "pii_kinds")
+    replaced = pii.pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark))
+    return replaced.select("doc_id", "text", "n_pii", "pii_kinds")
 
 
 def dedupe_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,10 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds benchmark items, which, and with how few edits."""
     found = decontamination.find_leaks(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
     return found.select(
-        "doc_id", "contaminated", F.col("leaks.item_id").alias("item_ids"), F.array_min("leaks.edits").alias("fewest_edits")
+        "doc_id",
+        "contaminated",
+        F.col("leaks.item_id").alias("item_ids"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
     )
 
 

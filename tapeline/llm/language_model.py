@@ -151,7 +151,7 @@ class LanguageModel:
         )
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """A row for each row of ``docs``: ``doc_id``, its text's log10 probability as ``score``, and its ``perplexity``.
+        """For each row of ``docs``: ``doc_id``, its text's log10 probability as ``score``, and its ``perplexity``.
 
         ``n_tokens`` counts its words and the end, and ``n_known`` those seen in training. For comparison,
         ``unigram_score`` is the score under word counts with one added to each.

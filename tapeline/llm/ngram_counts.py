@@ -42,7 +42,8 @@ _NO_PARCELS = pa.schema({"receiver": pa.int64(), "parcel": pa.binary()}).empty_t
 
 
 def _with_totals(parcels: pa.Table, shard: int, n_bytes: int, counts: np.ndarray) -> pa.Table:
-    figures = [shard, n_bytes, np.count_nonzero(counts), counts.sum(), *np.bincount(counts.clip(max=5), minlength=5)[1:5]]
+    rare = np.bincount(counts.clip(max=5), minlength=5)[1:5]
+    figures = [shard, n_bytes, np.count_nonzero(counts), counts.sum(), *rare]
     totals = pa.table({name: [int(figure)] for name, figure in zip(("shard", *_TOTALS), figures, strict=True)})
     return pa.concat_tables([parcels, totals], promote_options="default")
 
@@ -160,7 +161,8 @@ def train_language_model(docs: DataFrame, folder: Folder, order: int = 3) -> Lan
         raise FileExistsError(f"{folder.path} exists; a model is never written over")
     spark, uri = docs.sparkSession, folder.uri
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = [shards_for(spark, n_bytes / (_BYTES_PER_NGRAM if n > 1 else _BYTES_PER_NEW_WORD)) for n in range(order + 1)]
+    word_shards, ngram_shards = (shards_for(spark, n_bytes / size) for size in (_BYTES_PER_NEW_WORD, _BYTES_PER_NGRAM))
+    shards = [word_shards, word_shards, *[ngram_shards] * (order - 1)]
     with releasing_shuffles(spark):
         vocabulary, delivery = LanguageModel.table(uri, 0, order, shards[0]), Delivery.to(shards[0], _sum_words)
         parcels = map_blocks(docs, partial(_send_words, delivery), PARCELS)

@@ -36,8 +36,9 @@ def _replacement(candidate: Column, key: str) -> Column:
 
         def from_fields(fields: Column) -> Column:
             def written(values: Column) -> Column:
+                gaps = F.split(candidate, slots)
                 filled = _by_format(number, lambda known: known.fill(fields, values))
-                pseudonym = F.when(values.isNotNull(), _interleaved(F.split(candidate, slots), filled)).otherwise(candidate)
+                pseudonym = F.when(values.isNull(), candidate).otherwise(_interleaved(gaps, filled))
                 return F.struct(F.when(values.isNotNull(), kind).alias("kind"), pseudonym.alias("pseudonym"))
 
             symbols = _by_format(number, lambda known: known.symbols(fields))

@@ -48,7 +48,8 @@ _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
 
 def _alphabet_of(character: Column, alphabets: tuple[str, ...]) -> Column:
-    return F.coalesce(F.get(F.filter(F.lit(list(alphabets)), lambda alphabet: alphabet.contains(character)), 0), character)
+    fitting = F.filter(F.lit(list(alphabets)), lambda alphabet: alphabet.contains(character))
+    return F.coalesce(F.get(fitting, 0), character)
 
 
 def _character_symbols(characters: Column, alphabets: tuple[str, ...]) -> Column:
@@ -61,7 +62,9 @@ def _character_symbols(characters: Column, alphabets: tuple[str, ...]) -> Column
 
 def _characters(originals: Column, values: Column, alphabets: tuple[str, ...]) -> Column:
     return F.zip_with(
-        originals, values, lambda original, value: F.substring(_alphabet_of(original, alphabets), value.cast("int") + 1, 1)
+        originals,
+        values,
+        lambda original, value: F.substring(_alphabet_of(original, alphabets), value.cast("int") + 1, 1),
     )
 
 
@@ -102,7 +105,9 @@ def _card(fields: Column, values: Column) -> Column:
 def _iban_check(country: Column, account: Column) -> Column:
     """The two check digits of an IBAN, in which A to Z count as 10 to 35."""
     numbers = F.transform(F.concat(account, country), lambda character: F.conv(character, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda so_far, number: (so_far * F.when(number > 9, 100).otherwise(10) + number) % 97)
+    rest = F.aggregate(
+        numbers, F.lit(0), lambda so_far, number: (so_far * F.when(number > 9, 100).otherwise(10) + number) % 97
+    )
     return F.lpad((98 - rest * 100 % 97).cast("string"), 2, "0")
 
 
@@ -121,7 +126,8 @@ def _iban(fields: Column, values: Column) -> Column:
 
 def _phone_symbols(fields: Column) -> Column:
     """The last ten digits at most, so that a number stays linked with and without its country code."""
-    return F.when(F.size(fields).between(7, 14), _digit_symbols(F.slice(fields, -F.least(F.size(fields), F.lit(10)), 10)))
+    national = F.slice(fields, -F.least(F.size(fields), F.lit(10)), 10)
+    return F.when(F.size(fields).between(7, 14), _digit_symbols(national))
 
 
 def _phone(fields: Column, values: Column) -> Column:
@@ -132,7 +138,8 @@ def _ssn_symbols(fields: Column) -> Column:
     """A United States social security number has no field of zeros, and neither area 666 nor one from 900."""
     area, group, serial = (fields[place].cast("int") for place in range(3))
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    return F.when(valid, F.array(symbol(area - 1 - (area > 666).cast("int"), 898), symbol(group - 1, 99), symbol(serial - 1, 9999)))
+    areas_before = area - 1 - (area > 666).cast("int")
+    return F.when(valid, F.array(symbol(areas_before, 898), symbol(group - 1, 99), symbol(serial - 1, 9999)))
 
 
 def _ssn(_: Column, values: Column) -> Column:
@@ -177,7 +184,8 @@ def _date(pattern: str, *layout: str) -> Format:
         day = F.date_add(F.lit(_FIRST_DAY), (values[0] * days_per_era + values[1]).cast("int"))
         numbers = {"y": F.year(day), "M": F.month(day), "d": F.day(day)}
         written = {letters: F.format_string(f"%0{len(letters)}d", numbers[letters[0]]) for letters in layout}
-        return F.array(*[F.element_at(F.lit(_MONTHS), numbers["M"]) if name == "MMMM" else written[name] for name in layout])
+        written["MMMM"] = F.element_at(F.lit(_MONTHS), numbers["M"])
+        return F.array(*[written[letters] for letters in layout])
 
     return Format("date", pattern + r"(?!\d)", r"\w+", symbols, fill)
 

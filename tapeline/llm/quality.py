@@ -61,7 +61,8 @@ class QualityRules:
 def _count(text: Column, marks: str | list[str]) -> Column:
     """How often any of the ``marks`` stands in ``text``."""
     size = F.octet_length(text)
-    return sum((size - F.octet_length(F.replace(text, F.lit(mark)))) / len(mark.encode()) for mark in marks).cast("bigint")
+    counts = ((size - F.octet_length(F.replace(text, F.lit(mark)))) / len(mark.encode()) for mark in marks)
+    return sum(counts).cast("bigint")
 
 
 def line_fault(line: Column) -> Column:
@@ -98,7 +99,7 @@ def _repeated_words(all_words: Column) -> Column:
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return (entry["run"] == F.get(in_order, place - 1)["run"]) | (entry["run"] == F.get(in_order, place + 1)["run"])
+            return entry["run"].isin(F.get(in_order, place - 1)["run"], F.get(in_order, place + 1)["run"])
 
         return F.filter(in_order, has_twin)["start"]
 
@@ -142,4 +143,5 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
     kept = ~failed & (100 * lost <= rules.max_lost_percent * F.length(text).cast("bigint"))
-    return docs.withColumns({"n_symbols": _count(text, _SYMBOLS), "lost_chars": lost, "base_failed": failed, "kept": kept})
+    verdict = {"lost_chars": lost, "base_failed": failed, "kept": kept}
+    return docs.withColumns({"n_symbols": _count(text, _SYMBOLS)} | verdict)

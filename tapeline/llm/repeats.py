@@ -75,7 +75,9 @@ def count_repeats(notes: DataFrame) -> int:
     return (notes.agg(F.sum(F.length("notes"))).first()[0] or 0) // 8
 
 
-def spans_per_text(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def spans_per_text(
+    starts: np.ndarray, ends: np.ndarray, borders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Merge spans within each text. Return their starts and ends in the block, and a list of ``SPANS`` per text."""
     # Moving the texts one apart keeps a span that ends a text from merging with one that starts the next.
     texts = np.searchsorted(borders, starts, "right") - 1

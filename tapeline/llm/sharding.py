@@ -44,7 +44,8 @@ def write_shards(docs: DataFrame, folder: Folder, max_bytes: int = SHARD_BYTES)
     """
     spark, sharded, path = docs.sparkSession, assign_shards(docs, max_bytes), (folder / "shards").path
     with releasing_shuffles(spark):
-        sharded.repartition("shard_id").sortWithinPartitions("shard_id", "doc_id").write.parquet(path, partitionBy="shard_id")
+        in_order = sharded.repartition("shard_id").sortWithinPartitions("shard_id", "doc_id")
+        in_order.write.parquet(path, partitionBy="shard_id")
     written = spark.read.schema(sharded.schema).parquet(path)
     written.groupBy("shard_id", "hash_prefix").agg(
         F.count("*").alias("n_rows"),

@@ -84,7 +84,9 @@ def _cells_within(points: DataFrame, steps: int, segment_bits: int) -> DataFrame
     return points
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segment_bits: int = SEGMENT_BITS) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segment_bits: int = SEGMENT_BITS
+) -> DataFrame:
     """All pairs ``a`` < ``b`` of the distinct values in column ``fingerprint`` that differ in few enough bits."""
     if segment_bits not in (2, 4, 8, 16, 32):
         raise ValueError("a segment has 2, 4, 8, 16 or 32 bits")

@@ -105,7 +105,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def extend(block: Block, notes: pa.Table) -> pa.Table:
         words, (shared, _) = block.words(), read_notes(notes, 2)
-        return _report(window_census, block, words.hashes(block.text), anchors.extensions(shared, words.borders), window)
+        windows = anchors.extensions(shared, words.borders)
+        return _report(window_census, block, words.hashes(block.text), windows, window)
 
     def cut(block: Block, notes: pa.Table) -> pa.Table:
         words, (repeated, _) = block.words(), read_notes(notes, 2)

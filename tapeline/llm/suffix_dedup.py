@@ -96,7 +96,9 @@ class _Buckets:
         return starts, counts, _hashes(grams, chosen, self.q)
 
 
-def _segment_records(block: Block, starts: np.ndarray, counts: np.ndarray, buckets: np.ndarray, length: int) -> pa.Table:
+def _segment_records(
+    block: Block, starts: np.ndarray, counts: np.ndarray, buckets: np.ndarray, length: int
+) -> pa.Table:
     sizes = counts + length - 1
     parts = [slice(low, low + _STRETCH) for low in range(0, len(starts), _STRETCH)]
     texts = [binary_cells(block.data[ranges(starts[part], sizes[part])], borders_of(sizes[part])) for part in parts]

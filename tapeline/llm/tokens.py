@@ -34,7 +34,7 @@ class Encoded(NamedTuple):
 
 
 class _Lexicon(NamedTuple):
-    """Words in the order of their ``hashes``: where their ``ids`` start, how many they are, and which end a sentence."""
+    """Words by their sorted ``hashes``: where their ``ids`` start, how many these are, and which end a sentence."""
 
     hashes: np.ndarray = np.empty(0, np.uint64)
     starts: np.ndarray = np.empty(0, np.int32)
@@ -120,7 +120,8 @@ class Encoder:
                 self._lexicon = lexicon
 
         entries = np.searchsorted(lexicon.hashes, hashes[firsts])
-        starts, lengths, closing = (part[entries][places] for part in (lexicon.starts, lexicon.lengths, lexicon.closing))
+        by_word = lexicon.starts, lexicon.lengths, lexicon.closing
+        starts, lengths, closing = (column[entries][places] for column in by_word)
         stretches = [slice(at, at + _WORDS_PER_GATHER) for at in range(0, len(places) + 1, _WORDS_PER_GATHER)]
         ids, borders = [lexicon.ids[ranges(starts[some], lengths[some])] for some in stretches], borders_of(lengths)
         return Encoded(np.concatenate(ids), borders[words.borders], borders[1:][closing])

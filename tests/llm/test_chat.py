@@ -49,7 +49,8 @@ def test_any_texts_and_roles_are_read_back_from_the_rendering(spark):
     turns = [(rng.choice(roles), "".join(rng.choices(HOSTILE, k=4))) for _ in range(250)] + [("assistant", "x" * 10**6)]
     numbers = [*range(-5, 245), None]
     rows = [(conv_id, number, *turn) for conv_id in (1, None) for number, turn in zip(numbers, turns, strict=True)]
-    rendered = chat.render(spark.createDataFrame(rows, MESSAGES).withColumn("part", F.lit("theirs")), turns_per_part=100)
+    messages = spark.createDataFrame(rows, MESSAGES).withColumn("part", F.lit("theirs"))
+    rendered = chat.render(messages, turns_per_part=100)
     assert not re.search("Python|Arrow|Pandas", rendered._jdf.queryExecution().executedPlan().toString())
     formatted, spans = F.col("formatted"), F.col("loss_spans")
     read = {"turns": chat.parsed_turns(formatted), "learned": chat.learned_text(formatted, spans)}
