@@ -1 +1 @@
-"""Batch steps that move rows into tables: loads, the bridge and schema widening."""
+"""Batch steps that move rows into tables: loads, the bridge and archiving."""

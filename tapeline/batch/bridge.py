@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tapeline.operators.mirroring import rows_to_insert
+from tapeline.operators.mirroring import first_null, rows_to_insert
 from tapeline.sinks.connector import Table
+from tapeline.sinks.parquet import publish
+from tapeline.workspace import Folder
 
 COPY_COUNTS = ("rows_read", "inserted", "ignored", "mirror_rows")
 
@@ -21,3 +23,12 @@ def insert_or_ignore(
     inserted = mirror.append(rows_to_insert(store, mirror.read(), key, unique))
     rows_read = store.count()
     return dict(zip(COPY_COUNTS, (rows_read, inserted, rows_read - inserted, mirror.read().count()), strict=True))
+
+
+def set_refused_aside(offered: DataFrame, required: Sequence[str], folder: Folder) -> tuple[DataFrame, DataFrame]:
+    """The rows that have all ``required`` columns, and the others, which become the table in ``folder``.
+
+    Their ``reason`` is the first column that they lack. Offered to a database, one would undo a whole copy.
+    """
+    refused = offered.withColumn("reason", first_null(required)).where("reason IS NOT NULL")
+    return offered.where(first_null(required).isNull()), publish(refused, folder)

@@ -1,23 +1,32 @@
 """Loading landed API responses into typed tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.payloads import Feed, answered, asked_of, faulty, loaded_rows, parse_responses
-from tapeline.parallel import Outcome, for_each_table
+from tapeline.parallel import Outcome, attempt_all
 from tapeline.sinks.connector import Table
-from tapeline.workspace import cached
+from tapeline.sinks.parquet import AppendTable
+from tapeline.sinks.widening import WideningTable
+from tapeline.workspace import Folder, cached
 
 LOAD_COUNTS = ("responses", "failed", "empty_responses", "rows_loaded")
 
 
+def feed_table(folder: Folder, feed: Feed, **more_columns: str) -> Table:
+    """The feed's Parquet table below ``folder``."""
+    return (WideningTable.in_folder if feed.widens else AppendTable)(folder / feed.name, feed.columns | more_columns)
+
+
 def load_responses(responses: DataFrame, sinks: Mapping[Feed, Table], rejects: Table) -> list[Outcome]:
     """Append the usable entries of each feed to its sink, and the faulty responses to ``rejects``.
 
-    A response that landed twice is loaded once, and all feeds share one scan. Returns every table's
-    ``LOAD_COUNTS``; one whose write fails also has an error, and does not stop the others.
+    A response that landed twice is loaded once, and all feeds share one scan. Returns the outcome of
+    every table, with its ``LOAD_COUNTS``, and last that of the rejects. A write that fails has an error
+    and stops no other.
     """
     with cached(parse_responses(asked_of(responses, *sinks).distinct(), *sinks)) as parsed:
         endpoints = parsed.groupBy("endpoint").agg(
@@ -28,12 +37,16 @@ def load_responses(responses: DataFrame, sinks: Mapping[Feed, Table], rejects: T
             )
         )
         counts = {endpoint: figures.asDict() for endpoint, figures in endpoints.collect()}
-        rejects.append(faulty(parsed))
-        outcomes = for_each_table(
-            parsed.sparkSession, lambda feed: {"rows_loaded": sinks[feed].append(loaded_rows(parsed, feed))}, sinks
-        )
+        writes = {feed.name: (sink, loaded_rows(parsed, feed, feed.extras)) for feed, sink in sinks.items()}
+        writes["rejects"] = rejects, faulty(parsed)
+        work = {name: partial(_append, *write) for name, write in writes.items()}
+        *loaded, rejected = attempt_all(parsed.sparkSession, work)
     nothing = dict.fromkeys(LOAD_COUNTS, 0)
-    return [nothing | counts.get(feed.endpoint, {}) | outcome for feed, outcome in zip(sinks, outcomes, strict=True)]
+    return [*(nothing | counts.get(feed.endpoint, {}) | own for feed, own in zip(sinks, loaded, strict=True)), rejected]
+
+
+def _append(table: Table, rows: DataFrame) -> dict[str, int]:
+    return {"rows_loaded": table.append(rows)}
 
 
 def with_serial_ids(rows: DataFrame, unique: list[str], after: int, lanes: int = 1 << 16) -> DataFrame:

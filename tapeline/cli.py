@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tapeline.deployment import Deployment, SettingsError
 from tapeline.jobs import AREAS, JOBS, Job, jobs_of
+from tapeline.workspace import remove_scratch_tables
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -23,6 +24,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (SettingsError, AnalysisException) as error:
         print(f"tapeline: {error}", file=sys.stderr)
         return 2
+    finally:
+        if spark := SparkSession.getActiveSession():
+            remove_scratch_tables(spark)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,8 +97,8 @@ def _run_poll(arguments: argparse.Namespace) -> int:
 
 
 def _run_stream(arguments: argparse.Namespace) -> int:
-    arguments.stage(Deployment.from_file(_session(), arguments.deployment), arguments.every)
-    return 0
+    outcomes = arguments.stage(Deployment.from_file(_session(), arguments.deployment), arguments.every)
+    return int(any(outcome["error"] for outcome in outcomes or ()))
 
 
 def _run_bridge(arguments: argparse.Namespace) -> int:

@@ -12,31 +12,35 @@ import os
 import time
 import tomllib
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
+from functools import partial
 from pathlib import Path
 from string import Template
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.batch.bridge import insert_or_ignore
+from tapeline.batch.bridge import insert_or_ignore, set_refused_aside
 from tapeline.catalog import MESSAGE_COLUMNS, RESPONSE_COLUMNS, TABLES, TOPIC_PREFIX, Columns, TableSpec
 from tapeline.operators.changes import row_changes, row_creates
 from tapeline.operators.joins import union_all
-from tapeline.operators.payloads import FEEDS, answered
+from tapeline.operators.mirroring import first_of_each_id
+from tapeline.operators.payloads import FEEDS, Feed, answered
 from tapeline.operators.topics import rejected_messages
 from tapeline.parallel import Outcome, for_each_table
 from tapeline.sinks.connector import ConnectorTable, Table
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, no_rows
+from tapeline.sinks.widening import WideningTable
 from tapeline.sources.archive import on_topics, stream_files
 from tapeline.sources.exchange import fetch, run_requests
 from tapeline.sources.kafka import stream_topics
 from tapeline.streaming.ingest import apply_changes, overwrite_by_id
-from tapeline.streaming.landing import load_responses_once
+from tapeline.streaming.landing import Extraction
 from tapeline.streaming.runner import Streams
-from tapeline.streaming.views import VIEWS
+from tapeline.streaming.views import VIEWS, Topics
 from tapeline.workspace import Folder, report, scratch_copy
 
 
@@ -74,12 +78,19 @@ class Deployment:
         report(self._work_folder, "poll", run_id=run_id, **counts)
         return counts
 
-    def extract(self, every: str | None = None) -> None:
-        """Load the responses that have landed since the last run into the five source tables."""
-        landing, options = self._landing()
-        sinks = {feed: self._table("source", feed.name, feed.columns) for feed in FEEDS}
+    def extract(self, every: str | None = None) -> list[Outcome]:
+        """Load the responses that have landed since the last run into the five source tables.
+
+        Rows are numbered from ``first_id``. Set that to false if the tables fill their ``id`` themselves.
+        """
+        (landing, options), first_id = self._landing(), self.settings.get("first_id", 1)
+        numbered = first_id is not False
+        sinks = {feed: self._source(feed, numbered) for feed in FEEDS}
+        extraction = Extraction(self._work_folder, sinks, first_id if numbered else None)
         with Streams(self._work_folder, every) as streams:
-            load_responses_once(streams, landing.read_stream(**options), sinks)
+            extraction.start(streams, landing.read_stream(**options))
+        report(self._work_folder, "extract", tables=extraction.outcomes())
+        return extraction.outcomes()
 
     def ingest(self, every: str | None = None) -> None:
         """Stream the five topics into the store, a query each: the creates, or with ``all_changes`` everything.
@@ -108,20 +119,26 @@ class Deployment:
             raise SettingsError(f"there is no view {', '.join(unknown)}; choose from {', '.join(VIEWS)}")
         with Streams(self._work_folder / "views", every) as streams:
             for name in names:
-                VIEWS[name](streams, self._messages)
+                VIEWS[name](streams, Topics(self._messages, self.settings.get("unwrap", False)))
 
     def bridge(self) -> list[Outcome]:
-        """Add the store's new ids to the five mirrors, which are created if they are missing."""
+        """Add the store's new ids to the five mirrors, which are created if they are missing.
+
+        The section ``constraints`` may name each table's ``unique`` and ``required`` columns. A row that
+        conflicts is ignored, and one that lacks a required column is kept under ``refused``.
+        """
 
         def copy(table: TableSpec) -> dict[str, int]:
-            mirror = self._table("mirror", table.name, table.stored)
+            mirror, store = self._table("mirror", table.name, table.stored), self._store(table)
             mirror.append(no_rows(self.spark, table.stored))
-            store = self._store(table)
-            if isinstance(store, KeyedTable):
-                return insert_or_ignore(store.read(), mirror)
+            constraints = self.settings.get("constraints", {}).get(table.name, {})
+            required, unique = ["id", *constraints.get("required", ())], constraints.get("unique", ())
+            is_keyed = isinstance(store, KeyedTable)
             # An outside store is slow to scan and changes meanwhile, so the copy works from one reading of it.
-            with scratch_copy(store.read()) as rows:
-                return insert_or_ignore(rows, mirror)
+            with (nullcontext if is_keyed else scratch_copy)(store.read()) as offered:
+                rows, refused = set_refused_aside(offered, required, self._work_folder / "refused" / table.name)
+                counts = insert_or_ignore(rows if is_keyed else first_of_each_id(rows, "ts_ms"), mirror, unique=unique)
+                return counts | {"refused": refused.count()}
 
         outcomes = for_each_table(self.spark, copy, self._tables)
         report(self._work_folder, "bridge", tables=outcomes)
@@ -173,6 +190,13 @@ class Deployment:
             return JdbcTable(self.spark, columns, options)
         return ConnectorTable(self.spark, kind, columns, options)
 
+    def _source(self, feed: Feed, with_id: bool) -> Table:
+        columns = ({"id": "bigint"} if with_id else {}) | feed.columns
+        table_with = partial(self._table, "source", feed.name)
+        if feed.widens:
+            return WideningTable(table_with, columns, self._work_folder / "columns" / feed.name)
+        return table_with(columns)
+
     def _store(self, table: TableSpec) -> Table | KeyedTable:
         kind, options = self._section("store", table.name)
         if kind == "parquet":

@@ -1,12 +1,21 @@
 """Strict JSON parsing on top of Spark's lenient parser."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
+# A field name that no input can know.
+_END_MARK = f"end_{uuid.uuid4().hex[:16]}"
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# The column in which a row carries the fields of its JSON object that its table does not declare.
+OTHER_FIELDS = "other_fields"
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
@@ -24,18 +33,20 @@ def parsed_json(text: Column, schema: str) -> Column:
     A field of the wrong type becomes null and leaves its neighbours intact. An array is null as a
     whole if one of its elements has the wrong shape; ``salvaged_elements`` reads the others.
 
-    ``from_json`` alone ignores whatever follows the first value, so the text is parsed with a null
-    after it, which has to be found in its place. It also skips over syntax errors as it does over
-    wrong types, so the few texts that it marks as flawed get a second, strict reading.
+    ``from_json`` alone ignores whatever follows the first value, so the text is parsed with a null and
+    an end mark after it, which have to be found in their places. It also skips over syntax errors as it
+    does over wrong types, so the few texts that it marks as flawed get a second, strict reading.
     """
 
     def unboxed(parsed: Column) -> Column:
         box, flawed = parsed["box"], parsed["flawed"]
         complete = (F.size(box) == 2) & F.get(box, 1).isNull()
-        return F.when(complete & (flawed.isNull() | F.try_parse_json(flawed).isNotNull()), F.get(box, 0))
+        strict_mark = F.try_variant_get(F.try_parse_json(flawed), f"$.{_END_MARK}", "int")
+        mark = F.when(flawed.isNull(), parsed[_END_MARK]).otherwise(strict_mark)
+        return F.when(complete & mark.isNotNull(), F.get(box, 0))
 
-    boxed = F.try_validate_utf8(F.concat(F.lit('{"box":['), text, F.lit(",null]}")))
-    return once(F.from_json(boxed, f"box array<{schema}>, flawed string", _OPTIONS), unboxed)
+    boxed = F.try_validate_utf8(F.concat(F.lit('{"box":['), text, F.lit(f',null],"{_END_MARK}":1}}')))
+    return once(F.from_json(boxed, f"box array<{schema}>, {_END_MARK} int, flawed string", _OPTIONS), unboxed)
 
 
 def salvaged_elements(text: Column, element: str, field: str | None = None) -> Column:
@@ -57,3 +68,30 @@ def mark_quoted(text: Column) -> Column:
 def unquoted_integer(value: Column) -> Column:
     """The integer in a value from ``mark_quoted`` text. Quoted and fractional numbers give null."""
     return F.when(~value.startswith(" "), value.try_cast("bigint"))
+
+
+def with_number_quoted(text: Column, field: str) -> Column:
+    """JSON text in which a number in ``field`` is a string, so that the parser leaves its digits as they are."""
+    return F.regexp_replace(text, rf'("{field}"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+
+
+def other_fields(fields: Column, known: Iterable[str]) -> Column:
+    """The entries of a map of variants that are not ``known``: each ``key``, and its ``value``'s ``kind`` and ``text``.
+
+    A kind is 'boolean', 'bigint', 'double' or 'string', which arrays and objects are too, or null for a
+    null. JSON lets a name occur twice, and then the first counts.
+    """
+    kinds = {"VOID": None, "BOOLEAN": "boolean", "BIGINT": "bigint", "DECIMAL": "double", "DOUBLE": "double"}
+
+    def described(entry: Column) -> Column:
+        json_type, kind = F.substring_index(F.schema_of_variant(entry["value"]), "(", 1), F.lit("string")
+        for name, own in kinds.items():
+            kind = F.when(F.coalesce(json_type, F.lit("VOID")) == name, own).otherwise(kind)
+        value = F.struct(kind.alias("kind"), entry["value"].cast("string").alias("text"))
+        return F.struct(entry["key"].alias("key"), value.alias("value"))
+
+    def firsts(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, place: F.array_position(entries["key"], entry["key"]) == place + 1)
+
+    unknown = F.filter(F.map_entries(fields), lambda entry: ~entry["key"].isin(*known))
+    return F.transform(once(unknown, firsts), described)

@@ -9,19 +9,15 @@ import math
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators import correlation_tiles
 from tapeline.operators.components import connected_components
 from tapeline.operators.correlation_tiles import Links, linked_pairs, local_groups, strong_links
 from tapeline.operators.joins import join_summary, union_all
+from tapeline.shipping import ship_package
 from tapeline.workspace import materialize
 
-# The tile code travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(correlation_tiles)
-
 MIN_SHARED_RETURNS = 24
 STRONG_CORRELATION = 0.7
 
@@ -33,6 +29,7 @@ _MIN_GROUPS = 4
 def _for_each_tile(
     returns: DataFrame, min_shared: int, threshold: float, work: Callable[[Links], pd.DataFrame], schema: str
 ) -> DataFrame:
+    ship_package(returns.sparkSession)
     series = materialize(
         returns.groupBy("symbol", "block")
         .agg(F.collect_list(F.struct("open_time", "log_return")).alias("points"))

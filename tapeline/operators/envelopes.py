@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeline.catalog import TABLES, Columns, TableSpec, struct_of
 from tapeline.functions.epochs import MILLISECOND, from_epoch, to_micros
-from tapeline.functions.json_values import parsed_json, with_once
+from tapeline.functions.json_values import OTHER_FIELDS, other_fields, parsed_json, with_once
 from tapeline.functions.numbers import floor_div, number_from_text, plain_decimal
 
 CREATE, SNAPSHOT_READ, UPDATE, DELETE = "c", "r", "u", "d"
@@ -105,6 +105,13 @@ def created_rows(
     return creates.select(*keep, *after_image(table), source, "op", "ts_ms", transaction)
 
 
+def rows_with_other_fields(messages: DataFrame, table: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The new row of every create, snapshot read and update, with the fields that the table does not declare."""
+    rows = created_rows(messages, table, ["value", *keep], ops=(CREATE, SNAPSHOT_READ, UPDATE))
+    fields = F.from_json(message_text(), "after map<string, variant>")["after"]
+    return rows.withColumn(OTHER_FIELDS, other_fields(fields, table.row)).drop("value")
+
+
 def typed_rows(rows: DataFrame, table: TableSpec, time_unit: str) -> DataFrame:
     """Turn numeric text into numbers, and epoch integers in ``time_unit`` ('us' or 'ms') into timestamps."""
     numbers = {name: number_from_text(F.col(name)) for name in table.numeric_text}

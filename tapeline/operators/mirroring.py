@@ -143,3 +143,14 @@ def differing_ranges(store: DataFrame, mirror: DataFrame, key: str, width: int)
         .where(F.col("unmatched") != 0)
         .select(first.alias(f"first_{key}"), (first + (width - 1)).alias(f"last_{key}"), "store_rows", "mirror_rows")
     )
+
+
+def first_null(columns: Sequence[str]) -> Column:
+    """The name of the first of ``columns`` that is null, or null if none is."""
+    return F.coalesce(*[F.when(F.col(name).isNull(), name) for name in columns], F.lit(None).cast("string"))
+
+
+def first_of_each_id(rows: DataFrame, *order: str) -> DataFrame:
+    """One row per ``id``: the first by the integer columns ``order``, in which a null comes last."""
+    earliest = F.array(*[F.bitwise_not(name) for name in order])
+    return latest_by(rows.withColumn("_earliest", earliest), ["id"], "_earliest").drop("_earliest")

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from tapeline.catalog import RESPONSE_COLUMNS, Columns, struct_of
 from tapeline.functions.epochs import from_epoch, hour_start
 from tapeline.functions.json_values import (
+    OTHER_FIELDS,
     mark_quoted,
     once,
+    other_fields,
     parsed_json,
     salvaged_elements,
     unquoted_integer,
+    with_number_quoted,
     with_once,
 )
 from tapeline.functions.numbers import number_from_text
@@ -89,8 +92,6 @@ _LEVEL_FIELDS: _Fields = {"price": (0, _NUMBER), "quantity": (1, _NUMBER)}
 
 _POSITIONAL = "array<string>"
 
-TICKER_BODY_FIELDS = tuple(source for source, _ in _TICKER_FIELDS.values())
-
 
 def _types(fields: _Fields) -> Columns:
     return {name: kind.sql_type for name, (_, kind) in fields.items()}
@@ -115,6 +116,12 @@ def _one_object(body: Column, fields: _Fields) -> Column:
     return once(parsed, lambda item: F.when(item.isNotNull(), F.array(_entry(item, fields))))
 
 
+def _ticker(body: Column) -> Column:
+    unknown = other_fields(F.from_json(body, "map<string, variant>"), [source for source, _ in _TICKER_FIELDS.values()])
+    tickers = _one_object(with_number_quoted(body, "quoteVolume"), _TICKER_FIELDS)
+    return F.transform(tickers, lambda ticker: ticker.withField(OTHER_FIELDS, unknown))
+
+
 def _elements(body: Column, fields: _Fields, element: str) -> Column:
     items = F.coalesce(parsed_json(body, f"array<{element}>"), salvaged_elements(body, element))
     return F.transform(items, lambda item: _entry(item, fields))
@@ -140,6 +147,7 @@ class Feed:
     Attributes:
         entries: turns a body into an array of typed entries, or null if it has the wrong shape.
         from_response: the columns that come from the response rather than from its body.
+        widens: whether an entry also has its unknown fields, which become further columns of the table.
     """
 
     name: str
@@ -147,6 +155,12 @@ class Feed:
     columns: Columns
     entries: Callable[[Column], Column]
     from_response: dict[str, str]
+    widens: bool = False
+
+    @property
+    def extras(self) -> list[str]:
+        """What ``loaded_rows`` has to keep for a table that can widen."""
+        return [f"_entry.{OTHER_FIELDS}"] if self.widens else []
 
 
 PRICE_FEED = Feed(
@@ -160,8 +174,9 @@ TICKER_FEED = Feed(
     name="daily_ticker",
     endpoint="ticker",
     columns=_types(_TICKER_FIELDS),
-    entries=lambda body: _one_object(body, _TICKER_FIELDS),
+    entries=_ticker,
     from_response={},
+    widens=True,
 )
 KLINES_FEED = Feed(
     name="klines",
@@ -249,7 +264,7 @@ def faulty(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def loaded_rows(parsed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+def loaded_rows(parsed: DataFrame, feed: Feed, keep: Sequence[str | Column] = ()) -> DataFrame:
     """One row in the feed's columns per usable entry.
 
     ``keep`` puts further columns of the response in front, or ``place``, the entry's order in its body.

@@ -1,8 +1,9 @@
 """Working on several tables at once, so that a small one never waits for a large one."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Protocol, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,19 +35,24 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     return [future.result() for future in futures]
 
 
-def for_each_table(
-    spark: SparkSession, work: Callable[[Spec], dict[str, int]], tables: Iterable[Spec]
-) -> list[Outcome]:
-    """Run ``work`` on every table. One that fails gets its error in place of counts, and stops no other."""
+def attempt_all(spark: SparkSession, work: Mapping[str, Callable[[], dict[str, int]]]) -> list[Outcome]:
+    """Run the ``work`` of every named table. One that fails gets its error in place of counts, and stops no other."""
 
-    def attempt(table: Spec) -> Outcome:
+    def attempt(name: str) -> Outcome:
         try:
-            return {"table_name": table.name, **work(table), "error": None}
+            return {"table_name": name, **work[name](), "error": None}
         except Exception as error:
-            log.exception("table %s failed", table.name)
-            return {"table_name": table.name, "error": _summary(error)}
+            log.exception("table %s failed", name)
+            return {"table_name": name, "error": error_summary(error)}
+
+    return in_parallel(spark, attempt, work)
 
-    return in_parallel(spark, attempt, tables)
+
+def for_each_table(
+    spark: SparkSession, work: Callable[[Spec], dict[str, int]], tables: Iterable[Spec]
+) -> list[Outcome]:
+    """``attempt_all`` with the same ``work`` for every table."""
+    return attempt_all(spark, {table.name: partial(work, table) for table in tables})
 
 
 def outcome_rows(spark: SparkSession, outcomes: Sequence[Outcome], counts: Sequence[str]) -> DataFrame:
@@ -59,6 +65,7 @@ def outcome_rows(spark: SparkSession, outcomes: Sequence[Outcome], counts: Seque
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
-def _summary(error: Exception) -> str:
+def error_summary(error: Exception) -> str:
+    """The type and message of an error, without the stack of the JVM."""
     message, _, _ = str(error).partition("\n\tat ")
     return f"{type(error).__name__}: {message.partition('JVM stacktrace')[0].strip()}"

@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.batch.bridge import insert_or_ignore
-from tapeline.batch.loads import with_serial_ids
-from tapeline.catalog import LATEST_PRICES, MESSAGE_COLUMNS, RECENT_TRADES
+from tapeline.batch.loads import feed_table, with_serial_ids
+from tapeline.catalog import DAILY_TICKER, KLINES, LATEST_PRICES, MESSAGE_COLUMNS, ORDER_BOOK, RECENT_TRADES, TableSpec
 from tapeline.functions.epochs import to_micros
+from tapeline.functions.numbers import number_from_text
 from tapeline.operators.changes import row_creates
 from tapeline.operators.envelopes import create_messages
-from tapeline.operators.payloads import TRADES_FEED, asked_of, loaded_rows, parse_responses
+from tapeline.operators.joins import union_all
+from tapeline.operators.payloads import FEEDS, TRADES_FEED, asked_of, loaded_rows, parse_responses
+from tapeline.parallel import for_each_table
 from tapeline.sinks.keyed import KeyedTable
-from tapeline.sinks.parquet import AppendTable
+from tapeline.sinks.parquet import AppendTable, no_rows
 from tapeline.sinks.unseen import not_yet_in
-from tapeline.sources.archive import read_mirror, read_responses, read_store, stream_messages
+from tapeline.sources.archive import read_mirror, read_responses, read_store, stream_messages, stream_responses
 from tapeline.streaming.ingest import apply_changes
+from tapeline.streaming.landing import Extraction
 from tapeline.streaming.runner import Streams
-from tapeline.workspace import output_folder, report
+from tapeline.workspace import Folder, output_folder, report
 
 
 def _greatest(table: AppendTable, column: str) -> int:
@@ -73,3 +77,44 @@ def topic_to_mirror(spark: SparkSession, data_dir: str, out_dir: str | None = No
     mirror.append(read_mirror(spark, data_dir, LATEST_PRICES).withColumn("origin", F.lit("mirror")), "seed")
     report(out, f"sync_{LATEST_PRICES.name}", **insert_or_ignore(store.read(), mirror))
     return mirror.read().select(*LATEST_PRICES.row, "ts_ms", "origin")
+
+
+def _source_to_mirror(out: Folder, table: TableSpec, mirror: AppendTable, deliveries: int) -> dict[str, int]:
+    """Publish a source table's new rows as creates, stream them into the store, and copy that to the mirror."""
+    [feed] = [feed for feed in FEEDS if feed.name == table.name]
+    source = AppendTable(out / "source" / table.name, feed.columns | {"id": "bigint"})
+    topic = AppendTable(out / "topic" / table.name, MESSAGE_COLUMNS)
+    store = KeyedTable(out / "store" / table.name, table.stored, ["id"])
+    if not source.batch_count():
+        return {}
+    as_stored = {"_captured": F.col(table.event_time)} | {name: to_micros(F.col(name)) for name in table.times}
+    creates = create_messages(source.read_stream().withColumns(as_stored), table, "_captured")
+    with Streams(out) as streams:
+        streams.append(f"publish_{table.name}", creates.select("*", F.explode(F.lit([0] * deliveries))), topic)
+    with Streams(out) as streams:
+        apply_changes(streams, table.name, row_creates(topic.read_stream(), table), store)
+    return insert_or_ignore(store.read(), mirror)
+
+
+def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+    """Take all five feeds through source tables, topics and stores into mirrors, and return the mirrors' rows.
+
+    The job stands in for a log connector. Like one, it may repeat itself: it sends each create
+    ``deliveries`` times. A table that fails at any stage is named in the report and stops no other, and
+    a rerun takes up every stage where it stopped.
+    """
+    out, tables = output_folder(spark, out_dir), (RECENT_TRADES, ORDER_BOOK, KLINES, DAILY_TICKER, LATEST_PRICES)
+    extraction = Extraction(out, {feed: feed_table(out / "source", feed, id="bigint") for feed in FEEDS}, first_id=1)
+    with Streams(out) as streams:
+        extraction.start(streams, stream_responses(spark, data_dir))
+    mirrors = {table: AppendTable(out / "mirror" / table.name, table.stored) for table in tables}
+    copies = for_each_table(spark, lambda table: _source_to_mirror(out, table, mirrors[table], deliveries), tables)
+    report(out, "all_stages", extract=extraction.outcomes(), mirror=copies)
+
+    def shown(table: TableSpec) -> DataFrame:
+        rows = mirrors[table].read() if mirrors[table].batch_count() else no_rows(spark, table.stored)
+        rows = rows.select(F.lit(table.name).alias("table_name"), *table.row)
+        is_text = table.price in table.numeric_text
+        return rows.withColumn(table.price, number_from_text(F.col(table.price))) if is_text else rows
+
+    return union_all([shown(table) for table in tables])

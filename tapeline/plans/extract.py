@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.batch.loads import LOAD_COUNTS, load_responses
+from tapeline.batch.loads import LOAD_COUNTS, feed_table, load_responses
 from tapeline.catalog import KLINES
 from tapeline.functions.epochs import to_micros
 from tapeline.operators.envelopes import typed_rows
@@ -29,19 +29,16 @@ from tapeline.parallel import Outcome, outcome_rows
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, publish
 from tapeline.sources.archive import read_responses, read_store, stream_responses
-from tapeline.streaming.landing import load_responses_once
+from tapeline.streaming.landing import Extraction
 from tapeline.streaming.runner import Streams
 from tapeline.workspace import Folder, output_folder, report
 
 
-def _loaded_table(out: Folder, feed: Feed) -> AppendTable:
-    return AppendTable(out / feed.name, feed.columns)
-
-
 def _load(data_dir: str, out: Folder, *feeds: Feed) -> list[Outcome]:
-    sinks = {feed: _loaded_table(out, feed) for feed in feeds}
-    outcomes = load_responses(read_responses(out.spark, data_dir), sinks, AppendTable(out / "rejects", REJECT_COLUMNS))
-    report(out, "load", tables=outcomes)
+    sinks = {feed: feed_table(out, feed) for feed in feeds}
+    rejects = AppendTable(out / "rejects", REJECT_COLUMNS)
+    *outcomes, rejected = load_responses(read_responses(out.spark, data_dir), sinks, rejects)
+    report(out, "load", tables=outcomes, rejects=rejected)
     return outcomes
 
 
@@ -50,7 +47,7 @@ def _load_one(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Fee
     [outcome] = _load(data_dir, out, feed)
     if outcome["error"]:
         raise RuntimeError(f"could not write {feed.name}: {outcome['error']}")
-    return _loaded_table(out, feed).read()
+    return feed_table(out, feed).read().select(*feed.columns)
 
 
 def load_latest_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +56,10 @@ def load_latest_prices(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_daily_ticker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each complete 24-hour ticker to ``daily_ticker``, with typed columns named in snake case."""
+    """Append each complete 24-hour ticker to ``daily_ticker``, with typed columns named in snake case.
+
+    A field that the exchange has newly added becomes a further column of the table.
+    """
     return _load_one(spark, data_dir, out_dir, TICKER_FEED)
 
 
@@ -87,12 +87,14 @@ def load_new_responses(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load the responses that have landed since the last run, and return the ledger of the rows that each gave.
 
     The job can be stopped at any point. No response is lost or loaded twice, even if it lands again later.
+    A table that cannot be written is named in the report, and gets its rows in a later run.
     """
     out = output_folder(spark, out_dir)
-    sinks = {feed: AppendTable(out / feed.name, feed.columns | {"response_id": "bigint"}) for feed in FEEDS}
+    extraction = Extraction(out, {feed: feed_table(out, feed, response_id="bigint") for feed in FEEDS})
     with Streams(out) as streams:
-        ledger = load_responses_once(streams, stream_responses(spark, data_dir), sinks)
-    return ledger.read()
+        extraction.start(streams, stream_responses(spark, data_dir))
+    report(out, "load", tables=extraction.outcomes())
+    return extraction.ledger.read()
 
 
 def failed_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

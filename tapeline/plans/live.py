@@ -23,7 +23,7 @@ def stream_candles_live(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_candles_final(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit each half-hour candle once, when it is final, and set trades more than an hour late aside."""
-    messages = stream_messages(spark, data_dir, RECENT_TRADES, in_order=True)
+    messages = stream_messages(spark, data_dir, RECENT_TRADES)
     with Streams(output_folder(spark, out_dir)) as streams:
         candles = final_candles(streams, created_trades(messages, ARRIVAL))
     return candles.read()
@@ -52,7 +52,7 @@ def stream_book_top(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert when a symbol's price jumps by more than 2% from the one before."""
-    messages = stream_messages(spark, data_dir, LATEST_PRICES, in_order=True)
+    messages = stream_messages(spark, data_dir, LATEST_PRICES)
     with Streams(output_folder(spark, out_dir)) as streams:
         alerts = price_alerts(streams, created_prices(messages, ARRIVAL))
     return alerts.read()

@@ -1,19 +1,28 @@
 """Mirror: copying the store into its relational mirror, and auditing the copy."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.batch.bridge import COPY_COUNTS, insert_or_ignore
+from tapeline.batch.bridge import COPY_COUNTS, insert_or_ignore, set_refused_aside
 from tapeline.catalog import DAILY_TICKER, KLINES, LATEST_PRICES, ORDER_BOOK, RECENT_TRADES, TABLES, TableSpec
-from tapeline.operators.joins import per_table
-from tapeline.operators.mirroring import compare_rows, count_agreement, differing_ranges, repairs
+from tapeline.operators.envelopes import created_rows
+from tapeline.operators.joins import per_table, union_all
+from tapeline.operators.mirroring import (
+    compare_rows,
+    count_agreement,
+    differing_ranges,
+    first_of_each_id,
+    repairs,
+    rows_to_insert,
+)
 from tapeline.parallel import for_each_table, outcome_rows
 from tapeline.sinks.keyed import KeyedTable
-from tapeline.sinks.parquet import AppendTable, publish
-from tapeline.sources.archive import read_mirror, read_store
-from tapeline.workspace import Folder, output_folder, report
+from tapeline.sinks.parquet import AppendTable, no_rows, publish
+from tapeline.sources.archive import on_topics, read_messages, read_mirror, read_store
+from tapeline.workspace import Folder, cached, materialize, output_folder, report
 
 
 def _mirror_table(out: Folder, table: TableSpec) -> AppendTable:
@@ -78,6 +87,41 @@ def sync_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return outcome_rows(spark, outcomes, COPY_COUNTS)
 
 
+def sync_refused_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, required: str = "id,symbol"
+) -> DataFrame:
+    """Offer each store's rows and its topic's creates to its mirror, and say what became of each.
+
+    A mirror refuses a row that lacks one of the ``required`` columns or its id, and ignores an id that
+    it has by then. A table that fails is named in the report and left out of the result.
+    """
+    out, shown = output_folder(spark, out_dir), {"id": "bigint", "symbol": "string", "ts_ms": "bigint"}
+    verdicts = [no_rows(spark, {"table_name": "string", **shown, "outcome": "string", "reason": "string"})]
+    position, batch = ["msg_offset", "msg_partition"], uuid.uuid4().hex
+
+    def offer(table: TableSpec) -> dict[str, int]:
+        mirror = _mirror_table(out, table)
+        mirror.append(read_mirror(spark, data_dir, table), "seed")
+        creates = materialize(created_rows(on_topics(messages, table), table, position))
+        offered = union_all([read_store(spark, data_dir, table), creates])
+        complete, refused = set_refused_aside(offered, [*required.split(","), "id"], out / "refused" / table.name)
+        stored, created = (complete.where(f"msg_offset IS {test}") for test in ("NULL", "NOT NULL"))
+        # The store has each id once and comes first, so only the creates need a shuffle.
+        firsts = stored.unionByName(rows_to_insert(first_of_each_id(created, *position), stored, "id"))
+        counts = {"inserted": mirror.append(rows_to_insert(firsts, mirror.read(), "id"), batch)}
+        counts |= {"refused": refused.count(), "rows_read": offered.count()}
+
+        inserted = mirror.read_batch(batch).select(*shown)
+        parts = {"inserted": inserted, "ignored": complete.select(*shown).exceptAll(inserted), "refused": refused}
+        for outcome, rows in parts.items():
+            verdicts.append(rows.withColumns({"table_name": F.lit(table.name), "outcome": F.lit(outcome)}))
+        return counts | {"ignored": counts["rows_read"] - counts["inserted"] - counts["refused"]}
+
+    with cached(read_messages(spark, data_dir, *TABLES).select("topic", *position, "value"), eager=True) as messages:
+        report(out, "sync_refused_rows", tables=for_each_table(spark, offer, TABLES))
+    return union_all(verdicts).select(*verdicts[0].columns)
+
+
 def _compare(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     return compare_rows(read_store(spark, data_dir, table), read_mirror(spark, data_dir, table), "id")
 

@@ -22,6 +22,10 @@ SELECT * EXCLUDE (items, body),
         END,
         lambda v: CASE WHEN isfinite(TRY_CAST(v AS DOUBLE)) THEN TRY_CAST(v AS DOUBLE) END
     ) AS numbers,
+    CASE json_type(item, '$.quoteVolume')
+        WHEN 'VARCHAR' THEN item ->> '$.quoteVolume'
+        ELSE regexp_extract(body, '"quoteVolume"\s*:\s*([^\s,}]*)', 1)
+    END AS quote_volume,
     list_count(integers) = len(integers)
         AND list_count(numbers) = len(numbers)
         AND (endpoint != 'ticker' OR (item ->> '$.symbol') IS NOT NULL) AS usable

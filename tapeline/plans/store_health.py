@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.batch.archiving import capture_day, move_old_rows
 from tapeline.catalog import DAILY_TICKER, KLINES, LATEST_PRICES, RECENT_TRADES, TABLES, TableSpec
 from tapeline.functions.epochs import HOUR, SECOND, from_micros, with_timestamps
 from tapeline.operators.candles import PRICES, against_last_day, missing_ranges, valid_candles
@@ -20,9 +21,9 @@ from tapeline.operators.quality import (
 from tapeline.operators.sequences import find_gaps, find_sessions
 from tapeline.operators.trades import candle_coverage, distinct_estimates, valid_trades
 from tapeline.parallel import in_parallel
-from tapeline.sinks.parquet import publish
+from tapeline.sinks.parquet import AppendTable, SnapshotTable, publish
 from tapeline.sources.archive import read_store
-from tapeline.workspace import output_folder
+from tapeline.workspace import output_folder, report
 
 
 def store_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,29 @@ def dedupe_klines(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _compact(spark, data_dir, out_dir, KLINES, watched=[*PRICES, "volume", "num_trades"])
 
 
+def archive_old_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retention_days: int = 2
+) -> DataFrame:
+    """Move the rows captured over two days before the newest from copies of the stores into an archive by day.
+
+    Returns every row's ``place`` afterwards. A rerun completes an interrupted one and otherwise moves nothing.
+    """
+    out = output_folder(spark, out_dir)
+    days = per_table(lambda table: read_store(spark, data_dir, table).select(F.unix_date(capture_day()).alias("day")))
+    cutoff = (days.agg(F.max("day")).first()[0] or 0) - retention_days
+
+    def move(table: TableSpec) -> DataFrame:
+        store = SnapshotTable(out / "store" / table.name, table.stored)
+        archive = AppendTable(out / "archive" / table.name, table.stored | {"capture_day": "date"}, "capture_day")
+        counts = move_old_rows(read_store(spark, data_dir, table), store, archive, cutoff)
+        report(out, f"archive_{table.name}", **counts)
+        kept = store.read().withColumns({"capture_day": capture_day(), "place": F.lit("store")})
+        return kept.union(archive.read().withColumn("place", F.lit("archive")))
+
+    placed = dict(zip(TABLES, in_parallel(spark, move, TABLES), strict=True))
+    return per_table(lambda table: placed[table].select("id", "symbol", "ts_ms", "capture_day", "place"))
+
+
 def feed_sessions(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) -> DataFrame:
     """Split each symbol's price polls into unbroken sessions, to show when the feed was down and how long."""
     polls = read_store(spark, data_dir, LATEST_PRICES).where(~any_null(LATEST_PRICES.natural_key))

@@ -24,10 +24,10 @@ _DEFAULTS = {"numPartitions": "32", "batchsize": "10000", "fetchsize": "10000",
 class JdbcTable:
     """The table ``dbtable`` at ``url``. The ``options`` are those of Spark's JDBC source, and ``stagingTable``.
 
-    The first append creates the table. An append is atomic, and a named batch is appended once:
-    the transaction that adds its rows also enters its name in a table of batches. The names of that
-    table and of the staging tables begin with ``stagingTable``, or else with ``dbtable``. Set it
-    to keep them out of a schema that a log connector watches.
+    An append creates the table or adds the columns that it lacks. It is atomic, and a named batch is
+    appended once: the transaction that adds its rows also enters its name in a table of batches. The
+    names of that table and of the staging tables begin with ``stagingTable``, or else with ``dbtable``.
+    Set it to keep them out of a schema that a log connector watches.
     """
 
     def __init__(self, spark: SparkSession, columns: Columns, options: Mapping[str, str]):
@@ -55,7 +55,7 @@ class JdbcTable:
         """Add ``rows`` and return how many were written."""
         if batch and self.has_batch(batch):
             return 0
-        self._create_if_missing(self.name, self.columns)
+        self._create_or_widen()
         names = ", ".join(f'"{name}"' for name in self.columns)
         with self._staged(rows.select(*self.columns)) as staging, self._transaction() as execute:
             if batch:
@@ -80,6 +80,15 @@ class JdbcTable:
     def _create_if_missing(self, table: str, columns: Columns, **options: str) -> None:
         self._save(no_rows(self.spark, columns), table, **options)
 
+    def _create_or_widen(self) -> None:
+        empty = no_rows(self.spark, self.columns)
+        empty.write.format("jdbc").options(**self._options).mode("ignore").save()
+        present = self._load(f"(SELECT * FROM {self.name}) AS present").columns
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        for name in [name for name in self.columns if name not in present]:
+            with self._transaction() as execute:
+                execute(dialect.getAddColumnQuery(self.name, name, _column_type(dialect, empty, name)))
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """The name of a new table that holds ``rows`` while the block runs."""
@@ -116,6 +125,12 @@ class JdbcTable:
             connection.commit()
 
 
+def _column_type(dialect, rows: DataFrame, name: str) -> str:
+    """The database's type for a column, as Spark would choose it when it creates a table."""
+    utilities = rows.sparkSession._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+    return utilities.getJdbcType(rows._jdf.schema().apply(name).dataType(), dialect).databaseTypeDefinition()
+
+
 def _with_task_attempt(rows: DataFrame) -> DataFrame:
     """Add ``_part``, a row's partition, and ``_attempt``, which differs each time that partition is computed."""
 

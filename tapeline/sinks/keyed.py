@@ -9,7 +9,8 @@ from tapeline.catalog import Columns
 from tapeline.operators.ranges import near
 from tapeline.operators.ranking import latest_by
 from tapeline.operators.sequences import SERIAL_BLOCK
-from tapeline.sinks.parquet import AppendTable, Edition, SnapshotTable
+from tapeline.sinks.parquet import AppendTable, Edition, RollingTable
+from tapeline.sinks.searched import SearchedTable
 from tapeline.workspace import Folder
 
 VERSION = "_version"
@@ -17,6 +18,9 @@ DELETED = "_deleted"
 _SEED = "seed"
 _MOST_BATCHES = 8192
 
+# A running stream removes the snapshots that it has written itself, but for this many, which readers may still use.
+_KEPT_SNAPSHOTS = 3
+
 # A snapshot of more bytes is worth two small jobs to keep it out of a shuffle.
 LARGE_SNAPSHOT = 1 << 26
 
@@ -48,13 +52,15 @@ class KeyedTable:
         self._sort_by = sort_by
         self._compact_every = compact_every
         self._stored = columns | {VERSION: "array<bigint>", DELETED: "boolean"}
-        self._snapshot = SnapshotTable(folder / "snapshot", self._stored, sort_by=sort_by)
+        self._snapshot = RollingTable(folder / "snapshot", self._stored, _KEPT_SNAPSHOTS, sort_by)
 
     def _current(self) -> tuple[Edition, AppendTable]:
         """The newest snapshot and the changes since. The two fit together even if a compaction ends meanwhile."""
         edition = self._snapshot.newest()
         folder = self.folder / "changes" / f"since={edition.number:010d}"
-        return edition, AppendTable(folder, self._stored, sort_by=self._sort_by)
+        if self._sort_by:
+            return edition, SearchedTable(folder, self._stored, self._sort_by)
+        return edition, AppendTable(folder, self._stored)
 
     def _versioned(self, rows: DataFrame, version: Column, deleted: Column | None) -> DataFrame:
         deleted = F.lit(False) if deleted is None else deleted

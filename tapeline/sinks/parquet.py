@@ -2,8 +2,8 @@
 
 Every write goes to a hidden folder and becomes visible by one rename, so readers see all of it or
 none of it, and a job that dies halfway leaves the table as it was. Files are never changed. As with
-Spark's stream checkpoints, the file system must rename folders atomically, and a table has one
-writer at a time.
+Spark's stream checkpoints, the file system must rename folders atomically, so object stores that
+cannot are refused. A table has one writer at a time.
 
 A write may carry a ``batch`` name. Writing the same batch again does nothing, which makes these
 tables exactly-once sinks for streams.
@@ -13,6 +13,7 @@ import logging
 import uuid
 from collections import deque
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,6 +49,7 @@ class _ParquetTable:
 
     def _stage(self, rows: DataFrame) -> tuple[Folder, int]:
         """Write ``rows`` to a new hidden folder. Returns the folder and the number of rows."""
+        self.folder.require_atomic_rename()
         rows = rows.select(*self.columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.sort_by)
@@ -146,14 +148,14 @@ class SnapshotTable(_ParquetTable):
 
 
 class RollingTable(SnapshotTable):
-    """A snapshot table that a stream replaces after every batch.
+    """A snapshot table that a stream replaces again and again.
 
     Of the versions that this very object wrote, it keeps the newest ``keep`` for slow readers and
     removes the others. It leaves those of earlier runs alone.
     """
 
-    def __init__(self, folder: Folder, columns: Columns, keep: int = 100):
-        super().__init__(folder, columns)
+    def __init__(self, folder: Folder, columns: Columns, keep: int = 100, sort_by: str | None = None):
+        super().__init__(folder, columns, sort_by=sort_by)
         self._keep = keep
         self._written: deque[Folder] = deque()
 
@@ -165,17 +167,26 @@ class RollingTable(SnapshotTable):
         return count
 
 
-class PartitionedTable(SnapshotTable):
-    """A table in which a write replaces only the partitions that it has rows for."""
+class PartitionedTable(_ParquetTable):
+    """A table with a folder per value of ``partition_by``, which any Parquet reader can open."""
 
-    def read(self, edition: Edition | None = None) -> DataFrame:
-        """Each partition as it was written last, up to ``edition`` or else up to the newest one."""
-        newest = {
-            partition: version / partition
-            for version in self.versions()[: (edition or self.newest()).number]
-            for partition in version.names(f"{self.partition_by}=")
-        }
-        return self._load(list(newest.values()))
+    def replace(self, rows: DataFrame) -> int:
+        """Replace the partitions that ``rows`` have rows for, one after the other, and return how many were written.
+
+        Their former files are kept under ``_replaced``, which readers skip. A write that dies between
+        two renames leaves one partition missing until it is run again.
+        """
+        staging, count = self._stage(rows)
+        former = self.folder / "_replaced" / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        for name in staging.names(f"{self.partition_by}="):
+            if (self.folder / name).exists():
+                (self.folder / name).rename(former / name)
+            (staging / name).rename(self.folder / name)
+        staging.remove()
+        return count
+
+    def read(self) -> DataFrame:
+        return self._load([self.folder] if self.folder.exists() else [])
 
 
 def publish(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:

@@ -1,101 +1,117 @@
 """Tables that gain a column when their input gains a field."""
 
-from collections.abc import Iterable
+import hashlib
+import re
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.catalog import POSITION_COLUMNS, Columns, TableSpec
-from tapeline.operators.envelopes import created_rows, message_text
-from tapeline.operators.payloads import TICKER_BODY_FIELDS, TICKER_FEED, asked_of, loaded_rows, parse_responses
+from tapeline.catalog import Columns
+from tapeline.functions.json_values import OTHER_FIELDS
+from tapeline.sinks.connector import Table
+from tapeline.sinks.journal import Journal
 from tapeline.sinks.parquet import AppendTable
 from tapeline.workspace import Folder, cached
 
-# The map in which a stored row carries the fields that have no column.
-OTHER_FIELDS = "other_fields"
+# The types of a new column, narrowest first, with the kinds of JSON values that each takes.
+_TAKES = {
+    "boolean": {"boolean"},
+    "bigint": {"bigint"},
+    "double": {"bigint", "double"},
+    "string": {"boolean", "bigint", "double", "string"},
+}
 
-_FIELDS = "map<string, string>"
+# The names that any SQL database accepts for a column.
+_COLUMN_NAME = re.compile(r"[A-Za-z]\w{0,62}", re.ASCII)
 
-# Field names that any SQL database accepts as a column name.
-_COLUMN_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,62}\z"
 
+class AddedColumn(NamedTuple):
+    name: str
+    type: str
+    field: str
 
-def _fields_outside(fields: Column, known: Iterable[str]) -> Column:
-    """The other entries of a map, as an array of pairs, which unlike a map can be compared."""
-    return F.map_entries(F.map_filter(fields, lambda name, _: ~name.isin(*known))).alias(OTHER_FIELDS)
 
+class WideningTable:
+    """A table that turns each of the ``other_fields`` of new rows into a column. Older rows read null there.
 
-def tickers_with_other_fields(responses: DataFrame) -> DataFrame:
-    """The loaded ticker rows with their ``response_id`` and the body's unknown fields."""
-    parsed = parse_responses(asked_of(responses, TICKER_FEED).withColumn("_text", F.col("body")), TICKER_FEED)
-    rows = loaded_rows(parsed, TICKER_FEED, keep=["_text", "response_id"])
-    return rows.select(*rows.columns[1:], _fields_outside(F.from_json("_text", _FIELDS), TICKER_BODY_FIELDS))
+    A column has the narrowest type that takes its field's first values, or is text if they are all
+    null. It is never changed: if later values do not fit, the field gets a further column for them. A
+    name that is taken or unfit for a column is cleaned and gets a digest appended.
 
+    ``table_with(columns)`` opens the table itself, and ``schema_folder`` keeps the list of added columns.
+    """
 
-def creates_with_other_fields(messages: DataFrame, table: TableSpec) -> DataFrame:
-    """The created rows with their position and the fields that the table's schema does not know."""
-    rows = created_rows(messages, table, keep=["value", *POSITION_COLUMNS])
-    fields = F.from_json(message_text(), f"after {_FIELDS}")["after"]
-    return rows.select(*rows.columns[1:], _fields_outside(fields, table.row))
+    def __init__(self, table_with: Callable[[Columns], Table], columns: Columns, schema_folder: Folder):
+        self._table_with = table_with
+        self._fixed = columns
+        self._journal = Journal(schema_folder)
 
+    @classmethod
+    def in_folder(cls, folder: Folder, columns: Columns) -> "WideningTable":
+        return cls(partial(AppendTable, folder), columns, folder / "_columns")
 
-class WideningTable(AppendTable):
-    """An append table that turns the ``other_fields`` of new rows into columns. Older rows read null there.
+    def added(self) -> list[AddedColumn]:
+        return [AddedColumn(*column) for column in (self._journal.last() or {}).get("added", [])]
 
-    New columns are text, so a field that later changes its type breaks nothing. A field stays in
-    the map if its name is unfit for a column or taken, or if the table has ``max_columns`` already.
-    """
+    def _columns(self) -> Columns:
+        return self._fixed | {column.name: column.type for column in self.added()}
 
-    def __init__(self, folder: Folder, columns: Columns, max_columns: int = 256):
-        written = {}
-        if folder.names("batch="):
-            files = folder.spark.read.parquet(folder.path, mergeSchema=True, recursiveFileLookup=True)
-            written = dict(files.dtypes)
-        self.fixed = columns | {OTHER_FIELDS: _FIELDS}
-        self._max_columns = max_columns
-        super().__init__(folder, self.fixed | written)
+    def read(self) -> DataFrame:
+        return self._table_with(self._columns()).read()
 
-    @property
-    def added(self) -> list[str]:
-        """The columns that the table has gained."""
-        return [name for name in self.columns if name not in self.fixed]
+    def has_batch(self, batch: str) -> bool:
+        return self._table_with(self._fixed).has_batch(batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Gain a column for each new field of ``rows``, add the rows, and return how many were written."""
+        """Gain the columns that ``rows`` need, add the rows, and return how many were written."""
         with cached(rows):
-            self.columns = self.columns | dict.fromkeys(self._new_fields(rows), "string")
-            fields = F.col(OTHER_FIELDS)
-            # JSON lets a name occur twice, which a map does not. The first one counts.
-            firsts = F.filter(fields, lambda field, place: F.array_position(fields["key"], field["key"]) == place + 1)
-            widened = rows.withColumn(OTHER_FIELDS, F.map_from_entries(firsts)).withColumns(
-                {name: fields[name] for name in self.added}
-                | {OTHER_FIELDS: F.map_filter(fields, lambda name, _: ~name.isin(*self.added))}
-            )
-            return super().append(widened, batch)
+            self._widen_for(rows)
+            taken, values = {}, {}
+            for column in self.added():
+                found = F.col("_fields")[column.field]
+                kinds = _TAKES[column.type] - taken.setdefault(column.field, set())
+                values[column.name] = F.when(found["kind"].isin(*kinds), found["text"].try_cast(column.type))
+                taken[column.field] |= kinds
+            with_map = rows.withColumn("_fields", F.map_from_entries(OTHER_FIELDS))
+            return self._table_with(self._columns()).append(with_map.withColumns(values), batch)
+
+    def _widen_for(self, rows: DataFrame) -> None:
+        """The driver gets a row per distinct field, which is no more than the table has columns."""
+        fields = rows.select(F.inline(OTHER_FIELDS)).groupBy("key").agg(F.collect_set("value.kind")).collect()
+        added = self.added()
+        known, names = len(added), {"batch", *map(str.lower, self._columns())}
+        for field, kinds in sorted(fields):
+            own = [_TAKES[column.type] for column in added if column.field == field]
+            homeless = set(kinds).difference(*own)
+            if homeless or not own:
+                narrowest = next(name for name, takes in _TAKES.items() if (homeless or {"string"}) <= takes)
+                added.append(AddedColumn(_column_name(field, narrowest, names), narrowest, field))
+                names.add(added[-1].name.lower())
+        if len(added) > known:
+            self._journal.add({"added": added})
 
     def column_usage(self) -> DataFrame:
-        """One row per column: its type, whether it was ``added``, and how many of the table's rows fill it."""
+        """One row per column: its type, whether it was ``added`` and for which field, and how many rows fill it."""
+        fields = {column.name: column.field for column in self.added()}
         usage = [
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(kind).alias("data_type"),
-                F.lit(name not in self.fixed).alias("added"),
+                F.lit(name in fields).alias("added"),
+                F.lit(fields.get(name, name)).alias("field"),
                 F.count(name).alias("filled_rows"),
             )
-            for name, kind in self.columns.items()
-            if name != OTHER_FIELDS
+            for name, kind in self._columns().items()
         ]
         counts = self.read().agg(F.array(*usage).alias("usage"), F.count("*").alias("total_rows"))
         return counts.select(F.inline("usage"), "total_rows")
 
-    def _new_fields(self, rows: DataFrame) -> list[str]:
-        """The fields to add, the most frequent first. Of names that differ only in case, one is taken."""
-        name = F.col("name")
-        candidates = (
-            rows.select(F.explode(f"{OTHER_FIELDS}.key").alias("name"))
-            .where(name.rlike(_COLUMN_NAME) & ~F.lower(name).isin("batch", *map(str.lower, self.columns)))
-            .groupBy(F.lower(name))
-            .agg(F.max(name).alias("name"), F.count("*").alias("rows"))
-            .orderBy(F.desc("rows"), "name")
-        )
-        return [field.name for field in candidates.take(max(self._max_columns - len(self.columns), 0))]
+
+def _column_name(field: str, kind: str, taken: set[str]) -> str:
+    if _COLUMN_NAME.fullmatch(field) and field.lower() not in taken:
+        return field
+    stem = "_".join(re.findall("[A-Za-z][A-Za-z0-9]*", field))[:40] or "field"
+    return f"{stem}_{kind}_{hashlib.sha256(field.encode()).hexdigest()[:8]}"

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tapeline.functions.epochs import DAY, HALF_HOUR, HOUR, from_micros, period_start, to_micros
 from tapeline.operators.ranges import near
 from tapeline.operators.trades import TRADE_COLUMNS, candle_figures, merge_summaries, summarize, ticker_figures
+from tapeline.sinks.journal import Journal
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, no_rows
+from tapeline.sinks.searched import SearchedTable
 from tapeline.sinks.unseen import append_unseen
 from tapeline.streaming.runner import Streams
-from tapeline.workspace import Folder
+from tapeline.workspace import Folder, cached
 
 _PERIOD = ["symbol", "start"]
 
@@ -30,7 +32,7 @@ class _PeriodSummaries:
 
     def __init__(self, folder: Folder, length: int):
         self._length = length
-        self._counted = AppendTable(folder / "counted_trades", TRADE_COLUMNS, sort_by="time")
+        self.counted = SearchedTable(folder / "counted_trades", TRADE_COLUMNS, "time")
         columns = dict(_summaries(no_rows(folder.spark, TRADE_COLUMNS), length).dtypes)
         self.table = KeyedTable(folder / "summaries", columns, _PERIOD, sort_by="start")
 
@@ -39,8 +41,8 @@ class _PeriodSummaries:
 
         A batch that is repeated after a crash finds its own rows in each table and returns the same.
         """
-        append_unseen(self._counted, trades, batch, HOUR)
-        changed = _summaries(self._counted.read_batch(batch), self._length)
+        append_unseen(self.counted, trades, batch, HOUR)
+        changed = _summaries(self.counted.read_batch(batch), self._length)
         if self.table.folder.exists():
             changed = self._with_earlier_trades(changed)
         self.table.upsert(changed, batch)
@@ -93,18 +95,42 @@ def _on_time(lateness: int) -> Column:
 def final_candles(streams: Streams, trades: DataFrame, lateness: int = HOUR) -> AppendTable:
     """Append each half-hour candle once, when a trade ``lateness`` past its end has been seen.
 
-    ``trades`` needs ``msg_time`` and must arrive in that order. Trades that arrived too late or are
-    dated after their arrival go to the table ``late_trades`` instead, so that the watermark drops
-    nothing unseen and one wrong date cannot close every candle.
+    ``trades`` needs ``msg_time``. Batches may come in any order: they only add to the summaries of their
+    half hours, and candles are closed when the stream has caught up. Trades that arrived too late or
+    are dated after their arrival go to the table ``late_trades``, so one wrong date cannot close every
+    candle. So do those in a file that lands only after their candle was closed.
     """
-    on_time = _in_half_hours(trades.where(_on_time(lateness)), lateness)
-    # An aggregate merges the copies of a trade before the shuffle, which dropDuplicates does not.
-    distinct = on_time.groupBy(*on_time.columns).count()
-    candles = _as_candles(_summaries(distinct, HALF_HOUR, "window"))
-    table = AppendTable(streams.folder / "final_candles", dict(candles.dtypes))
-    streams.append("final_candles", candles, table)
-    late = trades.where(~_on_time(lateness))
-    streams.append("late_trades", late, AppendTable(streams.folder / "late_trades", dict(late.dtypes)))
+    half_hours = _PeriodSummaries(streams.folder / "open_half_hours", HALF_HOUR)
+    table = AppendTable(streams.folder / "final_candles", dict(_as_candles(_summaries(trades, HALF_HOUR)).dtypes))
+    late = AppendTable(streams.folder / "late_trades", dict(trades.dtypes))
+    closings = Journal(streams.folder / "closed_half_hours")
+
+    def write(arrived: DataFrame, batch: str) -> None:
+        with cached(arrived):
+            on_time, aside = arrived.where(_on_time(lateness)), arrived.where(~_on_time(lateness))
+            half_hours.add(on_time, batch)
+            if closed := closings.last():
+                missed = half_hours.counted.read_batch(batch).where(F.col("time") < closed["until"])
+                aside = aside.unionByName(on_time.join(missed, list(TRADE_COLUMNS), "left_semi"))
+            late.append(aside, batch)
+
+    def summaries_from(since: int) -> DataFrame:
+        return half_hours.table.read(lambda rows: rows.where(F.col("start") >= since))
+
+    def emit_last_closing() -> None:
+        if (closed := closings.last()) and not table.has_batch(batch := f"until-{closed['until']}"):
+            table.append(_as_candles(summaries_from(closed["since"]).where(F.col("start") < closed["until"])), batch)
+
+    def close() -> None:
+        since = (closings.last() or {"until": -(2**63)})["until"]
+        [until] = summaries_from(since).agg(period_start(F.max("last.time") - lateness, HALF_HOUR)).first()
+        if until is not None and until > since:
+            closings.add({"since": since, "until": until})
+            emit_last_closing()
+
+    # A run that was stopped may have entered a closing without writing its candles.
+    emit_last_closing()
+    streams.each_batch("final_candles", trades, write, late.has_batch, caught_up=close)
     return table
 
 

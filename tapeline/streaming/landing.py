@@ -3,35 +3,81 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapeline.catalog import Columns
+from tapeline.functions.numbers import floor_div
 from tapeline.operators.payloads import REJECT_COLUMNS, Feed, faulty, loaded_rows, parse_responses
-from tapeline.parallel import in_parallel
+from tapeline.operators.sequences import SERIAL_BLOCK, SUM, Running, with_running
+from tapeline.parallel import Outcome, in_parallel
 from tapeline.sinks.connector import Table
+from tapeline.sinks.journal import Journal
+from tapeline.sinks.parking import ParkingSink
 from tapeline.sinks.parquet import AppendTable
+from tapeline.sinks.searched import SearchedTable
 from tapeline.sinks.unseen import not_yet_in
 from tapeline.streaming.runner import Streams
-from tapeline.workspace import cached
+from tapeline.workspace import Folder, cached
 
 LEDGER_COLUMNS: Columns = {"response_id": "bigint", "endpoint": "string", "symbol": "string", "rows_loaded": "bigint"}
 
 
-def load_responses_once(streams: Streams, responses: DataFrame, sinks: Mapping[Feed, Table]) -> AppendTable:
-    """Load every response into its feed's table once, and keep a ledger of the rows that each one gave.
+class Extraction:
+    """Loads every response into its feed's table once, and keeps a ``ledger`` of the rows that each one gave.
 
-    Faulty responses go to the table ``rejects``. The ledger is written last: a batch that is
-    repeated after a crash picks the same responses again, and each table ignores a batch that it has.
+    Faulty responses go to the table ``rejects``. A table that cannot be written stops no other: its
+    rows wait under ``parked`` until it takes them. With ``first_id``, each table's rows get an ``id`` that
+    counts on from there in the order of the responses, as a database's serial column would.
+
+    The ledger is written last: a batch that is repeated after a crash picks the same responses and
+    ids again, and each table ignores a batch that it has.
     """
-    rejects = AppendTable(streams.folder / "rejects", REJECT_COLUMNS)
-    ledger = AppendTable(streams.folder / "ledger", LEDGER_COLUMNS, sort_by="response_id")
-
-    def write(landed: DataFrame, batch: str) -> None:
-        fresh = not_yet_in(ledger, landed, ["response_id"]).distinct()
-        with cached(parse_responses(fresh, *sinks), eager=True) as parsed:
-            rows = {sink: loaded_rows(parsed, feed, keep=["response_id"]) for feed, sink in sinks.items()}
-            rows[rejects] = faulty(parsed)
-            in_parallel(parsed.sparkSession, lambda table: table.append(rows[table], batch), rows)
-            ledger.append(parsed.withColumnRenamed("good_entries", "rows_loaded"), batch)
-
-    streams.each_batch("responses", responses, write, ledger.has_batch)
-    return ledger
+
+    def __init__(self, folder: Folder, sinks: Mapping[Feed, Table], first_id: int | None = None):
+        self.ledger = SearchedTable(folder / "ledger", LEDGER_COLUMNS, "response_id")
+        self._feeds = list(sinks)
+        self._first_id = first_id
+        self._ids = Journal(folder / "next_ids")
+        tables = {feed.name: table for feed, table in sinks.items()}
+        tables["rejects"] = AppendTable(folder / "rejects", REJECT_COLUMNS)
+        self._sinks = {name: ParkingSink(table, folder / "parked" / name) for name, table in tables.items()}
+
+    def start(self, streams: Streams, responses: DataFrame) -> None:
+        for sink in self._sinks.values():
+            sink.catch_up()
+        streams.each_batch("responses", responses, self._write, self.ledger.has_batch)
+
+    def outcomes(self) -> list[Outcome]:
+        """For each table, the ``error`` for which it still lacks rows, or None."""
+        return [{"table_name": name, "error": sink.error} for name, sink in self._sinks.items()]
+
+    def _write(self, landed: DataFrame, batch: str) -> None:
+        fresh = not_yet_in(self.ledger, landed, ["response_id"]).distinct()
+        with cached(parse_responses(fresh, *self._feeds), eager=True) as parsed:
+            rows = self._rows(parsed, batch) | {"rejects": faulty(parsed)}
+            in_parallel(parsed.sparkSession, lambda name: self._sinks[name].append(rows[name], batch), rows)
+            self.ledger.append(parsed.withColumnRenamed("good_entries", "rows_loaded"), batch)
+
+    def _rows(self, parsed: DataFrame, batch: str) -> dict[str, DataFrame]:
+        if self._first_id is None:
+            return {feed.name: loaded_rows(parsed, feed, ["response_id", *feed.extras]) for feed in self._feeds}
+        before = Running(SUM, F.col("good_entries"), inclusive=False)
+        block = floor_div(F.col("response_id"), SERIAL_BLOCK)
+        firsts, rows = self._reserve_ids(parsed, batch), {}
+        for feed in self._feeds:
+            own = parsed.where(F.col("endpoint") == feed.endpoint)
+            counted = with_running(own, ["endpoint"], "response_id", block, before=before)
+            serial = (firsts[feed.endpoint] + F.zeroifnull("before") + F.col("place")).alias("id")
+            rows[feed.name] = loaded_rows(counted, feed, [serial, "response_id", *feed.extras])
+        return rows
+
+    def _reserve_ids(self, parsed: DataFrame, batch: str) -> dict[str, int]:
+        """The first id of each endpoint's rows in this batch."""
+        last = self._ids.last() or {"batch": None, "next": {}}
+        if last["batch"] == batch:
+            return last["first"]
+        counts = dict(parsed.where("good_entries > 0").groupBy("endpoint").sum("good_entries").collect())
+        firsts = {feed.endpoint: max(self._first_id, last["next"].get(feed.endpoint, 0)) for feed in self._feeds}
+        following = {endpoint: first + counts.get(endpoint, 0) for endpoint, first in firsts.items()}
+        self._ids.add({"batch": batch, "first": firsts, "next": last["next"] | following})
+        return firsts

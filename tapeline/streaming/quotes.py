@@ -15,14 +15,15 @@ from tapeline.functions.numbers import floor_div
 from tapeline.operators.blocks import with_even_blocks
 from tapeline.operators.books import ASK, BID, SNAPSHOT, best_prices, in_newest_snapshot, on_side
 from tapeline.operators.joins import as_of_join, join_summary, union_all
-from tapeline.operators.ranges import near
+from tapeline.operators.ranges import covering_ranges, near, within
 from tapeline.operators.sequences import MIN, Running, with_running
 from tapeline.operators.trades import TRADE_COLUMNS
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, RollingTable
+from tapeline.sinks.searched import SearchedTable
 from tapeline.streaming.runner import Streams
 from tapeline.streaming.ticks import LEVEL_COLUMNS, PRICE_COLUMNS
-from tapeline.workspace import cached
+from tapeline.workspace import cached, scratch_copy
 
 ARRIVAL = ("msg_time", "msg_partition", "msg_offset")
 
@@ -96,21 +97,40 @@ def price_alerts(streams: Streams, prices: DataFrame, jump: float = 0.02) -> App
     """Append an alert when a price differs by more than ``jump`` from its symbol's previous accepted one.
 
     ``prices`` needs the ``ARRIVAL`` columns. A price is accepted if it is dated after all of its
-    symbol that arrived before it, so repeats and stale prices raise nothing.
+    symbol that arrived before it, so repeats and stale prices raise nothing. Batches may come in any
+    order: their prices are held in a table, and judged together when the stream has caught up.
     """
     accepted = RollingTable(streams.folder / "accepted_prices", PRICE_COLUMNS)
     table = AppendTable(streams.folder / "price_alerts", _ALERT_COLUMNS)
 
-    def write(arrived: DataFrame, batch: str) -> None:
-        # An empty array sorts before every other, so the prices of earlier batches arrived first.
-        earlier = accepted.read().withColumn("arrival", F.array().cast("array<bigint>"))
-        with cached(_first_arrivals(arrived.unionByName(earlier))) as firsts:
-            # Alerts go first: until the accepted prices move on, a repeated batch finds the same ones.
-            table.append(_jumps(firsts, jump), batch)
-            accepted.replace(_newest(firsts), batch)
-
+    def turn() -> str:
+        return f"after-{accepted.newest().number:010d}"
+
+    def held() -> AppendTable:
+        return AppendTable(streams.folder / "held_prices" / turn(), PRICE_COLUMNS | {"arrival": "array<bigint>"})
+
+    def judge() -> None:
+        if not held().batch_count():
+            return
+        # An empty array sorts before every other, so the prices of earlier turns arrived first.
+        prices = held().read().unionByName(accepted.read().withColumn("arrival", F.array().cast("array<bigint>")))
+        # Alerts go first: until the accepted prices move on, the same prices are held and give the same ones.
+        if not table.has_batch(turn()):
+            with scratch_copy(_first_arrivals(prices)) as firsts:
+                table.append(_jumps(firsts, jump), turn())
+        accepted.replace(_newest(_first_arrivals(prices)), turn())
+
+    # A run that was stopped between those two writes must be completed before more prices are held.
+    if table.has_batch(turn()):
+        judge()
     arrival = F.array(to_micros(F.col("msg_time")), "msg_partition", "msg_offset").alias("arrival")
-    streams.each_batch("price_alerts", prices.select(*PRICE_COLUMNS, arrival), write, accepted.has_batch)
+    streams.each_batch(
+        "price_alerts",
+        prices.select(*PRICE_COLUMNS, arrival),
+        write=lambda arrived, batch: held().append(arrived, batch),
+        written=lambda batch: held().has_batch(batch),
+        caught_up=judge,
+    )
     return table
 
 
@@ -121,7 +141,7 @@ def priced_trades(streams: Streams, trades: DataFrame, prices: DataFrame, max_ag
     would pair each trade with every price in range. Here both sides rest in tables. A batch looks
     up the price again for its own trades and for the stored trades that its prices can affect.
     """
-    polled = AppendTable(streams.folder / "polled_prices", PRICE_COLUMNS, sort_by="time")
+    polled = SearchedTable(streams.folder / "polled_prices", PRICE_COLUMNS, "time")
     columns = TRADE_COLUMNS | {"quoted_price": "double", "quote_time": "bigint"}
     table = KeyedTable(streams.folder / "priced_trades", columns, list(TRADE_COLUMNS), sort_by="time")
     slot = floor_div(F.col("time"), max_age)
@@ -133,7 +153,8 @@ def priced_trades(streams: Streams, trades: DataFrame, prices: DataFrame, max_ag
         return join_summary(stored, slots, ["symbol", "slot"], "left_semi").select(*TRADE_COLUMNS)
 
     def with_prices(due: DataFrame) -> DataFrame:
-        quotes = polled.read().where(near(due, "time", HOUR, before=max_age))
+        in_reach = [(low - max_age, high) for low, high in covering_ranges(due, "time", HOUR)]
+        quotes = polled.read(in_reach).where(within("time", in_reach))
         quote = F.when(F.try_subtract("time", "quote.time") <= max_age, F.col("quote"))
         joined = as_of_join(due, quotes, ["symbol"], "time", "quote")
         return joined.withColumns({"quoted_price": quote["price"], "quote_time": quote["time"]})

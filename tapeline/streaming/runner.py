@@ -1,8 +1,9 @@
 """Starting and watching streaming queries."""
 
 import logging
+import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,15 @@ _CATCH_UP_DEFAULTS = _STATE_DEFAULTS | {"spark.sql.streaming.stateStore.unloadOn
 _POLL_SECONDS = 0.02
 
 
+@dataclass
+class _Cycle:
+    """A query that is to ``start`` again and again, with ``caught_up`` called after each of its runs."""
+
+    start: Callable[[], StreamingQuery]
+    caught_up: Callable[[], object]
+    due: float = math.inf
+
+
 @dataclass
 class Streams:
     """Queries that run together and keep their tables and their progress in ``folder``.
@@ -42,6 +52,7 @@ class Streams:
     folder: Folder
     every: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
+    _cycles: dict[str, _Cycle] = field(default_factory=dict)
 
     def __enter__(self) -> "Streams":
         return self
@@ -49,12 +60,13 @@ class Streams:
     def __exit__(self, error_type, error, traceback) -> None:
         try:
             if error is None:
-                _wait_for_all(self.queries)
+                self._wait_for_all()
         finally:
             self.stop()
 
     def stop(self) -> None:
-        for query in self.queries:
+        self._cycles = {}
+        for query in list(self.queries):
             query.stop()
 
     def each_batch(
@@ -64,11 +76,16 @@ class Streams:
         write: Callable[[DataFrame, str], object],
         written: Callable[[str], bool],
         mode: str = "append",
+        caught_up: Callable[[], object] | None = None,
     ) -> None:
         """Call ``write(rows, batch)`` for every micro-batch for which ``written(batch)`` is false.
 
         ``batch`` names the query and the batch's number. So it is the same when Spark repeats a
         batch after a crash, and a new one when a query starts over without its progress.
+
+        A limit on the size of batches cuts a backlog by file or by partition, not by time. Work that
+        depends on the order of arrival therefore belongs in ``caught_up``, which is called whenever the
+        batches have taken in everything that had arrived, in all files or partitions, by some instant.
         """
 
         def handle(batch_rows: DataFrame, number: int) -> None:
@@ -85,12 +102,18 @@ class Streams:
                 write(batch_rows, batch)
                 log.info("stream %s wrote batch %d in %.1f s", name, number, time.monotonic() - started)
 
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-        # A query copies the session's settings when it starts.
-        with session_defaults(rows.sparkSession, _STATE_DEFAULTS if self.every else _CATCH_UP_DEFAULTS):
-            self.queries.append(writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path))
-        log.info("started stream %s as query %s", name, self.queries[-1].id)
+        def start() -> StreamingQuery:
+            endless = self.every and not caught_up
+            trigger = {"processingTime": self.every} if endless else {"availableNow": True}
+            writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
+            # A query copies the session's settings when it starts.
+            with session_defaults(rows.sparkSession, _STATE_DEFAULTS if endless else _CATCH_UP_DEFAULTS):
+                return writer.start(checkpointLocation=(self.folder / "checkpoints" / name).path)
+
+        self.queries.append(query := start())
+        if caught_up:
+            self._cycles[query.id] = _Cycle(start, caught_up)
+        log.info("started stream %s as query %s", name, query.id)
 
     def append(self, name: str, rows: DataFrame, table: Table) -> None:
         """Append every row of the stream to ``table``."""
@@ -100,11 +123,19 @@ class Streams:
         """After each batch, write the rows of a streaming aggregate that changed."""
         self.each_batch(name, aggregate, table.upsert, table.has_batch, mode="update")
 
-
-def _wait_for_all(queries: Sequence[StreamingQuery]) -> None:
-    running = list(queries)
-    while running:
-        time.sleep(_POLL_SECONDS)
-        for query in [query for query in running if not query.isActive]:
-            query.awaitTermination()
-            running.remove(query)
+    def _wait_for_all(self) -> None:
+        while self.queries or (self.every and self._cycles):
+            time.sleep(_POLL_SECONDS)
+            for query in [query for query in self.queries if not query.isActive]:
+                query.awaitTermination()
+                self.queries.remove(query)
+                if cycle := self._cycles.get(query.id):
+                    cycle.caught_up()
+                    cycle.due = time.monotonic() + self._pause_seconds()
+            for cycle in [cycle for cycle in self._cycles.values() if cycle.due < time.monotonic()]:
+                cycle.due = math.inf
+                self.queries.append(cycle.start())
+
+    def _pause_seconds(self) -> float:
+        triggers = self.folder.spark._jvm.org.apache.spark.sql.streaming.Trigger
+        return triggers.ProcessingTime(self.every).intervalMs() / 1000 if self.every else math.inf

@@ -15,17 +15,18 @@ PRICE_COLUMNS: Columns = {"symbol": "string", "time": "bigint", "price": "double
 LEVEL_COLUMNS: Columns = {name: ORDER_BOOK.row[name] for name in ORDER_BOOK.natural_key}
 
 
-def created_trades(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def created_trades(messages: DataFrame, keep: Sequence[str] = (), unwrap: bool = False) -> DataFrame:
     """The complete trades with a positive price and quantity, after the message columns ``keep``."""
-    return created_rows(messages, RECENT_TRADES, keep).where(is_trade()).select(*keep, *TRADE_COLUMNS)
+    return created_rows(messages, RECENT_TRADES, keep, unwrap=unwrap).where(is_trade()).select(*keep, *TRADE_COLUMNS)
 
 
-def created_prices(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def created_prices(messages: DataFrame, keep: Sequence[str] = (), unwrap: bool = False) -> DataFrame:
     """The positive prices that have a symbol and a time, after the message columns ``keep``."""
-    prices = created_rows(messages, LATEST_PRICES, keep).withColumn("price", number_from_text(F.col("price")))
+    prices = created_rows(messages, LATEST_PRICES, keep, unwrap=unwrap)
+    prices = prices.withColumn("price", number_from_text(F.col("price")))
     return prices.dropna(subset=["symbol", "time"]).where(is_positive(F.col("price"))).select(*keep, *PRICE_COLUMNS)
 
 
-def created_levels(messages: DataFrame) -> DataFrame:
+def created_levels(messages: DataFrame, unwrap: bool = False) -> DataFrame:
     """The snapshot, side and price of every valid level."""
-    return created_rows(messages, ORDER_BOOK).where(is_level()).select(*LEVEL_COLUMNS)
+    return created_rows(messages, ORDER_BOOK, unwrap=unwrap).where(is_level()).select(*LEVEL_COLUMNS)

@@ -1,6 +1,7 @@
 """The live views by name, each wired to the topics that it follows."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,19 +13,35 @@ from tapeline.streaming.runner import Streams
 from tapeline.streaming.ticks import created_levels, created_prices, created_trades
 from tapeline.streaming.totals import symbol_totals
 
-# Gives the stream of a table's change messages.
-Topic = Callable[[TableSpec], DataFrame]
+
+@dataclass(frozen=True)
+class Topics:
+    """What the views follow, given the stream of each table's ``messages`` and whether to ``unwrap`` them."""
+
+    messages: Callable[[TableSpec], DataFrame]
+    unwrap: bool = False
+
+    def trades(self, *keep: str) -> DataFrame:
+        return created_trades(self.messages(RECENT_TRADES), keep, self.unwrap)
+
+    def prices(self, *keep: str) -> DataFrame:
+        return created_prices(self.messages(LATEST_PRICES), keep, self.unwrap)
+
+    def levels(self) -> DataFrame:
+        return created_levels(self.messages(ORDER_BOOK), self.unwrap)
+
+    def trade_changes(self) -> DataFrame:
+        return row_changes(self.messages(RECENT_TRADES), RECENT_TRADES, self.unwrap)
+
 
 # Each starts its queries, and keeps a table of its own name in the folder of the streams.
-VIEWS: dict[str, Callable[[Streams, Topic], object]] = {
-    "live_candles": lambda streams, topic: live_candles(streams, created_trades(topic(RECENT_TRADES))),
-    "final_candles": lambda streams, topic: final_candles(streams, created_trades(topic(RECENT_TRADES), ARRIVAL)),
-    "sliding_tickers": lambda streams, topic: sliding_tickers(streams, created_trades(topic(RECENT_TRADES))),
-    "price_board": lambda streams, topic: price_board(streams, created_prices(topic(LATEST_PRICES))),
-    "book_tops": lambda streams, topic: book_tops(streams, created_levels(topic(ORDER_BOOK))),
-    "price_alerts": lambda streams, topic: price_alerts(streams, created_prices(topic(LATEST_PRICES), ARRIVAL)),
-    "priced_trades": lambda streams, topic: priced_trades(
-        streams, created_trades(topic(RECENT_TRADES)), created_prices(topic(LATEST_PRICES))
-    ),
-    "symbol_totals": lambda streams, topic: symbol_totals(streams, row_changes(topic(RECENT_TRADES), RECENT_TRADES)),
+VIEWS: dict[str, Callable[[Streams, Topics], object]] = {
+    "live_candles": lambda streams, topics: live_candles(streams, topics.trades()),
+    "final_candles": lambda streams, topics: final_candles(streams, topics.trades(*ARRIVAL)),
+    "sliding_tickers": lambda streams, topics: sliding_tickers(streams, topics.trades()),
+    "price_board": lambda streams, topics: price_board(streams, topics.prices()),
+    "book_tops": lambda streams, topics: book_tops(streams, topics.levels()),
+    "price_alerts": lambda streams, topics: price_alerts(streams, topics.prices(*ARRIVAL)),
+    "priced_trades": lambda streams, topics: priced_trades(streams, topics.trades(), topics.prices()),
+    "symbol_totals": lambda streams, topics: symbol_totals(streams, topics.trade_changes()),
 }

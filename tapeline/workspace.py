@@ -6,16 +6,23 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cache
+from urllib.parse import urlsplit
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# Object stores that rename a folder by copying its files one by one.
+_COPYING_SCHEMES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn", "obs", "swift"}
+
+# The scratch folders that this process has made and not yet removed.
+_SCRATCH_FOLDERS: list["Folder"] = []
+
 _SETTINGS_LOCKS: WeakKeyDictionary = WeakKeyDictionary()
 
 
@@ -63,10 +70,17 @@ class Folder:
         files, location = self._locate()
         return files.getContentSummary(location).getLength() if files.exists(location) else 0
 
+    def require_atomic_rename(self) -> None:
+        """Refuse a file system on which a reader could see half of a renamed folder."""
+        default = self.spark._jsc.hadoopConfiguration().get("fs.defaultFS")
+        if (urlsplit(self.path).scheme or urlsplit(default).scheme) in _COPYING_SCHEMES:
+            raise OSError(f"{self.path} cannot be renamed atomically; write there through a lakehouse format")
+
     def rename(self, target: "Folder") -> None:
         """Move the folder to ``target``, which must not exist."""
         files, location = self._locate()
         _, destination = target._locate()
+        files.mkdirs(destination.getParent())
         if files.exists(destination) or not files.rename(location, destination):
             raise OSError(f"could not rename {self.path} to {target.path}; is another job writing there?")
 
@@ -75,6 +89,11 @@ class Folder:
         files, location = self._locate()
         files.delete(location, True)
 
+    def read_text(self, name: str) -> str:
+        files, location = (self / name)._locate()
+        with closing(files.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
@@ -122,9 +141,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage: the rows are computed once however often they are used, and they outlive
-    the loss of any executor. The files stay, since a result may be computed from them at any time.
+    the loss of any executor. A result may be computed from the files at any time, so they stay until
+    ``remove_scratch_tables`` is called.
     """
-    return _written(rows, _new_scratch_folder(rows.sparkSession))
+    _SCRATCH_FOLDERS.append(folder := _new_scratch_folder(rows.sparkSession))
+    return _written(rows, folder)
+
+
+def remove_scratch_tables(spark: SparkSession) -> None:
+    """Remove what ``materialize`` has written for this session. Unsaved results can then no longer be computed."""
+    for folder in [folder for folder in _SCRATCH_FOLDERS if folder.spark is spark]:
+        folder.remove()
+        _SCRATCH_FOLDERS.remove(folder)
 
 
 @contextmanager

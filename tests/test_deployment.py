@@ -5,17 +5,20 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapeline.catalog import LATEST_PRICES, ORDER_BOOK, RECENT_TRADES
 from tapeline.cli import main
 from tapeline.deployment import Deployment, SettingsError
+from tapeline.functions.epochs import DAY, to_micros
 from tapeline.jobs import JOBS
 from tapeline.operators.changes import state_columns
+from tapeline.operators.envelopes import create_messages
 from tapeline.operators.payloads import KLINES_FEED
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.streaming.views import VIEWS
 from tests.compare import assert_matches_sql, reports, rows_of
-from tests.made_up import change, message, write_tables
+from tests.made_up import MIDNIGHT, change, message, response, write_tables
 
 
 @pytest.fixture
@@ -102,6 +105,40 @@ def test_all_live_views_run_side_by_side_in_one_folder(spark, odd_dir, folder):
     assert_matches_sql(alerts, odd_dir, "stream_price_alerts")
 
 
+def test_a_view_loses_no_trade_to_a_wrapper_or_to_a_limit_on_its_batches(spark, tmp_path, folder):
+    for number, time in enumerate([MIDNIGHT + DAY, MIDNIGHT, MIDNIGHT + 1, MIDNIGHT + 2]):
+        trade = change("c", id=number, symbol="HOT", trade_id=number, price=1.0, qty=1.0, time=time)
+        write_tables(tmp_path, {"change_messages": [message(RECENT_TRADES, number, {"payload": trade}, arrived=time)]})
+    topics = {"path": f"{tmp_path}/change_messages.parquet", "maxFilesPerTrigger": 1}
+    Deployment(spark, {"work_dir": folder.path, "topics": topics, "views": ["final_candles"], "unwrap": True}).watch()
+    assert rows_of(spark.read.parquet((folder / "views/final_candles").path).select("num_trades")) == [(3,)]
+
+
+def test_extracted_rows_reach_an_empty_mirror_once_despite_a_redelivery(spark, tmp_path, folder):
+    trades = [{"id": number, "price": "2.5", "qty": "1", "time": 1000} for number in (70, 71, 72)]
+    responses = [response(2, "trades", trades[1:]), response(1, "trades", trades[:2])]
+    responses.append(response(3, "trades", trades[:1]) | {"symbol": None})
+    settings = {
+        "work_dir": folder.path,
+        "responses": {"path": write_tables(tmp_path, {"api_responses": responses}) + "/api_responses.parquet"},
+        "source": {"path": f"{tmp_path}/source/${{table}}"},
+        "topics": {"path": f"{tmp_path}/topics", "maxFilesPerTrigger": 1},
+        "store": {"format": "orc", "path": f"{tmp_path}/store/${{table}}"},
+        "mirror": {"path": f"{tmp_path}/mirror/${{table}}"},
+        "constraints": {"recent_trades": {"required": ["symbol"], "unique": ["symbol", "trade_id"]}},
+    }
+    deployment = Deployment(spark, settings)
+    deployment.extract()
+    source = spark.read.parquet(f"{tmp_path}/source/recent_trades").withColumn("at", F.col("time"))
+    for _ in range(2):
+        creates = create_messages(source.withColumn("time", to_micros(F.col("at"))), RECENT_TRADES, "at")
+        creates.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topics")
+    deployment.ingest()
+    assert deployment.bridge()[0]["refused"] == 2
+    mirror = spark.read.parquet(f"{tmp_path}/mirror/recent_trades")
+    assert rows_of(mirror.select("id", "trade_id")) == [(1, 70), (2, 71), (4, 72)]
+
+
 def test_an_unknown_view_is_named(spark):
     with pytest.raises(SettingsError, match="no view candles;"):
         Deployment(spark, {"views": ["price_board", "candles"]}).watch()

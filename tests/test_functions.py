@@ -64,7 +64,7 @@ def test_the_time_unit_is_never_guessed(evaluate):
 
 def test_only_one_complete_json_value_is_parsed(evaluate):
     broken = [b"", b"null", b'{"a":1', b'{"a":1} x', b'{"a":1}{}', b'{"a":1},{}', b"{'a':1}", b'{"a":1,"b":"\xff"}']
-    broken += [b'{"a":1,}', b'{"a":1,"b":NaN}', b'[{"a":1}]']
+    broken += [b'{"a":1,}', b'{"a":1,"b":NaN}', b'[{"a":1}]', b'{"a":1},null]} junk', b'{"a":"x"},null]} junk']
     parsed = evaluate(lambda value: parsed_json(value.cast("string"), "struct<a bigint>"), "binary", broken)
     assert parsed == [None] * len(broken)
 

@@ -28,6 +28,13 @@ def test_a_batch_is_appended_once_and_leaves_no_staging_table(spark, url, table)
     assert rows_of(tables) == [("NUMBERS",), ("NUMBERS_BATCHES",)]
 
 
+def test_an_append_adds_the_columns_that_the_table_lacks(spark, url, table):
+    table.append(spark.range(1))
+    wider = JdbcTable(spark, {"id": "bigint", "lotSize": "double"}, {"url": url, "dbtable": "numbers"})
+    wider.append(spark.range(1, 2).withColumn("lotSize", F.lit(0.5)))
+    assert rows_of(wider.read()) == [(0, None), (1, 0.5)]
+
+
 def test_helper_tables_can_be_kept_in_another_schema(spark, url):
     options = {"url": url, "dbtable": "watched.numbers", "stagingTable": "aside.numbers"}
     assert JdbcTable(spark, {"id": "bigint"}, options).append(spark.range(3), "first") == 3

@@ -1,6 +1,8 @@
 """Loading made-up API responses, some of them deliberately corrupted."""
 
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +31,20 @@ def test_a_ticker_keeps_its_own_symbol_and_its_turnover_text(spark):
     assert ticker == ("BODY", 2.5, 2.5, 2.5, 2.5, 2.5, "10.500", at(1000), at(2000), 3, 4, 2)
 
 
+def test_a_turnover_that_comes_as_a_number_keeps_its_digits(spark):
+    turnovers = ["101.50", "12345678.90", "1e2", "7"]
+    bodies = [json.dumps(ticker_body(quoteVolume="?")).replace('"?"', turnover) for turnover in turnovers]
+    responses = frame(spark, "api_responses", [response(1, "ticker", body) for body in bodies])
+    tickers = loaded_rows(parse_responses(responses, TICKER_FEED), TICKER_FEED)
+    assert rows_of(tickers.select("quote_volume")) == list(zip(turnovers))
+
+
+def test_a_new_ticker_field_becomes_a_column_of_the_loaded_table(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path, {"api_responses": [response(1, "ticker", ticker_body(lotSize=5))]})
+    assert extract.load_daily_ticker(spark, data_dir, folder.path).columns == list(TICKER_FEED.columns)
+    assert rows_of(spark.read.parquet((folder / "daily_ticker").path).select("lotSize")) == [(5,)]
+
+
 def test_a_deep_book_is_loaded_whole(spark):
     book = {"lastUpdateId": 7, "bids": [[str(price), "1"] for price in range(5000)], "asks": []}
     assert loaded(spark, DEPTH_FEED, book) == [(7, "HOT", "bid", price, 1.0, at(MIDNIGHT)) for price in range(5000)]
@@ -71,15 +87,34 @@ def test_a_load_appends_and_sets_faulty_responses_aside(spark, tmp_path, folder)
 def test_a_table_that_cannot_be_written_stops_no_other(spark, tmp_path, folder):
     responses = [response(1, "trades", [TRADE]), response(2, "klines", [CANDLE])]
     data_dir = write_tables(tmp_path, {"api_responses": responses})
-    folder.write_text("klines", "a file where the table's folder should be")
+    for table in ("klines", "rejects"):
+        folder.write_text(table, "a file where the table's folder should be")
 
     tables = {row.table_name: row for row in extract.load_all_tables(spark, data_dir, folder.path).collect()}
     assert [name for name, row in tables.items() if row.error] == ["klines"]
     assert (tables["klines"].responses, tables["klines"].rows_loaded, tables["recent_trades"].rows_loaded) == (1, 0, 1)
+    assert reports(folder.path, "load")[0]["rejects"]["error"]
     with pytest.raises(RuntimeError, match="could not write klines"):
         extract.load_klines(spark, data_dir, folder.path)
 
 
+def test_later_batches_pass_a_broken_table_which_catches_up_once_repaired(spark, tmp_path, folder):
+    def run(*landed: dict) -> list[str]:
+        extract.load_new_responses(spark, write_tables(tmp_path, {"api_responses": list(landed)}), folder.path)
+        return [table["table_name"] for table in reports(folder.path, "load")[-1]["tables"] if table["error"]]
+
+    def responses_in(table: str) -> list[tuple]:
+        return rows_of(spark.read.parquet((folder / table).path).select("response_id"))
+
+    folder.write_text("klines", "a file where the table's folder should be")
+    assert run(response(1, "klines", [CANDLE])) == ["klines"]
+    assert run(response(2, "klines", [CANDLE]), response(3, "trades", [TRADE])) == ["klines"]
+    assert responses_in("recent_trades") == [(3,)]
+    Path(folder.path, "klines").unlink()
+    assert run(response(1, "klines", [CANDLE])) == []
+    assert (responses_in("klines"), responses_in("recent_trades")) == ([(1,), (2,)], [(3,)])
+
+
 def test_serial_ids_are_new_distinct_and_independent_of_partitioning(spark):
     rows = spark.range(500).toDF("key")
     numbered = rows_of(with_serial_ids(rows, ["key"], after=90, lanes=7))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales, but show in no result."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tapeline.jobs import JOBS, jobs_of
 from tapeline.operators.envelopes import created_rows
 from tapeline.operators.joins import join_summary
 from tapeline.operators.mirroring import FEW_KEYS, rows_to_insert
+from tapeline.operators.topics import distinct_messages
 from tapeline.plans import change_log, market, series, store_health
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sources.archive import read_messages, read_mirror, read_store
@@ -49,6 +51,20 @@ def test_an_envelope_is_parsed_once_and_never_shuffled(spark, odd_dir):
     assert "ReadSchema: struct<topic:string,value:binary>" in plan
 
 
+def test_removing_redeliveries_shuffles_the_values_once_and_never_as_a_key(spark, odd_dir):
+    plan = plan_of(distinct_messages(read_messages(as_if_large(spark), odd_dir)))
+    feeding_a_shuffle = re.findall(r"Exchange .*\n(.*)", plan)
+    assert len(feeding_a_shuffle) == 3 and sum("value#" in line for line in feeding_a_shuffle) == 1
+    assert not re.search("Exchange .*value#", plan)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", ["stream_all_topics", "stream_apply_all_topics"])
+def test_an_archive_of_all_topics_is_read_by_one_source(spark, odd_dir, folder, job):
+    JOBS[job](spark, odd_dir, folder.path)
+    assert len(list(Path(folder.path).glob("checkpoints/*/sources/*"))) == 1
+
+
 def test_the_bridge_reads_only_mirror_ids_and_joins_only_rows_in_their_range(spark, odd_dir):
     store, mirror = (read(as_if_large(spark), odd_dir, RECENT_TRADES) for read in (read_store, read_mirror))
     unjoined, _, joined = plan_of(rows_to_insert(store, mirror, "id")).partition("SortMergeJoin")

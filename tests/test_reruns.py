@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.catalog import RECENT_TRADES
+from tapeline.functions.epochs import with_timestamps
 from tapeline.jobs import JOBS
 from tapeline.operators.mirroring import compare_rows, count_agreement
+from tapeline.operators.payloads import FEEDS
 from tapeline.plans import end_to_end, ingest, mirror, store_health, topic_health
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sources.archive import read_messages, read_store
@@ -25,6 +27,7 @@ REPEATABLE = [
     "stream_creates_once",
     "change_log_normalize",
     "dedupe_trades",
+    "archive_old_rows",
 ]
 
 
@@ -134,3 +137,45 @@ def test_new_fields_widen_tables_and_old_rows_stay(spark, tmp_path, folder):
     assert run(2, venue="süd") == [("polled_tickers", "venue", 1, 2), ("recent_trades", "venue", 1, 2)]
     trades = spark.read.parquet(str(Path(folder.path, "recent_trades")), mergeSchema=True)
     assert rows_of(trades.select("id", "venue")) == [(1, None), (2, "süd")]
+
+
+def test_hundreds_of_new_fields_get_typed_columns_whichever_change_brings_them(spark, tmp_path):
+    values = {"c": 1, "r": 1.5, "u": True}
+    changes = [change(op, id=1, **{f"{op}{number}": value for number in range(100)}) for op, value in values.items()]
+    landed = {"api_responses": [], "change_messages": [message(RECENT_TRADES, *entry) for entry in enumerate(changes)]}
+    added = ingest.evolve_table_schema(spark, write_tables(tmp_path, landed)).where("added AND filled_rows = 1")
+    assert rows_of(added.groupBy("data_type").count()) == [("bigint", 100), ("boolean", 100), ("double", 100)]
+
+
+def test_a_second_offer_inserts_nothing_and_doubles_no_refused_row(spark, odd_dir, folder):
+    for _ in range(2):
+        mirror.sync_refused_rows(spark, odd_dir, folder.path)
+    first, second = (run["tables"][0] for run in reports(folder.path, "sync_refused_rows"))
+    assert second == first | {"inserted": 0, "ignored": first["ignored"] + first["inserted"]} != first
+    refused = spark.read.parquet((folder / "refused/recent_trades/edition=0000000002-full").path)
+    assert refused.count() == first["refused"]
+
+
+def test_an_archive_keeps_its_rows_when_their_day_gains_more_and_survives_a_stop(spark, tmp_path, folder):
+    def run(*rows: tuple[int, int | None]) -> list[tuple]:
+        klines = [{"id": row_id, "ts_ms": day and day * 86_400_000} for row_id, day in rows]
+        data_dir = write_tables(tmp_path, dict.fromkeys(TABLE_COLUMNS, []) | {"klines": klines})
+        return rows_of(store_health.archive_old_rows(spark, data_dir, folder.path).select("id", "place"))
+
+    (folder / "store").write_text("klines", "a file where the table's folder should be")
+    with pytest.raises(Exception, match="store/klines"):
+        run((1, 7), (2, 8), (3, 10), (4, None))
+    Path(folder.path, "store/klines").unlink()
+    assert run((5, 7)) == [(1, "archive"), (2, "store"), (3, "store"), (4, "store"), (5, "archive")]
+
+
+def test_all_stages_bring_every_entry_to_its_mirror_once_although_a_table_was_broken(spark, odd_dir, folder):
+    (folder / "source").write_text("klines", "a file where the table's folder should be")
+    assert end_to_end.run_all_stages(spark, odd_dir, folder.path).select("table_name").distinct().count() == 4
+    Path(folder.path, "source/klines").unlink()
+    mirrors = end_to_end.run_all_stages(spark, odd_dir, folder.path)
+    assert mirrors.select("table_name", "id").dropna().distinct().count() == mirrors.count()
+    for feed in FEEDS:
+        times = [name for name, kind in feed.columns.items() if kind == "timestamp_ntz"]
+        rows = with_timestamps(mirrors.where(F.col("table_name") == feed.name), *times).select(*feed.columns)
+        assert_matches_sql(rows, odd_dir, f"load_{feed.name}")

@@ -6,12 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tapeline.batch.widening import OTHER_FIELDS, WideningTable
+from tapeline.functions.json_values import OTHER_FIELDS, other_fields
 from tapeline.operators.ranges import MAX_RANGES, covering_ranges
+from tapeline.sinks.journal import Journal
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, PartitionedTable, RollingTable, SnapshotTable
+from tapeline.sinks.searched import SearchedTable
 from tapeline.sinks.unseen import append_unseen, not_yet_in
-from tapeline.workspace import Folder, scratch_copy
+from tapeline.sinks.widening import WideningTable
+from tapeline.workspace import Folder, materialize, remove_scratch_tables, scratch_copy
 from tests.compare import rows_of
 
 COLUMNS = {"id": "bigint", "note": "string"}
@@ -70,6 +73,7 @@ def test_a_partitioned_write_replaces_only_its_partitions(folder, notes):
     table.replace(notes((1, "monday"), (2, "tuesday"), (3, None)))
     table.replace(notes((4, "tuesday"), (5, None)))
     assert rows_of(table.read()) == [(1, "monday"), (4, "tuesday"), (5, None)]
+    assert rows_of(folder.spark.read.parquet(folder.path)) == rows_of(table.read())
 
 
 @pytest.mark.parametrize("sort_by", [None, "id"])
@@ -144,19 +148,63 @@ def test_a_scratch_copy_is_removed_after_use(spark, notes):
     assert not Folder(spark, copy.inputFiles()[0]).exists()
 
 
-def test_a_widening_table_gains_only_fit_and_free_names(spark, folder):
-    def append(row_id: int, *fields: tuple[str, str]) -> WideningTable:
-        schema = f"id bigint, {OTHER_FIELDS} array<struct<key string, value string>>"
-        table = WideningTable(folder, {"id": "bigint"}, max_columns=4)
-        table.append(spark.createDataFrame([(row_id, list(fields))], schema))
+def test_cleaning_up_removes_only_the_sessions_own_scratch_tables(spark):
+    ours, theirs = spark.newSession(), spark.newSession()
+    files = [Folder(spark, materialize(session.range(1)).inputFiles()[0]) for session in (ours, theirs)]
+    remove_scratch_tables(ours)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_store_without_atomic_renames_is_refused(spark, notes):
+    with pytest.raises(OSError, match="atomically"):
+        AppendTable(Folder(spark, "s3a://example/table"), COLUMNS).append(notes((1, "a")))
+
+
+def test_a_journal_finds_its_last_entry(folder):
+    journal = Journal(folder)
+    assert journal.last() is None
+    for number in range(1, 20):
+        journal.add({"number": number})
+        assert journal.last() == Journal(folder).last() == {"number": number}
+
+
+def test_a_search_opens_few_files_however_many_batches_came_before(spark, folder, monkeypatch):
+    monkeypatch.setattr("tapeline.sinks.searched.MERGED_AT_ONCE", 3)
+    for batch in range(29):
+        SearchedTable(folder, {"id": "bigint"}, "id").append(spark.range(batch, batch + 1, numPartitions=1), str(batch))
+    monkeypatch.setattr(Folder, "names", None)
+    rows = SearchedTable(folder, {"id": "bigint"}, "id").read()
+    assert len(rows.inputFiles()) == 3
+    assert rows_of(rows) == rows_of(spark.read.parquet(folder.path).select("id")) == [(row,) for row in range(29)]
+
+
+def test_a_search_skips_the_large_runs_that_are_out_of_its_range(folder, notes, monkeypatch):
+    monkeypatch.setattr("tapeline.sinks.searched.SEALED_BYTES", 0)
+    table = SearchedTable(folder, COLUMNS, "id")
+    for batch, ids in {"a": [1, 10**12], "b": [10**9], "c": [None], "d": [5]}.items():
+        table.append(notes(*[(row_id, batch) for row_id in ids]), batch)
+    assert rows_of(table.read([(10**9, 10**10)]).select("note")) == [("b",), ("c",), ("d",)]
+    assert (table.read().count(), table.batch_count()) == (5, 4)
+
+
+def test_a_widening_table_gives_every_field_and_every_value_a_column(spark, folder):
+    def append(*objects: str) -> WideningTable:
+        fields = F.from_json("text", "map<string, variant>")
+        rows = spark.createDataFrame(zip(objects), "text string")
+        table = WideningTable.in_folder(folder, {"id": "bigint"})
+        row_id = fields["id"].cast("bigint").alias("id")
+        table.append(rows.select(row_id, other_fields(fields, ["id"]).alias(OTHER_FIELDS)))
         return table
 
-    append(1)
-    append(2, ("venue", "north"), ("venue", "again"), ("ID", "taken"), ("a.b", "unfit"))
-    table = append(3, ("fee", "1"), ("one_too_many", "2"))
-    assert table.added == ["venue", "fee"]
-    assert [tuple(row) for row in table.read().orderBy("id").collect()] == [
-        (1, {}, None, None),
-        (2, {"ID": "taken", "a.b": "unfit"}, "north", None),
-        (3, {"one_too_many": "2"}, None, "1"),
+    append('{"id": 1}')
+    append('{"id": 2, "fee": 1, "fee": "2", "ID": true, "a.b": [1], "rate": 1}', '{"id": 3, "rate": 0.5, "x": null}')
+    table = append('{"id": 4, "fee": "none", "x": 7}', '{"id": 5, "fee": 2}')
+    added = [("ID", "boolean"), ("a.b", "string"), ("fee", "bigint"), ("rate", "double"), ("x", "string")]
+    assert [(column.field, column.type) for column in table.added()] == [*added, ("fee", "string")]
+    assert rows_of(table.read()) == [
+        (1, None, None, None, None, None, None),
+        (2, True, "[1]", 1, 1.0, None, None),
+        (3, None, None, None, 0.5, None, None),
+        (4, None, None, None, None, "7", "none"),
+        (5, None, None, 2, None, None, None),
     ]

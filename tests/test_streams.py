@@ -151,6 +151,45 @@ def test_a_candle_is_final_exactly_an_hour_after_its_end(spark, tmp_path, folder
     assert rows_of(spark.read.parquet((folder / "late_trades").path).select("trade_id")) == [(4,), (6,)]
 
 
+@pytest.fixture
+def a_batch_per_file(monkeypatch) -> None:
+    monkeypatch.setattr("tapeline.sources.archive.BATCH_BYTES", 1)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", ["stream_candles_final", "stream_price_alerts"])
+def test_batches_that_are_not_in_the_order_of_arrival_lose_nothing(spark, tmp_path, folder, a_batch_per_file, job):
+    arrivals = odd_tables(seed=3)["change_messages"]
+    for part in range(3):
+        data_dir = write_tables(tmp_path, {"change_messages": arrivals[part::3]})
+    assert_matches_sql(JOBS[job](spark, data_dir, folder.path), data_dir, job)
+    assert len(list(Path(folder.path).glob("checkpoints/*/commits/[0-9]"))) == 3
+
+
+def test_a_trade_that_lands_after_its_candle_was_closed_is_set_aside(spark, tmp_path, folder):
+    for arrivals in ([trade(1, 0), trade(2, DAY)], [trade(1, 0), trade(3, MINUTE)]):
+        candles = live.stream_candles_final(spark, write_tables(tmp_path, {"change_messages": arrivals}), folder.path)
+    assert rows_of(candles.select("num_trades")) == [(1,)]
+    assert rows_of(spark.read.parquet((folder / "late_trades").path).select("trade_id")) == [(3,)]
+
+
+def test_an_endless_stream_is_told_each_time_that_it_has_caught_up(spark, tmp_path, folder, a_batch_per_file):
+    def land_two_files() -> None:
+        for _ in range(2):
+            write_tables(tmp_path, {"change_messages": [trade(1, 0)]})
+
+    def caught_up() -> None:
+        seen.append(table.batch_count())
+        (land_two_files if len(seen) < 2 else streams.stop)()
+
+    table, seen = AppendTable(folder / "topics", {"topic": "string"}), []
+    land_two_files()
+    with Streams(folder, "10 milliseconds") as streams:
+        messages = stream_messages(spark, str(tmp_path))
+        streams.each_batch("topics", messages, table.append, table.has_batch, caught_up=caught_up)
+    assert seen == [2, 4]
+
+
 def test_with_a_lateness_live_candles_forget_old_half_hours(spark, tmp_path, folder):
     def run(*arrivals: dict) -> list[tuple]:
         data_dir = write_tables(tmp_path, {"change_messages": list(arrivals)})
