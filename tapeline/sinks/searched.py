@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -62,20 +63,21 @@ class SearchedTable(AppendTable):
         return super().append(rows, batch)
 
     def _tidied(self, state: Entry) -> Entry:
-        """Seal the last run if it is large, or else merge the last runs if they are of a kind, until neither holds."""
+        """Seal the last run if it is large, or else merge it with its peers if they are many, until neither holds."""
         while runs := state["runs"]:
-            last, (names, sizes) = self.folder / runs[-1][0], zip(*runs[-MERGED_AT_ONCE:], strict=True)
-            if last.size() > SEALED_BYTES:
-                rows = self._load([last])
+            last, its_batches = runs[-1]
+            peers = dict(takewhile(lambda run: run[1] <= its_batches, reversed(runs)))
+            if (self.folder / last).size() > SEALED_BYTES:
+                rows = self._load([self.folder / last])
                 ranges = covering_ranges(rows, self.sort_by, SERIAL_BLOCK)
                 has_nulls = not rows.where(rows[self.sort_by].isNull()).isEmpty()
-                seal = {"run": names[-1], "ranges": ranges, "has_nulls": has_nulls, "before": state["sealed"]}
+                seal = {"run": last, "ranges": ranges, "has_nulls": has_nulls, "before": state["sealed"]}
                 state = state | {"runs": runs[:-1], "sealed": len(self._journal) + 1}
                 self._journal.add(state | {"seal": seal})
-            elif len(names) == MERGED_AT_ONCE and max(sizes) == sizes[-1]:
-                rows, merged = self._load([self.folder / name for name in names]), f"_runs/{uuid.uuid4().hex}"
+            elif len(peers) >= MERGED_AT_ONCE:
+                rows, merged = self._load([self.folder / name for name in peers]), f"_runs/{uuid.uuid4().hex}"
                 rows.orderBy(self.sort_by).write.parquet((self.folder / merged).path)
-                state = state | {"runs": [*runs[:-MERGED_AT_ONCE], [merged, sum(sizes)]]}
+                state = state | {"runs": [*runs[: -len(peers)], [merged, sum(peers.values())]]}
                 self._journal.add(state)
             else:
                 break
