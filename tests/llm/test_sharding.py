@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tapeline.llm import jobs
 from tapeline.llm.sharding import assign_shards, write_shards
 from tests.llm.made_up import bag, documents
 
@@ -45,3 +46,8 @@ def test_each_shard_is_one_file_and_in_the_manifest(spark, folder, corpora, corp
     assert sum(shard.n_rows for shard in manifest) == len(corpora[corpus])
     files = sorted(path.parent.name for path in Path(folder.path, "shards").rglob("*.parquet"))
     assert files == sorted(f"shard_id={shard.shard_id}" for shard in manifest if shard.n_bytes <= 300_000)
+
+
+def test_the_job_lists_every_document_of_the_sample_once(spark, sample_dir, corpora):
+    expected = [(doc_id, 0, "", len(text.encode()) + 8) for doc_id, text in corpora["sample"]]
+    assert bag(jobs.shard_documents(spark, sample_dir)) == bag(expected)
