@@ -140,3 +140,9 @@ def test_kafka_records_become_messages(spark):
 def test_a_subscription_starts_at_the_earliest_message_unless_told_otherwise():
     assert subscription([RECENT_TRADES], {}) == {"startingOffsets": "earliest", "subscribe": "cdc.market.recent_trades"}
     assert subscription(TABLES, {"startingOffsets": "latest"})["startingOffsets"] == "latest"
+
+
+def test_a_text_column_takes_a_json_number_as_the_text_of_its_value(spark):
+    sent = '{"op": "c", "after": {"id": 1, "symbol": 123, "price": 1234567890.12345678}}'
+    rows = current_rows(row_changes(messages(spark, LATEST_PRICES, [sent]), LATEST_PRICES), LATEST_PRICES)
+    assert rows_of(rows.select("symbol", "price")) == [("123", "1234567890.1234567")]
