@@ -3,6 +3,7 @@
 Nothing is shuffled, and no step takes more than a sort of one document's words.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from tapeline.llm.columns import let, whole_text, with_fields, words
 LINE_FAULTS = ("boilerplate", "navigation", "punctuation")
 
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
-_SYMBOLS = "#*$%&|<>"
+_SYMBOL = "[#*$%&|<>]"
+_SYMBOL_OR_DOUBLED_MARK = "[#*$%&|<>!?](?:(?<![!?])|(?<=!)!|(?<=[?])[?])"
 
 # Notices that sites and files repeat around their content.
 _BOILERPLATE = (
@@ -45,7 +47,7 @@ _MENU_ENTRIES = (
     "click here",
 )
 
-_MENU_SEPARATORS = "|»›·•"
+_MENU_SEPARATOR = "[|»›·•]"
 _SENTENCE_END = r"""[.!?…؟।]["')\]»”’]*+(?:\s|$)|[。！？]|:\s*+$"""
 
 
@@ -58,13 +60,6 @@ class QualityRules:
     max_lost_percent: int = 50
 
 
-def _count(text: Column, marks: str | list[str]) -> Column:
-    """How often any of the ``marks`` stands in ``text``."""
-    size = F.octet_length(text)
-    counts = ((size - F.octet_length(F.replace(text, F.lit(mark)))) / len(mark.encode()) for mark in marks)
-    return sum(counts).cast("bigint")
-
-
 def line_fault(line: Column) -> Column:
     """The first of the ``LINE_FAULTS`` that a line has, or null. A blank line has none.
 
@@ -75,8 +70,8 @@ def line_fault(line: Column) -> Column:
     """
     length = F.length(line)
 
-    def teems_with(marks: str | list[str], least: int, spacing: int) -> Column:
-        return _count(line, marks) >= F.greatest(F.lit(least), length / spacing)
+    def teems_with(pattern: str, least: int, spacing: int) -> Column:
+        return F.regexp_count(line, F.lit(pattern)) >= F.greatest(F.lit(least), length / spacing)
 
     notice = (length <= 200) & line.rlike(f"(?i){'|'.join(_BOILERPLATE)}")
     menu = (length <= 40) & line.rlike(rf"(?i)^\W*(?:{'|'.join(_MENU_ENTRIES)})[^\w.]*$")
@@ -84,27 +79,39 @@ def line_fault(line: Column) -> Column:
     return (
         F.when(~line.rlike(_WORD_CHARACTER), None)
         .when(notice, "boilerplate")
-        .when(menu | teems_with(_MENU_SEPARATORS, 2, 25), "navigation")
-        .when(unfinished | teems_with([*_SYMBOLS, "!!", "??"], 3, 20), "punctuation")
+        .when(menu | teems_with(_MENU_SEPARATOR, 2, 25), "navigation")
+        .when(unfinished | teems_with(_SYMBOL_OR_DOUBLED_MARK, 3, 20), "punctuation")
     )
 
 
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``entries`` whose ``key`` another one has too. The key must lead their order."""
+
+    def among(in_order: Column) -> Column:
+        return F.filter(in_order, lambda entry, at: key(entry).isin([key(F.get(in_order, at + by)) for by in (-1, 1)]))
+
+    return let(F.sort_array(entries), among)
+
+
 def _repeated_words(all_words: Column) -> Column:
-    """How many words lie in a run of three that the text has more than once."""
-    runs = F.size(all_words) - 2
-    numbered = F.transform(
-        F.sequence(F.lit(1), runs),
-        lambda start: F.struct(F.concat_ws(" ", F.slice(all_words, start, 3)).alias("run"), start.alias("start")),
-    )
+    """How many words lie in a run of three that the text has more than once.
+
+    Runs are first sorted as numbers, with a hash above their start. Only those that share a hash are
+    then compared as text.
+    """
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["run"].isin(F.get(in_order, place - 1)["run"], F.get(in_order, place + 1)["run"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*[F.get(all_words, start + step) for step in range(3)]), 32) + start
 
-        return F.filter(in_order, has_twin)["start"]
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(all_words, start + 1, 3)).alias("run"), start.alias("start"))
 
-    positions = F.transform(let(F.sort_array(numbered), repeated_starts), lambda start: F.sequence(start, start + 2))
-    return F.when(runs > 1, F.size(F.array_distinct(F.flatten(positions)))).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(all_words) - 3), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect["run"])
+    positions = F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.when(F.size(all_words) > 3, F.size(F.array_distinct(F.flatten(positions)))).otherwise(0)
 
 
 def _word_figures(all_words: Column) -> Column:
@@ -144,4 +151,4 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     failed = (F.col("n_words") < rules.min_words) | repetitive
     kept = ~failed & (100 * lost <= rules.max_lost_percent * F.length(text).cast("bigint"))
     verdict = {"lost_chars": lost, "base_failed": failed, "kept": kept}
-    return docs.withColumns({"n_symbols": _count(text, _SYMBOLS)} | verdict)
+    return docs.withColumns({"n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint")} | verdict)

@@ -68,7 +68,7 @@ def test_a_document_may_lose_half_of_its_characters_but_no_more(spark):
 def test_a_filter_on_a_very_long_text_computes_everything_once(spark):
     kept = assess(documents(spark, [(1, prose(1, 300_000, vocabulary=10**7))])).where("kept").select("n_words")
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("sort_array") == 1 and not re.search("Python|Arrow|Pandas", plan)
+    assert plan.count("flatten(") == 1 and not re.search("Python|Arrow|Pandas", plan)
     assert bag(kept) == bag([(300_000,)])
 
 
