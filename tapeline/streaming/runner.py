@@ -65,6 +65,7 @@ class Streams:
             self.stop()
 
     def stop(self) -> None:
+        """Stop all queries. Use this rather than a query's own method, after which it would seem to have caught up."""
         self._cycles = {}
         for query in list(self.queries):
             query.stop()
