@@ -3,7 +3,7 @@
 One pass numbers the words and a second counts the n-grams of the highest order. Each lower order is
 summed from the one above it. N-grams are dealt to shards by their own hash and summed before every
 shuffle, so neither a common word nor a common history crowds a task. The task that has summed a shard
-writes it, and the driver sees only a few totals.
+writes it, and only a few totals are collected.
 """
 
 from functools import partial

@@ -150,5 +150,5 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
     kept = ~failed & (100 * lost <= rules.max_lost_percent * F.length(text).cast("bigint"))
-    verdict = {"lost_chars": lost, "base_failed": failed, "kept": kept}
-    return docs.withColumns({"n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint")} | verdict)
+    outcome = {"lost_chars": lost, "base_failed": failed, "kept": kept}
+    return docs.withColumns({"n_symbols": F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint")} | outcome)
