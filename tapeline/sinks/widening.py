@@ -79,7 +79,7 @@ class WideningTable:
             return self._table_with(self._columns()).append(with_map.withColumns(values), batch)
 
     def _widen_for(self, rows: DataFrame) -> None:
-        """The driver gets a row per distinct field, which is no more than the table has columns."""
+        """This collects a row per distinct field, which is no more than the table has columns."""
         fields = rows.select(F.inline(OTHER_FIELDS)).groupBy("key").agg(F.collect_set("value.kind")).collect()
         added = self.added()
         known, names = len(added), {"batch", *map(str.lower, self._columns())}
