@@ -7,12 +7,15 @@ a ``kind``, a ``role`` and a ``text``:
   After each of them the turn has the event's text, often empty.
 - ``delta`` appends streamed text.
 - ``delete`` withdraws the turn, until a later event of the first three kinds brings it back.
+
+The log is shuffled once, by conversation and part of it. Sorting, folding and rendering all happen there.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.columns import whole_text
+from tapeline.llm.staging import staged
 from tapeline.operators.joins import join_summary
 
 # A turn is rendered as OPEN, its role, SAYS, its text and CLOSE.
@@ -20,7 +23,14 @@ OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 
 TURNS_PER_PART = 1024
 
+# The events of a turn that has about so many are compacted by many tasks before they meet in one.
+CROWDED_TURN = 100_000
+
+# Crowded turns are told from a sample that has so many events of each. It decides no result, only the way to it.
+_SAMPLED_EVENTS = 50
+
 _RESTARTS = ("message", "edit", "regenerate", "delete")
+_PART = ("conv_id", "part")
 
 
 def escaped(text: Column) -> Column:
@@ -33,77 +43,114 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def final_messages(events: DataFrame) -> DataFrame:
-    """Fold the events into ``conv_id``, ``turn``, ``role`` and ``text`` of every turn that stands at the end.
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)
 
-    Whatever precedes a turn's last restart is void, so it is reduced away before anything is gathered:
-    a task holds only the deltas of a final text, however often that was edited or regenerated.
 
-    A turn has the last role that was given in an event other than a delta, or the empty one. A null text
-    counts as empty and a null ``seq`` as the earliest. At equal ``seq``, a restart precedes the deltas,
-    and otherwise kind and text decide. A repeated event counts once. A null ``conv_id`` or ``turn`` is
-    a value like any other. Events of an unknown kind and other columns are ignored.
-    """
-    events = events.select(
-        F.struct("conv_id", "turn").alias("message"),
+def _known_events(events: DataFrame) -> DataFrame:
+    return events.where(F.col("kind").isin("delta", *_RESTARTS)).select(
+        "conv_id",
+        "turn",
         F.coalesce(F.col("seq").cast("bigint"), F.lit(-(1 << 63))).alias("seq"),
         "kind",
-        "role",
+        F.when(F.col("kind") != "delta", F.col("role")).alias("role"),
         whole_text().alias("text"),
     )
-    restarts = events.where(F.col("kind").isin(*_RESTARTS)).groupBy("message")
-    restarts = restarts.agg(
-        F.max(F.struct("seq", "kind", "text")).alias("restart"),
+
+
+def _last_restart_and_role() -> list[Column]:
+    return [
+        F.max(F.when(F.col("kind") != "delta", F.struct("seq", "kind", "text"))).alias("restart"),
         F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"].alias("role"),
-    )
-    deltas = events.where("kind = 'delta'").select("message", F.struct("seq", "text").alias("delta"))
+    ]
+
+
+def _compacted(events: DataFrame) -> DataFrame:
+    """Of each ``message``, the last restart and the distinct deltas since, without bringing its events together."""
+    restarts = events.where("kind != 'delta'").groupBy("message").agg(*_last_restart_and_role())
+    deltas = events.where("kind = 'delta'").select("message", "seq", "kind", "text").distinct()
     deltas = join_summary(deltas, restarts.select("message", F.col("restart.seq").alias("since")), ["message"], "left")
-    standing = restarts.unionByName(deltas.where("since IS NULL OR delta.seq >= since"), allowMissingColumns=True)
-    folded = standing.groupBy("message").agg(
-        F.max("restart").alias("restart"),
-        F.max("role").alias("role"),
-        F.sort_array(F.collect_set("delta")).alias("deltas"),
-    )
+    standing = deltas.where("since IS NULL OR seq >= since").select("message.*", "seq", "kind", "text")
+    return restarts.select("message.*", "restart.*", "role").unionByName(standing, allowMissingColumns=True)
+
+
+def _without_crowds(events: DataFrame) -> DataFrame:
+    """A log with the same outcome, in which the events of every ``CROWDED_TURN`` are compacted."""
+    keyed, share = events.withColumn("message", F.struct("conv_id", "turn")), min(1.0, _SAMPLED_EVENTS / CROWDED_TURN)
+    counts = keyed.select("message").sample(share, seed=0).groupBy("message").count()
+    crowded = staged(counts.where(F.col("count") >= share * CROWDED_TURN))
+    if crowded.isEmpty():
+        return events
+    others = keyed.join(crowded, "message", "left_anti").drop("message")
+    return others.unionByName(_compacted(keyed.join(crowded, "message", "left_semi")))
+
+
+def _folded(events: DataFrame, turns_per_part: int) -> DataFrame:
+    log = _without_crowds(_known_events(events)).withColumn("part", _part(turns_per_part)).repartition(*_PART)
+    newer = Window.partitionBy(*_PART, "turn").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, 0)
+    log = log.withColumn("since", F.max(F.when(F.col("kind") != "delta", F.col("seq"))).over(newer))
+    standing = F.when(F.expr("kind = 'delta' AND (since IS NULL OR seq >= since)"), F.struct("seq", "text"))
+    deltas = F.sort_array(F.collect_set(standing)).alias("deltas")
+    folded = log.groupBy(*_PART, "turn").agg(*_last_restart_and_role(), deltas)
     return folded.where("restart.kind IS DISTINCT FROM 'delete'").select(
-        "message.*",
+        *_PART,
+        "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.concat_ws("", "restart.text", "deltas.text").alias("text"),
     )
 
 
-def render(messages: DataFrame, learn_to_stop: bool = False, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Render ``final_messages`` as ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
-
-    A span has the ``start``, from 0, and the ``length`` in code points of an assistant's text, and with
-    ``learn_to_stop`` of the mark that closes it too. A row holds the turns whose number divided by
-    ``turns_per_part`` is its ``part``, so an endless conversation is spread over many rows and tasks.
-    A null turn comes last, in a null part.
-    """
+def _rendered(messages: DataFrame, learn_to_stop: bool) -> DataFrame:
     head, body = F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit(SAYS)), escaped(F.col("text"))
     turns = messages.select(
-        "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        *_PART,
         "turn",
         (F.col("role") == "assistant").alias("learned"),
         F.length(head).alias("head_chars"),
         F.concat(head, body, F.lit(CLOSE)).alias("formatted"),
     )
-    end = F.sum(F.length("formatted")).over(Window.partitionBy("conv_id", "part").orderBy("turn"))
+    so_far = Window.partitionBy(*_PART).orderBy("turn", "formatted").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length("formatted")).over(so_far)
     with_close = (F.length("formatted") - F.col("head_chars")).cast("bigint")
     length = with_close if learn_to_stop else with_close - len(CLOSE)
     span = F.struct((end - with_close).alias("start"), length.alias("length"))
     turns = turns.withColumn("span", F.when(F.col("learned"), span))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "formatted", "span"))).alias("turns")
-    return (
-        turns.groupBy("conv_id", "part")
-        .agg(in_order)
-        .select(
-            "conv_id",
-            "part",
-            F.concat_ws("", "turns.formatted").alias("formatted"),
-            F.array_compact("turns.span").alias("loss_spans"),
-        )
-    )
+    formatted, spans = F.concat_ws("", "turns.formatted"), F.array_compact("turns.span")
+    return turns.groupBy(*_PART).agg(in_order).select(*_PART, formatted.alias("formatted"), spans.alias("loss_spans"))
+
+
+def final_messages(events: DataFrame) -> DataFrame:
+    """Fold the events into ``conv_id``, ``turn``, ``role`` and ``text`` of every turn that stands at the end.
+
+    Whatever precedes a turn's last restart is void and is never gathered: a task holds only the deltas
+    of a final text, however often that was edited or regenerated.
+
+    A turn has the last role that was given in an event other than a delta, or the empty one. A null text
+    counts as empty and a null ``seq`` as the earliest. At equal ``seq``, a restart precedes the deltas,
+    and otherwise kind and text decide. A repeated event counts once. A null ``conv_id`` or ``turn`` is
+    a value like any other. Events of an unknown kind and other columns are ignored.
+    """
+    return _folded(events, TURNS_PER_PART).drop("part")
+
+
+def render(messages: DataFrame, learn_to_stop: bool = False, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Render finished messages as ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
+
+    A span has the ``start``, from 0, and the ``length`` in code points of an assistant's text, and with
+    ``learn_to_stop`` of the mark that closes it too. A row holds the turns whose number divided by
+    ``turns_per_part`` is its ``part``, so an endless conversation is spread over many rows and tasks.
+
+    A null turn comes last, in a null part, and a null role or text counts as empty. Messages of one
+    turn are all rendered, in the order of their rendering. Other columns are ignored.
+    """
+    filled = {"part": _part(turns_per_part), "role": F.coalesce("role", F.lit("")), "text": whole_text()}
+    return _rendered(messages.withColumns(filled), learn_to_stop)
+
+
+def render_log(events: DataFrame, learn_to_stop: bool = False, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """What ``render`` makes of the log's ``final_messages``, without a shuffle between the two."""
+    return _rendered(_folded(events, turns_per_part), learn_to_stop)
 
 
 def parsed_turns(formatted: Column) -> Column:

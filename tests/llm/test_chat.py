@@ -32,17 +32,42 @@ def replayed(events: list[tuple]) -> list[tuple]:
     return [(*message, roles.get(message, (0, ""))[1], text) for message, text in texts.items() if text is not None]
 
 
-@pytest.mark.parametrize("size", [600, 0])
-def test_folding_equals_replaying(spark, size):
+def random_events(size: int) -> list[tuple]:
     rng = random.Random(1)
     kinds = ["message", "edit", "regenerate", "delete", "typing", None, *["delta"] * 9]
     choices = [[None, *range(9)], [None, *range(6)], [None, *range(20)], kinds, ["user", "assistant", None]]
     events = [(*map(rng.choice, choices), rng.choice([None, *HOSTILE])) for _ in range(size)]
-    events += events[:100]
-    log = spark.createDataFrame(events, EVENTS).withColumns(dict.fromkeys(["message", "delta", "since"], F.lit(0)))
+    return events + events[:100]
+
+
+@pytest.mark.parametrize(("size", "crowded"), [(600, chat.CROWDED_TURN), (600, 10), (0, chat.CROWDED_TURN)])
+def test_folding_equals_replaying(spark, monkeypatch, size, crowded):
+    monkeypatch.setattr(chat, "CROWDED_TURN", crowded)
+    events = random_events(size)
+    clashing = dict.fromkeys(["message", "delta", "since", "part", "count"], F.lit(0))
+    log = spark.createDataFrame(events, EVENTS).withColumns(clashing)
     assert bag(chat.final_messages(log)) == bag(replayed(events))
 
 
+def test_a_log_is_folded_and_rendered_in_one_shuffle(spark):
+    events = random_events(600)
+    rendered = chat.render_log(spark.createDataFrame(events, EVENTS), turns_per_part=4)
+    plan = rendered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert not re.search("Python|Arrow|Pandas", plan)
+    expected = chat.render(spark.createDataFrame(replayed(events), MESSAGES), turns_per_part=4)
+    assert sorted(rendered.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_tied_repeated_and_null_messages_keep_the_mask_in_place(spark):
+    turns = [("assistant", "b"), ("user", "c"), ("assistant", "aaa"), ("assistant", "b"), (None, None)]
+    rendered = chat.render(spark.createDataFrame([(1, 0, *turn) for turn in turns], MESSAGES))
+    [(_, _, formatted, spans)] = rendered.collect()
+    assert formatted.count(chat.OPEN) == len(turns)
+    assert [formatted[start : start + length] for start, length in spans] == ["aaa", "b", "b"]
+    assert len(set(spans)) == 3
+
+
 def test_any_texts_and_roles_are_read_back_from_the_rendering(spark):
     rng = random.Random(2)
     roles = ["user", "assistant", "assistant", "", "<says>\n"]
