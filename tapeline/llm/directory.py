@@ -44,6 +44,19 @@ def _level(sizes: DataFrame, bits: int, depths: range, limit: int) -> DataFrame:
     return staged(level.withColumn("level", F.lit(depths[-1])))
 
 
+def _with_first_page(slots: DataFrame, depth: int) -> DataFrame:
+    """Add how many pages precede each slot's bucket. A deep directory is summed up in sections, side by side."""
+    # ``counted`` holds a bucket's pages at just one of its slots.
+    own, in_order = F.col("pages"), Window.orderBy("low")
+    if depth <= _SHALLOW_BITS:
+        return slots.withColumn("first_page", F.sum("counted").over(in_order) - own)
+    slots = staged(slots.repartitionByRange("low").withColumn("section", F.spark_partition_id()))
+    sections = slots.groupBy("section").agg(F.sum("counted").alias("pages"))
+    sections = sections.select("section", (F.sum(own).over(Window.orderBy("section")) - own).alias("earlier"))
+    through = F.col("earlier") + F.sum("counted").over(in_order.partitionBy("section"))
+    return slots.join(sections, "section").withColumn("first_page", through - own)
+
+
 def _directory(sizes: DataFrame, bits: int, limit: int) -> tuple[DataFrame, list[int]]:
     """The slots of all levels with their buckets, numbered in the order of the keys, and the depths of the levels."""
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
@@ -56,10 +69,10 @@ def _directory(sizes: DataFrame, bits: int, limit: int) -> tuple[DataFrame, list
         depths = range(depths.stop, min(bits + 1, depths.stop + _BITS_PER_LEVEL))
 
     slots = union_all(list(levels.values())).where("bucket IS NOT NULL").select("level", "slot", "bucket.*")
-    # This window has a row per slot, not per document. A bucket's pages count at the slot of its lowest key.
     pages = F.ceil(F.col("rows") / F.col("rows_per_page"))
     counted = F.when(F.expr(f"shiftright(low, {bits} - level) = slot"), pages).otherwise(0)
-    return staged(slots.withColumn("first_page", F.sum(counted).over(Window.orderBy("low")) - pages)), list(levels)
+    slots = slots.withColumns({"pages": pages, "counted": counted})
+    return staged(_with_first_page(slots, max(levels))), list(levels)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
