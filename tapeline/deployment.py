@@ -11,7 +11,7 @@ the file. ``work_dir`` takes stream progress, rejects, reports and the live view
 import os
 import time
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -32,7 +32,7 @@ from tapeline.parallel import Outcome, for_each_table
 from tapeline.sinks.connector import ConnectorTable, Table
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sinks.keyed import KeyedTable
-from tapeline.sinks.parquet import AppendTable, no_rows
+from tapeline.sinks.parquet import AppendTable, no_rows, publish
 from tapeline.sinks.widening import WideningTable
 from tapeline.sources.archive import on_topics, stream_files
 from tapeline.sources.exchange import fetch, run_requests
@@ -125,11 +125,17 @@ class Deployment:
         """Add the store's new ids to the five mirrors, which are created if they are missing.
 
         The section ``constraints`` may name each table's ``unique`` and ``required`` columns. A row that
-        conflicts is ignored, and one that lacks a required column is kept under ``refused``.
+        conflicts is ignored, and one that lacks a required column is kept under ``refused``. One that a
+        database turns down for any other reason is kept under ``turned_down``, and counts as refused too.
         """
 
         def copy(table: TableSpec) -> dict[str, int]:
-            mirror, store = self._table("mirror", table.name, table.stored), self._store(table)
+            def set_aside(rows: DataFrame) -> None:
+                nonlocal turned_down
+                turned_down = publish(rows, self._work_folder / "turned_down" / table.name).count()
+
+            turned_down = 0
+            mirror, store = self._table("mirror", table.name, table.stored, set_aside), self._store(table)
             mirror.append(no_rows(self.spark, table.stored))
             constraints = self.settings.get("constraints", {}).get(table.name, {})
             required, unique = ["id", *constraints.get("required", ())], constraints.get("unique", ())
@@ -138,7 +144,7 @@ class Deployment:
             with (nullcontext if is_keyed else scratch_copy)(store.read()) as offered:
                 rows, refused = set_refused_aside(offered, required, self._work_folder / "refused" / table.name)
                 counts = insert_or_ignore(rows if is_keyed else first_of_each_id(rows, "ts_ms"), mirror, unique=unique)
-                return counts | {"refused": refused.count()}
+                return counts | {"ignored": counts["ignored"] - turned_down, "refused": refused.count() + turned_down}
 
         outcomes = for_each_table(self.spark, copy, self._tables)
         report(self._work_folder, "bridge", tables=outcomes)
@@ -182,12 +188,14 @@ class Deployment:
             return stream_topics(self.spark, [table], options)
         return on_topics(stream_files(self.spark, options.pop("path"), MESSAGE_COLUMNS, **options), table)
 
-    def _table(self, section: str, name: str, columns: Columns) -> Table:
+    def _table(
+        self, section: str, name: str, columns: Columns, set_aside: Callable[[DataFrame], object] | None = None
+    ) -> Table:
         kind, options = self._section(section, name)
         if kind == "parquet":
             return AppendTable(Folder(self.spark, options["path"]), columns)
         if kind == "jdbc":
-            return JdbcTable(self.spark, columns, options)
+            return JdbcTable(self.spark, columns, options, set_aside)
         return ConnectorTable(self.spark, kind, columns, options)
 
     def _source(self, feed: Feed, with_id: bool) -> Table:

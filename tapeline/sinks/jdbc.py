@@ -7,9 +7,10 @@ staging table in parallel, and one transaction then moves one copy of each task'
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 
 import pandas as pd
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +21,40 @@ from tapeline.sinks.parquet import no_rows
 # ``numPartitions`` is the number of connections that the database gets at a time.
 _DEFAULTS = {"numPartitions": "32", "batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 
+# The standard classes of SQLSTATE that blame a row: a data exception and a violated constraint.
+_REFUSALS = ("22", "23")
+
+_MAX_REFUSED = 1000
+
 
 class JdbcTable:
-    """The table ``dbtable`` at ``url``. The ``options`` are those of Spark's JDBC source, and ``stagingTable``.
+    """The table ``dbtable`` at ``url``. The ``options`` are those of Spark's JDBC source, and two more.
 
     An append creates the table or adds the columns that it lacks. It is atomic, and a named batch is
     appended once: the transaction that adds its rows also enters its name in a table of batches. The
     names of that table and of the staging tables begin with ``stagingTable``, or else with ``dbtable``.
     Set it to keep them out of a schema that a log connector watches.
+
+    A row that the database refuses undoes its append. With ``set_aside``, such rows are passed to that
+    function instead, with the database's ``reason``, and the others are added. Each takes some dozens of
+    statements to find, so an append with more than ``maxRefused`` of them still fails as a whole.
     """
 
-    def __init__(self, spark: SparkSession, columns: Columns, options: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        columns: Columns,
+        options: Mapping[str, str],
+        set_aside: Callable[[DataFrame], object] | None = None,
+    ):
         self.spark = spark
         self.columns = columns
         self.name = options["dbtable"]
         self._options = _DEFAULTS | dict(options)
         self._staging_prefix = self._options.pop("stagingTable", self.name)
         self._batches = f"{self._staging_prefix}_batches"
+        self._max_refused = int(self._options.pop("maxRefused", _MAX_REFUSED))
+        self._set_aside = set_aside
 
     def read(self) -> DataFrame:
         """Scan the named columns, in parallel ranges of ``id`` unless the options name a ``partitionColumn``."""
@@ -56,17 +74,60 @@ class JdbcTable:
         if batch and self.has_batch(batch):
             return 0
         self._create_or_widen()
+        with self._staged(rows.select(*self.columns)) as staging:
+            try:
+                return self._move_all(staging, batch)
+            except Py4JJavaError as error:
+                if not (self._set_aside and _refusal(error)):
+                    raise
+            return self._move_accepted(staging, batch)
+
+    def _insert_from(self, staging: str) -> str:
         names = ", ".join(f'"{name}"' for name in self.columns)
-        with self._staged(rows.select(*self.columns)) as staging, self._transaction() as execute:
-            if batch:
-                execute(f"INSERT INTO {self._batches} VALUES (?)", batch)
+        return f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging} AS staged"
+
+    def _enter(self, execute: Callable[..., int], batch: str | None) -> None:
+        if batch:
+            execute(f"INSERT INTO {self._batches} VALUES (?)", batch)
+
+    def _move_all(self, staging: str, batch: str | None) -> int:
+        with self._transaction() as execute:
+            self._enter(execute, batch)
             return execute(
-                f"""INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging} AS staged
+                f"""{self._insert_from(staging)}
                 JOIN (SELECT "_part", MIN("_attempt") AS "_attempt" FROM {staging} GROUP BY "_part") AS firsts
                 ON staged."_part" = firsts."_part" AND staged."_attempt" = firsts."_attempt"
                 """
             )
 
+    def _move_accepted(self, staging: str, batch: str | None) -> int:
+        """Halve every range of staged rows that is refused, down to the rows at fault, in one transaction."""
+        with self._transaction() as execute:
+            firsts = f'SELECT MIN("_attempt") FROM {staging} GROUP BY "_part"'
+            execute(f'DELETE FROM {staging} WHERE "_attempt" NOT IN ({firsts})')
+            execute(f'CREATE INDEX rows_{uuid.uuid4().hex[:12]} ON {staging} ("_row")')
+        ranges = [self._load(f'(SELECT MIN("_row") AS low, MAX("_row") AS high FROM {staging}) AS extent').first()]
+        moved, reasons = 0, {}
+        with self._transaction(savepoints=True) as execute:
+            self._enter(execute, batch)
+            while ranges:
+                low, high = ranges.pop()
+                try:
+                    moved += execute(f'{self._insert_from(staging)} WHERE "_row" BETWEEN ? AND ?', low, high)
+                except Py4JJavaError as error:
+                    if not (reason := _refusal(error)) or (low == high and len(reasons) == self._max_refused):
+                        raise
+                    if low == high:
+                        reasons[low] = reason
+                    else:
+                        middle = (low + high) // 2
+                        ranges += [(middle + 1, high), (low, middle)]
+            # They are set aside before the commit, so that a crash cannot lose them.
+            rows = self._load(staging).where(F.col("_row").isin(list(reasons)))
+            refused = self.spark.createDataFrame(list(reasons.items()), "_row bigint, reason string")
+            self._set_aside(rows.join(refused, "_row").select(*self.columns, "reason"))
+        return moved
+
     def _load(self, table: str, **options: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options_for(table) | options).load()
 
@@ -93,7 +154,7 @@ class JdbcTable:
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """The name of a new table that holds ``rows`` while the block runs."""
         staging = f"{self._staging_prefix}_{uuid.uuid4().hex[:12]}"
-        marked = _with_task_attempt(rows)
+        marked = _with_task_attempt(rows.withColumn("_row", F.monotonically_increasing_id()))
         self._create_if_missing(staging, dict(marked.dtypes))
         try:
             self._save(marked, staging)
@@ -103,18 +164,22 @@ class JdbcTable:
                 execute(f"DROP TABLE {staging}")
 
     @contextmanager
-    def _transaction(self) -> Iterator[Callable[..., int]]:
-        """A function that runs a statement with text parameters. All are committed together, or none is."""
+    def _transaction(self, savepoints: bool = False) -> Iterator[Callable[..., int]]:
+        """A function that runs a statement with its parameters. All are committed together, or none is.
+
+        With ``savepoints``, a statement that fails is undone by itself and the transaction can go on.
+        """
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._options)
         with closing(java.sql.DriverManager.getConnection(self._options["url"], properties)) as connection:
 
-            def execute(sql: str, *parameters: str) -> int:
+            def execute(sql: str, *parameters: str | int) -> int:
                 with closing(connection.prepareStatement(sql)) as statement:
                     for place, parameter in enumerate(parameters, start=1):
-                        statement.setString(place, parameter)
-                    return statement.executeLargeUpdate()
+                        (statement.setString if isinstance(parameter, str) else statement.setLong)(place, parameter)
+                    with _savepoint(connection) if savepoints else nullcontext():
+                        return statement.executeLargeUpdate()
 
             connection.setAutoCommit(False)
             try:
@@ -125,6 +190,25 @@ class JdbcTable:
             connection.commit()
 
 
+@contextmanager
+def _savepoint(connection) -> Iterator[None]:
+    savepoint = connection.setSavepoint()
+    try:
+        yield
+    except Py4JJavaError:
+        connection.rollback(savepoint)
+        raise
+    finally:
+        connection.releaseSavepoint(savepoint)
+
+
+def _refusal(error: Py4JJavaError) -> str | None:
+    """The database's message if it blames a row, and nothing for any other error."""
+    cause = error.java_exception
+    state = cause.getSQLState() if "getSQLState" in dir(cause) else None
+    return cause.getMessage() if state and state.startswith(_REFUSALS) else None
+
+
 def _column_type(dialect, rows: DataFrame, name: str) -> str:
     """The database's type for a column, as Spark would choose it when it creates a table."""
     utilities = rows.sparkSession._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils

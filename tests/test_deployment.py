@@ -16,6 +16,7 @@ from tapeline.operators.changes import state_columns
 from tapeline.operators.envelopes import create_messages
 from tapeline.operators.payloads import KLINES_FEED
 from tapeline.sinks.jdbc import JdbcTable
+from tapeline.sinks.parquet import SnapshotTable
 from tapeline.streaming.views import VIEWS
 from tests.compare import assert_matches_sql, reports, rows_of
 from tests.made_up import MIDNIGHT, change, message, response, write_tables
@@ -60,6 +61,26 @@ def test_creates_travel_through_an_outside_store_into_a_database(spark, tmp_path
     assert mirror.rdd.getNumPartitions() == 4
 
 
+def test_a_row_that_the_mirror_turns_down_does_not_hold_up_the_others(spark, tmp_path, folder, database):
+    messages = [message(LATEST_PRICES, number, change("c", id=number)) for number in range(5)]
+    settings = {
+        "work_dir": folder.path,
+        "topics": {"path": write_tables(tmp_path, {"change_messages": messages}) + "/change_messages.parquet"},
+        "store": {"path": f"{tmp_path}/store/${{table}}"},
+        "mirror": database | {"dbtable": "${table}"},
+    }
+    mirror = JdbcTable(spark, LATEST_PRICES.stored, {"url": database["url"], "dbtable": LATEST_PRICES.name})
+    with mirror._transaction() as execute:
+        execute(f'CREATE TABLE {mirror.name} ("id" BIGINT CHECK ("id" <> 3))')
+    deployment = Deployment(spark, settings)
+    deployment.ingest()
+    for expected in ([4, 0, 1], [0, 4, 1]):
+        outcome = deployment.bridge()[-1]
+        assert [outcome[count] for count in ("inserted", "ignored", "refused")] == expected
+    assert rows_of(mirror.read().select("id")) == [(0,), (1,), (2,), (4,)]
+    assert rows_of(SnapshotTable(folder / "turned_down" / mirror.name, {"id": "bigint"}).read()) == [(3,)]
+
+
 def test_the_command_line_replicates_all_changes(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setenv("LAKE", str(tmp_path))
     file = tmp_path / "deployment.toml"

@@ -21,6 +21,17 @@ def table(spark, url) -> JdbcTable:
     return JdbcTable(spark, {"id": "bigint"}, {"url": url, "dbtable": "numbers", "numPartitions": "2"})
 
 
+@pytest.fixture
+def committing_twice(monkeypatch) -> None:
+    save = JdbcTable._save
+
+    def save_twice(*arguments, **options) -> None:
+        for _ in range(2):
+            save(*arguments, **options)
+
+    monkeypatch.setattr(JdbcTable, "_save", save_twice)
+
+
 def test_a_batch_is_appended_once_and_leaves_no_staging_table(spark, url, table):
     assert [table.append(spark.range(3), "it's first") for _ in range(2)] == [3, 0]
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
@@ -57,14 +68,44 @@ def test_a_refused_row_takes_the_whole_batch_back(spark, url, table):
     assert not table.has_batch("first")
 
 
-def test_tasks_that_commit_twice_add_their_rows_once(spark, table, monkeypatch):
-    save = JdbcTable._save
+def guarded_table(spark, url: str, set_aside, **options: str) -> JdbcTable:
+    """A table whose ids must be unique and not negative."""
+    table = JdbcTable(spark, {"id": "bigint"}, {"url": url, "dbtable": "numbers", **options}, set_aside)
+    with table._transaction() as execute:
+        execute('CREATE TABLE numbers ("id" INTEGER PRIMARY KEY CHECK ("id" >= 0))')
+    return table
 
-    def save_twice(*arguments, **options) -> None:
-        for _ in range(2):
-            save(*arguments, **options)
 
-    monkeypatch.setattr(JdbcTable, "_save", save_twice)
+def test_refused_rows_can_be_set_aside_while_the_others_are_added(spark, url, committing_twice):
+    refused = []
+    table = guarded_table(spark, url, lambda rows: refused.extend(rows.collect()), maxRefused="4", numPartitions="2")
+    rows = spark.createDataFrame(zip([-1, *range(50), 2**31, 7, None, 50]), "id bigint")
+    assert [table.append(rows, "first") for _ in range(2)] == [51, 0]
+    assert rows_of(table.read()) == list(zip(range(51)))
+    expected = {-1: "check constraint", 2**31: "outside the range", 7: "duplicate key", None: "NULL"}
+    assert len(refused) == len(expected)
+    assert all(words in dict(refused)[number] for number, words in expected.items())
+
+
+def test_too_many_refused_rows_take_the_whole_batch_back(spark, url):
+    table = guarded_table(spark, url, pytest.fail, maxRefused="2")
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        table.append(spark.range(5, -4, -1), "first")
+    assert rows_of(table.read()) == []
+    assert not table.has_batch("first")
+
+
+def test_nothing_is_added_unless_the_refused_rows_are_safe(spark, url):
+    def fail(_) -> None:
+        raise OSError("disk full")
+
+    table = guarded_table(spark, url, fail)
+    with pytest.raises(OSError, match="disk full"):
+        table.append(spark.range(-1, 5))
+    assert rows_of(table.read()) == []
+
+
+def test_tasks_that_commit_twice_add_their_rows_once(spark, table, committing_twice):
     repeated_values = spark.range(6, numPartitions=3).select((F.col("id") * 0).alias("id"))
     assert table.append(repeated_values) == 6
     assert rows_of(table.read()) == [(0,)] * 6
