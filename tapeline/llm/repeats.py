@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +51,10 @@ class Census:
     def of_about(cls, spark: SparkSession, fingerprints: float, enough: int = 2) -> "Census":
         return cls(Delivery.to(shards_for(spark, fingerprints), partial(_settle_frequent, enough)), enough)
 
-    def report(self, block: Block, positions: np.ndarray, fingerprints: np.ndarray, routes: np.ndarray) -> pa.Table:
-        """Within a task, the parcels for a block's fingerprints.
+    def report(
+        self, block: Block, positions: np.ndarray, fingerprints: np.ndarray, routes: np.ndarray, copies: ArrayLike = 1
+    ) -> pa.Table:
+        """Within a task, the parcels for a block's fingerprints, each of which counts ``copies`` times.
 
         ``routes`` picks their shards. If it is a second hash of the same content, it adds to the 64
         bits of a fingerprint as the corpus grows.
@@ -59,7 +62,7 @@ class Census:
         records = {
             "shard": self.delivery.shard_of(routes),
             "fingerprint": fingerprints,
-            "weight": np.ones(len(positions), np.int32),
+            "weight": np.full(len(positions), np.minimum(copies, self.enough), np.int32),
             "block": np.full(len(positions), block.number),
             "position": positions.astype(np.int32),
         }

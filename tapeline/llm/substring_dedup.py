@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapeline.llm.arrays import GOLDEN, covered, mixed, ranges, starts_window
-from tapeline.llm.blocks import Block, Corpus, read_notes
+from tapeline.llm.blocks import Block, Corpus, Words, read_notes
 from tapeline.llm.parcels import PARCELS
 from tapeline.llm.repeats import SPANS, Census, count_repeats, spans_per_text
 
@@ -74,9 +74,12 @@ def _rolling_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.nd
     return mixed((before[starts + length] - before[starts]) * powers(pow(GOLDEN, -1, 1 << 64))[starts])
 
 
-def _report(census: Census, block: Block, words: np.ndarray, starts: np.ndarray, length: int) -> pa.Table:
-    fingerprints, routes = (_rolling_hashes(hashes, starts, length) for hashes in (words, mixed(words)))
-    return census.report(block, starts, fingerprints, routes)
+def _report(census: Census, block: Block, words: Words, starts: np.ndarray, length: int) -> pa.Table:
+    """A block holds equal rows once, so the words at each start count as often as their row occurs."""
+    hashes = words.hashes(block.text)
+    fingerprints, routes = (_rolling_hashes(values, starts, length) for values in (hashes, mixed(hashes)))
+    copies = block.copies[np.searchsorted(words.borders, starts, "right") - 1]
+    return census.report(block, starts, fingerprints, routes, copies)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -98,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def report_anchors(block: Block) -> pa.Table:
         words = block.words()
-        return _report(anchor_census, block, words.hashes(block.text), anchors.positions(words.borders), anchors.length)
+        return _report(anchor_census, block, words, anchors.positions(words.borders), anchors.length)
 
     shared_anchors = anchor_census.repeats(corpus.visit(report_anchors, PARCELS))
     window_census = Census.of_about(spark, count_repeats(shared_anchors) / anchors.density)
@@ -106,7 +109,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     def extend(block: Block, notes: pa.Table) -> pa.Table:
         words, (shared, _) = block.words(), read_notes(notes, 2)
         windows = anchors.extensions(shared, words.borders)
-        return _report(window_census, block, words.hashes(block.text), windows, window)
+        return _report(window_census, block, words, windows, window)
 
     def cut(block: Block, notes: pa.Table) -> pa.Table:
         words, (repeated, _) = block.words(), read_notes(notes, 2)

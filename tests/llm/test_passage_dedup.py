@@ -84,6 +84,14 @@ def test_a_passage_of_just_the_window_is_found_at_every_shift_and_a_shorter_one_
     assert all(row.text.endswith("\tend") for row in found)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_equal_rows_in_one_block_are_copies_of_each_other(spark, doc_id):
+    rows = [(1, ""), (2, prose(701, 40)), *[(doc_id, prose(702, 35)), (3, prose(703, 34))] * 2, (4, prose(704, 50))]
+    found = remove_repeated_passages(documents(spark, rows).coalesce(1)).collect()
+    found = [(row.doc_id, tuple(map(tuple, row.removed)), row.text) for row in found]
+    assert bag(found) == bag((own, ((0, 35),), "") if own == doc_id else (own, (), text) for own, text in rows)
+
+
 def test_the_byte_job_matches_brute_force_on_the_sample(spark, sample_dir, corpora):
     expected = [
         (doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest())
