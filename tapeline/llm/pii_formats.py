@@ -194,7 +194,8 @@ _NOT_IN_NUMBER = r"(?<!\d[.-])"
 _NUMBER_ENDS = r"(?![.-]?\d|[A-Za-z])"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 
-# Where two patterns match at the same place, the first counts. All repeats are bounded, so a search takes linear time.
+# Where two patterns match at the same place, the first counts. A search takes linear time: all repeats are bounded
+# but those over a secret, which start only behind its label and never backtrack.
 FORMATS = (
     _by_character(
         "email",
@@ -205,8 +206,9 @@ FORMATS = (
     _by_character(
         "secret",
         r"""(?i:token|secret|password|(?:api|access|secret)[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
-        r"(?=[A-Za-z_+/-]{0,64}\d)[\w+/-]{16,512}",
-        r"[A-Za-z0-9](?![^=:]*[=:])",
+        r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{16,}+",
+        # The label's sign is among the first 16 characters. Looking further for it would take quadratic time.
+        r"[A-Za-z0-9](?![^=:]{0,16}+[=:])",
         _SECRET_ALPHABETS,
     ),
     Format(

@@ -75,6 +75,15 @@ def test_a_valid_value_becomes_another_valid_one(replaced, value):
     assert "February" in value or re.sub(r"\w", "x", pseudonym) == re.sub(r"\w", "x", value)
 
 
+def test_a_secret_of_any_length_is_replaced_to_its_end(spark):
+    secrets = ["a1" * 256, "a1" * 264, "a1" * 100_000, "a" * 599 + "1"]
+    found = pseudonyms(spark, [f'secret_key"   =   "{secret}"' for secret in secrets])
+    for secret, (pseudonym, kinds) in zip(secrets, found.values(), strict=True):
+        written = re.fullmatch(r'secret_key"   =   "([0-9a-f]+)"', pseudonym)[1]
+        assert kinds == ["secret", "secret"] and len(written) == len(secret)
+        assert sum(written[end - 16 : end] == secret[end - 16 : end] for end in range(len(secret), 15, -16)) == 0
+
+
 def test_what_fails_its_check_stays(replaced):
     assert [replaced[value] for value in INVALID] == [(value, []) for value in INVALID]
 
