@@ -38,7 +38,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold an item of the benchmark."""
     found = decontamination.find_leaks(_wrapped(docs), jobs.read_benchmark(spark, sf_dir))
-    return found.where("NOT contaminated").select("row.*")
+    return found.where(~decontamination.holds_item()).select("row.*")
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ verifies the hits in two steps (Navarro and Baeza-Yates, "Very Fast and Simple A
 Matching"). By the same pigeonhole argument, some stretch of g neighbouring pieces has fewer than g
 edits, so a hit first has to pass with its stretch, which fits a machine word and is checked for
 thousands of hits at a time. Only then is the whole item compared. No match is missed.
+
+A short item is a few edits away from too many texts, so it has to stand there exactly, as whole words.
 """
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -17,7 +20,7 @@ from itertools import islice
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import borders_of, merged_spans
@@ -101,23 +104,53 @@ class _ItemIndex:
                 yield index, item_id, edits
 
 
-def _item_blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+def _splits_word(text: str, place: int) -> bool:
+    """Whether ``place`` lies within a word. Wide scripts, such as Chinese, may end a word at any character."""
+    return 0 < place < len(text) and all(
+        unicodedata.category(character)[0] in "LMN" and unicodedata.east_asian_width(character) != "W"
+        for character in text[place - 1 : place + 1]
+    )
+
+
+class _ShortItemIndex:
+    """Benchmark items that count only where they stand unchanged between word borders."""
+
+    def __init__(self, items: list[tuple[int | None, str]]) -> None:
+        self._ids, self._automaton = defaultdict(set), ahocorasick.Automaton()
+        for item_id, text in items:
+            self._ids[text].add(item_id)
+            self._automaton.add_word(text, text)
+        self._automaton.make_automaton()
+
+    def matches(self, texts: list[str]) -> Iterator[tuple[int, int | None, None]]:
+        """The index of a text and the id of an item in it, for all such pairs. No count of edits marks it as short."""
+        for index, text in enumerate(texts if self._ids else ()):
+            found = set()
+            for last, item in self._automaton.iter(text):
+                if not (item in found or _splits_word(text, last + 1 - len(item)) or _splits_word(text, last + 1)):
+                    found.add(item)
+                    yield from ((index, item_id, None) for item_id in self._ids[item])
+
+
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text"))
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / ITEM_BLOCK_CHARS))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         # The copies of an item fall into one block, which they could swell unless it is known to be the only one.
         rows = set((own if blocks == 1 else own.distinct()).collect())
-        yield [(item_id, text) for item_id, raw in rows if len(text := _normalized(raw)) >= max(1, min_chars)]
+        yield [(item_id, text) for item_id, raw in rows if (text := _normalized(raw))]
 
 
-def _search(texts: DataFrame, items: list[tuple[int | None, str]], error_rate: float) -> DataFrame:
+def _search(texts: DataFrame, items: list[tuple[int | None, str]], error_rate: float, min_chars: int) -> DataFrame:
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _ItemIndex(items, error_rate)
+        long = _ItemIndex([item for item in items if len(item[1]) >= min_chars], error_rate)
+        short = _ShortItemIndex([item for item in items if len(item[1]) < min_chars])
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
                 some = batch.slice(start, _TEXTS_AT_ONCE)
-                if matches := list(index.matches([_normalized(text) for text in some["text"].to_pylist()])):
+                normalized = [_normalized(text) for text in some["text"].to_pylist()]
+                if matches := [*long.matches(normalized), *short.matches(normalized)]:
                     rows, item_ids, edits = zip(*matches, strict=True)
                     found = [some["key"].take(list(rows)), pa.array(item_ids, pa.int64()), pa.array(edits)]
                     yield pa.record_batch(found, ["key", "item_id", "edits"])
@@ -132,7 +165,11 @@ def find_leaks(
 
     A document has an item if at most ``error_rate`` edits per character of the item turn it into a part
     of the text. Case and the kind and amount of white space do not matter. Items that are null or
-    shorter than ``min_item_chars`` match nothing, since any text might have them by chance.
+    blank match nothing.
+
+    Items shorter than ``min_item_chars`` must stand in the text without edits, between word borders. As
+    a text might have them by chance, they are listed apart from the other two columns, in the added
+    ``short_item_ids``. ``holds_item`` tells whether a row has an item of either kind.
 
     A null text counts as empty. Every row goes by its own text; ids of documents and items may be null
     or repeated. Other columns are kept, unless they have the name of an added one.
@@ -141,10 +178,18 @@ def find_leaks(
         raise ValueError("the error rate must be at least 0 and below 0.5")
     ship_package(docs.sparkSession)
     texts = docs.select(document_key(docs).alias("key"), whole_text().alias("text"))
-    found = union_all([_search(texts, items, error_rate) for items in _item_blocks(benchmark, min_item_chars)])
-    found = staged(found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("item_id", "edits"))).alias("leaks")))
+    found = union_all([_search(texts, items, error_rate, min_item_chars) for items in _item_blocks(benchmark)])
+    found = staged(found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("item_id", "edits"))).alias("hits")))
+    hits = F.coalesce(found["hits"], F.array())
+    leaks = F.filter(hits, lambda hit: hit["edits"].isNotNull())
     return docs.join(found, document_key(docs) == found["key"], "left").select(
-        *own_columns(docs, but=("contaminated", "leaks")),
-        found["leaks"].isNotNull().alias("contaminated"),
-        F.coalesce(found["leaks"], F.array()).alias("leaks"),
+        *own_columns(docs, but=("contaminated", "leaks", "short_item_ids")),
+        (F.size(leaks) > 0).alias("contaminated"),
+        leaks.alias("leaks"),
+        F.filter(hits, lambda hit: hit["edits"].isNull())["item_id"].alias("short_item_ids"),
     )
+
+
+def holds_item() -> Column:
+    """Whether a row of ``find_leaks`` has any item of the benchmark, long or short."""
+    return F.col("contaminated") | (F.size("short_item_ids") > 0)

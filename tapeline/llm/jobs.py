@@ -121,13 +121,17 @@ def shard_documents(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each document whether it holds benchmark items, which, and with how few edits."""
+    """Tell for each document whether it holds benchmark items, which, and with how few edits.
+
+    Short items count as well, but their ids have a column of their own.
+    """
     found = decontamination.find_leaks(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
     return found.select(
         "doc_id",
-        "contaminated",
+        decontamination.holds_item().alias("contaminated"),
         F.col("leaks.item_id").alias("item_ids"),
-        F.array_min("leaks.edits").alias("fewest_edits"),
+        F.when(F.size("short_item_ids") > 0, 0).otherwise(F.array_min("leaks.edits")).alias("fewest_edits"),
+        "short_item_ids",
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tapeline.llm import jobs
 from tapeline.llm.decontamination import find_leaks
 from tapeline.llm.edit_distance import substring_distance
@@ -61,6 +62,34 @@ def test_exactly_the_items_within_their_budget_are_found(spark, small_item_block
     assert any(row.contaminated for row in found) == bool(items)
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    # The items and the documents are made up for the test.
+    items = [(1, "Too  short"), (None, "too short"), (2, "2+2?"), (3, "日本語"), (4, " "), (5, None), (6, prose(1, 20))]
+    expected = {
+        "too short": ([None, 1], []),
+        "It is (TOO\nshort), too short.": ([None, 1], []),
+        "too shortly, tattoo short, too shirt, 12+2?": ([], []),
+        "too shortly or too short": ([None, 1], []),
+        "これは日本語です": ([3], []),
+        f"2+2?Four. {prose(1, 20)}": ([2], [6]),
+        "": ([], []),
+        None: ([], []),
+    }
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = find_leaks(documents(spark, [(None, text) for text in expected]), benchmark).collect()
+    assert {row.text: (row.short_item_ids, [leak.item_id for leak in row.leaks]) for row in found} == expected
+
+
+def test_a_document_with_a_short_item_is_reported_and_removed(spark, tmp_path):
+    # The item and the documents are made up for the test.
+    docs, item = documents(spark, [(1, "Quiz: who is Zorblat? Guess."), (2, "Nothing here.")]), (8, "Who is Zorblat?")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([item], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert [row.doc_id for row in corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).collect()] == [2]
+    found = sorted(map(tuple, jobs.find_benchmark_leaks(spark, str(tmp_path)).collect()))
+    assert found == [(1, True, [], 0, [8]), (2, False, [], None, [])]
+
+
 def test_no_documents_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), spark.createDataFrame(ITEMS, "item_id bigint, text string")).isEmpty()
 
