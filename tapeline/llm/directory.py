@@ -26,8 +26,11 @@ def _totals() -> dict[str, Column]:
     return {name: fold(name) for name, fold in folds.items()}
 
 
-def _level(sizes: DataFrame, bits: int, depths: range, limit: int) -> DataFrame:
-    """For each prefix of the last of ``depths``, as ``slot``, the first ``bucket`` on its way that need not split."""
+def _level(sizes: DataFrame, bits: int, depths: range, limit: int, fill: bool) -> DataFrame:
+    """For each prefix of the last of ``depths``, as ``slot``, the first ``bucket`` on its way that need not split.
+
+    A bucket's ``load`` and what of it goes ``per_page`` count bytes if pages are to ``fill``, or else rows.
+    """
     slots = sizes.groupBy(F.shiftright("low", bits - depths[-1]).alias("slot"))
     slots = slots.agg(*[total.alias(name) for name, total in _totals().items()])
     same_bucket = Window.partitionBy("depth", "prefix")
@@ -38,8 +41,10 @@ def _level(sizes: DataFrame, bits: int, depths: range, limit: int) -> DataFrame:
         .withColumns({name: total.over(same_bucket) for name, total in _totals().items()})
     )
     is_final = (F.col("bytes") <= limit) | (F.col("low") == F.col("high"))
-    rows_per_page = F.when(F.col("bytes") > limit, F.greatest(F.expr(f"{limit} div largest"), F.lit(1)))
-    bucket = F.struct("depth", "prefix", "low", "rows", F.coalesce(rows_per_page, "rows").alias("rows_per_page"))
+    load = F.col("bytes" if fill else "rows")
+    room = F.lit(limit) if fill else F.greatest(F.expr(f"{limit} div largest"), F.lit(1))
+    per_page = F.when((F.col("bytes") > limit) & (F.col("rows") > 1), room).otherwise(load)
+    bucket = F.struct("depth", "prefix", "low", load.alias("load"), per_page.alias("per_page"))
     level = on_the_way.groupBy("slot").agg(F.min(F.when(is_final, bucket)).alias("bucket"))
     return staged(level.withColumn("level", F.lit(depths[-1])))
 
@@ -57,62 +62,67 @@ def _with_first_page(slots: DataFrame, depth: int) -> DataFrame:
     return slots.join(sections, "section").withColumn("first_page", through - own)
 
 
-def _directory(sizes: DataFrame, bits: int, limit: int) -> tuple[DataFrame, list[int]]:
+def _directory(sizes: DataFrame, bits: int, limit: int, fill: bool) -> tuple[DataFrame, list[int]]:
     """The slots of all levels with their buckets, numbered in the order of the keys, and the depths of the levels."""
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     depths, levels = range(min(bits, math.ceil(math.log2(total / limit + 1)) + 2) + 1), {}
     while True:
-        level = levels[depths[-1]] = _level(sizes, bits, depths, limit)
+        level = levels[depths[-1]] = _level(sizes, bits, depths, limit, fill)
         if (oversized := level.where("bucket IS NULL")).isEmpty():
             break
         sizes = sizes.join(oversized, F.shiftright("low", bits - depths[-1]) == oversized["slot"], "left_semi")
         depths = range(depths.stop, min(bits + 1, depths.stop + _BITS_PER_LEVEL))
 
     slots = union_all(list(levels.values())).where("bucket IS NOT NULL").select("level", "slot", "bucket.*")
-    pages = F.ceil(F.col("rows") / F.col("rows_per_page"))
+    pages = F.ceil(F.col("load") / F.col("per_page"))
     counted = F.when(F.expr(f"shiftright(low, {bits} - level) = slot"), pages).otherwise(0)
     slots = slots.withColumns({"pages": pages, "counted": counted})
     return staged(_with_first_page(slots, max(levels))), list(levels)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Add ``place``, which counts the rows of each bucket from 0 without bringing them together."""
+    """Add ``place``, the ``load`` of the rows before each in its bucket, without bringing them together."""
     rows = staged(rows.withColumns({"lane": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}))
     lane = [F.col("bucket.first_page").alias("first_page"), F.col("lane")]
-    lanes = rows.groupBy(*lane).count()
-    lanes = lanes.withColumn("through", F.sum("count").over(Window.partitionBy("first_page").orderBy("lane")))
+    lanes = rows.groupBy(*lane).agg(F.sum("load").alias("in_lane"))
+    lanes = lanes.withColumn("through", F.sum("in_lane").over(Window.partitionBy("first_page").orderBy("lane")))
     rows = rows.select("*", lane[0]).join(lanes, ["first_page", "lane"])
-    return rows.withColumn(
-        "place", F.col("through") - F.row_number().over(Window.partitionBy("first_page", "lane").orderBy("arrival"))
-    )
+    so_far = Window.partitionBy("first_page", "lane").orderBy("arrival").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("place", F.col("through") - F.sum("load").over(so_far))
 
 
-def assign_buckets(rows: DataFrame, key: Column, bits: int, size: Column, limit: int) -> DataFrame:
+def assign_buckets(rows: DataFrame, key: Column, bits: int, size: Column, limit: int, fill: bool = False) -> DataFrame:
     """Every ``row``, as a struct, with its bucket's ``depth`` and ``prefix`` and the ``number`` of its page.
 
     ``key`` is a number of up to 63 ``bits`` beside its sign. A bucket is one page, unless its rows all
     have the same key and are still too many: then it overflows into further pages. So the ``size`` of
     a page's rows is at most ``limit``, unless it has a single row. Pages are numbered from 0, without
     gaps, in the order of the keys.
+
+    That bound reckons every row of an overflowing bucket as its largest, which suits rows of equal size.
+    With ``fill``, such a bucket is cut by the running sum of its sizes instead, which must be positive.
+    Its pages then hold about ``limit`` however the sizes differ, but may exceed it by one row, and a
+    number is skipped where no row starts in its page.
     """
     if limit < 1:
         raise ValueError("the limit must be positive")
     rows = rows.select(F.struct("*").alias("row"), key.alias("key"), size.cast("bigint").alias("size"))
     sizes = staged(rows.select("key", "size"))
     sizes = sizes.selectExpr("size AS bytes", "1L AS rows", "size AS largest", "key AS low", "key AS high")
-    directory, levels = _directory(sizes, bits, limit)
+    directory, levels = _directory(sizes, bits, limit, fill)
 
-    bucket = F.struct("depth", "prefix", "first_page", "rows", "rows_per_page")
+    bucket = F.struct("depth", "prefix", "first_page", "load", "per_page")
     for level in levels:
         slots = directory.where(F.col("level") == level).select("slot", bucket.alias(f"bucket{level}"))
         rows = rows.withColumn("slot", F.shiftright("key", bits - level)).join(slots, "slot", "left")
-    rows = rows.select("row", F.coalesce(*[f"bucket{level}" for level in levels]).alias("bucket"))
+    load = (F.col("size") if fill else F.lit(1)).alias("load")
+    rows = rows.select("row", load, F.coalesce(*[f"bucket{level}" for level in levels]).alias("bucket"))
 
     def paged(part: DataFrame, page: str) -> DataFrame:
         return part.selectExpr("row", "bucket.depth", "bucket.prefix", f"bucket.first_page + {page} AS number")
 
-    if directory.where("rows > rows_per_page").isEmpty():
+    if directory.where("load > per_page").isEmpty():
         return paged(rows, "0")
-    overflows = F.expr("bucket.rows > bucket.rows_per_page")
-    overflow = paged(_numbered(rows.where(overflows)), "place div bucket.rows_per_page")
+    overflows = F.expr("bucket.load > bucket.per_page")
+    overflow = paged(_numbered(rows.where(overflows)), "place div bucket.per_page")
     return paged(rows.where(~overflows), "0").union(overflow)

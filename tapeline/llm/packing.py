@@ -128,8 +128,9 @@ def pack_documents(
     ship_package(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Tokenizer.from_file(tokenizer_file)))
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    in_runs = assign_buckets(docs, *_order_key(docs), F.octet_length("text") + 1, run_bytes).select("number", "row.*")
-    return in_runs.groupBy("number").applyInArrow(lambda run: _pack_run(run, encoder.value, windows), _PIECES)
+    in_runs = assign_buckets(docs, *_order_key(docs), F.octet_length("text") + 1, run_bytes, fill=True)
+    runs = in_runs.select("number", "row.*").groupBy("number")
+    return runs.applyInArrow(lambda run: _pack_run(run, encoder.value, windows), _PIECES)
 
 
 def sequences(pieces: DataFrame, length: int = Windows.length, pad_id: int = 0) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tapeline.llm import jobs
 from tapeline.llm.packing import Windows, cheapest_cuts, pack_documents, sequences
-from tests.llm.made_up import Documents, documents
+from tests.llm.made_up import Documents, bag, documents
 
 
 def tokenizer_file(name: str) -> str:
@@ -59,6 +59,20 @@ def test_the_pieces_give_every_token_once_and_in_order(spark, corpora, corpus, n
     assert max(sequence_lengths(pieces), default=0) <= length
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_long_text_does_not_keep_the_short_ones_of_its_id_apart(spark, doc_id):
+    rows = [(doc_id, f"Short text number {number}.") for number in range(1500)]
+    rows += [(doc_id, "Long text. " * 1500), (doc_id, "Longer than a run. " * 4000), (1, "First."), (9, "Last.")]
+    pieces = sorted(pack_documents(documents(spark, rows), tokenizer_file("word_bpe_49k"), run_bytes=30_000).collect())
+    lengths, rebuilt = sequence_lengths(pieces), []
+    for piece in pieces:
+        rebuilt += [[piece.doc_id]] * (piece.start == 0)
+        rebuilt[-1] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert bag(rebuilt) == bag((own, *ids) for own, ids in token_ids(rows, "word_bpe_49k"))
+    # These bytes fill at most seven runs, each of which may leave one window partly empty.
+    assert max(lengths) <= 2048 and len(lengths) <= sum(lengths) // 2048 + 7
+
+
 def test_the_job_leaves_little_padding_and_cuts_mostly_behind_sentences(spark, sample_dir, corpora):
     ids = dict(token_ids(corpora["sample"], "word_bpe_49k"))
     pieces = sorted(jobs.pack_documents(spark, sample_dir).collect(), key=lambda piece: piece[-2:])
