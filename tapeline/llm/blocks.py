@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import GOLDEN, binary_cells, borders_of, covered, eight_grams, mixed, runs, sort_order
 from tapeline.llm.columns import whole_text
-from tapeline.llm.staging import staged
+from tapeline.llm.staging import scratch_slices, slices_for, staged
 from tapeline.shipping import ship_package
 
 BLOCK_BYTES = 1 << 22
@@ -115,6 +115,10 @@ def map_blocks(docs: DataFrame, work: Callable[[Block], pa.Table], schema: str)
     return texts.mapInArrow(each_block, schema)
 
 
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def _compressed(block: Block) -> pa.Table:
     return pa.table(
         {
@@ -126,6 +130,10 @@ def _compressed(block: Block) -> pa.Table:
     )
 
 
+def _numbered_blocks(docs: DataFrame) -> DataFrame:
+    return map_blocks(docs, _compressed, _STORED).withColumn("block", F.monotonically_increasing_id())
+
+
 def _expanded(stored: pa.Table | pa.RecordBatch) -> Block:
     (row,) = stored.to_pylist()
     text = pa.decompress(row["compressed"], row["borders"][-1], "zstd", asbytes=True)
@@ -153,9 +161,18 @@ class Corpus:
 
     @classmethod
     def store(cls, docs: DataFrame) -> "Corpus":
-        blocks = staged(map_blocks(docs, _compressed, _STORED).withColumn("block", F.monotonically_increasing_id()))
+        blocks = staged(_numbered_blocks(docs))
         return cls(blocks, blocks.agg(F.sum(F.element_at("borders", -1))).first()[0] or 0)
 
+    @classmethod
+    def map_slices(cls, docs: DataFrame, most: int, work: Callable[["Corpus"], DataFrame]) -> list[DataFrame]:
+        """Store all documents in up to ``most`` slices. Each is removed when ``work`` has written its result."""
+        n_bytes = text_bytes(docs)
+        slices = slices_for(n_bytes, most)
+        with scratch_slices(docs.sparkSession, f"{_STORED}, block bigint") as stored:
+            stored.add(_numbered_blocks(docs), F.pmod(F.xxhash64("block"), F.lit(slices)))
+            return [work(cls(blocks, n_bytes // slices)) for blocks in stored.drain()]
+
     def visit(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to every block."""
 

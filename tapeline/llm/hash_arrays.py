@@ -7,6 +7,7 @@ shard. An entry then takes eight bytes in all.
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,11 @@ class HashArrays:
     def _locate(self, shard: int) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(f"{self.uri}/shard-{shard:07d}.bin")
 
+    def size(self) -> int:
+        """The bytes of all shards."""
+        files, path = self._locate(0)
+        return sum(file.size for file in files.get_file_info(fs.FileSelector(os.path.dirname(path))))
+
     def write_shard(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> int:
         """Store distinct sorted ``hashes`` with their ``rows``, and return the bytes written.
 
@@ -72,6 +78,14 @@ class HashArrays:
         hashes, rows = np.split(content[_HEADER:], [entries])
         return Shard(hashes, number_bits, rows.view(np.int64).reshape(-1, self.width))
 
+    def find(self, hashes: np.ndarray, open_shard: Callable[[int], "Shard"] | None = None) -> np.ndarray:
+        """The row of each of one or more hashes, or zeros. Their shards are opened one at a time."""
+        shards, open_shard = hashes % self.shards, open_shard or self.open_shard
+        order = sort_order(shards)
+        numbers, borders = runs(shards[order])
+        by_shard = zip(numbers.tolist(), np.split(hashes[order], borders[1:-1]), strict=True)
+        return np.concatenate([open_shard(number).find(own) for number, own in by_shard]).take(undoing(order), axis=0)
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -106,8 +120,4 @@ class MappedTable:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each of one or more hashes, or zeros."""
-        shards = hashes % self._table.shards
-        order = sort_order(shards)
-        numbers, borders = runs(shards[order])
-        by_shard = zip(numbers.tolist(), np.split(hashes[order], borders[1:-1]), strict=True)
-        return np.concatenate([self._shard(number).find(own) for number, own in by_shard]).take(undoing(order), axis=0)
+        return self._table.find(hashes, self._shard)

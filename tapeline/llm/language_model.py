@@ -161,5 +161,5 @@ class LanguageModel:
         """
         tables = [self.table(self.uri, n, self.order, shards) for n, shards in enumerate(self.shards)]
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
-        scores = map_blocks_with_tables(docs, tables, self.n_bytes, self._wanted, self._score_block, schema)
+        scores = map_blocks_with_tables(docs, tables, self._wanted, self._score_block, schema)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Callable, Sequence
-from functools import partial
+from contextlib import ExitStack
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +12,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.arrays import groups, sort_order
+from tapeline.llm.arrays import GOLDEN, groups, sort_order
 from tapeline.llm.blocks import NOTES, Block, Corpus, map_blocks, notes_for, read_notes
 from tapeline.llm.hash_arrays import HashArrays, MappedTable, Shard
 from tapeline.llm.parcels import PARCELS, Delivery, arrays_of, shards_for
 from tapeline.llm.staging import staged
+from tapeline.workspace import scratch_copy
 
 # What a machine can be expected to keep in its page cache.
 MAX_MAPPED_BYTES = 8 << 30
 
 _BYTES_PER_LOOKUP = 6
 
+# Questions and answers take many times the room of their text, so only those of one slice are on disk at a time.
+_MOST_SLICES = 16
+
 Finders = Sequence[MappedTable | Shard]
 
 
@@ -34,45 +40,69 @@ def _excerpts(tables: Sequence[HashArrays], notes: pa.Table) -> list[Shard]:
     return excerpts
 
 
-def _ask(delivery: Delivery, known: Sequence[HashArrays], wanted: Callable, block: Block, notes: pa.Table) -> pa.Table:
-    hashes = wanted(block, _excerpts(known[:-1], notes))
+def _ask(delivery: Delivery, table: HashArrays, wanted: Callable, block: Block, found: Finders) -> pa.Table:
+    hashes = wanted(block, found)
     hashes = hashes[groups(hashes)[0]]
     # Every block asks for the commonest hashes, so the blocks share out the lanes that answer from one shard.
-    lanes = delivery.shards // known[-1].shards
-    shards = (hashes % known[-1].shards).astype(np.int64) * lanes + hash((block.number,)) % lanes
+    lanes = math.ceil(delivery.shards / table.shards)
+    own_lanes = (hashes % table.shards).astype(np.int64) * lanes + (block.number * GOLDEN >> 40) % lanes
+    # Where lanes get few questions, neighbours are answered together, which keeps the parcels large.
+    shards = own_lanes * delivery.shards // (table.shards * lanes)
     questions = pa.table({"shard": shards, "hash": hashes, "block": np.full(len(hashes), block.number)})
     return delivery.send(questions, block.number)
 
 
 def _answer(table: HashArrays, questions: pa.Table) -> pa.Table:
     hashes, blocks = arrays_of(questions, "hash", "block")
-    rows = table.open_shard(int(hashes[0]) % table.shards).find(hashes)
+    firsts, places = groups(hashes)
+    rows = table.find(hashes[firsts]).take(places, axis=0)
     return notes_for(blocks, np.column_stack([hashes, rows.view(np.uint64)]))
 
 
+def _map_slice(
+    mapped: Finders,
+    asked: Sequence[HashArrays],
+    wanted: Callable,
+    work: Callable,
+    schema: str,
+    store: Callable,
+    corpus: Corpus,
+) -> DataFrame:
+    """Store the results of ``work`` on a slice of the documents, and remove the answers that it took."""
+    spark = corpus.blocks.sparkSession
+    delivery = Delivery.to(shards_for(spark, corpus.n_bytes / _BYTES_PER_LOOKUP))
+    notes = spark.createDataFrame([], f"{NOTES}, table int").limit(0)
+
+    def knowing(answered: Sequence[HashArrays], step: Callable) -> Callable[[Block, pa.Table], pa.Table]:
+        return lambda block, own_notes: step(block, [*mapped, *_excerpts(answered, own_notes)])
+
+    with ExitStack() as scratch:
+        for index, table in enumerate(asked):
+            questions = corpus.revisit(notes, knowing(asked[:index], partial(_ask, delivery, table, wanted)), PARCELS)
+            answers = scratch.enter_context(scratch_copy(delivery.receive(questions, partial(_answer, table), NOTES)))
+            notes = notes.union(answers.withColumn("table", F.lit(index)))
+        return store(corpus.revisit(notes, knowing(asked, work), schema))
+
+
 def map_blocks_with_tables(
     docs: DataFrame,
     tables: Sequence[HashArrays],
-    table_bytes: int,
     wanted: Callable[[Block, Finders], np.ndarray],
     work: Callable[[Block, Finders], pa.Table],
     schema: str,
+    store: Callable[[DataFrame], DataFrame] = staged,
 ) -> DataFrame:
     """Apply ``work`` to the documents block by block, with something to ``find`` hashes in for each table.
 
-    Up to ``MAX_MAPPED_BYTES``, every worker maps the whole tables and nothing is shuffled. Beyond that,
-    no task opens more than one shard: table by table, a block sends out the hashes that are ``wanted``
-    given the tables before, and gets back an excerpt with just those. The results are the same.
+    Every worker maps as many of the first tables as fit into ``MAX_MAPPED_BYTES``. If that is all of
+    them, nothing is shuffled. Of the others, no task holds more than one shard at a time: table by table,
+    a block sends out the hashes that are ``wanted`` given the tables before, and gets back an excerpt
+    with just those. This is done for one slice of the documents after the other, and ``store`` must
+    write each slice's results and read them back. The results are the same.
     """
-    if table_bytes <= MAX_MAPPED_BYTES:
-        mapped = [MappedTable(table) for table in tables]
+    fitting = sum(n_bytes <= MAX_MAPPED_BYTES for n_bytes in accumulate(table.size() for table in tables))
+    mapped, asked = [MappedTable(table) for table in tables[:fitting]], tables[fitting:]
+    if not asked:
         return map_blocks(docs, lambda block: work(block, mapped), schema)
-    spark, corpus = docs.sparkSession, Corpus.store(docs)
-    notes = spark.createDataFrame([], f"{NOTES}, table int")
-    for index, table in enumerate(tables):
-        lanes = math.ceil(shards_for(spark, corpus.n_bytes / _BYTES_PER_LOOKUP) / table.shards)
-        delivery = Delivery.to(table.shards * lanes)
-        questions = corpus.revisit(notes, partial(_ask, delivery, tables[: index + 1], wanted), PARCELS)
-        answers = staged(delivery.receive(questions, partial(_answer, table), NOTES))
-        notes = notes.union(answers.withColumn("table", F.lit(index)))
-    return corpus.revisit(notes, lambda block, own_notes: work(block, _excerpts(tables, own_notes)), schema)
+    results = Corpus.map_slices(docs, _MOST_SLICES, partial(_map_slice, mapped, asked, wanted, work, schema, store))
+    return reduce(DataFrame.union, results) if results else docs.sparkSession.createDataFrame([], schema)

@@ -4,18 +4,24 @@ One pass numbers the words and a second counts the n-grams of the highest order.
 summed from the one above it. N-grams are dealt to shards by their own hash and summed before every
 shuffle, so neither a common word nor a common history crowds a task. The task that has summed a shard
 writes it, and only a few totals are collected.
+
+The shards of a large corpus are summed in slices. What was sent to a slice is removed as soon as its
+shards are written, so the model takes the place of its raw counts on disk instead of adding to them.
 """
 
+import zlib
+from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import groups, sort_order, sums
-from tapeline.llm.blocks import Block, map_blocks
+from tapeline.llm.blocks import Block, map_blocks, text_bytes
 from tapeline.llm.hash_arrays import HashArrays
 from tapeline.llm.language_model import (
     FIRST_WORD_ID,
@@ -28,13 +34,16 @@ from tapeline.llm.language_model import (
 )
 from tapeline.llm.lookups import Finders, map_blocks_with_tables
 from tapeline.llm.parcels import PARCELS, Delivery, arrays_of, shards_for
-from tapeline.llm.staging import releasing_shuffles
+from tapeline.llm.staging import scratch_slices, slices_for
 from tapeline.workspace import Folder, scratch_copy
 
 # Cautious guesses, which only size the shards.
 _BYTES_PER_NGRAM = 6
 _BYTES_PER_NEW_WORD = 24
 
+# Enough for the shuffles of a slice to be small beside the model.
+_MOST_SLICES = 8
+
 # What the writer of a shard reports: its size, its entries that have a count, and those with the counts 1 to 4.
 _TOTALS = ("n_bytes", "n_types", "n_tokens", "once", "twice", "thrice", "four_times")
 _WRITTEN = f"{PARCELS}, shard bigint, " + ", ".join(f"{name} bigint" for name in _TOTALS)
@@ -95,7 +104,8 @@ def _send_ngrams(delivery: Delivery, order: int, block: Block, tables: Finders)
     line, at = tokens.with_starts(tables[0].find(tokens.distinct)[:, 0], order)
     words = [line[at - back] for back in reversed(range(order))]
     records = _ngram_records(delivery, words, [np.repeat(block.copies, np.diff(tokens.borders))])
-    return delivery.send(records, TaskContext.get().partitionId())
+    # Slices are stored before they are shuffled, so each block can take its own way, even if a task is repeated.
+    return delivery.send(records, TaskContext.get().partitionId() + zlib.crc32(block.text) * (delivery.slices > 1))
 
 
 def _shorter_ngrams(delivery: Delivery, words: list[np.ndarray], fields: list[np.ndarray]) -> pa.Table:
@@ -140,13 +150,19 @@ def _finish(table: HashArrays, written: DataFrame) -> Row:
     return totals
 
 
-def _count_from(uri: str, n: int, order: int, delivery: Delivery, parcels: DataFrame, shards: list[int]) -> list[Row]:
-    """Write the ``n``-grams in ``parcels`` and all shorter ones, and return the totals by order."""
+def _count_from(
+    spark: SparkSession, uri: str, n: int, order: int, delivery: Delivery, sent: Iterable[DataFrame], shards: list[int]
+) -> list[Row]:
+    """Write the ``n``-grams in the slices of parcels ``sent`` and all shorter ones, and return the totals by order."""
     table = LanguageModel.table(uri, n, order, shards[n])
-    onward = Delivery.to(shards[n - 1], _combine_ngrams) if n > 1 else None
-    with scratch_copy(delivery.receive(parcels, partial(_write_ngrams, table, onward), _WRITTEN)) as written:
-        shorter = written.where("receiver IS NOT NULL").select("receiver", "parcel")
-        return [*(_count_from(uri, n - 1, order, onward, shorter, shards) if onward else []), _finish(table, written)]
+    onward = Delivery.to(shards[n - 1], _combine_ngrams).in_slices(delivery.slices) if n > 1 else None
+    with scratch_slices(spark, _WRITTEN) as written:
+        for parcels in sent:
+            rows = delivery.receive(parcels, partial(_write_ngrams, table, onward), _WRITTEN)
+            written.add(rows, onward.slice_number() if onward else F.lit(None))
+        shorter = (rows.select("receiver", "parcel") for rows in written.drain())
+        levels = _count_from(spark, uri, n - 1, order, onward, shorter, shards) if onward else []
+        return [*levels, _finish(table, written.rest())]
 
 
 def train_language_model(docs: DataFrame, folder: Folder, order: int = 3) -> LanguageModel:
@@ -160,25 +176,30 @@ def train_language_model(docs: DataFrame, folder: Folder, order: int = 3) -> Lan
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists; a model is never written over")
     spark, uri = docs.sparkSession, folder.uri
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes = text_bytes(docs)
     word_shards, ngram_shards = (shards_for(spark, n_bytes / size) for size in (_BYTES_PER_NEW_WORD, _BYTES_PER_NGRAM))
     shards = [word_shards, word_shards, *[ngram_shards] * (order - 1)]
-    with releasing_shuffles(spark):
+    with scratch_slices(spark, PARCELS) as stored, ExitStack() as unsliced:
         vocabulary, delivery = LanguageModel.table(uri, 0, order, shards[0]), Delivery.to(shards[0], _sum_words)
         parcels = map_blocks(docs, partial(_send_words, delivery), PARCELS)
         with scratch_copy(delivery.receive(parcels, partial(_write_words, vocabulary), _WRITTEN)) as written:
             words = _finish(vocabulary, written)
 
-        delivery = Delivery.to(shards[order], _combine_ngrams)
+        delivery = Delivery.to(shards[order], _combine_ngrams).in_slices(slices_for(n_bytes, _MOST_SLICES))
         parcels = map_blocks_with_tables(
             docs,
             [vocabulary],
-            words.n_bytes,
             wanted=lambda block, _: Tokens.of(block).distinct,
             work=partial(_send_ngrams, delivery, order),
             schema=PARCELS,
+            store=lambda rows: unsliced.enter_context(scratch_copy(rows)),
         )
-        levels = _count_from(uri, order, order, delivery, parcels, shards)
+        sent = [parcels]
+        if delivery.slices > 1:
+            stored.add(parcels, delivery.slice_number())
+            unsliced.close()
+            sent = stored.drain()
+        levels = _count_from(spark, uri, order, order, delivery, sent, shards)
 
     first = levels[0]
     often, often_total = first.n_types - first.once - first.twice, first.n_tokens - first.once - 2 * first.twice

@@ -6,13 +6,14 @@ never becomes objects in the JVM.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import GOLDEN, runs, sort_order
 
@@ -57,22 +58,33 @@ class Delivery:
     ``combine(records, here)`` runs before every hop and reduces the records of a key. A hot key is
     thereby reduced along a tree. It may also move records that need not meet any others to shard
     ``here``, which differs from sender to sender.
+
+    Every hop puts the records on disk once more. To take less room, what was sent can be received in
+    up to ``slices`` parts, one after the other.
     """
 
     shards: int
     combine: Callable[[pa.Table, int], pa.Table]
     fan_out: int
+    slices: int = 1
 
     @classmethod
     def to(cls, shards: int, combine: Callable[[pa.Table, int], pa.Table] = lambda records, _: records) -> "Delivery":
         return cls(shards, combine, FAN_OUT)
 
+    def in_slices(self, slices: int) -> "Delivery":
+        return replace(self, slices=slices)
+
+    def slice_number(self) -> Column:
+        """The slice of a parcel as it was sent. All records of a shard lie in one slice."""
+        return F.expr(f"receiver DIV {self._strides()[0]} % {self.slices}")
+
     def _strides(self) -> list[int]:
         """How many neighbouring shards still travel together after each hop."""
         strides = [1]
         while strides[0] * self.fan_out < self.shards:
             strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        return [min(strides[0], math.ceil(self.shards / self.slices)), *strides[1:]]
 
     def _hop(self, records: pa.Table, here: int, stride: int) -> pa.Table:
         records = self.combine(records, here)

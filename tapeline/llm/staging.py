@@ -1,10 +1,19 @@
 """Handing the result of one pass over a corpus to the next."""
 
-from contextlib import AbstractContextManager
+import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapeline.workspace import materialize, session_defaults
+from tapeline.workspace import Folder, materialize, scratch_folder, session_defaults
+
+# Less text than this is not worth the extra jobs that it takes to work in slices.
+SLICE_BYTES = 1 << 28
+
+_NO_SLICE = "none"
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -16,3 +25,40 @@ def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles behind them."""
     with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+def slices_for(n_bytes: int, most: int) -> int:
+    """In how many slices to work through that much text. With ``most`` slices, more text makes each one larger."""
+    return max(1, min(most, math.ceil(n_bytes / SLICE_BYTES)))
+
+
+@dataclass(frozen=True)
+class _Slices:
+    folder: Folder
+    schema: str
+
+    def _read(self, part: Folder) -> DataFrame:
+        return part.spark.read.schema(self.schema).parquet(part.path)
+
+    def add(self, rows: DataFrame, number: Column) -> None:
+        """Write each row to the slice of its ``number``, or to the ``rest`` if that is null."""
+        numbered = rows.withColumn("slice", F.coalesce(number.cast("string"), F.lit(_NO_SLICE)))
+        numbered.write.partitionBy("slice").parquet(self.folder.path, mode="append")
+
+    def rest(self) -> DataFrame:
+        part = self.folder / f"slice={_NO_SLICE}"
+        return self._read(part) if part.exists() else part.spark.createDataFrame([], self.schema)
+
+    def drain(self) -> Iterator[DataFrame]:
+        """Every slice that has rows. Asking for the next removes it, so its results must be written by then."""
+        for name in self.folder.names("slice="):
+            if name != f"slice={_NO_SLICE}":
+                yield self._read(self.folder / name)
+                (self.folder / name).remove()
+
+
+@contextmanager
+def scratch_slices(spark: SparkSession, schema: str) -> Iterator[_Slices]:
+    """A new scratch table that is used up slice by slice, so that only one slice's shuffles are on disk at a time."""
+    with releasing_shuffles(spark), scratch_folder(spark) as folder:
+        yield _Slices(folder, schema)

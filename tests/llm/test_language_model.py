@@ -12,6 +12,7 @@ from tapeline.llm import jobs
 from tapeline.llm.hash_arrays import HashArrays, MappedTable
 from tapeline.llm.language_model import LanguageModel
 from tapeline.llm.ngram_counts import train_language_model
+from tapeline.llm.parcels import Delivery
 from tests.llm.made_up import Documents, documents, prose
 
 START, END = "start", "end"
@@ -92,6 +93,30 @@ def test_a_model_too_large_to_map_gives_the_same_scores(spark, folder, corpora,
     test_scores_follow_the_formulas(spark, folder, corpora, "odd", 2)
 
 
+def test_a_large_corpus_is_shuffled_in_slices_and_leaves_only_its_scores(spark, folder, as_if_huge, monkeypatch):
+    rows = [(number, prose(number, 300)) for number in range(100)] + [(None, None), (7, prose(7, 300))]
+    n_bytes = sum(len((text or "").encode()) for _, text in rows)
+    monkeypatch.setattr("tapeline.llm.staging.SLICE_BYTES", n_bytes // 3 + 1, raising=False)
+    monkeypatch.setattr("tapeline.workspace.shared_folder", lambda _: folder / "scratch")
+    shuffled, receive = [], Delivery.receive
+
+    def weighing(delivery, parcels, *rest):
+        shuffled.append(parcels.selectExpr("sum(length(parcel))").first()[0])
+        return receive(delivery, parcels, *rest)
+
+    monkeypatch.setattr(Delivery, "receive", weighing)
+    model = train_language_model(documents(spark, rows), folder / "model")
+    _vocabulary, *ngrams = shuffled
+    assert max(ngrams) < sum(ngrams) / 3
+
+    shuffled.clear()
+    monkeypatch.setattr("tapeline.llm.lookups.MAX_MAPPED_BYTES", model.n_bytes - 1)
+    assert_same_scores(model.score(documents(spark, rows)).collect(), TextbookModel(rows, 3).scores(rows))
+    assert len(shuffled) == 3 and max(shuffled) < 0.6 * sum(shuffled)
+    assert (folder / "scratch").size() < n_bytes / 10
+    assert model.score(documents(spark, [])).collect() == []
+
+
 def test_the_job_beats_word_counts_on_held_out_documents(spark, sample_dir, corpora):
     rows = corpora["sample"]
     textbook = TextbookModel([row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2], 3)
