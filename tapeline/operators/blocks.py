@@ -28,10 +28,11 @@ def hashed_lane(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(LANES))
 
 
-def with_even_blocks(rows: DataFrame, keys: Sequence[str], time: str, lane: Column) -> DataFrame:
+def with_even_blocks(rows: DataFrame, keys: Sequence[str], time: str, lane: Column, at_least: int = 1) -> DataFrame:
     """Add ``stretch`` and ``block``, numbers that never decrease along the integer ``time``, nulls first.
 
     Only a key with more rows than a block is cut. All others stay whole and have a null ``block``.
+    A block is a fraction of a shuffle partition, or one of ``at_least`` equal parts if that is less.
 
     Most stretches of time are one block. But an instant that would fill a block by itself is a
     stretch of its own and marked ``crowded``, and so is the null time. Its rows are spread over
@@ -40,7 +41,7 @@ def with_even_blocks(rows: DataFrame, keys: Sequence[str], time: str, lane: Colu
     ``rows`` is read here, so it should be a table or cached.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(partitions * _BLOCKS_PER_PARTITION, _MOST_BLOCKS)
+    blocks = min(max(partitions * _BLOCKS_PER_PARTITION, at_least), _MOST_BLOCKS)
     keyed = rows.withColumn("_key", F.xxhash64(*keys))
     sample = keyed.select("_key", time).sample(SAMPLED_SHARE, seed=0)
     is_hot = _is_one_of("_key", _hot_keys(sample, blocks))

@@ -13,8 +13,11 @@ tail that the next period looks back on, which is folded backwards.
 
 The phases of a hot symbol are cut into blocks. Its trades are folded within their block, and one
 summary per block is folded the same way to give the part of a window between its two end blocks.
+
+More trades make more blocks and tasks, not larger ones, however few shuffle partitions the session has.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +30,9 @@ from tapeline.operators.joins import union_all
 from tapeline.operators.sequences import Running
 from tapeline.operators.trades import SUMMARY, own_summary, summarize, ticker_figures
 
+# The two sorts of a fold hold about a kilobyte for each trade of a task.
+TRADES_PER_TASK = 1 << 17
+
 # The roles of an entry. A reader takes its place in the order but adds nothing.
 _HEAD, _READER, _TAIL = 1, 0, -1
 
@@ -38,9 +44,11 @@ def rolling_ticker(trades: DataFrame, span: int = DAY) -> DataFrame:
 
     ``trades`` is read several times and should be a table or cached.
     """
+    tasks = max(trades.sparkSession.sparkContext.defaultParallelism, math.ceil(trades.count() / TRADES_PER_TASK))
     phased = trades.withColumns({"period": floor_div(F.col("time"), span), "phase": F.pmod("time", F.lit(span))})
-    blocked = with_even_blocks(phased, ["symbol"], "phase", hashed_lane("trade_id"))
-    return _with_windows(blocked, _between_blocks(blocked.where(F.col("block").isNotNull()))).select(
+    blocked = with_even_blocks(phased, ["symbol"], "phase", hashed_lane("trade_id"), at_least=tasks)
+    between = _between_blocks(blocked.where(F.col("block").isNotNull()), tasks)
+    return _with_windows(blocked, between, tasks).select(
         "symbol",
         "trade_id",
         from_micros(F.try_subtract("time", F.lit(span))).alias("open_time"),
@@ -49,7 +57,7 @@ def rolling_ticker(trades: DataFrame, span: int = DAY) -> DataFrame:
     )
 
 
-def _with_windows(trades: DataFrame, between: DataFrame) -> DataFrame:
+def _with_windows(trades: DataFrame, between: DataFrame, tasks: int) -> DataFrame:
     """Each trade with the summary of its window.
 
     What lies ``between`` a block's two ends enters it as a head before all others. The trades of a
@@ -59,17 +67,18 @@ def _with_windows(trades: DataFrame, between: DataFrame) -> DataFrame:
     roles = F.when(~is_trade, F.lit([_HEAD])).when(F.col("crowded"), F.lit([_READER])).otherwise(F.lit([_HEAD, _TAIL]))
     parts = {name: F.when(is_trade, own).otherwise(F.col(f"between.{name}")) for name, own in own_summary().items()}
     # Both entries of a trade lie in one block, so it is shuffled once and doubled afterwards.
-    blocks = union_all([trades, between.withColumn("phase", F.lit(-1))]).repartition("symbol", "block")
+    blocks = union_all([trades, between.withColumn("phase", F.lit(-1))]).repartition(tasks, "symbol", "block")
     return _fold(_enter(blocks, roles), _CELL, "phase", parts).where(is_trade)
 
 
-def _between_blocks(trades: DataFrame) -> DataFrame:
+def _between_blocks(trades: DataFrame, tasks: int) -> DataFrame:
     """For each block with trades, the summary of the blocks that all of their windows cover in full."""
     blocks = trades.groupBy(*_CELL, "stretch", "crowded").agg(*summarize())
     # A block's own head goes just after its reader and its own tail just before, out of the reader's sight.
     place = 3 * F.col("stretch") + F.when(F.col("crowded"), 0).otherwise(F.col("role"))
     entries = _enter(blocks, F.lit([_HEAD, _READER, _TAIL])).withColumn("place", place)
-    folded = _fold(entries, ["symbol", "period"], "place", {name: F.col(name) for name in SUMMARY})
+    keys = ["symbol", "period"]
+    folded = _fold(entries.repartition(tasks, *keys), keys, "place", {name: F.col(name) for name in SUMMARY})
     return folded.where(F.col("role") == _READER).select(*_CELL, F.struct(*SUMMARY).alias("between"))
 
 

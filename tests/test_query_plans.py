@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales, but show in no result."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.catalog import RECENT_TRADES
-from tapeline.functions.epochs import HALF_HOUR
+from tapeline.functions.epochs import DAY, HALF_HOUR
 from tapeline.jobs import JOBS, jobs_of
 from tapeline.operators.envelopes import created_rows
 from tapeline.operators.joins import join_summary
 from tapeline.operators.mirroring import FEW_KEYS, rows_to_insert
+from tapeline.operators.tickers import rolling_ticker
 from tapeline.operators.topics import distinct_messages
 from tapeline.plans import change_log, market, series, store_health
 from tapeline.sinks.keyed import KeyedTable
@@ -95,6 +97,20 @@ def test_the_newest_trades_are_picked_before_they_meet(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of(market.last_ten_trades(spark, odd_dir)))
 
 
+@pytest.mark.parametrize("n_trades", [4_000, 20_000])
+def test_more_trades_do_not_make_the_tasks_of_the_rolling_ticker_larger(spark, fine_blocks, monkeypatch, n_trades):
+    monkeypatch.setattr("tapeline.operators.tickers.TRADES_PER_TASK", 200, raising=False)
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    trades = session.range(n_trades).selectExpr(
+        "string(id % 10) AS symbol", "id DIV 10 AS trade_id", f"id DIV 10 * {DAY // 250} AS time", "2D price", "1D qty"
+    )
+    tickers = rolling_ticker(trades).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in tickers).values()) < 1000
+    windows = [(max(0, number - 250), number, min(number, 250) + 1) for number in range(n_trades // 10)]
+    assert Counter((row.first_id, row.last_id, row["count"]) for row in tickers) == Counter(windows * 10)
+
+
 def as_if_skewed(spark):
     """A session in which ten kilobytes of one key are enough to count as skew."""
     session = as_if_large(spark)
