@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tapeline.operators.mirroring import first_null, rows_to_insert
 from tapeline.sinks.connector import Table
@@ -25,10 +26,16 @@ def insert_or_ignore(
     return dict(zip(COPY_COUNTS, (rows_read, inserted, rows_read - inserted, mirror.read().count()), strict=True))
 
 
-def set_refused_aside(offered: DataFrame, required: Sequence[str], folder: Folder) -> tuple[DataFrame, DataFrame]:
+def set_refused_aside(
+    offered: DataFrame, required: Sequence[str], folder: Folder, tally: Observation | None = None, *figures: Column
+) -> tuple[DataFrame, DataFrame]:
     """The rows that have all ``required`` columns, and the others, which become the table in ``folder``.
 
     Their ``reason`` is the first column that they lack. Offered to a database, one would undo a whole copy.
+    The pass that finds them also gives a ``tally`` the counts ``refused`` and ``rows_read``, and the
+    aggregates ``figures`` over all offered rows.
     """
-    refused = offered.withColumn("reason", first_null(required)).where("reason IS NOT NULL")
-    return offered.where(first_null(required).isNull()), publish(refused, folder)
+    judged = offered.withColumn("reason", first_null(required))
+    if tally is not None:
+        judged = judged.observe(tally, F.count("reason").alias("refused"), F.count("*").alias("rows_read"), *figures)
+    return offered.where(first_null(required).isNull()), publish(judged.where("reason IS NOT NULL"), folder)

@@ -23,18 +23,26 @@ FEW_KEYS = 1 << 20
 _KEYS_PER_WORD = 64
 
 
-def rows_to_insert(source: DataFrame, target: DataFrame, key: str | None, unique: Sequence[str] = ()) -> DataFrame:
+def rows_to_insert(
+    source: DataFrame,
+    target: DataFrame,
+    key: str | None,
+    unique: Sequence[str] = (),
+    ranges: Sequence[tuple[int, int]] | None = None,
+) -> DataFrame:
     """The rows that ``target`` takes when ``source`` is inserted in key order and conflicts are ignored.
 
     ``key`` is the integer primary key of both tables, or None if nothing can conflict. ``unique``
     names a further constraint of the target, under which a row with a null conflicts with no other.
-    Only the constrained columns of ``target`` are read.
+    Only the constrained columns of ``target`` are read. A caller that knows ``ranges`` which hold all
+    of the target's keys saves the scan that finds them.
     """
     if key is None:
         if unique:
             raise ValueError("a unique constraint needs a key, which decides the row that comes first")
         return source
-    ranges = covering_ranges(target, key, SERIAL_BLOCK)
+    if ranges is None:
+        ranges = covering_ranges(target, key, SERIAL_BLOCK)
     inside, outside = source.where(within(key, ranges)), source.where(~within(key, ranges))
     if sum(high - low + 1 for low, high in ranges) <= FEW_KEYS:
         missed = inside.join(target.select(key), key, "left_anti")

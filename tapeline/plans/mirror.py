@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.batch.bridge import COPY_COUNTS, insert_or_ignore, set_refused_aside
@@ -18,6 +18,8 @@ from tapeline.operators.mirroring import (
     repairs,
     rows_to_insert,
 )
+from tapeline.operators.ranges import covering_ranges, dense_range, within
+from tapeline.operators.sequences import SERIAL_BLOCK
 from tapeline.parallel import for_each_table, outcome_rows
 from tapeline.sinks.keyed import KeyedTable
 from tapeline.sinks.parquet import AppendTable, no_rows, publish
@@ -98,21 +100,33 @@ def sync_refused_rows(
     out, shown = output_folder(spark, out_dir), {"id": "bigint", "symbol": "string", "ts_ms": "bigint"}
     verdicts = [no_rows(spark, {"table_name": "string", **shown, "outcome": "string", "reason": "string"})]
     position, batch = ["msg_offset", "msg_partition"], uuid.uuid4().hex
+    stored_id = F.when(F.col("msg_offset").isNull(), F.col("id"))
+    store_ends = F.min(stored_id).alias("least_id"), F.max(stored_id).alias("greatest_id")
 
     def offer(table: TableSpec) -> dict[str, int]:
         mirror = _mirror_table(out, table)
         mirror.append(read_mirror(spark, data_dir, table), "seed")
         creates = materialize(created_rows(on_topics(messages, table), table, position))
         offered = union_all([read_store(spark, data_dir, table), creates])
-        complete, refused = set_refused_aside(offered, [*required.split(","), "id"], out / "refused" / table.name)
+        needed, tally = [*required.split(","), "id"], Observation()
+        complete, refused = set_refused_aside(offered, needed, out / "refused" / table.name, tally, *store_ends)
+        seen, held = tally.get, mirror.read()
+        store_ranges = dense_range(seen["least_id"], seen["greatest_id"], seen["rows_read"])
+        held_ranges = covering_ranges(held, "id", SERIAL_BLOCK)
+
         stored, created = (complete.where(f"msg_offset IS {test}") for test in ("NULL", "NOT NULL"))
         # The store has each id once and comes first, so only the creates need a shuffle.
-        firsts = stored.unionByName(rows_to_insert(first_of_each_id(created, *position), stored, "id"))
-        counts = {"inserted": mirror.append(rows_to_insert(firsts, mirror.read(), "id"), batch)}
-        counts |= {"refused": refused.count(), "rows_read": offered.count()}
-
-        inserted = mirror.read_batch(batch).select(*shown)
-        parts = {"inserted": inserted, "ignored": complete.select(*shown).exceptAll(inserted), "refused": refused}
+        first_creates = first_of_each_id(created, *position)
+        new_creates = materialize(rows_to_insert(first_creates, stored, "id", ranges=store_ranges))
+        fresh = rows_to_insert(stored.unionByName(new_creates), held, "id", ranges=held_ranges)
+        counts = {"inserted": mirror.append(fresh, batch), "refused": seen["refused"], "rows_read": seen["rows_read"]}
+
+        # Away from the mirror's ids, all stored rows and new creates went in. Those stored rows need no comparing.
+        inserted, near_held = mirror.read_batch(batch).select(*shown), within("id", held_ranges)
+        contenders = union_all([stored.where(near_held), created])
+        winners = union_all([inserted.where(near_held), new_creates.where(~near_held)])
+        ignored = contenders.select(*shown).exceptAll(winners.select(*shown))
+        parts = {"inserted": inserted, "ignored": ignored, "refused": refused}
         for outcome, rows in parts.items():
             verdicts.append(rows.withColumns({"table_name": F.lit(table.name), "outcome": F.lit(outcome)}))
         return counts | {"ignored": counts["rows_read"] - counts["inserted"] - counts["refused"]}
