@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.mirroring import first_null, rows_to_insert
 from tapeline.sinks.connector import Table
-from tapeline.sinks.parquet import publish
+from tapeline.sinks.parquet import AppendTable, publish
 from tapeline.workspace import Folder
 
 COPY_COUNTS = ("rows_read", "inserted", "ignored", "mirror_rows")
@@ -21,9 +21,11 @@ def insert_or_ignore(
     The first writer wins: a row that the mirror has is never changed. With a ``key``, a copy that
     is run again, also after it was interrupted, adds only what is still missing.
     """
+    takes_all = isinstance(mirror, AppendTable) and not mirror.folder.exists() and not unique
     inserted = mirror.append(rows_to_insert(store, mirror.read(), key, unique))
-    rows_read = store.count()
-    return dict(zip(COPY_COUNTS, (rows_read, inserted, rows_read - inserted, mirror.read().count()), strict=True))
+    # A new Parquet mirror takes every row, so the write has counted both tables and a keyed store is merged once.
+    rows_read, mirror_rows = (inserted, inserted) if takes_all else (store.count(), mirror.read().count())
+    return dict(zip(COPY_COUNTS, (rows_read, inserted, rows_read - inserted, mirror_rows), strict=True))
 
 
 def set_refused_aside(

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from tapeline.batch.bridge import COPY_COUNTS, insert_or_ignore
 from tapeline.catalog import KLINES
 from tapeline.operators import ranges
-from tapeline.plans import mirror
+from tapeline.plans import end_to_end, mirror
 from tapeline.sinks.parquet import AppendTable
 from tests.compare import reports, rows_of
-from tests.made_up import TABLE_COLUMNS, change, message, write_tables
+from tests.made_up import TABLE_COLUMNS, change, frame, message, write_tables
 from tests.test_query_plans import as_if_large, plan_of
 
 NO_ROWS = dict.fromkeys(TABLE_COLUMNS, [])
@@ -18,14 +19,14 @@ NO_ROWS = dict.fromkeys(TABLE_COLUMNS, [])
 @pytest.fixture
 def counted(spark, monkeypatch) -> list[str]:
     """The plans of the frames that are counted."""
-    plans, frame = [], type(spark.range(0))
-    count = frame.count
+    plans, frame_type = [], type(spark.range(0))
+    count = frame_type.count
 
     def note_and_count(rows):
         plans.append(plan_of(rows))
         return count(rows)
 
-    monkeypatch.setattr(frame, "count", note_and_count)
+    monkeypatch.setattr(frame_type, "count", note_and_count)
     return plans
 
 
@@ -109,3 +110,26 @@ def test_an_offer_accounts_for_repeated_far_and_incomplete_rows(spark, tmp_path,
     counts = {table["table_name"]: [table[name] for name in ("rows_read", *expected)] for table in run["tables"]}
     assert counts.pop("klines") == [19, 10, 6, 3]
     assert list(counts.values()) == [[0, 0, 0, 0]] * 4
+
+
+def test_all_stages_count_a_first_copy_by_its_write(spark, odd_dir, folder, counted):
+    mirrors = end_to_end.run_all_stages(spark, odd_dir, folder.path)
+    assert not any("FileScan" in plan for plan in counted)
+    [run] = reports(folder.path, "all_stages")
+    reported = {copy["table_name"]: [copy[name] for name in COPY_COUNTS] for copy in run["mirror"]}
+    assert reported == {name: [rows, rows, 0, rows] for name, rows in rows_of(mirrors.groupBy("table_name").count())}
+
+
+def test_copy_counts_hold_for_odd_rows_and_for_mirrors_that_have_rows(spark, folder):
+    def copy(name: str, rows: list[dict], **constraints) -> list[int]:
+        target = AppendTable(folder / name, KLINES.stored)
+        counts = insert_or_ignore(frame(spark, "klines", rows), target, **constraints)
+        return [counts[count] for count in COPY_COUNTS]
+
+    odd = [candle(1), candle(1), candle(None), candle(2, None, None)]
+    assert copy("new", odd) == [4, 4, 0, 4]
+    assert copy("new", odd) == [4, 1, 3, 5]
+    assert copy("empty", []) == [0, 0, 0, 0]
+    assert copy("unique", [candle(1), candle(2)], unique=["symbol"]) == [2, 1, 1, 1]
+    frame(spark, "klines", [candle(1), candle(7)]).write.parquet((folder / "plain_files").path)
+    assert copy("plain_files", odd[:3]) == [3, 1, 2, 3]
