@@ -5,9 +5,9 @@ import re
 import pytest
 
 from tapeline.batch.bridge import COPY_COUNTS, insert_or_ignore
-from tapeline.catalog import KLINES
+from tapeline.catalog import KLINES, ORDER_BOOK
 from tapeline.operators import ranges
-from tapeline.plans import end_to_end, mirror
+from tapeline.plans import end_to_end, ingest, mirror
 from tapeline.sinks.parquet import AppendTable
 from tests.compare import reports, rows_of
 from tests.made_up import TABLE_COLUMNS, change, frame, message, write_tables
@@ -133,3 +133,27 @@ def test_copy_counts_hold_for_odd_rows_and_for_mirrors_that_have_rows(spark, fol
     assert copy("unique", [candle(1), candle(2)], unique=["symbol"]) == [2, 1, 1, 1]
     frame(spark, "klines", [candle(1), candle(7)]).write.parquet((folder / "plain_files").path)
     assert copy("plain_files", odd[:3]) == [3, 1, 2, 3]
+
+
+def test_no_intake_scans_the_batch_for_its_count(spark, odd_dir, folder, appended):
+    ingest.stream_all_topics(spark, odd_dir, folder.path)
+    intakes = [plan for path, plan in appended.items() if path.startswith("intake/")]
+    assert len(intakes) == 5 and not any(re.search("Scan|Exchange", plan) for plan in intakes)
+
+
+def test_intakes_count_tombstones_and_repeats_but_no_other_topic(spark, tmp_path, folder):
+    def run(*arrivals: dict) -> list[tuple]:
+        data_dir = write_tables(tmp_path, {"change_messages": list(arrivals)})
+        return rows_of(ingest.stream_all_topics(spark, data_dir, folder.path))
+
+    assert [figures for _, *figures in run()] == [[0, 0, 0, None]] * 5
+    first = create(0, candle(1, 7))
+    run(first, first, create(1, candle(None, None)), first | {"topic": "other"}, first | {"topic": None})
+    assert run(first, message(KLINES, 2, None), message(ORDER_BOOK, 0, None)) == [
+        ("daily_ticker", 0, 0, 0, None),
+        ("klines", 5, 4, 1, 7),
+        ("latest_prices", 0, 0, 0, None),
+        ("order_book", 1, 0, 0, None),
+        ("recent_trades", 0, 0, 0, None),
+    ]
+    assert spark.read.parquet((folder / "intake/klines").path).dtypes[0] == ("messages", "bigint")
